@@ -2,6 +2,10 @@
 
 SUBDIVISION = ("country", "geo_subdivision1", "geo_subdivision2")
 PLACE = (*SUBDIVISION, "city")
+# The same columns in the order that sorts fastest: Spark compares only the first key in place.
+PLACE_BY_CITY = PLACE[::-1]
+# One timestamp of one first-level subdivision: the finest grain of an outage report.
+CELL = ("datetime", "country", "geo_subdivision1")
 LOCATION = ("level", "location")
 POINT = ("ts", "key", "value")
 

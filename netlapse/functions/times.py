@@ -22,7 +22,8 @@ def epoch(text: str) -> int:
 
 def iso_day(seconds: int) -> str:
     """The UTC date of epoch seconds, as `YYYY-MM-DD`."""
-    return (date(1970, 1, 1) + timedelta(days=max(seconds, FIRST_SECOND) // DAY)).isoformat()
+    on_calendar = min(max(seconds, FIRST_SECOND), LAST_SECOND)
+    return (date(1970, 1, 1) + timedelta(days=on_calendar // DAY)).isoformat()
 
 
 def to_epoch(timestamp: Column | str) -> Column:

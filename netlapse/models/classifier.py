@@ -1,22 +1,16 @@
-"""Learning from hand-written outage reports what an outage looks like in the telemetry.
-
-A cell is one timestamp of one first-level subdivision.
-"""
+"""Learning from hand-written outage reports what an outage looks like in the telemetry."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netlapse.conventions import FAILING_RATE, RATES
+from netlapse.conventions import CELL, FAILING_RATE, RATES
 from netlapse.functions.times import DAY, HOUR, from_epoch, to_epoch
-from netlapse.operators.joins import join_null_safe
-from netlapse.operators.outages import report_periods, within_periods
+from netlapse.operators.reports import with_reported
 from netlapse.operators.selection import usable_rows
 from netlapse.sources.scratch import materialize
 
-CELL = ("datetime", "country", "geo_subdivision1")
-
 
 def cell_features(telemetry: DataFrame) -> DataFrame:
     """Each cell's `features`, made only from telemetry dated up to the cell's time.
@@ -43,13 +37,6 @@ def cell_features(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def with_reported(cells: DataFrame, outage_reports: DataFrame) -> DataFrame:
-    """Add `reported`: whether some report covers the cell."""
-    covered = within_periods(cells, report_periods(outage_reports)).select(*CELL).distinct()
-    labelled = join_null_safe(cells, covered.withColumn("reported", F.lit(True)), CELL, "left")
-    return labelled.fillna({"reported": False})
-
-
 def outage_scores(telemetry: DataFrame, outage_reports: DataFrame, score_from: int) -> DataFrame:
     """Fit a logistic regression on the cells before an epoch second and score the later ones.
 

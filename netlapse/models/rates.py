@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netlapse.conventions import FAILING_RATE, PLACE
+from netlapse.conventions import FAILING_RATE, PLACE, PLACE_BY_CITY
 from netlapse.functions.measures import without_noise
 from netlapse.operators.joins import broadcast_if_small, is_small
 from netlapse.operators.metrics import region_timeouts
@@ -30,7 +30,7 @@ def robust_rates(telemetry: DataFrame, iterations: int = 10, tolerance: float =
         )
     )
     weight = rows * (tolerance / F.greatest(F.abs(value - F.col("estimate")), F.lit(tolerance)))
-    reweighted = (F.sum(weight * value) / F.sum(weight)).alias("estimate")
+    reweighted = F.try_divide(F.sum(weight * value), F.sum(weight)).alias("estimate")
     few_cells = is_small(cells)
     estimates = cells.select(*_CELL, F.col("plain_mean").alias("estimate"))
     for _ in range(iterations):
@@ -63,7 +63,7 @@ def mix_adjusted_rates(telemetry: DataFrame, iterations: int = 10) -> DataFrame:
             F.count("*").alias("rows"),
             F.sum(F.col("proportion_timeout") - F.col("plain_mean")).alias("excess"),
         )
-        .groupBy(*PLACE)
+        .groupBy(*PLACE_BY_CITY)
         .agg(
             F.collect_list(F.struct("slot", "rows")).alias("visits"),
             F.sum("rows").alias("place_rows"),

@@ -31,6 +31,7 @@ def rhythm_clusters(
     if profiles.isEmpty():
         clustered = profiles.withColumn("cluster", F.lit(0))
     else:
-        kmeans = KMeans(k=clusters, seed=seed, predictionCol="cluster")
+        # The block solver fails if there are fewer distinct profiles than clusters.
+        kmeans = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster")
         clustered = kmeans.fit(profiles).transform(profiles)
     return clustered.select(*PLACE, "timestamp_count", "cluster")

@@ -84,11 +84,13 @@ def timeout_correlations(
                 both = ~np.isnan(series) & ~np.isnan(right)
                 x, y = deviations(series, both), deviations(right, both)
                 shared[index] = both.sum(axis=1)
-                score[index] = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+                spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+                score[index] = (x * y).sum(axis=1) / spread
         accepted = (shared >= min_shared) & (score >= min_correlation)
         return shared, np.where(accepted, np.minimum(score, 1.0), np.nan)
 
-    pairs = _similar_pairs(region_timeouts(telemetry, region_map), region_map, pearson, block_regions)
+    rates = region_timeouts(telemetry, region_map)
+    pairs = _similar_pairs(rates, region_map, pearson, block_regions)
     return pairs.toDF("region_a", "region_b", "shared_count", "correlation")
 
 

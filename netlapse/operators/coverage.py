@@ -7,13 +7,16 @@ small whatever its size.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netlapse.conventions import PLACE, SUBDIVISION
-from netlapse.functions.times import utc_day
+from netlapse.conventions import LOOKBACK_DAYS, PLACE, SUBDIVISION
+from netlapse.functions.times import DAY, to_epoch, utc_day
 from netlapse.operators.grid import fill_regions
-from netlapse.operators.joins import join_null_safe
-from netlapse.operators.locations import outside_map, with_continent, with_in_map
+from netlapse.operators.joins import join_covering, join_null_safe
+from netlapse.operators.locations import outside_map, region_countries, with_continent, with_in_map
+from netlapse.operators.messages import parse_messages, with_key_parts
 from netlapse.operators.regions import join_on_subdivision, region_lines
 from netlapse.operators.selection import usable_rows
+from netlapse.operators.timeline import running
+from netlapse.sources.catalogue import usable_responses
 
 
 def unknown_countries(
@@ -161,6 +164,69 @@ def map_edition_restatement(
     return fill_regions(telemetry, new_map.join(touched, "region_id", "left_semi"))
 
 
+def map_edition_series_moves(
+    messages: DataFrame, old_map: DataFrame, new_map: DataFrame, continents: DataFrame
+) -> DataFrame:
+    """Regions whose series a new edition starts, retires or renames, and what they published.
+
+    The continent is part of every key, so to consumers a region that changes it is a new series.
+    """
+    old, new = (
+        with_continent(region_countries(edition), continents).select(
+            "region_id", F.col("continent").alias(name)
+        )
+        for edition, name in ((old_map, "old_continent"), (new_map, "new_continent"))
+    )
+    change = (
+        F.when(F.col("old_continent").isNull(), "started")
+        .when(F.col("new_continent").isNull(), "retired")
+        .when(F.col("old_continent") != F.col("new_continent"), "renamed")
+    )
+    published = (
+        with_key_parts(parse_messages(messages))
+        .where(F.col("level") == "region")
+        .groupBy("location")
+        .agg(F.count("*").alias("message_count"), F.max("ts").alias("last_ts"))
+    )
+    return (
+        old.join(new, "region_id", "full")
+        .withColumn("change", change)
+        .where(F.col("change").isNotNull())
+        .join(published, F.col("region_id").cast("string") == F.col("location"), "left")
+        .drop("location")
+        .fillna({"message_count": 0})
+    )
+
+
+def catalogue_changes(
+    telemetry: DataFrame, entity_responses: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Codes that a response added to or removed from the catalogue that was current until then.
+
+    `telemetry_rows` counts the country's rows in the lookback before the change. A mapped
+    country that leaves the catalogue is published as zeros, just like one in an outage.
+    """
+    responses, catalogue = usable_responses(entity_responses), F.struct("response_id", "codes")
+    codes, earlier_codes = F.col("codes"), F.col("earlier.codes")
+    differing = F.concat(F.array_except(codes, earlier_codes), F.array_except(earlier_codes, codes))
+    change = F.when(F.array_contains(codes, F.col("country")), "added").otherwise("removed")
+    changes = (
+        running(responses, F.col("fetched_at"), catalogue, F.max, "earlier", inclusive=False)
+        .where(F.col("response_id") > F.col("earlier.response_id"))
+        .withColumn("country", F.explode(differing))
+        .select("response_id", "country", "fetched_at", change.alias("change"))
+    )
+    end = to_epoch("fetched_at")
+    lookbacks = changes.withColumns({"start": end - lookback_days * DAY, "end": end})
+    counts = _count_rows(telemetry, "datetime", "country")
+    affected = (
+        join_covering(counts, lookbacks, to_epoch("datetime"), on=["country"])
+        .groupBy("response_id", "country")
+        .agg(F.sum("telemetry_rows").alias("telemetry_rows"))
+    )
+    return changes.join(affected, ["response_id", "country"], "left").fillna({"telemetry_rows": 0})
+
+
 def _both_editions(old_map: DataFrame, new_map: DataFrame) -> DataFrame:
     old, new = (
         region_lines(edition).select(*SUBDIVISION, "region_id", F.lit(is_new).alias("is_new"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from netlapse.conventions import LOCATION, METRICS
 from netlapse.functions.times import utc_day
+from netlapse.operators.joins import spread
 from netlapse.operators.locations import countries_of, region_universe
 from netlapse.operators.metrics import region_metrics, region_rates
 from netlapse.operators.selection import usable_rows
@@ -29,12 +30,11 @@ def timelines(locations: DataFrame, times: DataFrame, keys: Sequence[str]) -> Da
     """
     dated = times if "day" in times.columns else times.withColumn("day", utc_day("datetime"))
     days = dated.agg(F.collect_set("day")).scalar()
-    tasks = locations.sparkSession.sparkContext.defaultParallelism
     return (
-        locations.repartition(tasks, *keys)
+        spread(locations, *keys)
         .withColumn("days", days)
         .withColumn("day", F.explode_outer("days"))
-        .join(dated, "day")
+        .join(spread(dated, "day"), "day")
         .select(*times.columns, *locations.columns)
     )
 

@@ -1,4 +1,4 @@
-"""Join patterns that several operators share."""
+"""Join and partitioning patterns that several operators share."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -30,10 +30,15 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if is_small(side) else side
 
 
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys over all cores. Spark would keep a table that starts small in one task."""
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null keys match each other. The keys appear once."""
+    """An inner, left or anti join in which null keys match each other. The keys appear once."""
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

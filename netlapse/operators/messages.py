@@ -27,6 +27,15 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     return messages.where(~is_valid_message(F.col("payload")))
 
 
+def with_key_parts(points: DataFrame) -> DataFrame:
+    """The points whose key has five parts, with a column for each part."""
+    return (
+        points.withColumn("parts", F.split("key", r"\."))
+        .where(F.size("parts") == len(_KEY_PARTS))
+        .withColumns({name: F.get("parts", index) for index, name in enumerate(_KEY_PARTS)})
+    )
+
+
 def compact_messages(messages: DataFrame) -> DataFrame:
     """The last value sent for each point of each topic, and how often the point was sent."""
     return (
@@ -42,7 +51,7 @@ def compact_messages(messages: DataFrame) -> DataFrame:
 
 def decode_grid(messages: DataFrame, key_prefix: str = KEY_PREFIX) -> DataFrame:
     """The last values sent, as one row per topic, time and location with a column per metric."""
-    known = _with_key_parts(parse_messages(messages)).where(
+    known = with_key_parts(parse_messages(messages)).where(
         (F.col("prefix") == key_prefix)
         & (F.col("continent") != "")
         & F.col("level").isin(*LEVELS)
@@ -63,7 +72,7 @@ def audit_series(messages: DataFrame, region_map: DataFrame) -> DataFrame:
     expected = union_levels(countries_of(region_map), region_universe(region_map))
     expected = expected.select(*LOCATION, F.lit(True).alias("expected"))
     locations = (
-        _with_key_parts(parse_messages(messages))
+        with_key_parts(parse_messages(messages))
         .groupBy("topic", "ts", *LOCATION)
         .agg(
             _last_of_metric("city_count").alias("city_count"),
@@ -143,12 +152,3 @@ def _last_sent(column: str, among: Column | None = None) -> Column:
 
 def _last_of_metric(metric: str) -> Column:
     return _last_sent("value", among=F.col("metric") == metric)
-
-
-def _with_key_parts(points: DataFrame) -> DataFrame:
-    """The points whose key has five parts, with a column for each part."""
-    return (
-        points.withColumn("parts", F.split("key", r"\."))
-        .where(F.size("parts") == len(_KEY_PARTS))
-        .withColumns({name: F.get("parts", index) for index, name in enumerate(_KEY_PARTS)})
-    )

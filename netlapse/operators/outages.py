@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netlapse.conventions import FAILING_RATE, LOCATION, LOOKBACK_DAYS, PLACE
-from netlapse.functions.times import DAY, MICROS, from_epoch, time_bucket, to_epoch
+from netlapse.conventions import FAILING_RATE, LOCATION, LOOKBACK_DAYS, PLACE, PLACE_BY_CITY
+from netlapse.functions.times import DAY, from_epoch, time_bucket, to_epoch
 from netlapse.operators.grid import fill_silent, region_cells, timelines, timestamps_of
-from netlapse.operators.joins import broadcast_if_small, join_covering
-from netlapse.operators.metrics import finite_sums, location_city_counts, region_timeouts
+from netlapse.operators.joins import broadcast_if_small
+from netlapse.operators.metrics import location_city_counts, region_timeouts
 from netlapse.operators.regions import in_regions
 from netlapse.operators.selection import adjust_city, rated_rows, usable_rows
 from netlapse.operators.timeline import with_span_number
@@ -88,13 +88,14 @@ def timeout_spikes(
     """
     block_seconds = 4 * history_seconds
     ts = F.col("ts")
-    own_block, reached_block = F.floor(ts / block_seconds), F.floor((ts + history_seconds) / block_seconds)
+    own_block = F.floor(ts / block_seconds)
+    reached_block = F.floor((ts + history_seconds) / block_seconds)
     blocks = (
         rated_rows(telemetry)
         .groupBy(*PLACE, to_epoch("datetime").alias("ts"))
         .agg(F.avg("proportion_timeout").alias("rate"))
         .withColumn("block", F.explode(F.sequence(own_block, reached_block)))
-        .groupBy(*PLACE, "block")
+        .groupBy(*PLACE_BY_CITY, "block")
         .agg(F.collect_list(F.struct("ts", "rate")).alias("rates"), F.min("rate").alias("lowest"))
     )
 
@@ -104,7 +105,7 @@ def timeout_spikes(
 
     def with_history(point: Column) -> Column:
         now = point["ts"]
-        recent = F.filter("rates", lambda other: other["ts"].between(now - history_seconds, now - 1))
+        recent = F.filter("rates", lambda other: (now - other["ts"]).between(1, history_seconds))
         history = F.sort_array(recent["rate"])
         return F.struct(now.alias("ts"), point["rate"].alias("rate"), history.alias("history"))
 
@@ -178,51 +179,3 @@ def outage_scope(telemetry: DataFrame, failing_rate: float = FAILING_RATE) -> Da
         .where(F.col("failing_places") > 0)
         .withColumn("scope", scope)
     )
-
-
-def report_periods(outage_reports: DataFrame) -> DataFrame:
-    """Each report's country, `area` (null for all) and the whole seconds it covers."""
-    return outage_reports.select(
-        "report_id",
-        "country",
-        F.col("geo_subdivision1").alias("area"),
-        F.ceil(F.unix_micros("started_at") / MICROS).alias("start"),
-        to_epoch("ended_at").alias("end"),
-    )
-
-
-def within_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    """Pair rows with the report periods that cover their time and area."""
-    in_area = F.col("area").isNull() | (F.col("area") == F.col("geo_subdivision1"))
-    return join_covering(rows, periods, to_epoch("datetime"), on=["country"]).where(in_area)
-
-
-def reported_impact(telemetry: DataFrame, outage_reports: DataFrame) -> DataFrame:
-    """Places and mean rates during each reported outage, and in the same hours a day earlier."""
-    phases, failures = ["before", "during"], ["timeout", "unreachable"]
-    shift = F.when(F.col("phase") == "before", DAY).otherwise(0)
-    periods = (
-        report_periods(outage_reports)
-        .withColumn("phase", F.explode(F.lit(phases)))
-        .withColumns({"start": F.col("start") - shift, "end": F.col("end") - shift})
-    )
-
-    def mean_in(phase: str, failure: str) -> Column:
-        total, count = (
-            F.sum(F.when(F.col("phase") == phase, F.col(f"proportion_{failure}_{part}")))
-            for part in ("sum", "count")
-        )
-        return F.try_divide(total, count).alias(f"{failure}_{phase}")
-
-    impact = (
-        within_periods(usable_rows(telemetry), periods)
-        .groupBy("report_id", "phase", *PLACE)
-        .agg(*finite_sums())
-        .groupBy("report_id")
-        .agg(
-            *(F.count_if(F.col("phase") == phase).alias(f"places_{phase}") for phase in phases),
-            *(mean_in(phase, failure) for failure in failures for phase in phases),
-        )
-    )
-    reports = outage_reports.select("report_id").join(impact, "report_id", "left")
-    return reports.fillna({f"places_{phase}": 0 for phase in phases})

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlapse.conventions import PLACE, RATES
+from netlapse.conventions import PLACE, PLACE_BY_CITY, RATES
 from netlapse.functions.cities import is_withheld
 from netlapse.functions.times import to_epoch, utc_day
 from netlapse.operators.metrics import country_totals
@@ -74,7 +74,7 @@ def merge_current_rows(rows: DataFrame) -> DataFrame:
     Within one load the greater rates win, with null lowest and NaN highest.
     """
     return (
-        rows.groupBy("datetime", *PLACE)
+        rows.groupBy(*PLACE_BY_CITY, "datetime")
         .agg(
             F.max(F.struct("loaded_at", *RATES)).alias("last"),
             F.sum("deliveries").alias("deliveries"),

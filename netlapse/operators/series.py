@@ -7,7 +7,9 @@ from netlapse.conventions import KEY_PREFIX, LEVELS, LOCATION, METRICS, RATE_SCA
 from netlapse.functions.measures import fixed_point
 from netlapse.functions.times import from_epoch, to_epoch
 from netlapse.functions.wire import message_text, series_key
+from netlapse.operators.joins import broadcast_if_small, spread
 from netlapse.operators.timeline import running
+from netlapse.sources.scratch import materialize
 
 # Half of the largest message that a Kafka broker accepts by default.
 FRAME_BYTES = 2**19
@@ -47,15 +49,17 @@ def _publishing_order() -> list[Column]:
 
 
 def order_points(points: DataFrame) -> DataFrame:
-    """Add `position`, counting from 1 in publishing order, without a global sort."""
-    sizes = points.groupBy("ts").count()
+    """Add `position`, counting from 1 in publishing order, without a global sort.
+
+    Each timestamp is numbered in one task, starting from the number of points before it.
+    """
+    sizes = materialize(points.groupBy("ts").count())
     time = from_epoch(F.col("ts"))
     offsets = running(sizes, time, F.col("count"), F.sum, "offset", inclusive=False)
     in_batch = F.row_number().over(Window.partitionBy("ts").orderBy(*_publishing_order()))
     return (
-        points.withColumn("position", in_batch)
-        .join(offsets.select("ts", "offset"), "ts")
-        .withColumn("position", F.col("position") + F.coalesce("offset", F.lit(0)))
+        spread(points.join(broadcast_if_small(offsets.drop("count")), "ts"), "ts")
+        .withColumn("position", in_batch + F.coalesce("offset", F.lit(0)))
         .drop("offset")
     )
 
@@ -69,14 +73,13 @@ def batch_by_timestamp(points: DataFrame) -> DataFrame:
 
 def series_records(points: DataFrame) -> DataFrame:
     """One record per point, keyed by series, with each series in time order in one task."""
-    tasks = points.sparkSession.sparkContext.defaultParallelism
-    in_order = points.repartition(tasks, *LOCATION).sortWithinPartitions("ts")
+    in_order = spread(points, *LOCATION).sortWithinPartitions("ts")
     return in_order.select(*_record(F.col("key"), message_text()))
 
 
 def ordered_records(points: DataFrame) -> DataFrame:
     """One record per point, keyed by timestamp, in publishing order and with its `position`."""
-    in_order = order_points(points).repartitionByRange("ts").sortWithinPartitions("position")
+    in_order = order_points(points).sortWithinPartitions("position")
     return in_order.select(*_record(F.col("ts"), message_text()), "position")
 
 
@@ -90,8 +93,8 @@ def framed_records(points: DataFrame, frame_bytes: int = FRAME_BYTES) -> DataFra
     so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
     lines = F.sort_array(F.collect_list(F.struct("offset", "line")))["line"]
     return (
-        points.withColumn("line", F.concat(message_text(), F.lit("\n")))
-        .repartitionByRange("ts")
+        spread(points, "ts")
+        .withColumn("line", F.concat(message_text(), F.lit("\n")))
         .withColumn("offset", F.coalesce(F.sum(F.octet_length("line")).over(so_far), F.lit(0)))
         .groupBy("ts", (F.col("offset") / frame_bytes).cast("int").alias("frame"))
         .agg(F.array_join(lines, "").alias("text"), F.count("*").alias("point_count"))

@@ -31,10 +31,8 @@ def _merged_summaries() -> list[Column]:
 
 def estimate_city_counts(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     """Estimated cities per timestamp, country and region, from one sketch per subdivision."""
-    sketches = (
-        usable_rows(telemetry).groupBy("datetime", *SUBDIVISION).agg(*_summary_of(city_label()))
-    )
-    located = in_locations(sketches, region_map)
+    subdivisions = usable_rows(telemetry).groupBy("datetime", *SUBDIVISION)
+    located = in_locations(subdivisions.agg(*_summary_of(city_label())), region_map)
     return located.groupBy("datetime", *LOCATION).agg(*_merged_summaries())
 
 

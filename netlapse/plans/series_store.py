@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from netlapse.conventions import KEY_PREFIX, LOCATION, LOOKBACK_DAYS, POINT
 from netlapse.functions.times import DAY, MICROS, day_of_epoch, from_epoch, to_epoch
 from netlapse.operators.grid import fill_silent, timelines, timestamps_of
-from netlapse.operators.locations import as_countries, location_universe, outside_map, with_continent
+from netlapse.operators.locations import (
+    as_countries,
+    location_universe,
+    outside_map,
+    with_continent,
+)
 from netlapse.operators.messages import compact_messages
 from netlapse.operators.metrics import location_metrics
 from netlapse.operators.series import to_points

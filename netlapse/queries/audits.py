@@ -27,7 +27,8 @@ def resolve_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 RESOLVED_REQUESTS_SQL = f"""WITH {sql.MAP}, {_REQUESTS}
 SELECT run_id,
     CASE WHEN country_code <> '' AND country IS NULL THEN 'rejected'
-        WHEN savedata <> '' THEN 'export' WHEN debug <> '' THEN 'dry_run' ELSE 'publish' END AS mode,
+        WHEN savedata <> '' THEN 'export' WHEN debug <> '' THEN 'dry_run'
+        ELSE 'publish' END AS mode,
     CASE WHEN country_code <> '' THEN country_code ELSE 'all' END AS scope, fetch_start, fetch_end,
     CASE WHEN mode = 'publish' THEN coalesce(starttime, fetch_start) END AS publish_from,
     CASE WHEN mode = 'publish' THEN topicprefix || '.' || channel END AS topic
@@ -100,7 +101,8 @@ def audit_published_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SERIES_AUDIT_SQL = f"""WITH {_KEY_PARTS}, {sql.MAP}, expected AS (
-    SELECT 'country.' || country AS name FROM mapped UNION SELECT 'region.' || region_id FROM regions
+    SELECT 'country.' || country AS name FROM mapped
+    UNION SELECT 'region.' || region_id FROM regions
 ), winners AS (
     FROM parts QUALIFY row_number() OVER (
         PARTITION BY topic, ts, level, location, metric ORDER BY sent_at DESC, message_id DESC) = 1

@@ -19,7 +19,8 @@ def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 REGION_DIMENSION_SQL = f"""WITH {sql.MAP}
 SELECT region_id, r.country, coalesce(continent, '??') AS continent, count(*) AS line_count,
     count(DISTINCT l.country) AS country_count
-FROM regions r LEFT JOIN continents USING (country) JOIN id_lines l USING (region_id) GROUP BY ALL"""
+FROM regions r LEFT JOIN continents USING (country) JOIN id_lines l USING (region_id)
+GROUP BY ALL"""
 
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +131,14 @@ def map_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EDITION_CHANGES_SQL = f"""WITH {sql.USED}, {sql.MAP}, {sql.NEXT_MAP}, map_keys AS (
     SELECT *,
-        ARRAY(SELECT region_id FROM id_lines l WHERE {sql.same_key("l", "k")} ORDER BY 1) AS old_ids,
+        ARRAY(SELECT region_id FROM id_lines l WHERE {sql.same_key("l", "k")} ORDER BY 1)
+            AS old_ids,
         ARRAY(SELECT region_id FROM next_id_lines l WHERE {sql.same_key("l", "k")} ORDER BY 1)
             AS new_ids
     FROM (SELECT {sql.MAP_KEY} FROM id_lines UNION SELECT {sql.MAP_KEY} FROM next_id_lines) k)
 SELECT {sql.MAP_KEY},
-    CASE WHEN old_ids = [] THEN 'added' WHEN new_ids = [] THEN 'removed' ELSE 'changed' END AS change,
+    CASE WHEN old_ids = [] THEN 'added' WHEN new_ids = [] THEN 'removed'
+        ELSE 'changed' END AS change,
     old_ids, new_ids, {_ROWS_OF_KEY}
 FROM map_keys k WHERE old_ids <> new_ids"""
 
@@ -161,3 +164,49 @@ old_keys AS (SELECT region_id, {sql.MAP_KEY} FROM id_lines
 SELECT datetime, region_id, proportion_timeout, proportion_unreachable,
     coalesce(city_count, 0) AS city_count
 FROM (FROM observed, touched) LEFT JOIN measured USING (datetime, region_id)"""
+
+
+def map_edition_series_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn consumers which region series the map's next edition starts, retires or renames."""
+    tables = Tables(spark, data_dir)
+    return coverage.map_edition_series_moves(
+        tables.topic_messages, tables.region_map, tables.next_region_map, tables.continents
+    )
+
+
+SERIES_MOVES_SQL = f"""WITH {sql.MAP}, {sql.NEXT_MAP}, {sql.MESSAGES}, old_keys AS (
+    SELECT region_id, coalesce(continent, '??') AS old_continent
+    FROM regions LEFT JOIN continents USING (country)
+), new_keys AS (
+    SELECT region_id, last(coalesce(continent, '??') ORDER BY line_no) AS new_continent
+    FROM next_id_lines LEFT JOIN continents USING (country) GROUP BY region_id
+), moved AS (
+    FROM old_keys FULL JOIN new_keys USING (region_id)
+    WHERE old_continent IS DISTINCT FROM new_continent)
+SELECT region_id, old_continent, new_continent,
+    CASE WHEN old_continent IS NULL THEN 'started' WHEN new_continent IS NULL THEN 'retired'
+        ELSE 'renamed' END AS change,
+    count(ts) AS message_count, max(ts) AS last_ts
+FROM moved
+LEFT JOIN messages ON string_split(key, '.')[3:-2] = ['region', CAST(region_id AS VARCHAR)]
+GROUP BY ALL"""
+
+
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the countries that entered or left the catalogue, which starts or zeroes a series."""
+    tables = Tables(spark, data_dir)
+    return coverage.catalogue_changes(tables.telemetry, tables.entity_responses)
+
+
+CATALOGUE_CHANGES_SQL = f"""WITH {sql.USED}, {sql.CATALOGUE}, successions AS (
+    SELECT a.response_id, a.fetched_at, max(b.response_id) AS earlier_id
+    FROM listed a JOIN listed b ON b.fetched_at < a.fetched_at
+    GROUP BY ALL HAVING a.response_id > earlier_id
+), changes AS (
+    SELECT s.response_id, code AS country, s.fetched_at,
+        CASE WHEN max(l.response_id) = s.response_id THEN 'added' ELSE 'removed' END AS change
+    FROM successions s JOIN listed l ON l.response_id IN (s.response_id, earlier_id)
+    GROUP BY s.response_id, code, s.fetched_at HAVING count(*) = 1)
+SELECT *, (SELECT count(*) FROM used u WHERE u.country = c.country
+    AND floor(epoch(fetched_at)) - ts BETWEEN 0 AND 172800) AS telemetry_rows
+FROM changes c"""

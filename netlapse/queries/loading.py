@@ -1,15 +1,13 @@
 """Loading jobs. Their tables go to a new shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from netlapse.functions.times import from_epoch
 from netlapse.plans import loading
 from netlapse.queries import shared_sql as sql
-from netlapse.queries.publishing import RUN_END
 from netlapse.sources.scratch import new_folder
 from netlapse.sources.stored import Mark, StoredTable
 from netlapse.sources.tables import Tables
+from netlapse.streaming.deliveries import MergeRestated
 
 
 def _new_table(spark: SparkSession, purpose: str) -> StoredTable:
@@ -33,19 +31,10 @@ SELECT CASE WHEN datetime IS NULL THEN 'no_datetime' WHEN country <> '' THEN 'st
 FROM telemetry GROUP BY ALL"""
 
 
-def merge_restated_telemetry(
-    spark: SparkSession, data_dir: str, first_load_until: int = RUN_END
-) -> DataFrame:
-    """Keep one current row per time and place, so that restated rows do not count twice.
-
-    The table starts from what was loaded by `first_load_until`, and later loads are upserted.
-    """
-    telemetry = Tables(spark, data_dir).telemetry
-    current = loading.telemetry_table(spark, new_folder(spark, "current"))
-    is_later = F.col("loaded_at") > from_epoch(first_load_until)
-    for number, load in enumerate((telemetry.where(~is_later), telemetry.where(is_later))):
-        loading.merge_load(current, load, Mark("loads", number))
-    return current.read()
+def merge_restated_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert arriving loads into one current row per time and place, so that none counts twice."""
+    job = MergeRestated(spark, new_folder(spark, "current"))
+    return job.drain(Tables(spark, data_dir).path("telemetry"))
 
 
 CURRENT_ROWS_SQL = f"""WITH {sql.USED}
@@ -64,7 +53,8 @@ def load_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MAP_LINES_SQL = f"""WITH {sql.NEXT_MAP}
 SELECT line_no,
-    CASE WHEN malformed THEN 'malformed' WHEN region_id IS NULL THEN 'no_id' ELSE 'ok' END AS status,
+    CASE WHEN malformed THEN 'malformed' WHEN region_id IS NULL THEN 'no_id'
+        ELSE 'ok' END AS status,
     {sql.MAP_KEY}, region_id, region_name
 FROM next_lines"""
 

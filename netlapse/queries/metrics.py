@@ -52,7 +52,8 @@ def location_metric_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """All countries and regions at every observed timestamp, with zero cities where silent."""
     tables = Tables(spark, data_dir)
     measured = materialize(metrics.location_metrics(tables.telemetry, tables.region_map))
-    universe = locations.location_universe(locations.reporting_countries(measured), tables.region_map)
+    countries = locations.reporting_countries(measured)
+    universe = locations.location_universe(countries, tables.region_map)
     return grid.metric_grid(measured, locations.with_continent(universe, tables.continents))
 
 
@@ -104,6 +105,17 @@ SELECT datetime, level, location, count(*) AS city_count,
 FROM (SELECT DISTINCT datetime, level, location, label FROM located) GROUP BY ALL"""
 
 
+def reporting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities behind every city count, one per row, for locations too large for a list."""
+    tables = Tables(spark, data_dir)
+    located = regions.in_locations(usable_rows(tables.telemetry), tables.region_map)
+    return metrics.reporting_cities(located, LOCATION)
+
+
+REPORTING_CITIES_SQL = f"""WITH {sql.MATCHED}
+SELECT DISTINCT datetime, level, location, label AS adjusted_city FROM located"""
+
+
 def region_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downsample the zero-filled region series to days, for long-range views."""
     tables = Tables(spark, data_dir)

@@ -11,7 +11,8 @@ SCORE_FROM = epoch("2024-03-18")
 FORECAST_FROM = epoch("2024-03-23")
 
 _RATED = f"""{sql.USED}, rated AS (
-    SELECT datetime, country, [{sql.PLACE}] AS place, timeout FROM used WHERE timeout IS NOT NULL)"""
+    SELECT datetime, country, [{sql.PLACE}] AS place, timeout
+    FROM used WHERE timeout IS NOT NULL)"""
 
 
 def _ten_times(step: str) -> str:
@@ -147,7 +148,9 @@ QUALIFY row_number() OVER (PARTITION BY country
     ORDER BY (s1 * s1 * n2 + s2 * s2 * n1) * 1000000000000 // (n1 * n2) DESC, changed_at) = 1"""
 
 
-def outage_classifier(spark: SparkSession, data_dir: str, score_from: int = SCORE_FROM) -> DataFrame:
+def outage_classifier(
+    spark: SparkSession, data_dir: str, score_from: int = SCORE_FROM
+) -> DataFrame:
     """Learn from reported outages which subdivisions are in one, and score the following days."""
     tables = Tables(spark, data_dir)
     return classifier.outage_scores(tables.telemetry, tables.outage_reports, score_from)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netlapse.operators import cities, outages
+from netlapse.operators import cities, outages, reports
 from netlapse.queries import shared_sql as sql
 from netlapse.sources.tables import Tables
 
@@ -68,7 +68,8 @@ OUTAGE_EPISODES_SQL = f"""WITH {sql.MATCHED}, failing AS (FROM region_rates WHER
         FROM failing b WHERE b.region_id = a.region_id AND a.ts - b.ts BETWEEN 1 AND 7200)
 ), episodes AS (
     SELECT failing.*, started_at
-    FROM failing ASOF JOIN starts ON failing.region_id = starts.region_id AND datetime >= started_at)
+    FROM failing
+    ASOF JOIN starts ON failing.region_id = starts.region_id AND datetime >= started_at)
 SELECT region_id, started_at, max(datetime) AS ended_at, count(DISTINCT datetime) AS failing_count,
     max(rate) AS peak_timeout, first(datetime ORDER BY rate DESC, datetime) AS peak_at,
     {sql.CITY_COUNT} FILTER (timeout >= 0.25) AS cities_hit
@@ -113,7 +114,7 @@ QUALIFY position <= 10"""
 def reported_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the telemetry during each reported outage with the same hours a day earlier."""
     tables = Tables(spark, data_dir)
-    return outages.reported_impact(tables.telemetry, tables.outage_reports)
+    return reports.reported_impact(tables.telemetry, tables.outage_reports)
 
 
 REPORTED_IMPACT_SQL = f"""WITH {sql.USED}, scoped AS (
@@ -128,3 +129,22 @@ SELECT report_id, count(DISTINCT place) FILTER (earlier) AS places_before,
     avg(unreachable) FILTER (earlier) AS unreachable_before,
     avg(unreachable) FILTER (during) AS unreachable_during
 FROM outage_reports LEFT JOIN scoped USING (report_id) GROUP BY report_id"""
+
+
+def outage_report_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days and countries in which failures went unreported or reports look false."""
+    tables = Tables(spark, data_dir)
+    return reports.report_agreement(tables.telemetry, tables.outage_reports)
+
+
+REPORT_AGREEMENT_SQL = f"""WITH {sql.USED}, cells AS (
+    SELECT day, country, avg(timeout) >= 0.25 AS failing, EXISTS (
+        FROM outage_reports r WHERE r.country = u.country
+            AND (r.geo_subdivision1 IS NULL OR r.geo_subdivision1 = u.geo_subdivision1)
+            AND datetime BETWEEN started_at AND ended_at) AS reported
+    FROM used u WHERE timeout IS NOT NULL GROUP BY day, datetime, country, geo_subdivision1)
+SELECT day, country, count(*) AS cell_count,
+    count(*) FILTER (failing AND reported) AS confirmed_cells,
+    count(*) FILTER (failing AND NOT reported) AS unreported_cells,
+    count(*) FILTER (reported AND NOT failing) AS unconfirmed_cells
+FROM cells GROUP BY ALL"""

@@ -116,7 +116,8 @@ LOOKBACK_COMPLETENESS_SQL = f"""WITH {sql.USED}, judged AS (
     FROM judged GROUP BY ALL)
 SELECT country, lookback_days, CAST(sum(total) AS BIGINT) AS row_count,
     CAST(sum(timely) AS BIGINT) AS rows_in_time, count(*) AS timestamp_count,
-    count(*) FILTER (complete) AS complete_timestamps, count(*) FILTER (timely = 0) AS empty_timestamps
+    count(*) FILTER (complete) AS complete_timestamps,
+    count(*) FILTER (timely = 0) AS empty_timestamps
 FROM timestamps GROUP BY ALL"""
 
 

@@ -59,7 +59,8 @@ CATALOGUE = """listed AS (
             CASE WHEN json_valid(body) THEN body END, '$.data[*].code')) AS code
         FROM entity_responses WHERE http_status = 200)
     WHERE code IS NOT NULL
-), catalogue AS (SELECT code FROM listed WHERE response_id = (SELECT max(response_id) FROM listed))"""
+), catalogue AS (
+    SELECT code FROM listed WHERE response_id = (SELECT max(response_id) FROM listed))"""
 
 MESSAGES = r"""messages AS (
     SELECT message_id, sent_at, topic, split_part(payload, ' ', 1) AS key,
@@ -119,5 +120,6 @@ def points_of(kept_rows: str, map_lines: str = "true") -> str:
             TRY_CAST(trunc(proportion_unreachable * 1e10) AS BIGINT) FROM grid
         UNION ALL SELECT *, 3, 'city_count', coalesce(city_count, 0) FROM grid
     ), points AS (
-        SELECT *, concat_ws('.', 'net_tlm', coalesce(continent, '??'), level, location, metric) AS key
+        SELECT *,
+            concat_ws('.', 'net_tlm', coalesce(continent, '??'), level, location, metric) AS key
         FROM metric_values WHERE value IS NOT NULL)"""

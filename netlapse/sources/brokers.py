@@ -39,8 +39,8 @@ class KafkaBroker:
         return {"topic": topic, **{f"kafka.{name}": value for name, value in settings.items()}}
 
     def send(self, records: DataFrame, topic: str) -> None:
-        writer = records.select("key", "value").write.format("kafka")
-        writer.options(**self.options(topic)).mode("append").save()
+        writer = records.select("key", "value").write
+        writer.save(format="kafka", mode="append", **self.options(topic))
 
 
 @dataclass(frozen=True)

@@ -44,6 +44,10 @@ class SharedPath:
         if self._files.exists(self._path) or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def remove(self) -> None:
+        """Remove this path. Only for working space that this application made itself."""
+        self._files.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
-        """Have this path removed when the application ends. Only for paths that it made."""
+        """Like `remove`, but when the application ends."""
         self._files.deleteOnExit(self._path)

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from netlapse.errors import InputError
 from netlapse.sources.paths import SharedPath
 
+_step_folders: ContextVar[list[SharedPath] | None] = ContextVar("step_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -34,10 +39,27 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into the shared folder, and continue from those files.
 
     Unlike a cache, the files outlive lost executors and show the optimizer the table's true
-    size. They are removed when the application ends.
+    size. They are removed at the end of the enclosing `step`, or else of the application.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "intermediate")
     table.write.parquet(folder)
-    SharedPath(spark, folder).remove_on_exit()
+    written, in_step = SharedPath(spark, folder), _step_folders.get()
+    if in_step is None:
+        written.remove_on_exit()
+    else:
+        in_step.append(written)
     return spark.read.schema(table.schema).parquet(folder)
+
+
+@contextmanager
+def step() -> Iterator[None]:
+    """Remove what `materialize` wrote within the block, so that a long job does not pile it up."""
+    folders: list[SharedPath] = []
+    outer = _step_folders.set(folders)
+    try:
+        yield
+    finally:
+        _step_folders.reset(outer)
+        for folder in folders:
+            folder.remove()

@@ -1,5 +1,6 @@
 """The input tables of a job."""
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,12 @@ class Tables:
         """The same tables with the files that the folder holds now."""
         return Tables(self.spark, self._folder, **self._given)
 
+    def with_telemetry(self, rows: DataFrame) -> "Tables":
+        """The same side tables, as far as they have been opened, around other telemetry."""
+        other = copy.copy(self)
+        other.telemetry = rows
+        return other
+
     def path(self, name: str) -> str:
         if self._folder is None:
             raise InputError(f"{name} is needed, but neither it nor a data folder was given")

@@ -4,12 +4,17 @@ import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from netlapse.sources import schemas
 
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timeZone": "UTC"}
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "timeZone": "UTC",
+}
 
 
 def scan_telemetry(
@@ -18,7 +23,8 @@ def scan_telemetry(
     """Read telemetry from any Spark data source and check its required columns.
 
     `source` is a path, or the name of a catalog table if `source_format` is `table`. CSV and
-    JSON carry no types and are read with the declared schema.
+    JSON carry no types and are read with the declared schema. Parquet timestamps without a zone
+    are taken as UTC.
     """
     reader = spark.read.options(**options)
     if source_format == "table":
@@ -30,23 +36,18 @@ def scan_telemetry(
         rows = read_export(spark, source, schema, **options)
     elif source_format == "json":
         rows = reader.option("timeZone", "UTC").json(source, schemas.TELEMETRY, mode="FAILFAST")
+    elif source_format == "parquet":
+        rows = reader.parquet(source)
+        if TimestampNTZType() in (field.dataType for field in rows.schema):
+            rows = reader.schema(StructType([*map(_in_utc, rows.schema)])).parquet(source)
     else:
         rows = reader.load(source, source_format)
-    return schemas.require_columns(_as_utc(rows), schemas.REQUIRED_TELEMETRY, "telemetry")
+    return schemas.require_columns(rows, schemas.REQUIRED_TELEMETRY, "telemetry")
 
 
-def _as_utc(rows: DataFrame) -> DataFrame:
-    """Take timestamps that were stored without a zone as UTC."""
-    zoneless = [field.name for field in rows.schema if field.dataType == TimestampNTZType()]
-    if not zoneless:
-        return rows
-    origin = F.lit("1970-01-01").cast("timestamp_ntz")
-    return rows.withColumns(
-        {
-            name: F.timestamp_micros(F.timestamp_diff("microsecond", origin, name))
-            for name in zoneless
-        }
-    )
+def _in_utc(field: StructField) -> StructField:
+    zoneless = field.dataType == TimestampNTZType()
+    return StructField(field.name, TimestampType()) if zoneless else field
 
 
 def export_raw(rows: DataFrame, folder: str, country: str | None, start: int, end: int) -> str:

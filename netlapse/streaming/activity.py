@@ -61,7 +61,8 @@ class CitySessions(StreamJob):
         super().__init__(spark, folder)
         self._max_gap = max_gap
         place = ", ".join(f"{name} STRING" for name in PLACE)
-        self.sessions = self._table("sessions", f"{place}, {_STRETCH_COLUMNS}", utc_day("last_seen"))
+        columns = f"{place}, {_STRETCH_COLUMNS}"
+        self.sessions = self._table("sessions", columns, utc_day("last_seen"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream).select("datetime", *PLACE, "proportion_timeout")
@@ -84,7 +85,11 @@ class SilenceAlerts(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, region_map: DataFrame, max_gap: int = MAX_GAP_SECONDS
+        self,
+        spark: SparkSession,
+        folder: str,
+        region_map: DataFrame,
+        max_gap: int = MAX_GAP_SECONDS,
     ):
         super().__init__(spark, folder)
         self._region_map, self._max_gap = region_map, max_gap
@@ -108,7 +113,8 @@ class SilenceAlerts(StreamJob):
 
     def _silences(self, activity: DataFrame) -> DataFrame:
         clock = activity.agg(F.max("last_seen")).scalar()
-        resumed_at = F.lead("first_seen").over(Window.partitionBy("region_id").orderBy("first_seen"))
+        in_order = Window.partitionBy("region_id").orderBy("first_seen")
+        resumed_at = F.lead("first_seen").over(in_order)
         silent_for = micros_between("last_seen", F.coalesce("resumed_at", clock))
         return (
             activity.where(F.col("region_id").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from netlapse.functions.times import utc_day
 from netlapse.operators.joins import broadcast_if_small, join_null_safe
 from netlapse.operators.selection import usable_rows
-from netlapse.plans.loading import ingest, ingest_summary
+from netlapse.plans.loading import ingest, ingest_summary, merge_load
 from netlapse.sources import schemas
 from netlapse.sources.scratch import materialize
 from netlapse.sources.stored import Mark
@@ -34,6 +34,26 @@ class Ingest(StreamJob):
         return ingest_summary(self.telemetry.read(), self.quarantine.read())
 
 
+class MergeRestated(StreamJob):
+    """Keep one current row per time and place as loads arrive."""
+
+    source_schema = StructType([*schemas.REQUIRED_TELEMETRY, schemas.TELEMETRY["loaded_at"]])
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = StructType([*self.source_schema]).add("deliveries", "long")
+        self.current = self._table("current", schema, utc_day("datetime"))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return usable_rows(stream)
+
+    def apply(self, batch: DataFrame, mark: Mark) -> None:
+        merge_load(self.current, batch, mark)
+
+    def result(self) -> DataFrame:
+        return self.current.read()
+
+
 class DropRedeliveries(StreamJob):
     """Pass on each observation once. Rows that differ only in `loaded_at` are the same one.
 

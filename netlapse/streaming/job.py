@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from netlapse.sources import schemas
+from netlapse.sources import schemas, scratch
 from netlapse.sources.paths import SharedPath
 from netlapse.sources.stored import Mark, StoredTable
 
@@ -67,7 +67,7 @@ class StreamJob(ABC):
             self.prepare(arriving_files(self.spark, source, self.source_schema, trigger_bytes))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, number: self.apply(batch, Mark("stream", number)))
+            .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()
         )
@@ -77,6 +77,10 @@ class StreamJob(ABC):
         self.start(source).awaitTermination()
         return self.result()
 
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch.step():
+            self.apply(batch, Mark("stream", number))
+
     def _table(
         self, name: str, schema: StructType | str, day: Column | None = None, compact: bool = False
     ) -> StoredTable:

@@ -52,7 +52,7 @@ class SeriesRefresh(StreamJob):
             return
         self.rows.append(batch.where(F.col("datetime") >= from_epoch(run.fetch_start)), mark)
         first_day = iso_day(run.fetch_start)
-        tables.telemetry = self.rows.read(self.rows.days(first_day))
+        tables = tables.with_telemetry(self.rows.read(self.rows.days(first_day)))
         days = self.points.days(first_day)
         older = self.points.read(days).where(F.col("ts") < run.fetch_start)
         self.points.replace(older.union(outage_series(tables, run).select(*POINT)), days, mark)

@@ -42,6 +42,7 @@ SQL_OF = {
     metrics.unpivot_country_measures: metrics.COUNTRY_MEASURES_SQL,
     metrics.assign_regions: metrics.ROWS_WITH_REGIONS_SQL,
     metrics.city_lists: metrics.CITY_LISTS_SQL,
+    metrics.reporting_cities: metrics.REPORTING_CITIES_SQL,
     metrics.region_daily_rollup: metrics.REGION_DAYS_SQL,
     metrics.region_last_known_rates: metrics.LAST_KNOWN_RATES_SQL,
     coverage.region_dimension: coverage.REGION_DIMENSION_SQL,
@@ -53,6 +54,8 @@ SQL_OF = {
     coverage.region_coverage_daily: coverage.DAILY_MATCHES_SQL,
     coverage.map_edition_diff: coverage.EDITION_CHANGES_SQL,
     coverage.map_edition_restatement: coverage.RESTATED_REGIONS_SQL,
+    coverage.map_edition_series_moves: coverage.SERIES_MOVES_SQL,
+    coverage.catalogue_changes: coverage.CATALOGUE_CHANGES_SQL,
     quality.observed_timestamps: quality.TIMESTAMP_VOLUMES_SQL,
     quality.telemetry_quality_daily: quality.DAILY_QUALITY_SQL,
     quality.city_count_label_effects: quality.LABEL_EFFECTS_SQL,
@@ -69,6 +72,7 @@ SQL_OF = {
     outages.outage_scope: outages.OUTAGE_SCOPE_SQL,
     outages.worst_cities_daily: outages.WORST_CITIES_SQL,
     outages.reported_outage_impact: outages.REPORTED_IMPACT_SQL,
+    outages.outage_report_agreement: outages.REPORT_AGREEMENT_SQL,
     streams.stream_series_refresh: streams.TRAILING_POINTS_SQL,
     streams.stream_country_metrics: metrics.COUNTRY_METRICS_SQL,
     streams.stream_region_windows: streams.REGION_WINDOWS_SQL,
