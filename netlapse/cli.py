@@ -11,13 +11,13 @@ from netlapse.conventions import KEY_PREFIX, LOOKBACK_DAYS
 from netlapse.errors import InputError
 from netlapse.functions.times import HOUR, epoch
 from netlapse.operators import series
-from netlapse.plans import runs, series_store
+from netlapse.plans import loading, runs, series_store
 from netlapse.queries.index import all_queries
 from netlapse.session import build_session
 from netlapse.sources.brokers import FolderBroker, KafkaBroker
 from netlapse.sources.catalogue import scan_entities
 from netlapse.sources.continents import continent_table
-from netlapse.sources.region_map import scan_region_map
+from netlapse.sources.region_map import read_map_lines, scan_region_map
 from netlapse.sources.stored import StoredTable
 from netlapse.sources.tables import Tables
 from netlapse.sources.telemetry import scan_telemetry
@@ -88,6 +88,27 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check a new region map, the catalogue responses or a message log, and store the result."""
+    tables = _tables(spark, options)
+    loaded = StoredTable(spark, f"{options.folder}/table")
+    quarantine = StoredTable(spark, f"{options.folder}/quarantine")
+    if options.what == "catalogue":
+        loading.load_catalogue(tables.entity_responses, loaded)
+    elif options.what == "messages":
+        loading.compact_topics(tables.topic_messages, loaded, quarantine)
+    else:
+        path = options.region_map
+        lines = read_map_lines(spark, path) if path else tables.region_map_csv
+        loading.load_region_map(lines, loaded, quarantine, options.id_column)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that a stored table no longer needs. Nothing is removed."""
+    for folder in StoredTable(spark, options.table).unused_folders():
+        print(folder)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a job that keeps tables current as files arrive."""
     kind, tables = STREAM_JOBS[options.job], _tables(spark, options)
@@ -186,6 +207,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("--last-end", type=moment, required=True, help="no run ends after this")
     add("--every-hours", type=int, default=24)
 
+    add = command("load", _load, inputs)
+    add("what", choices=("region-map", "catalogue", "messages"))
+    add("--folder", required=True, help="where to keep the table and its quarantine")
+
+    add = command("unused", _unused)
+    add("table", help="path of a stored table")
+
     add = command("stream", _stream, inputs)
     add("job", choices=STREAM_JOBS)
     add("--source", required=True, help="folder in which Parquet files arrive")

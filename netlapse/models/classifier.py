@@ -32,7 +32,6 @@ def cell_features(telemetry: DataFrame) -> DataFrame:
         usable_rows(telemetry)
         .groupBy(*CELL)
         .agg(F.count("*").alias("rows"), *means)
-        .repartition("country")
         .select(*CELL, F.array(*features).alias("features"))
     )
 

@@ -18,6 +18,8 @@ from netlapse.conventions import DAY_PARTITION
 from netlapse.sources.paths import SharedPath
 from netlapse.sources.scratch import materialize
 
+_WRITE_PREFIX = "write_id=w"
+
 
 class Mark(NamedTuple):
     """How far a writer has come. It is saved with the rows, so a step is applied only once."""
@@ -29,6 +31,8 @@ class Mark(NamedTuple):
 class StoredTable:
     """A table with one writer at a time, optionally divided by UTC day.
 
+    An instance sees the table as it was when opened, and its own writes.
+
     Args:
         schema: the columns to report while nothing has been written.
         day: the date of a row. Updates then rewrite only the days that they touch.
@@ -69,7 +73,7 @@ class StoredTable:
         return mark is not None and self._steps.get(mark.writer, mark.step - 1) >= mark.step
 
     def read(self, days: Collection[str] | None = None, with_day: bool = False) -> DataFrame:
-        """The rows as of now, of all days or the given ones. Later writes do not change them.
+        """The rows of all days or the given ones. Later writes do not change the result.
 
         `with_day` adds the partition column, on which time filters skip whole days.
         """
@@ -89,10 +93,15 @@ class StoredTable:
     def replace(
         self, rows: DataFrame, days: Collection[str] | None = None, mark: Mark | None = None
     ) -> None:
-        """Put rows in place of the whole table, or of the given days."""
+        """Put rows in place of the whole table, or of the given days.
+
+        Columns that only the new or only the remaining rows have are null in the others.
+        """
         if self.has(mark):
             return
         kept = set(self._folders) - set(self._folders_of(days))
+        if kept:
+            rows = self.read(days=()).unionByName(rows, allowMissingColumns=True)
         version = {
             "schema": rows.schema.toNullable().jsonValue(),
             "folders": sorted(kept.union(self._write(rows))),
@@ -132,12 +141,13 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which can go once no job is using the table."""
-        writes = [n for n in SharedPath(self.spark, self.path).children() if n.startswith("write=")]
+        names = SharedPath(self.spark, self.path).children()
+        writes = [name for name in names if name.startswith(_WRITE_PREFIX)]
         found = {folder for write in writes for folder in self._days_in(write) or [write]}
         return [f"{self.path}/{folder}" for folder in sorted(found - set(self._folders))]
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
+        write = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         partition = [] if self._day is None else [DAY_PARTITION]
         if partition:
             rows = rows.withColumn(DAY_PARTITION, self._day)

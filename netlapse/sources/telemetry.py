@@ -16,6 +16,9 @@ _CSV_DIALECT = {
     "timeZone": "UTC",
 }
 
+# A file whose cells can span lines cannot be split, so each has to suit a single task.
+_ROWS_PER_FILE = 1_000_000
+
 
 def scan_telemetry(
     spark: SparkSession, source: str, source_format: str = "parquet", **options: str
@@ -56,7 +59,7 @@ def export_raw(rows: DataFrame, folder: str, country: str | None, start: int, en
     Null is written as an empty cell and '' as `""`. An earlier export is never overwritten.
     """
     path = f"{folder.rstrip('/')}/telemetry_{quote(country or 'all', safe='')}_{start}_{end}"
-    rows.write.options(**_CSV_DIALECT).csv(
+    rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(
         path,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         ignoreLeadingWhiteSpace=False,

@@ -83,7 +83,6 @@ class RegionWindows(StreamJob):
             "window_start TIMESTAMP, window_end TIMESTAMP, region_id BIGINT, row_count BIGINT, "
             + _RATE_COLUMNS,
             utc_day("window_start"),
-            compact=True,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -101,8 +100,10 @@ class RegionWindows(StreamJob):
         )
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
+        # Otherwise each partition of the state would write its own small file for each day.
+        by_day = batch.repartition(utc_day("window_start"))
         # Not skipped on replay: the upsert is idempotent, and reading the batch saves the state.
-        self.windows.upsert(batch, ["window_start", "region_id"])
+        self.windows.upsert(by_day, ["window_start", "region_id"])
 
     def result(self) -> DataFrame:
         return self.windows.read()

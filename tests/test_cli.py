@@ -7,6 +7,7 @@ from netlapse.operators.series import decode_series_records
 from netlapse.plans.series_store import series_table
 from netlapse.queries.index import all_queries
 from netlapse.sources.brokers import FolderBroker
+from netlapse.sources.stored import StoredTable
 from tests.builders import continents, deliver, map_lines, response, row, ts, values, write_tables
 
 ROWS = [row(0, timeout=None, unreachable=0.5, key=("DE", "BY", None))]
@@ -79,6 +80,20 @@ def test_bad_requests_fail_with_a_message(netlapse, data, capsys, command, compl
     assert complaint in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("what", "column"), [("region-map", "region_id"), ("catalogue", "code"), ("messages", "value")]
+)
+def test_loading_again_leaves_the_first_load_unused(
+    spark, netlapse, awkward_dir, tmp_path, capsys, what, column
+):
+    assert netlapse(f"load {what}", "--data", awkward_dir, "--folder", tmp_path) == 0
+    (first_load,) = (tmp_path / "table").glob("write*")
+    assert netlapse(f"load {what}", "--data", awkward_dir, "--folder", tmp_path) == 0
+    assert values(StoredTable(spark, str(tmp_path / "table")).read(), column)
+    assert netlapse("unused", tmp_path / "table") == 0
+    assert capsys.readouterr().out.splitlines() == [str(first_load)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, netlapse, data, tmp_path, capsys):
     assert netlapse("query") == 0
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == [*all_queries()]

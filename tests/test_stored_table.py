@@ -3,6 +3,7 @@
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from netlapse.plans.series_store import series_table
 from netlapse.sources.stored import Mark, StoredTable
@@ -53,6 +54,12 @@ def test_a_day_can_be_emptied_and_earlier_readers_keep_their_rows(spark, table):
     assert (values(table.read()), values(earlier)) == (FIRST[3:], FIRST)
 
 
+def test_columns_may_come_and_go(spark, table):
+    table.append(points(spark, (ts(48), "a", 5)).withColumn("note", F.lit("new")))
+    table.append(points(spark, (ts(72), "a", 6)))
+    assert values(table.read(), "value", "note")[3:] == [(4, None), (5, "new"), (6, None)]
+
+
 def test_each_writers_step_is_applied_once(spark, table):
     for mark in (Mark("loader", 0), Mark("loader", 1), Mark("other", 0), Mark("loader", 1)):
         reopened(table).append(points(spark, (ts(72), mark.writer, mark.step)), mark)
