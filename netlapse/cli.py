@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from netlapse.conventions import KEY_PREFIX, LOOKBACK_DAYS
@@ -48,8 +49,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit status."""
     options = build_parser().parse_args(arguments)
     try:
-        options.command(spark or build_session(), options)
-    except InputError as error:
+        if options.command is _query and options.name is None:
+            _list_queries()
+        else:
+            options.command(spark or build_session(), options)
+    except (InputError, AnalysisException) as error:
         print(f"netlapse: {error}", file=sys.stderr)
         return 1
     return 0
@@ -124,28 +128,30 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, or list them all."""
-    queries = all_queries()
-    if options.name is None:
-        for name, query in queries.items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    elif options.name not in queries or options.data is None:
+    query = all_queries().get(options.name)
+    if query is None or options.data is None:
         raise InputError("give --data and one of the names that `netlapse query` lists")
-    elif options.output:
-        queries[options.name](spark, options.data).write.parquet(options.output)
+    if options.output:
+        query(spark, options.data).write.parquet(options.output)
     else:
-        queries[options.name](spark, options.data).show(truncate=60)
+        query(spark, options.data).show(truncate=60)
+
+
+def _list_queries() -> None:
+    for name, query in all_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    given = {}
-    if options.telemetry and options.telemetry_format == "stored":
-        given["telemetry"] = StoredTable(spark, options.telemetry).read(with_day=True)
-    elif options.telemetry:
-        given["telemetry"] = scan_telemetry(spark, options.telemetry, options.telemetry_format)
+    given, source = {}, options.telemetry
+    if source and options.telemetry_format == "stored":
+        given["telemetry"] = lambda: StoredTable(spark, source).read(with_day=True)
+    elif source:
+        given["telemetry"] = lambda: scan_telemetry(spark, source, options.telemetry_format)
     if options.region_map:
-        given["region_map"] = scan_region_map(spark, options.region_map, options.id_column)
+        given["region_map"] = lambda: scan_region_map(spark, options.region_map, options.id_column)
     if options.catalogue:
-        given["entity_responses"] = scan_entities(spark, options.catalogue)
+        given["entity_responses"] = lambda: scan_entities(spark, options.catalogue)
     if options.standard_continents:
         given["continents"] = continent_table(spark)
     return Tables(spark, options.data, **given)
@@ -162,6 +168,13 @@ def moment(text: str) -> int:
     return int(text) if text.removeprefix("-").isdigit() else epoch(text)
 
 
+def positive(text: str) -> int:
+    """A whole number above zero."""
+    if int(text) <= 0:
+        raise ValueError(text)
+    return int(text)
+
+
 def build_parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     add = inputs.add_argument_group("inputs").add_argument
@@ -172,7 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--id-column", default="raw_id", help="the column of that file with the region id")
     add("--catalogue", help="JSON file, or folder of them, that lists the monitored countries")
     add("--standard-continents", action="store_true", help="use the built-in continent table")
-    add("--lookback-days", type=int, default=LOOKBACK_DAYS, help="the least that a run fetches")
+    add("--lookback-days", type=positive, default=LOOKBACK_DAYS, help="the least a run fetches")
     add("--key-prefix", default=KEY_PREFIX, help="the first part of every series key")
 
     window = argparse.ArgumentParser(add_help=False)
@@ -205,7 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--series", required=True, help="path of the stored series table")
     add("--first-end", type=moment, required=True, help="when the first run ends")
     add("--last-end", type=moment, required=True, help="no run ends after this")
-    add("--every-hours", type=int, default=24)
+    add("--every-hours", type=positive, default=24)
 
     add = command("load", _load, inputs)
     add("what", choices=("region-map", "catalogue", "messages"))

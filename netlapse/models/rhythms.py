@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netlapse.conventions import PLACE
-from netlapse.operators.presence import hour_masks
+from netlapse.operators.presence import hour_masks, hourly_counts
 from netlapse.operators.selection import usable_rows
 from netlapse.sources.scratch import materialize
 
@@ -14,7 +14,7 @@ from netlapse.sources.scratch import materialize
 def hourly_profiles(telemetry: DataFrame) -> DataFrame:
     """Each place's number of distinct timestamps, and their `profile`: a share per UTC hour."""
     total = F.sum(F.bit_count("hours"))
-    shares = [F.sum(F.bit_get("hours", F.lit(hour))) / total for hour in range(24)]
+    shares = [count / total for count in hourly_counts()]
     return (
         hour_masks(usable_rows(telemetry), PLACE)
         .groupBy(*PLACE)

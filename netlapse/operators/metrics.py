@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from netlapse.conventions import LOCATION, MEASURES, RATES, SUBDIVISION
 from netlapse.functions.measures import finite
 from netlapse.operators.locations import with_continent
-from netlapse.operators.presence import count_masks, expand_masks, hour_masks
-from netlapse.operators.regions import in_locations, in_regions
+from netlapse.operators.presence import (
+    count_masks,
+    expand_masks,
+    hour_masks,
+    merge_masks,
+    with_hour_bit,
+)
+from netlapse.operators.regions import in_locations, in_regions, name_locations
 from netlapse.operators.selection import adjust_city, usable_rows
 
 SUMS = ("row_count", *(f"{rate}_{part}" for rate in RATES for part in ("sum", "count")))
@@ -56,47 +62,34 @@ def city_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return count_masks(city_masks(rows, keys), keys, "city_count")
 
 
-def reporting_cities(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The cities behind each count, one row apiece."""
-    return expand_masks(city_masks(rows, keys)).select("datetime", *keys, "adjusted_city")
-
-
-def city_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The cities behind each count as one sorted text, with `None` for the null city.
-
-    A whole list has to fit in one value. For larger locations use `reporting_cities`.
-    """
-    names = F.collect_list(F.coalesce("adjusted_city", F.lit("None")))
-    return (
-        reporting_cities(rows, keys)
-        .groupBy("datetime", *keys)
-        .agg(
-            F.count("*").alias("city_count"),
-            F.array_join(F.sort_array(names), ", ").alias("cities"),
-        )
-    )
+def totals_of(sums: DataFrame, city_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partial sums and city counts, added up into one row per timestamp and keys."""
+    both = sums.unionByName(city_counts, allowMissingColumns=True)
+    return add_sums(both, keys, [*SUMS, "city_count"])
 
 
 def country_totals(telemetry: DataFrame) -> DataFrame:
     """Sums and `city_count` per timestamp and country, from which coarser levels add up."""
-    rows = usable_rows(telemetry)
-    keys = ["country"]
-    return measure_sums(rows, keys).join(city_count(rows, keys), ["datetime", *keys])
+    rows, keys = usable_rows(telemetry), ["country"]
+    return totals_of(measure_sums(rows, keys), city_count(rows, keys), keys)
 
 
-def as_metrics(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The three metrics from sums and city counts."""
+def _as_metrics(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.select("datetime", *keys, *map(mean_of, RATES), "city_count")
 
 
+def _subdivision_sums(telemetry: DataFrame) -> DataFrame:
+    return measure_sums(usable_rows(telemetry), SUBDIVISION)
+
+
 def country_metrics(telemetry: DataFrame) -> DataFrame:
     """The metrics of every country at each timestamp at which it has rows."""
-    return as_metrics(country_totals(telemetry), ["country"])
+    return _as_metrics(country_totals(telemetry), ["country"])
 
 
 def region_rates(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     """The two mean rates of every region at each timestamp at which it has rows."""
-    sums = in_regions(measure_sums(usable_rows(telemetry), SUBDIVISION), region_map)
+    sums = in_regions(_subdivision_sums(telemetry), region_map)
     return add_sums(sums, ["region_id"]).select("datetime", "region_id", *map(mean_of, RATES))
 
 
@@ -114,20 +107,48 @@ def region_city_counts(telemetry: DataFrame, region_map: DataFrame) -> DataFrame
 
 def region_metrics(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     """The metrics of every region at each timestamp at which it has rows."""
+    sums = in_regions(_subdivision_sums(telemetry), region_map)
     counts = region_city_counts(telemetry, region_map)
-    return region_rates(telemetry, region_map).join(counts, ["datetime", "region_id"])
+    return _as_metrics(totals_of(sums, counts, ["region_id"]), ["region_id"])
+
+
+def _location_city_masks(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
+    located = in_locations(with_hour_bit(adjust_city(usable_rows(telemetry))), region_map)
+    return name_locations(merge_masks(located, ["country", "region_id", "adjusted_city"]))
 
 
 def location_city_counts(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     """The city counts of countries and regions together, keyed by `level` and `location`."""
-    return city_count(in_locations(usable_rows(telemetry), region_map), LOCATION)
+    return count_masks(_location_city_masks(telemetry, region_map), LOCATION, "city_count")
 
 
 def location_metrics(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     """The metrics of countries and regions together, keyed by `level` and `location`."""
-    sums = in_locations(measure_sums(usable_rows(telemetry), SUBDIVISION), region_map)
+    sums = name_locations(in_locations(_subdivision_sums(telemetry), region_map))
     counts = location_city_counts(telemetry, region_map)
-    return as_metrics(add_sums(sums, LOCATION).join(counts, ["datetime", *LOCATION]), LOCATION)
+    return _as_metrics(totals_of(sums, counts, LOCATION), LOCATION)
+
+
+def reporting_cities(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
+    """The cities behind each country's and region's count, one row apiece."""
+    cities = expand_masks(_location_city_masks(telemetry, region_map))
+    return cities.select("datetime", *LOCATION, "adjusted_city")
+
+
+def city_list(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
+    """The cities behind each count as one sorted text, with `None` for the null city.
+
+    A whole list has to fit in one value. For larger locations use `reporting_cities`.
+    """
+    names = F.collect_list(F.coalesce("adjusted_city", F.lit("None")))
+    return (
+        reporting_cities(telemetry, region_map)
+        .groupBy("datetime", *LOCATION)
+        .agg(
+            F.count("*").alias("city_count"),
+            F.array_join(F.sort_array(names), ", ").alias("cities"),
+        )
+    )
 
 
 def continent_metrics(telemetry: DataFrame, continents: DataFrame) -> DataFrame:

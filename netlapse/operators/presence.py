@@ -49,9 +49,20 @@ def expand_masks(masks: DataFrame) -> DataFrame:
     )
 
 
+def hourly_counts() -> list[Column]:
+    """Aggregates: for each hour of the day, the number of masks that have it."""
+    return [F.expr(f"sum(bit_get(hours, {hour}))") for hour in range(24)]
+
+
 def count_masks(masks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per timestamp and keys, the number of masks that hold the timestamp."""
-    return expand_masks(masks).groupBy("datetime", *keys).agg(F.count("*").alias(name))
+    return (
+        masks.groupBy("origin", *keys)
+        .agg(F.array(*hourly_counts()).alias("counts"))
+        .select("origin", *keys, F.posexplode("counts").alias("hour", name))
+        .where(F.col(name) > 0)
+        .select(_add_hours("origin", F.col("hour")).alias("datetime"), *keys, name)
+    )
 
 
 def _add_hours(timestamp: str, hours: Column) -> Column:

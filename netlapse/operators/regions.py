@@ -30,26 +30,32 @@ def in_regions(rows: DataFrame, region_map: DataFrame, how: str = "inner") -> Da
 
 
 def in_locations(rows: DataFrame, region_map: DataFrame) -> DataFrame:
-    """Each row once for its country and once per matching line, with `level` and `location`.
+    """Each row once with its `country`, and once per matching line with a `region_id` instead.
 
     Both levels come from one pass, and the map never drops or repeats a row for its country.
     """
+    for_country = F.array(F.lit(None).cast("long"))
     by_key = (
         region_lines(region_map)
         .groupBy(*SUBDIVISION)
-        .agg(F.collect_list(F.col("region_id").cast("string")).alias("regions"))
+        .agg(F.concat(for_country, F.collect_list("region_id")).alias("regions"))
     )
-    country_entry = F.array(F.lit(None).cast("string"))
-    by_key = by_key.withColumn("regions", F.concat(country_entry, "regions"))
     return (
         join_on_subdivision(rows, by_key, "left")
-        .withColumn("region", F.explode_outer("regions"))
-        .withColumn("level", F.when(F.col("region").isNull(), "country").otherwise("region"))
-        .withColumn("location", F.coalesce("region", "country"))
-        .drop("regions", "region")
+        .withColumn("region_id", F.explode_outer("regions"))
+        .withColumn("country", F.when(F.col("region_id").isNull(), F.col("country")))
+        .drop("regions")
     )
 
 
+def name_locations(located: DataFrame) -> DataFrame:
+    """Turn `country` or `region_id` into `level` and `location`, which are slower to group by."""
+    region = F.col("region_id").cast("string")
+    level = F.when(region.isNull(), "country").otherwise("region")
+    named = located.withColumns({"level": level, "location": F.coalesce(region, "country")})
+    return named.drop("country", "region_id")
+
+
 def assign_regions(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     """Raw rows with their adjusted city and each matching map line, even one without an id."""
     lines = region_map.select(*SUBDIVISION, "map_order", "region_id")

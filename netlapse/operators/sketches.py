@@ -8,7 +8,7 @@ from netlapse.functions.cities import city_label
 from netlapse.functions.measures import finite
 from netlapse.functions.times import DAY, to_epoch, utc_day, week_of
 from netlapse.operators.locations import with_continent
-from netlapse.operators.regions import in_locations
+from netlapse.operators.regions import in_locations, name_locations
 from netlapse.operators.selection import usable_rows
 
 # HyperLogLog with 2**13 registers: at most about 8 KB, with a standard error near 1.1 percent.
@@ -33,7 +33,7 @@ def estimate_city_counts(telemetry: DataFrame, region_map: DataFrame) -> DataFra
     """Estimated cities per timestamp, country and region, from one sketch per subdivision."""
     subdivisions = usable_rows(telemetry).groupBy("datetime", *SUBDIVISION)
     located = in_locations(subdivisions.agg(*_summary_of(city_label())), region_map)
-    return located.groupBy("datetime", *LOCATION).agg(*_merged_summaries())
+    return name_locations(located).groupBy("datetime", *LOCATION).agg(*_merged_summaries())
 
 
 def daily_city_sketches(telemetry: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from netlapse.sources.stored import Mark, StoredTable
 
 def telemetry_table(spark: SparkSession, path: str) -> StoredTable:
     """A table of telemetry rows at a path, divided by day."""
-    return StoredTable(spark, path, schemas.TELEMETRY, day=utc_day("datetime"))
+    return StoredTable(spark, path, schemas.TELEMETRY, by_day_of="datetime")
 
 
 def ingest(delivery: DataFrame, stored: StoredTable, quarantine: StoredTable, mark: Mark) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlapse.conventions import KEY_PREFIX, LOCATION, LOOKBACK_DAYS, POINT
-from netlapse.functions.times import DAY, MICROS, day_of_epoch, from_epoch, to_epoch
+from netlapse.functions.times import DAY, MICROS, from_epoch, to_epoch
 from netlapse.operators.grid import fill_silent, timelines, timestamps_of
 from netlapse.operators.locations import (
     as_countries,
@@ -28,7 +28,7 @@ _SCHEDULE = "schedule"
 
 def series_table(spark: SparkSession, path: str) -> StoredTable:
     """The `(ts, key, value)` table at a path, divided by day."""
-    return StoredTable(spark, path, schemas.POINTS, day=day_of_epoch("ts"), compact=True)
+    return StoredTable(spark, path, schemas.POINTS, by_day_of="ts", compact=True)
 
 
 def restore_from_topic(series: StoredTable, messages: DataFrame, topic: str) -> None:

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netlapse.conventions import LOCATION
 from netlapse.operators import grid, locations, metrics, regions
-from netlapse.operators.selection import usable_rows
 from netlapse.queries import shared_sql as sql
 from netlapse.sources.scratch import materialize
 from netlapse.sources.tables import Tables
@@ -95,8 +93,7 @@ FROM used u JOIN lines l ON {sql.same_key("u", "l")}"""
 def city_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cities behind every city count, for checking a suspicious value."""
     tables = Tables(spark, data_dir)
-    located = regions.in_locations(usable_rows(tables.telemetry), tables.region_map)
-    return metrics.city_list(located, LOCATION)
+    return metrics.city_list(tables.telemetry, tables.region_map)
 
 
 CITY_LISTS_SQL = f"""WITH {sql.MATCHED}
@@ -108,8 +105,7 @@ FROM (SELECT DISTINCT datetime, level, location, label FROM located) GROUP BY AL
 def reporting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities behind every city count, one per row, for locations too large for a list."""
     tables = Tables(spark, data_dir)
-    located = regions.in_locations(usable_rows(tables.telemetry), tables.region_map)
-    return metrics.reporting_cities(located, LOCATION)
+    return metrics.reporting_cities(tables.telemetry, tables.region_map)
 
 
 REPORTING_CITIES_SQL = f"""WITH {sql.MATCHED}

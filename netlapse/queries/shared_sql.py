@@ -1,7 +1,7 @@
 """Fragments of the DuckDB SQL that restates each query for the tests.
 
-The SQL is written as directly as possible and shares no technique with the Spark code. It reads
-the input tables as views under their own names.
+The SQL is written as directly as possible, with no regard for scale. It reads the input tables as
+views under their own names.
 """
 
 PLACE = "country, geo_subdivision1, geo_subdivision2, city"

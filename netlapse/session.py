@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches are small, so a task can hold many more than the default 128 without sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

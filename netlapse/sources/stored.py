@@ -12,9 +12,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from netlapse.conventions import DAY_PARTITION
+from netlapse.errors import InputError
+from netlapse.functions.times import day_of_epoch, utc_day
 from netlapse.sources.paths import SharedPath
 from netlapse.sources.scratch import materialize
 
@@ -35,7 +37,8 @@ class StoredTable:
 
     Args:
         schema: the columns to report while nothing has been written.
-        day: the date of a row. Updates then rewrite only the days that they touch.
+        by_day_of: the timestamp or epoch-second column by which a new table is divided.
+            Updates then rewrite only the days that they touch.
         compact: shuffle each write into as few files as its size allows.
     """
 
@@ -44,12 +47,12 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str | None = None,
-        day: Column | None = None,
+        by_day_of: str | None = None,
         compact: bool = False,
     ):
         self.spark, self.path = spark, path.rstrip("/")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._day, self._compact = day, compact
+        self._by_day_of, self._compact = by_day_of, compact
         self._version, self._folders, self._steps = 0, [], {}
         names = SharedPath(spark, f"{self.path}/_versions").children()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -62,7 +65,7 @@ class StoredTable:
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The ISO dates under which some rows would be stored."""
-        return [day for (day,) in rows.select(self._day.cast("string")).distinct().collect()]
+        return [day for (day,) in rows.select(self._day(rows).cast("string")).distinct().collect()]
 
     def last_step(self, writer: str) -> int | None:
         """The last step that a writer finished, if any."""
@@ -78,7 +81,7 @@ class StoredTable:
         `with_day` adds the partition column, on which time filters skip whole days.
         """
         if self._schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
+            raise InputError(f"no table at {self.path}")
         paths = [f"{self.path}/{folder}" for folder in self._folders_of(days)]
         if not paths:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
@@ -104,6 +107,7 @@ class StoredTable:
             rows = self.read(days=()).unionByName(rows, allowMissingColumns=True)
         version = {
             "schema": rows.schema.toNullable().jsonValue(),
+            "by_day_of": self._by_day_of,
             "folders": sorted(kept.union(self._write(rows))),
             "steps": {**self._steps, mark.writer: mark.step} if mark else self._steps,
         }
@@ -125,7 +129,7 @@ class StoredTable:
         days = None
         if self._folders:
             rows = materialize(rows)
-            if self._day is not None:
+            if self._by_day_of:
                 days = self.days_of(rows)
             rows = combine(self.read(days), rows)
         self.replace(rows, days, mark)
@@ -146,11 +150,15 @@ class StoredTable:
         found = {folder for write in writes for folder in self._days_in(write) or [write]}
         return [f"{self.path}/{folder}" for folder in sorted(found - set(self._folders))]
 
+    def _day(self, rows: DataFrame) -> Column:
+        is_epoch = rows.schema[self._by_day_of].dataType == LongType()
+        return day_of_epoch(self._by_day_of) if is_epoch else utc_day(self._by_day_of)
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        partition = [] if self._day is None else [DAY_PARTITION]
+        partition = [DAY_PARTITION] if self._by_day_of else []
         if partition:
-            rows = rows.withColumn(DAY_PARTITION, self._day)
+            rows = rows.withColumn(DAY_PARTITION, self._day(rows))
         if self._compact:
             rows = rows.hint("rebalance", *partition)
         rows.write.parquet(f"{self.path}/{write}", partitionBy=partition)
@@ -168,7 +176,7 @@ class StoredTable:
 
     def _load(self, number: int) -> None:
         version = json.loads(self._version_file(number).read_text())
-        self._schema = StructType.fromJson(version["schema"])
+        self._schema, self._by_day_of = StructType.fromJson(version["schema"]), version["by_day_of"]
         self._version, self._folders, self._steps = number, version["folders"], version["steps"]
 
 

@@ -1,6 +1,7 @@
 """The input tables of a job."""
 
 import copy
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,21 @@ from netlapse.sources.telemetry import scan_telemetry
 class Tables:
     """Input tables, each opened and checked on first use.
 
-    A table is read from `NAME.parquet` in `folder` unless a DataFrame is given under its name.
+    A table is read from `NAME.parquet` in `folder` unless a DataFrame, or a function that opens
+    one, is given under its name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        **given: DataFrame | Callable[[], DataFrame],
+    ):
         self.spark = spark
         self._folder, self._given = folder, given
 
     def reopened(self) -> "Tables":
-        """The same tables with the files that the folder holds now."""
+        """The same tables with the files that they have now."""
         return Tables(self.spark, self._folder, **self._given)
 
     def with_telemetry(self, rows: DataFrame) -> "Tables":
@@ -47,10 +54,10 @@ class Tables:
     @cached_property
     def region_map(self) -> DataFrame:
         """The current map, with its ids parsed into `region_id`."""
-        given = self._given.get("region_map")
-        if given is not None and "region_id" in given.columns:
-            return given
-        return coerce_region_id(self._open("region_map", schemas.REGION_MAP))
+        lines = self._read("region_map")
+        if "region_id" in lines.columns:
+            return lines
+        return coerce_region_id(schemas.require_columns(lines, schemas.REGION_MAP, "region_map"))
 
     @cached_property
     def region_map_csv(self) -> DataFrame:
@@ -87,7 +94,10 @@ class Tables:
         return self._open("outage_reports", schemas.OUTAGE_REPORTS)
 
     def _open(self, name: str, required: StructType) -> DataFrame:
-        table = self._given.get(name)
-        if table is None:
-            table = self.spark.read.parquet(self.path(name))
-        return schemas.require_columns(table, required, name)
+        return schemas.require_columns(self._read(name), required, name)
+
+    def _read(self, name: str) -> DataFrame:
+        given = self._given.get(name)
+        if given is None:
+            return self.spark.read.parquet(self.path(name))
+        return given if isinstance(given, DataFrame) else given()

@@ -4,52 +4,20 @@ Both keep unbroken stretches of reporting in place of single timestamps. Stretch
 in any order, so a late row joins two of them, or splits a silence, as if it had come on time.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netlapse.conventions import PLACE, SUBDIVISION
+from netlapse.conventions import PLACE, PLACE_BY_CITY, SUBDIVISION
 from netlapse.functions.measures import finite
-from netlapse.functions.times import HOUR, MICROS, iso_day, micros_between, time_bucket, utc_day
+from netlapse.functions.times import HOUR, MICROS, iso_day, micros_between
 from netlapse.operators.regions import in_regions
 from netlapse.operators.selection import time_span, usable_rows
-from netlapse.operators.timeline import with_span_number
+from netlapse.operators.timeline import merge_stretches, short_stretches
 from netlapse.sources.stored import Mark
 from netlapse.streaming.job import StreamJob
 
 MAX_GAP_SECONDS = 6 * HOUR
 
-_STRETCH_COLUMNS = "first_seen TIMESTAMP, last_seen TIMESTAMP, row_count BIGINT, max_timeout DOUBLE"
-
-
-def _short_stretches(rows: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Rows within one gap-long period cannot be further apart, so they combine unsorted."""
-    return (
-        rows.groupBy(*keys, time_bucket("datetime", max_gap).alias("period"))
-        .agg(
-            F.min("datetime").alias("first_seen"),
-            F.max("datetime").alias("last_seen"),
-            F.count("*").alias("row_count"),
-            F.max(finite("proportion_timeout")).alias("max_timeout"),
-        )
-        .drop("period")
-    )
-
-
-def _merge_stretches(stretches: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    return (
-        with_span_number(stretches, keys, "first_seen", "last_seen", max_gap)
-        .groupBy(*keys, "span_no")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("row_count").alias("row_count"),
-            F.max("max_timeout").alias("max_timeout"),
-        )
-        .drop("span_no")
-    )
-
 
 class CitySessions(StreamJob):
     """Each place's sessions: its stretches of reporting without a gap over `max_gap` seconds.
@@ -60,22 +28,43 @@ class CitySessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = MAX_GAP_SECONDS):
         super().__init__(spark, folder)
         self._max_gap = max_gap
-        place = ", ".join(f"{name} STRING" for name in PLACE)
-        columns = f"{place}, {_STRETCH_COLUMNS}"
-        self.sessions = self._table("sessions", columns, utc_day("last_seen"))
+        self.sessions = self._table(
+            "sessions",
+            "country STRING, geo_subdivision1 STRING, geo_subdivision2 STRING, city STRING, "
+            "first_seen TIMESTAMP, last_seen TIMESTAMP, row_count BIGINT, max_timeout DOUBLE",
+            by_day_of="last_seen",
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream).select("datetime", *PLACE, "proportion_timeout")
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        arrived = time_span(batch) if self.sessions.days() else None
-        days = self.sessions.days(iso_day(arrived[0] - self._max_gap)) if arrived else []
-        stretches = self.sessions.read(days).union(_short_stretches(batch, PLACE, self._max_gap))
-        self.sessions.replace(_merge_stretches(stretches, PLACE, self._max_gap), days, mark)
+        days = self._days_in_reach(batch)
+        arrived = short_stretches(
+            batch,
+            PLACE,
+            self._max_gap,
+            F.count("*").alias("row_count"),
+            F.max(finite("proportion_timeout")).alias("max_timeout"),
+        )
+        stored = self.sessions.read(days)
+        merged = merge_stretches(
+            stored.unionByName(arrived),
+            PLACE_BY_CITY,
+            self._max_gap,
+            F.sum("row_count").alias("row_count"),
+            F.max("max_timeout").alias("max_timeout"),
+        )
+        self.sessions.replace(merged.select(stored.columns), days, mark)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _days_in_reach(self, batch: DataFrame) -> list[str]:
+        """The days of the stored sessions that end late enough for a row of the batch to join."""
+        span = time_span(batch) if self.sessions.days() else None
+        return self.sessions.days(since=iso_day(span[0] - self._max_gap)) if span else []
+
 
 class SilenceAlerts(StreamJob):
     """An alert for each time that a region has not reported for over `max_gap` seconds.
@@ -93,19 +82,21 @@ class SilenceAlerts(StreamJob):
     ):
         super().__init__(spark, folder)
         self._region_map, self._max_gap = region_map, max_gap
-        self.activity = self._table("activity", f"region_id BIGINT, {_STRETCH_COLUMNS}")
+        self.activity = self._table(
+            "activity", "region_id BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"
+        )
         self.alerts = self._table(
             "alerts", "region_id BIGINT, last_seen TIMESTAMP, resumed_at TIMESTAMP, status STRING"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_rows(stream).select("datetime", *SUBDIVISION, "proportion_timeout")
+        return usable_rows(stream).select("datetime", *SUBDIVISION)
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        arrived = _short_stretches(batch, SUBDIVISION, self._max_gap)
+        arrived = short_stretches(batch, SUBDIVISION, self._max_gap)
         arrived = in_regions(arrived, self._region_map, "left").drop(*SUBDIVISION)
         stretches = self.activity.read().unionByName(arrived)
-        self.activity.replace(_merge_stretches(stretches, ["region_id"], self._max_gap), mark=mark)
+        self.activity.replace(merge_stretches(stretches, ["region_id"], self._max_gap), mark=mark)
         self.alerts.replace(self._silences(self.activity.read()), mark=mark)
 
     def result(self) -> DataFrame:
@@ -114,11 +105,11 @@ class SilenceAlerts(StreamJob):
     def _silences(self, activity: DataFrame) -> DataFrame:
         clock = activity.agg(F.max("last_seen")).scalar()
         in_order = Window.partitionBy("region_id").orderBy("first_seen")
-        resumed_at = F.lead("first_seen").over(in_order)
         silent_for = micros_between("last_seen", F.coalesce("resumed_at", clock))
         return (
             activity.where(F.col("region_id").isNotNull())
-            .select("region_id", "last_seen", resumed_at.alias("resumed_at"))
+            .withColumn("resumed_at", F.lead("first_seen").over(in_order))
             .where(silent_for > self._max_gap * MICROS)
             .withColumn("status", F.when(F.col("resumed_at").isNull(), "open").otherwise("closed"))
+            .drop("first_seen")
         )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from netlapse.functions.times import utc_day
 from netlapse.operators.joins import broadcast_if_small, join_null_safe
 from netlapse.operators.selection import usable_rows
 from netlapse.plans.loading import ingest, ingest_summary, merge_load
@@ -21,7 +20,7 @@ class Ingest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, schema: StructType = schemas.TELEMETRY):
         super().__init__(spark, folder)
         self.source_schema = schema
-        self.telemetry = self._table("telemetry", schema, utc_day("datetime"))
+        self.telemetry = self._table("telemetry", schema, by_day_of="datetime")
         self.quarantine = self._table("quarantine", StructType([*schema]).add("outcome", "string"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ class MergeRestated(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = StructType([*self.source_schema]).add("deliveries", "long")
-        self.current = self._table("current", schema, utc_day("datetime"))
+        self.current = self._table("current", schema, by_day_of="datetime")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream)
@@ -65,7 +64,7 @@ class DropRedeliveries(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.observations = self._table("observations", _OBSERVATION, utc_day("datetime"))
+        self.observations = self._table("observations", _OBSERVATION, by_day_of="datetime")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream)

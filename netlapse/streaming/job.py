@@ -7,7 +7,7 @@ in stored tables, of which a trigger reads only the days that it touches.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -81,7 +81,5 @@ class StreamJob(ABC):
         with scratch.step():
             self.apply(batch, Mark("stream", number))
 
-    def _table(
-        self, name: str, schema: StructType | str, day: Column | None = None, compact: bool = False
-    ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, day, compact)
+    def _table(self, name: str, schema: StructType | str, **layout: str | bool) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, **layout)

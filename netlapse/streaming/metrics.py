@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from netlapse.conventions import METRICS, RATES
 from netlapse.functions.measures import finite
 from netlapse.functions.times import utc_day
-from netlapse.operators.metrics import add_sums, city_masks, mean_of, measure_sums
+from netlapse.operators.metrics import city_masks, mean_of, measure_sums, totals_of
 from netlapse.operators.presence import count_masks, merge_masks
 from netlapse.operators.regions import in_regions
 from netlapse.operators.selection import usable_rows
@@ -32,12 +32,12 @@ class CountryMetrics(StreamJob):
         self.cities = self._table(
             "cities",
             "origin TIMESTAMP, country STRING, adjusted_city STRING, hours INT",
-            utc_day("origin"),
+            by_day_of="origin",
         )
         self.metrics = self._table(
             "metrics",
             f"datetime TIMESTAMP, country STRING, {_RATE_COLUMNS}, city_count BIGINT",
-            utc_day("datetime"),
+            by_day_of="datetime",
             compact=True,
         )
 
@@ -53,10 +53,10 @@ class CountryMetrics(StreamJob):
         )
         sums = materialize(measure_sums(batch, keys))
         days = self.metrics.days_of(sums)
-        totals = add_sums(self.metrics.read(days).unionByName(sums, allowMissingColumns=True), keys)
+        earlier = self.metrics.read(days).drop(*METRICS)
         counts = count_masks(self.cities.read(days), keys, "city_count")
-        updated = totals.join(counts, ["datetime", *keys]).select("*", *map(mean_of, RATES))
-        self.metrics.replace(updated, days, mark)
+        totals = totals_of(sums.unionByName(earlier, allowMissingColumns=True), counts, keys)
+        self.metrics.replace(totals.select("*", *map(mean_of, RATES)), days, mark)
 
     def result(self) -> DataFrame:
         return self.metrics.read().select("datetime", "country", *METRICS)
@@ -82,7 +82,7 @@ class RegionWindows(StreamJob):
             "windows",
             "window_start TIMESTAMP, window_end TIMESTAMP, region_id BIGINT, row_count BIGINT, "
             + _RATE_COLUMNS,
-            utc_day("window_start"),
+            by_day_of="window_start",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

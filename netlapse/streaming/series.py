@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlapse.conventions import KEY_PREFIX, LOOKBACK_DAYS, POINT
-from netlapse.functions.times import from_epoch, iso_day, utc_day
+from netlapse.functions.times import from_epoch, iso_day
 from netlapse.operators import selection
 from netlapse.operators.messages import parse_messages
 from netlapse.plans.runs import Run, outage_series
@@ -37,7 +37,7 @@ class SeriesRefresh(StreamJob):
         super().__init__(spark, folder)
         self._side_tables = side_tables
         self._lookback_days, self._key_prefix = lookback_days, key_prefix
-        self.rows = self._table("rows", self.source_schema, utc_day("datetime"))
+        self.rows = self._table("rows", self.source_schema, by_day_of="datetime")
         self.points = series_table(spark, f"{self.folder}/points")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -50,12 +50,14 @@ class SeriesRefresh(StreamJob):
         if run is None:
             self.rows.append(batch, mark)
             return
-        self.rows.append(batch.where(F.col("datetime") >= from_epoch(run.fetch_start)), mark)
         first_day = iso_day(run.fetch_start)
-        tables = tables.with_telemetry(self.rows.read(self.rows.days(first_day)))
-        days = self.points.days(first_day)
+        expired = [day for day in self.rows.days() if day < first_day]
+        recent = batch.where(F.col("datetime") >= from_epoch(run.fetch_start))
+        self.rows.replace(recent, expired, mark)
+        fresh = outage_series(tables.with_telemetry(self.rows.read()), run).select(*POINT)
+        days = self.points.days(since=first_day)
         older = self.points.read(days).where(F.col("ts") < run.fetch_start)
-        self.points.replace(older.union(outage_series(tables, run).select(*POINT)), days, mark)
+        self.points.replace(older.union(fresh), days, mark)
 
     def result(self) -> DataFrame:
         """The points of the current lookback. Older ones are in `points`."""

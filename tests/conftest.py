@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "2",
         # An odd offset and a clock change on 2024-03-10 expose anything that is not in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "1",
         "spark.ui.showConsoleProgress": "false",

@@ -73,7 +73,13 @@ def test_storing(spark, netlapse, data, tmp_path, command):
 
 @pytest.mark.parametrize(
     ("command", "complaint"),
-    [("run --dry-run --country FR", "'FR'"), ("run", "--channel"), ("query nothing", "names")],
+    [
+        ("run --dry-run --country FR", "'FR'"),
+        ("run", "--channel"),
+        ("run --dry-run --telemetry nowhere", "nowhere"),
+        ("run --dry-run --telemetry nowhere --telemetry-format stored", "nowhere"),
+        ("query nothing", "names"),
+    ],
 )
 def test_bad_requests_fail_with_a_message(netlapse, data, capsys, command, complaint):
     assert netlapse(command, "--data", data) == 1
@@ -94,6 +100,12 @@ def test_loading_again_leaves_the_first_load_unused(
     assert capsys.readouterr().out.splitlines() == [str(first_load)]
 
 
+def test_a_schedule_must_advance(netlapse, capsys):
+    with pytest.raises(SystemExit):
+        netlapse("catch-up --series any --first-end 0 --last-end 9 --every-hours 0")
+    assert "--every-hours: invalid" in capsys.readouterr().err
+
+
 def test_queries_are_listed_and_run_by_name(spark, netlapse, data, tmp_path, capsys):
     assert netlapse("query") == 0
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == [*all_queries()]

@@ -1,6 +1,7 @@
 """The building blocks for scale give what the obvious, unscalable way does."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from netlapse.operators import joins
 from netlapse.operators.components import connected_components
 from netlapse.operators.grid import timelines
 from netlapse.operators.messages import series_revisions
-from netlapse.operators.metrics import reporting_cities
+from netlapse.operators.presence import count_masks, expand_masks, hour_masks
 from netlapse.operators.timeline import running, with_span_number
 from netlapse.sources.scratch import materialize
 from tests.builders import at, frame, message, row, ts, values
@@ -25,9 +26,11 @@ def test_hour_masks_keep_exactly_the_distinct_times_of_each_city(spark):
     chance = random.Random(1)
     hours = [*range(-2, 50), 0.25, 23.25, 23.5, 24.5, 1e-7, -ts(0) / 3600 - 0.5]
     pairs = [(chance.choice(hours), chance.choice([None, "", "A", "B"])) for _ in range(300)]
-    found = values(reporting_cities(frame(spark, [row(*pair) for pair in pairs]), []))
+    masks = hour_masks(frame(spark, [row(*pair) for pair in pairs]), ["city"])
+    found = values(expand_masks(masks), "datetime", "city")
     assert len(found) == len(set(pairs))
     assert set(found) == {(at(hour), city) for hour, city in pairs}
+    assert dict(values(count_masks(masks, [], "cities"))) == Counter(time for time, _ in found)
 
 
 def test_intervals_of_any_length_find_the_times_that_they_hold(spark):

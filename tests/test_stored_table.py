@@ -5,6 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from netlapse.errors import InputError
 from netlapse.plans.series_store import series_table
 from netlapse.sources.stored import Mark, StoredTable
 from tests.builders import frame, ts, values
@@ -25,13 +26,13 @@ def table(spark, tmp_path):
 
 
 def reopened(table):
-    return series_table(table.spark, table.path)
+    return StoredTable(table.spark, table.path)
 
 
 def test_a_new_table_is_empty(spark, tmp_path):
     empty = series_table(spark, str(tmp_path)).read()
     assert (empty.columns, empty.count()) == (["ts", "key", "value"], 0)
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(InputError):
         StoredTable(spark, str(tmp_path)).read()
 
 
@@ -54,6 +55,12 @@ def test_a_day_can_be_emptied_and_earlier_readers_keep_their_rows(spark, table):
     assert (values(table.read()), values(earlier)) == (FIRST[3:], FIRST)
 
 
+def test_a_table_opened_by_its_path_stays_divided_by_day(spark, table):
+    table.append(points(spark, (ts(2), "a", 5)))
+    reopened(table).replace(table.read(["2024-03-09"]), ["2024-03-09"])
+    assert values(reopened(table).read(["2024-03-09"])) == [*FIRST[:3], (ts(2), "a", 5)]
+
+
 def test_columns_may_come_and_go(spark, table):
     table.append(points(spark, (ts(48), "a", 5)).withColumn("note", F.lit("new")))
     table.append(points(spark, (ts(72), "a", 6)))
