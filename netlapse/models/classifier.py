@@ -15,16 +15,16 @@ from netlapse.sources.scratch import materialize
 def cell_features(telemetry: DataFrame) -> DataFrame:
     """Each cell's `features`, made only from telemetry dated up to the cell's time.
 
-    They are the change in the number of rows, and both rates in the cell, in its last two hours
-    and in its whole country. A missing rate is replaced by last week's mean. Rates are capped,
-    because reports say whether there was an outage and not how deep it was.
+    They are the change in the number of rows since a day earlier, and both rates in the cell, in
+    its last two hours and in its whole country. A missing rate is replaced by the mean so far.
+    Rates are capped, because reports say whether there was an outage and not how deep it was.
     """
     area = Window.partitionBy(*CELL[1:]).orderBy(to_epoch("datetime"))
-    last_week, last_hours = area.rangeBetween(-7 * DAY, -1), area.rangeBetween(-2 * HOUR, -1)
+    yesterday, last_hours = area.rangeBetween(-DAY, -DAY), area.rangeBetween(-2 * HOUR, -1)
     country = Window.partitionBy("datetime", "country")
-    features = [F.coalesce(F.log(F.col("rows") / F.avg("rows").over(last_week)), F.lit(0.0))]
+    features = [F.coalesce(F.log(F.col("rows") / F.max("rows").over(yesterday)), F.lit(0.0))]
     for rate in RATES:
-        usual = F.coalesce(F.avg(rate).over(last_week), F.lit(0.0))
+        usual = F.coalesce(F.avg(rate).over(area), F.lit(0.0))
         for value in (F.col(rate), F.avg(rate).over(last_hours), F.avg(rate).over(country)):
             features.append(F.least(F.coalesce(value, usual), F.lit(FAILING_RATE)))
     means = [F.avg(F.when(F.col(rate).between(0, 1), F.col(rate))).alias(rate) for rate in RATES]

@@ -16,29 +16,47 @@ from netlapse.sources.scratch import materialize
 _CELL = ["datetime", "country"]
 
 
-def robust_rates(telemetry: DataFrame, iterations: int = 10, tolerance: float = 0.05) -> DataFrame:
+def robust_rates(
+    telemetry: DataFrame,
+    iterations: int = 10,
+    tolerance: float = 0.05,
+    max_values_per_task: int = 10_000,
+) -> DataFrame:
     """Huber's estimate of each country's timeout rate, which a few broken cities cannot move far.
 
     Values further than `tolerance` from the estimate lose weight in proportion to the distance.
-    Each iteration is one pass over a histogram of the values, so no group is ever gathered.
+    The iterations run on a histogram of the values. A timestamp and country with few distinct
+    values does them all in one task; any other stays spread out and takes a pass for each.
     """
     value, rows = F.col("proportion_timeout"), F.col("count")
     histogram = materialize(rated_rows(telemetry).groupBy(*_CELL, value).count())
     cells = materialize(
         histogram.groupBy(*_CELL).agg(
-            F.sum(rows).alias("row_count"), (F.sum(rows * value) / F.sum(rows)).alias("plain_mean")
+            F.sum(rows).alias("row_count"),
+            (F.sum(rows * value) / F.sum(rows)).alias("plain_mean"),
+            (F.count("*") > max_values_per_task).alias("is_wide"),
         )
     )
+    share = F.broadcast if is_small(cells) else lambda estimates: estimates
     weight = rows * (tolerance / F.greatest(F.abs(value - F.col("estimate")), F.lit(tolerance)))
-    reweighted = F.try_divide(F.sum(weight * value), F.sum(weight)).alias("estimate")
-    few_cells = is_small(cells)
-    estimates = cells.select(*_CELL, F.col("plain_mean").alias("estimate"))
+    weighted_values, weights = F.sum(weight * value), F.sum(weight)
+    described = [*_CELL, "row_count", "plain_mean"]
+    start = cells.withColumn("estimate", F.col("plain_mean"))
+
+    cell = Window.partitionBy(*_CELL)
+    narrow = histogram.join(share(start.where(~F.col("is_wide"))), _CELL)
     for _ in range(iterations):
-        known = F.broadcast(estimates) if few_cells else estimates
-        estimates = histogram.join(known, _CELL).groupBy(*_CELL).agg(reweighted)
-    return cells.join(estimates, _CELL).select(
-        *cells.columns, without_noise(F.col("estimate")).alias("robust_mean")
-    )
+        estimate = F.try_divide(weighted_values.over(cell), weights.over(cell))
+        narrow = narrow.withColumn("estimate", estimate)
+    estimates = narrow.select(*described, "estimate").distinct()
+
+    wide = start.where(F.col("is_wide"))
+    if not wide.isEmpty():
+        for _ in range(iterations):
+            estimate = F.try_divide(weighted_values, weights).alias("estimate")
+            wide = histogram.join(share(wide), _CELL).groupBy(*described).agg(estimate)
+        estimates = estimates.union(wide)
+    return estimates.select(*described, without_noise(F.col("estimate")).alias("robust_mean"))
 
 
 def mix_adjusted_rates(telemetry: DataFrame, iterations: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from netlapse.errors import InputError
 from netlapse.sources.paths import SharedPath
 
 _step_folders: ContextVar[list[SharedPath] | None] = ContextVar("step_folders", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +43,8 @@ def materialize(table: DataFrame) -> DataFrame:
     Unlike a cache, the files outlive lost executors and show the optimizer the table's true
     size. They are removed at the end of the enclosing `step`, or else of the application.
     """
+    if table in _materialized:
+        return table
     spark = table.sparkSession
     folder = new_folder(spark, "intermediate")
     table.write.parquet(folder)
@@ -49,7 +53,9 @@ def materialize(table: DataFrame) -> DataFrame:
         written.remove_on_exit()
     else:
         in_step.append(written)
-    return spark.read.schema(table.schema).parquet(folder)
+    table = spark.read.schema(table.schema).parquet(folder)
+    _materialized.add(table)
+    return table
 
 
 @contextmanager

@@ -144,7 +144,8 @@ def test_a_step_removes_only_its_own_working_space(spark):
     earlier = scratch.materialize(spark.range(3))
     before = set(os.listdir(folder))
     with scratch.step():
-        assert scratch.materialize(earlier).count() == 3
+        assert scratch.materialize(earlier) is earlier
+        assert scratch.materialize(earlier.where("id > 0")).count() == 2
     assert set(os.listdir(folder)) == before
 
 
