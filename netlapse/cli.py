@@ -10,12 +10,12 @@ from pyspark.sql import SparkSession
 
 from netlapse.conventions import KEY_PREFIX, LOOKBACK_DAYS
 from netlapse.errors import InputError
-from netlapse.functions.times import HOUR, epoch
+from netlapse.functions.times import HOUR, LAST_SECOND, epoch
 from netlapse.operators import series
 from netlapse.plans import loading, runs, series_store
 from netlapse.queries.index import all_queries
 from netlapse.session import build_session
-from netlapse.sources.brokers import FolderBroker, KafkaBroker
+from netlapse.sources.brokers import Broker, FolderBroker, KafkaBroker
 from netlapse.sources.catalogue import scan_entities
 from netlapse.sources.continents import continent_table
 from netlapse.sources.region_map import read_map_lines, scan_region_map
@@ -68,9 +68,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         for batch in runs.dry_run(tables, run).orderBy("ts").toLocalIterator():
             print(*(f"{key} {value} {batch.ts}" for key, value in batch.points), sep="\n")
     elif options.topic_prefix and options.channel and (options.kafka or options.topic_folder):
-        broker = KafkaBroker(options.kafka) if options.kafka else FolderBroker(options.topic_folder)
         encode = LAYOUTS[options.layout]
-        runs.publish(tables, run, broker, options.topic_prefix, options.channel, encode)
+        runs.publish(tables, run, _broker(options), options.topic_prefix, options.channel, encode)
     else:
         raise InputError("to publish, give --topic-prefix, --channel and --kafka or --topic-folder")
 
@@ -147,7 +146,8 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if source and options.telemetry_format == "stored":
         given["telemetry"] = lambda: StoredTable(spark, source).read(with_day=True)
     elif source:
-        given["telemetry"] = lambda: scan_telemetry(spark, source, options.telemetry_format)
+        source_format, settings = options.telemetry_format, dict(options.telemetry_option)
+        given["telemetry"] = lambda: scan_telemetry(spark, source, source_format, **settings)
     if options.region_map:
         given["region_map"] = lambda: scan_region_map(spark, options.region_map, options.id_column)
     if options.catalogue:
@@ -157,6 +157,12 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return Tables(spark, options.data, **given)
 
 
+def _broker(options: argparse.Namespace) -> Broker:
+    if options.kafka:
+        return KafkaBroker(options.kafka, dict(options.kafka_option))
+    return FolderBroker(options.topic_folder)
+
+
 def _requested_run(options: argparse.Namespace) -> runs.Run:
     names = ("start", "end", "country", "lookback_days", "key_prefix")
     given = {name: getattr(options, name) for name in names}
@@ -175,12 +181,20 @@ def positive(text: str) -> int:
     return int(text)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A `NAME=VALUE` pair."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
+    settings = {"type": setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     inputs = argparse.ArgumentParser(add_help=False)
     add = inputs.add_argument_group("inputs").add_argument
     add("--data", help="folder with a NAME.parquet for each table that is not given below")
     add("--telemetry", help="path or table name of the telemetry")
     add("--telemetry-format", default="parquet", help="a Spark data source, 'table' or 'stored'")
+    add("--telemetry-option", **settings, help="an option of that data source")
     add("--region-map", help="CSV file that maps subdivisions to regions")
     add("--id-column", default="raw_id", help="the column of that file with the region id")
     add("--catalogue", help="JSON file, or folder of them, that lists the monitored countries")
@@ -206,6 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--topic-prefix", help="the topic is PREFIX.CHANNEL")
     add("--channel")
     add("--kafka", metavar="SERVERS", help="publish to these bootstrap servers")
+    add("--kafka-option", **settings, help="a further producer setting")
     add("--topic-folder", help="publish to a folder that stands in for the broker")
     add("--layout", choices=LAYOUTS, default="series", help="how points are put into records")
     add("--dry-run", action="store_true", help="print the points and publish nothing")
@@ -217,7 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("catch-up", _catch_up, inputs)
     add("--series", required=True, help="path of the stored series table")
     add("--first-end", type=moment, required=True, help="when the first run ends")
-    add("--last-end", type=moment, required=True, help="no run ends after this")
+    add("--last-end", type=moment, default=LAST_SECOND, help="default: all runs that are due")
     add("--every-hours", type=positive, default=24)
 
     add = command("load", _load, inputs)

@@ -9,6 +9,9 @@ from netlapse.conventions import RATE_SCALE
 
 _INT64_LIMIT = float(2**63)
 
+# Doubles of this size are 2**-20 apart.
+_COARSE_GRID = 1.5 * 2**32
+
 
 def is_finite(column: str) -> Column:
     """True unless the value is null, NaN or infinite. Spark sorts NaN above infinity."""
@@ -20,6 +23,16 @@ def finite(column: str) -> Column:
     return F.when(is_finite(column), F.col(column))
 
 
+def split_for_sum(value: Column) -> tuple[Column, Column]:
+    """A value as a multiple of 2**-20 and the exact rest, which are to be summed apart.
+
+    Billions of such multiples add up without error, and the rests are too small for theirs to
+    show. So a rerun does not revise a published mean just because rows came in another order.
+    """
+    coarse = (value + _COARSE_GRID) - _COARSE_GRID
+    return coarse, value - coarse
+
+
 def fixed_point(rate: Column, scale: float = RATE_SCALE) -> Column:
     """A rate as the integer that is published: scaled, then truncated; null if it cannot be."""
     scaled = rate * scale

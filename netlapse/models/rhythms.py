@@ -23,15 +23,18 @@ def hourly_profiles(telemetry: DataFrame) -> DataFrame:
 
 
 def rhythm_clusters(
-    telemetry: DataFrame, clusters: int = 6, min_timestamps: int = 24, seed: int = 1
+    telemetry: DataFrame, clusters: int = 6, min_timestamps: int = 24, starts: int = 3
 ) -> DataFrame:
-    """Group the places that have reported often enough by their profile, with k-means."""
+    """Group the places that have reported often enough by their profile, with k-means.
+
+    A single start can spend its clusters on a few odd places, so the best of several is kept.
+    """
     profiles = hourly_profiles(telemetry).where(F.col("timestamp_count") >= min_timestamps)
     profiles = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
     if profiles.isEmpty():
-        clustered = profiles.withColumn("cluster", F.lit(0))
-    else:
-        # The block solver fails if there are fewer distinct profiles than clusters.
-        kmeans = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster")
-        clustered = kmeans.fit(profiles).transform(profiles)
-    return clustered.select(*PLACE, "timestamp_count", "cluster")
+        return profiles.select(*PLACE, "timestamp_count", F.lit(0).alias("cluster"))
+    # The block solver fails if there are fewer distinct profiles than clusters.
+    kmeans = KMeans(k=clusters, solver="row", predictionCol="cluster")
+    fits = (kmeans.fit(profiles, {kmeans.seed: seed}) for seed in range(starts))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles).select(*PLACE, "timestamp_count", "cluster")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlapse.conventions import LOCATION, MEASURES, RATES, SUBDIVISION
-from netlapse.functions.measures import finite
+from netlapse.functions.measures import finite, split_for_sum
 from netlapse.operators.locations import with_continent
 from netlapse.operators.presence import (
     count_masks,
@@ -23,15 +23,20 @@ from netlapse.operators.presence import (
 from netlapse.operators.regions import in_locations, in_regions, name_locations
 from netlapse.operators.selection import adjust_city, usable_rows
 
-SUMS = ("row_count", *(f"{rate}_{part}" for rate in RATES for part in ("sum", "count")))
+SUMS = ("row_count", *(f"{rate}_{part}" for rate in RATES for part in ("coarse", "rest", "count")))
 
 
 def finite_sums(measures: Sequence[str] = RATES) -> list[Column]:
-    """Aggregates that can be added up later: `row_count`, and each measure's sum and count."""
+    """Aggregates that can be added up later: `row_count`, and each measure's sums and count."""
     totals = [F.count("*").alias("row_count")]
     for measure in measures:
         value = finite(measure)
-        totals += [F.sum(value).alias(f"{measure}_sum"), F.count(value).alias(f"{measure}_count")]
+        coarse, rest = split_for_sum(value)
+        totals += [
+            F.sum(coarse).alias(f"{measure}_coarse"),
+            F.sum(rest).alias(f"{measure}_rest"),
+            F.count(value).alias(f"{measure}_count"),
+        ]
     return totals
 
 
@@ -49,7 +54,8 @@ def add_sums(sums: DataFrame, keys: Sequence[str], columns: Sequence[str] = SUMS
 
 def mean_of(measure: str) -> Column:
     """A measure's mean from its sums; null if it had no finite value."""
-    return F.try_divide(f"{measure}_sum", f"{measure}_count").alias(measure)
+    total = F.col(f"{measure}_coarse") + F.col(f"{measure}_rest")
+    return F.try_divide(total, f"{measure}_count").alias(measure)
 
 
 def city_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

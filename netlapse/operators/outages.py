@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netlapse.conventions import FAILING_RATE, LOCATION, LOOKBACK_DAYS, PLACE, PLACE_BY_CITY
+from netlapse.conventions import (
+    FAILING_RATE,
+    LOCATION,
+    LOOKBACK_DAYS,
+    PLACE,
+    PLACE_BY_CITY,
+    SUBDIVISION,
+)
 from netlapse.functions.times import DAY, from_epoch, time_bucket, to_epoch
 from netlapse.operators.grid import fill_silent, region_cells, timelines, timestamps_of
 from netlapse.operators.joins import broadcast_if_small
@@ -24,7 +31,7 @@ def _median(ascending: Column) -> Column:
 def silent_spells(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     """Runs of observed timestamps at which a region that had reported before has no row."""
     reports = (
-        in_regions(usable_rows(telemetry), region_map)
+        in_regions(usable_rows(telemetry).select("datetime", *SUBDIVISION).distinct(), region_map)
         .select("datetime", "region_id")
         .distinct()
         .withColumn("reported_at", F.col("datetime"))

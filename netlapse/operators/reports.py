@@ -1,12 +1,12 @@
 """Hand-written outage reports, set against the telemetry."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netlapse.conventions import CELL, FAILING_RATE, PLACE
 from netlapse.functions.times import DAY, MICROS, to_epoch, utc_day
 from netlapse.operators.joins import broadcast_if_small, join_covering, join_null_safe
-from netlapse.operators.metrics import finite_sums
+from netlapse.operators.metrics import SUMS, finite_sums, mean_of
 from netlapse.operators.selection import rated_rows, usable_rows
 from netlapse.sources.scratch import materialize
 
@@ -55,34 +55,38 @@ def report_agreement(
 
 
 def reported_impact(telemetry: DataFrame, outage_reports: DataFrame) -> DataFrame:
-    """Places and mean rates during each reported outage, and in the same hours a day earlier."""
-    phases, failures = ["before", "during"], ["timeout", "unreachable"]
+    """Places and mean rates during each reported outage, and in the same hours a day earlier.
+
+    Reports are matched to the few distinct cells first, so each row needs only one lookup.
+    """
+    phases = ["before", "during"]
     shift = F.when(F.col("phase") == "before", DAY).otherwise(0)
     periods = (
         _periods(outage_reports)
         .withColumn("phase", F.explode(F.lit(phases)))
         .withColumns({"start": F.col("start") - shift, "end": F.col("end") - shift})
     )
-
-    def mean_in(phase: str, failure: str) -> Column:
-        total, count = (
-            F.sum(F.when(F.col("phase") == phase, F.col(f"proportion_{failure}_{part}")))
-            for part in ("sum", "count")
-        )
-        return F.try_divide(total, count).alias(f"{failure}_{phase}")
-
     rows = usable_rows(telemetry)
     covered = _within(rows.select(*CELL).distinct(), periods)
     covered = materialize(covered.select(*CELL, "report_id", "phase"))
+    figures = {
+        "places": F.col("places"),
+        "timeout": mean_of("proportion_timeout"),
+        "unreachable": mean_of("proportion_unreachable"),
+    }
+    side_by_side = [
+        F.max(F.when(F.col("phase") == phase, figure)).alias(f"{name}_{phase}")
+        for name, figure in figures.items()
+        for phase in phases
+    ]
     impact = (
         join_null_safe(rows, broadcast_if_small(covered), CELL)
         .groupBy("report_id", "phase", *PLACE)
         .agg(*finite_sums())
+        .groupBy("report_id", "phase")
+        .agg(F.count("*").alias("places"), *(F.sum(name).alias(name) for name in SUMS))
         .groupBy("report_id")
-        .agg(
-            *(F.count_if(F.col("phase") == phase).alias(f"places_{phase}") for phase in phases),
-            *(mean_in(phase, failure) for failure in failures for phase in phases),
-        )
+        .agg(*side_by_side)
     )
     reports = outage_reports.select("report_id").join(impact, "report_id", "left")
     return reports.fillna({f"places_{phase}": 0 for phase in phases})

@@ -1,5 +1,6 @@
 """The stored table of points, and the jobs that keep it current."""
 
+import time
 from bisect import bisect_right
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,11 +65,12 @@ def catch_up(
     lookback_days: int = LOOKBACK_DAYS,
     key_prefix: str = KEY_PREFIX,
 ) -> None:
-    """Do those scheduled runs, given by their end times, that the table has not recorded yet.
+    """Do the scheduled runs, given by their end times, that are due and not yet recorded.
 
     A group of runs is saved together with the record that it finished, so a stopped job
     continues with the next group.
     """
+    run_ends = run_ends[: bisect_right(run_ends, time.time())]
     finished = series.last_step(_SCHEDULE)
     if finished is not None:
         run_ends = run_ends[bisect_right(run_ends, finished) :]

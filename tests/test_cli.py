@@ -1,12 +1,14 @@
 """The command line, from arguments to what is written."""
 
+from unittest.mock import patch
+
 import pytest
 
 from netlapse.cli import main
 from netlapse.operators.series import decode_series_records
 from netlapse.plans.series_store import series_table
 from netlapse.queries.index import all_queries
-from netlapse.sources.brokers import FolderBroker
+from netlapse.sources.brokers import FolderBroker, KafkaBroker
 from netlapse.sources.stored import StoredTable
 from tests.builders import continents, deliver, map_lines, response, row, ts, values, write_tables
 
@@ -42,6 +44,16 @@ def test_publishing(spark, netlapse, data, tmp_path):
     assert values(decode_series_records(records)) == sorted(POINTS)
 
 
+def test_options_reach_the_source_and_the_producer(netlapse, data):
+    command = f"run --end {ts(1)} --topic-prefix a --channel b --kafka broker.example:9092"
+    only_telemetry = ("--telemetry", data, "--telemetry-option", "pathGlobFilter=telemetry.*")
+    with patch.object(KafkaBroker, "send", autospec=True) as send:
+        netlapse(command, "--kafka-option", "client.id=a=b", "--data", data, *only_telemetry)
+    broker, records, topic = send.call_args.args
+    assert (broker, topic) == (KafkaBroker("broker.example:9092", {"client.id": "a=b"}), "a.b")
+    assert values(decode_series_records(records)) == sorted(POINTS)
+
+
 def test_saving_comes_before_every_other_mode(netlapse, data, tmp_path, capsys):
     command = "run --start 0 --end 2024-03-09 --dry-run --topic-prefix a --channel b"
     assert netlapse(command, "--data", data, "--topic-folder", tmp_path, "--save", tmp_path) == 0

@@ -1,6 +1,7 @@
 """Batch jobs that keep tables: what they store, and that a rerun or a stop does no harm."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,12 @@ def test_catching_up_continues_after_a_stop(spark, tmp_path):
     assert values(series.read()) == values(series_store.points_left_by(tables, ends))
 
 
+def test_a_run_that_is_not_due_is_not_recorded_as_finished(spark, tmp_path):
+    series, due = series_table(spark, str(tmp_path)), int(time.time()) - 60
+    series_store.catch_up(tables_of(spark, []), series, range(due, due + 9 * DAY, DAY))
+    assert series.last_step("schedule") == due
+
+
 def test_merging_points_tells_what_changed_and_then_changes_nothing(spark, tmp_path):
     # The last two messages are made up to be ignored.
     log = [message(1, "kept 1 5"), message(2, "same 2 5"), message(3, "moved 3 5")]

@@ -1,5 +1,6 @@
 """The building blocks for scale give what the obvious, unscalable way does."""
 
+import math
 import random
 from collections import Counter
 
@@ -12,6 +13,7 @@ from netlapse.operators import joins
 from netlapse.operators.components import connected_components
 from netlapse.operators.grid import timelines
 from netlapse.operators.messages import series_revisions
+from netlapse.operators.metrics import country_metrics
 from netlapse.operators.presence import count_masks, expand_masks, hour_masks
 from netlapse.operators.timeline import running, with_span_number
 from netlapse.sources.scratch import materialize
@@ -33,6 +35,15 @@ def test_hour_masks_keep_exactly_the_distinct_times_of_each_city(spark):
     assert dict(values(count_masks(masks, [], "cities"))) == Counter(time for time, _ in found)
 
 
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_means_do_not_depend_on_the_order_of_the_rows(spark, tasks):
+    chance = random.Random(5)
+    rates = {hour: [chance.randrange(100) / 100 for _ in range(20)] for hour in range(200)}
+    rows = frame(spark, [row(hour, timeout=rate) for hour in rates for rate in rates[hour]])
+    means = values(country_metrics(rows.repartition(tasks)), "datetime", "proportion_timeout")
+    assert means == [(at(hour), math.fsum(rates[hour]) / 20) for hour in rates]
+
+
 def test_intervals_of_any_length_find_the_times_that_they_hold(spark):
     chance = random.Random(2)
     times = [0, -1, 2**14, 2**25 - 1, *(chance.randrange(-(2**26), 2**26) for _ in range(60))]
