@@ -19,7 +19,10 @@ _KEY_PARTS = f"""{sql.MESSAGES}, parts AS (
 
 
 def resolve_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out each requested run's mode, scope, fetch window and first published time."""
+    """Explain a log of launches: what each run did with its arguments.
+
+    One row per request. Its mode is `rejected`, `export`, `dry_run` or `publish`.
+    """
     tables = Tables(spark, data_dir)
     return run_log.resolve_requests(tables.run_requests, tables.region_map)
 
@@ -36,7 +39,10 @@ FROM requests LEFT JOIN mapped ON country = country_code"""
 
 
 def run_fetch_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the telemetry that each run could fetch at launch, to find empty and oversized runs."""
+    """Size each past run's input, using only the rows and the catalogue it had at launch.
+
+    One row per request. Zeros mark runs that did nothing.
+    """
     tables = Tables(spark, data_dir)
     return run_log.fetch_volumes(
         tables.run_requests, tables.telemetry, tables.region_map, tables.entity_responses
@@ -61,7 +67,10 @@ FROM run_requests LEFT JOIN fetched USING (run_id) GROUP BY run_id"""
 def publication_gaps(
     spark: SparkSession, data_dir: str, topic_prefix: str = TOPIC_PREFIX, channel: str = CHANNEL
 ) -> DataFrame:
-    """Tell how often each timestamp was published, and how many of its rows no run saw."""
+    """Reveal telemetry that never reached a channel, because no run came after it was loaded.
+
+    One row per timestamp, with the full runs that published it.
+    """
     tables = Tables(spark, data_dir)
     return run_log.publication_gaps(tables.telemetry, tables.run_requests, topic_prefix, channel)
 
@@ -79,7 +88,10 @@ FROM used LEFT JOIN covered USING (datetime) GROUP BY ALL"""
 
 
 def decode_series_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn published messages back into one row per time and location."""
+    """Read a message log as a table of metrics, with rates scaled back to proportions.
+
+    One row per topic, time and location. A metric that was never sent is null.
+    """
     return messages.decode_grid(Tables(spark, data_dir).topic_messages)
 
 
@@ -95,7 +107,10 @@ GROUP BY ALL"""
 
 
 def audit_published_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each mapped location has a published city count, and no silent one a rate."""
+    """Count, per topic and time, the locations that consumers lack or should not have.
+
+    Stale ones have a city count of 0 beside a rate from an earlier run.
+    """
     tables = Tables(spark, data_dir)
     return messages.audit_series(tables.topic_messages, tables.region_map)
 
@@ -119,7 +134,10 @@ FROM published GROUP BY topic, ts"""
 
 
 def series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often and how far later runs revised each published series."""
+    """Show which series are unsettled: those whose points were resent with other values.
+
+    One row per topic and series key.
+    """
     return messages.series_revisions(Tables(spark, data_dir).topic_messages)
 
 

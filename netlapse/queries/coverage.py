@@ -11,7 +11,10 @@ _ROWS_OF_KEY = f"(SELECT count(*) FROM used u WHERE {sql.same_key('u', 'k')}) AS
 
 
 def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All regions, with the country and continent that their series keys use."""
+    """One row per region id of the map, with where its series are filed.
+
+    Its last line decides the country, and with it the continent.
+    """
     tables = Tables(spark, data_dir)
     return locations.region_dimension(tables.region_map, tables.continents)
 
@@ -24,7 +27,7 @@ GROUP BY ALL"""
 
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the countries and regions whose series are published without a continent."""
+    """What the continent table still lacks: each published location whose keys say `??`."""
     tables = Tables(spark, data_dir)
     rows = filter_allowed(usable_rows(tables.telemetry), tables.catalogue)
     universe = locations.location_universe(rows, tables.region_map)
@@ -39,7 +42,10 @@ SELECT level, location, country FROM locations ANTI JOIN continents USING (count
 
 
 def unknown_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requested country codes that the map rejects, with the telemetry they have."""
+    """One row per country code that runs were refused for, because the map does not have it.
+
+    A code with telemetry points to a gap in the map, and one without to a typing error.
+    """
     tables = Tables(spark, data_dir)
     return coverage.unknown_countries(tables.run_requests, tables.region_map, tables.telemetry)
 
@@ -52,7 +58,10 @@ GROUP BY country_code"""
 
 
 def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which countries are measured, always zero or not published, and why."""
+    """One row per country known to any table, with its fate in a full run.
+
+    It is `measured`, `always_zero` (mapped, but uncatalogued or without rows) or `not_published`.
+    """
     tables = Tables(spark, data_dir)
     return coverage.country_coverage(
         tables.telemetry, tables.region_map, tables.continents, tables.catalogue
@@ -71,7 +80,10 @@ FROM known LEFT JOIN continents USING (country)"""
 
 
 def unmatched_subdivisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the subdivisions whose telemetry reaches no region, and why."""
+    """The to-do list for the map: each subdivision that reports but feeds no region.
+
+    The reason is `bad_id`, `blank_subdivision`, `country_not_mapped` or `subdivision_not_mapped`.
+    """
     tables = Tables(spark, data_dir)
     return coverage.unmatched_subdivisions(tables.telemetry, tables.region_map)
 
@@ -91,7 +103,10 @@ GROUP BY {sql.MAP_KEY}"""
 
 
 def region_map_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find map keys that double a weight, feed several regions or cross a border."""
+    """Map keys that are probably mistakes, with the number of rows that they distort.
+
+    A key is repeated, split over several regions, or part of a region in several countries.
+    """
     tables = Tables(spark, data_dir)
     return coverage.region_map_conflicts(tables.telemetry, tables.region_map)
 
@@ -109,7 +124,10 @@ SELECT *, {_ROWS_OF_KEY} FROM map_keys k WHERE is_repeated OR is_split OR is_cro
 
 
 def region_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile country and region series: the rows that the map drops or multiplies."""
+    """Why a country's regions do not add up to it: rows matched never, once or several times.
+
+    One row per day and country.
+    """
     tables = Tables(spark, data_dir)
     return coverage.region_coverage_daily(tables.telemetry, tables.region_map)
 
@@ -124,7 +142,7 @@ FROM counted GROUP BY day, country"""
 
 
 def map_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the map with its next edition and count the telemetry that each change moves."""
+    """Review a new map before using it: each key that gains, loses or changes region ids."""
     tables = Tables(spark, data_dir)
     return coverage.map_edition_diff(tables.telemetry, tables.region_map, tables.next_region_map)
 
@@ -144,7 +162,7 @@ FROM map_keys k WHERE old_ids <> new_ids"""
 
 
 def map_edition_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the history of just the regions that the map's next edition touches."""
+    """The zero-filled history under the new map, for only the regions whose lines differ."""
     tables = Tables(spark, data_dir)
     return coverage.map_edition_restatement(
         tables.telemetry, tables.region_map, tables.next_region_map
@@ -193,7 +211,7 @@ GROUP BY ALL"""
 
 
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the countries that entered or left the catalogue, which starts or zeroes a series."""
+    """The countries that entered or left the catalogue, which starts or zeroes their series."""
     tables = Tables(spark, data_dir)
     return coverage.catalogue_changes(tables.telemetry, tables.entity_responses)
 

@@ -10,13 +10,16 @@ from netlapse.sources.tables import Tables
 
 
 def approx_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the reporting cities per timestamp, country and region."""
+    """City counts per timestamp and location to within a few percent, from small sketches."""
     tables = Tables(spark, data_dir)
     return sketches.estimate_city_counts(tables.telemetry, tables.region_map)
 
 
 def approx_city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily city sketches and merge them into weekly counts, up to the whole world."""
+    """Weekly distinct cities of each country, each continent and the world.
+
+    All levels come from one stored sketch per day and country.
+    """
     tables = Tables(spark, data_dir)
     summaries = StoredTable(spark, new_folder(spark, "city-sketches"))
     summarize_days(tables.telemetry, summaries)
@@ -24,10 +27,10 @@ def approx_city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lookback_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each country's cities of the trailing two days, as a yardstick for its count."""
+    """How many cities a country could have: those seen in the 48 hours up to each timestamp."""
     return sketches.estimate_lookback_cities(Tables(spark, data_dir).telemetry)
 
 
 def approx_failure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of both failure rates per day and country."""
+    """The spread behind the means: three percentiles of each rate, per day and country."""
     return sketches.estimate_rate_quantiles(Tables(spark, data_dir).telemetry)

@@ -15,7 +15,10 @@ def _new_table(spark: SparkSession, purpose: str) -> StoredTable:
 
 
 def ingest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store raw telemetry by day, set aside rows that no run can select, and count both."""
+    """File raw rows by day, so that runs read only their window, and quarantine unusable ones.
+
+    Returns the number of rows written per outcome, day and country.
+    """
     tables = Tables(spark, data_dir)
     stored = loading.telemetry_table(spark, new_folder(spark, "telemetry"))
     quarantine = _new_table(spark, "quarantine")
@@ -32,7 +35,10 @@ FROM telemetry GROUP BY ALL"""
 
 
 def merge_restated_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert arriving loads into one current row per time and place, so that none counts twice."""
+    """Keep only the last loaded version of each place's measurement at each time.
+
+    `deliveries` tells how many rows it stands for.
+    """
     job = MergeRestated(spark, new_folder(spark, "current"))
     return job.drain(Tables(spark, data_dir).path("telemetry"))
 
@@ -46,7 +52,10 @@ QUALIFY row_number() OVER (PARTITION BY datetime, {sql.PLACE} ORDER BY loaded_at
 
 
 def load_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the next edition of the map from CSV lines, clean its ids and set aside broken lines."""
+    """Turn the lines of the map's next edition into a map table and a quarantine.
+
+    One row per line below the header, with status `ok`, `no_id` or `malformed`.
+    """
     lines = Tables(spark, data_dir).region_map_csv
     return loading.load_region_map(lines, _new_table(spark, "map"), _new_table(spark, "quarantine"))
 
@@ -60,7 +69,10 @@ FROM next_lines"""
 
 
 def load_entity_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the stored catalogue responses and store the codes of the monitored countries."""
+    """Store the allow-list of countries, from the newest response that can be trusted.
+
+    One row per code of each usable response, and one that says what is wrong with any other.
+    """
     responses = Tables(spark, data_dir).entity_responses
     return loading.load_catalogue(responses, _new_table(spark, "allow-list"))
 
@@ -74,7 +86,10 @@ FROM entity_responses LEFT JOIN listed USING (response_id)"""
 
 
 def compact_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the messages of overlapping runs to the latest value of each point."""
+    """Shrink a message log to the value that consumers should hold for each point.
+
+    The message sent last wins. Payloads that are no point go to a quarantine.
+    """
     points, quarantine = _new_table(spark, "compacted"), _new_table(spark, "quarantine")
     loading.compact_topics(Tables(spark, data_dir).topic_messages, points, quarantine)
     return points.read()

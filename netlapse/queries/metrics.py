@@ -14,7 +14,7 @@ _REGION_GRID = f"""{sql.MATCHED}, region_grid AS (
 
 
 def country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean failure rates and the number of reporting cities, per timestamp and country."""
+    """The three metrics, unscaled, wherever a country has rows at a timestamp."""
     return metrics.country_metrics(Tables(spark, data_dir).telemetry)
 
 
@@ -23,7 +23,7 @@ SELECT datetime, country, {sql.METRICS} FROM used GROUP BY ALL"""
 
 
 def region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean failure rates and the number of reporting cities, per timestamp and region."""
+    """The three metrics, unscaled, wherever a region has rows at a timestamp."""
     tables = Tables(spark, data_dir)
     return metrics.region_metrics(tables.telemetry, tables.region_map)
 
@@ -33,7 +33,10 @@ SELECT datetime, region_id, {sql.METRICS} FROM matched GROUP BY ALL"""
 
 
 def continent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same metrics per timestamp for each continent and for the world."""
+    """The three metrics above country level, for events too wide to show in one country.
+
+    One row per timestamp and continent, and one for the `world`. Means are over rows.
+    """
     tables = Tables(spark, data_dir)
     return metrics.continent_metrics(tables.telemetry, tables.continents)
 
@@ -47,7 +50,10 @@ FROM placed GROUP BY datetime, ROLLUP (area)"""
 
 
 def location_metric_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All countries and regions at every observed timestamp, with zero cities where silent."""
+    """The table that the points are made from: each location at each timestamp, silent or not.
+
+    No catalogue applies, and rates are not scaled.
+    """
     tables = Tables(spark, data_dir)
     measured = materialize(metrics.location_metrics(tables.telemetry, tables.region_map))
     countries = locations.reporting_countries(measured)
@@ -67,7 +73,10 @@ LEFT JOIN measured USING (datetime, level, location)"""
 
 
 def unpivot_country_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country means of all five measures in long form, for series beyond the published rates."""
+    """Candidates for further series: a country's mean of every measure that the source has.
+
+    One row per timestamp, country and measure with a finite value.
+    """
     return metrics.country_measures(Tables(spark, data_dir).telemetry)
 
 
@@ -79,7 +88,7 @@ WHERE isfinite(value) GROUP BY ALL"""
 
 
 def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw telemetry with region ids and adjusted cities, for drilling down from a series."""
+    """Trace a region's value back to its rows: each raw row with each map line it matches."""
     tables = Tables(spark, data_dir)
     return regions.assign_regions(tables.telemetry, tables.region_map)
 
@@ -91,7 +100,7 @@ FROM used u JOIN lines l ON {sql.same_key("u", "l")}"""
 
 
 def city_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cities behind every city count, for checking a suspicious value."""
+    """Spell out each city count as a sorted text of names, per timestamp and location."""
     tables = Tables(spark, data_dir)
     return metrics.city_list(tables.telemetry, tables.region_map)
 
@@ -103,7 +112,7 @@ FROM (SELECT DISTINCT datetime, level, location, label FROM located) GROUP BY AL
 
 
 def reporting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities behind every city count, one per row, for locations too large for a list."""
+    """Spell out each city count as one row per city, which works for locations of any size."""
     tables = Tables(spark, data_dir)
     return metrics.reporting_cities(tables.telemetry, tables.region_map)
 
@@ -113,7 +122,7 @@ SELECT DISTINCT datetime, level, location, label AS adjusted_city FROM located""
 
 
 def region_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downsample the zero-filled region series to days, for long-range views."""
+    """One row per region and day for charts that span months. Silence counts as zero cities."""
     tables = Tables(spark, data_dir)
     return grid.region_daily_rollup(tables.telemetry, tables.region_map)
 
@@ -127,7 +136,7 @@ FROM region_grid GROUP BY ALL"""
 
 
 def region_last_known_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry each region's last measured rates forward over its silent timestamps."""
+    """Rates without holes: each region's latest value at every timestamp, and how old it is."""
     tables = Tables(spark, data_dir)
     return grid.region_last_known_rates(tables.telemetry, tables.region_map)
 

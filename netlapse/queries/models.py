@@ -27,7 +27,10 @@ def _fitted_means(name: str) -> str:
 
 
 def region_timeout_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of regions whose timeout rates move together."""
+    """Pairs of regions with a Pearson correlation of 0.5 or more between their timeout rates.
+
+    A pair needs 24 shared timestamps. Such regions probably depend on the same network.
+    """
     tables = Tables(spark, data_dir)
     return similarity.timeout_correlations(tables.telemetry, tables.region_map)
 
@@ -41,7 +44,10 @@ HAVING shared_count >= 24 AND min(a.rate) < max(a.rate) AND min(b.rate) < max(b.
 
 
 def co_failing_region_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group regions that repeatedly fail at the same times, directly or through others."""
+    """Failure domains: sets of regions connected by often failing together.
+
+    One row per region that ever fails. A group is named by its least region id.
+    """
     tables = Tables(spark, data_dir)
     return similarity.co_failing_groups(tables.telemetry, tables.region_map)
 
@@ -62,7 +68,7 @@ FROM reachable GROUP BY region_id, failing_count"""
 
 
 def city_mix_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct each country's timeout series for which cities happened to report."""
+    """Country timeout rates that stay level when a chronically bad city comes or goes."""
     return rates.mix_adjusted_rates(Tables(spark, data_dir).telemetry)
 
 
@@ -75,7 +81,7 @@ fit0 AS (SELECT *, 0e0 AS shift, 0e0 AS estimate FROM rated), {_ten_times(_ALTER
 
 
 def robust_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute a country timeout rate that a few broken cities cannot dominate."""
+    """Country timeout rates in which outlying cities weigh less, beside the plain means."""
     return rates.robust_rates(Tables(spark, data_dir).telemetry)
 
 
@@ -90,7 +96,7 @@ fit0 AS (SELECT *, avg(timeout) OVER (PARTITION BY datetime, country) AS estimat
 
 
 def adaptive_region_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each region's normal timeout rate with a baseline that freezes during alerts."""
+    """Alerts against a moving average of each region's timeout rate that outages do not raise."""
     tables = Tables(spark, data_dir)
     return rates.adaptive_baselines(tables.telemetry, tables.region_map)
 
@@ -109,7 +115,10 @@ SELECT datetime, region_id, rate, baseline, rate - baseline >= 0.25 AS is_alert
 def telemetry_anomaly_scores(
     spark: SparkSession, data_dir: str, score_from: int = SCORE_FROM
 ) -> DataFrame:
-    """Learn each country's usual mix of rates and score how unusual later observations are."""
+    """Each row from `score_from` on, with its distance from its country's earlier rates.
+
+    The score is a squared Mahalanobis distance, or null if the earlier rows allow no fit.
+    """
     return anomalies.anomaly_scores(Tables(spark, data_dir).telemetry, score_from)
 
 
@@ -128,7 +137,10 @@ FROM plausible LEFT JOIN fits USING (country) WHERE ts >= {SCORE_FROM}"""
 
 
 def city_count_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one lasting step to each country's city count, to tell it from a passing outage."""
+    """When each country's coverage shifted most, with its mean city count before and after.
+
+    Both sides have at least 48 timestamps, which a short outage cannot fill.
+    """
     return city_counts.change_points(Tables(spark, data_dir).telemetry)
 
 
@@ -151,7 +163,10 @@ QUALIFY row_number() OVER (PARTITION BY country
 def outage_classifier(
     spark: SparkSession, data_dir: str, score_from: int = SCORE_FROM
 ) -> DataFrame:
-    """Learn from reported outages which subdivisions are in one, and score the following days."""
+    """The chance that a subdivision is in a reportable outage, for each time from `score_from` on.
+
+    The model learns from the reports and telemetry before that time.
+    """
     tables = Tables(spark, data_dir)
     return classifier.outage_scores(tables.telemetry, tables.outage_reports, score_from)
 
@@ -159,10 +174,13 @@ def outage_classifier(
 def city_count_forecast(
     spark: SparkSession, data_dir: str, forecast_from: int = FORECAST_FROM
 ) -> DataFrame:
-    """Forecast each country's hourly city count for two days."""
+    """The city count to expect in each country and hour of two days, beside the actual one."""
     return city_counts.forecast_city_counts(Tables(spark, data_dir).telemetry, forecast_from)
 
 
 def city_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group cities by the hours at which they usually report."""
+    """Sort places into six daily patterns, so that sleeping is not mistaken for an outage.
+
+    One row per place that has reported at 24 or more timestamps.
+    """
     return rhythms.rhythm_clusters(Tables(spark, data_dir).telemetry)

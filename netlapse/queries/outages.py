@@ -8,7 +8,7 @@ from netlapse.sources.tables import Tables
 
 
 def region_silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches in which a region that had been reporting had no cities."""
+    """One row per run of timestamps at which a once active region was dark, and its return."""
     tables = Tables(spark, data_dir)
     return outages.silent_spells(tables.telemetry, tables.region_map)
 
@@ -24,7 +24,10 @@ GROUP BY region_id, seen_at, resumed_at"""
 
 
 def city_count_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag locations with under half the cities that are usual at that time of day."""
+    """Partial blackouts: counts under half the location's median at that time over the last week.
+
+    At least three earlier days must have been observed.
+    """
     tables = Tables(spark, data_dir)
     return outages.city_count_drops(tables.telemetry, tables.region_map)
 
@@ -42,7 +45,10 @@ FROM counts JOIN history USING (ts, level, location) WHERE city_count < baseline
 
 
 def city_timeout_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag cities whose timeout rate jumps above their own level of the last two days."""
+    """Trouble too local for any series: a place 0.25 or more above its own two-day median.
+
+    The median needs at least twelve rates.
+    """
     return outages.timeout_spikes(Tables(spark, data_dir).telemetry)
 
 
@@ -57,7 +63,7 @@ QUALIFY history_count >= 12 AND rate - baseline >= 0.25"""
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join a region's high-timeout timestamps into episodes with a peak and the cities hit."""
+    """One row per incident: a region's timeout rate at 0.25 or more, with gaps up to two hours."""
     tables = Tables(spark, data_dir)
     return outages.outage_episodes(tables.telemetry, tables.region_map)
 
@@ -77,7 +83,7 @@ FROM episodes JOIN matched USING (region_id, datetime) GROUP BY ALL"""
 
 
 def outage_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell local, regional and national failures apart, per timestamp and country."""
+    """How far failures reach in a country at a timestamp: `local`, `regional` or `national`."""
     return outages.outage_scope(Tables(spark, data_dir).telemetry)
 
 
@@ -97,7 +103,7 @@ FROM judged GROUP BY datetime, country HAVING failing_places > 0"""
 
 
 def worst_cities_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cities with the highest mean timeout rate, per day and country."""
+    """Where to look first: each country's daily top ten of cities by timeout rate."""
     return cities.worst_cities(Tables(spark, data_dir).telemetry)
 
 
@@ -112,7 +118,7 @@ QUALIFY position <= 10"""
 
 
 def reported_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the telemetry during each reported outage with the same hours a day earlier."""
+    """One row per hand-written report, with its places and rates then and a day before."""
     tables = Tables(spark, data_dir)
     return reports.reported_impact(tables.telemetry, tables.outage_reports)
 
@@ -132,7 +138,10 @@ FROM outage_reports LEFT JOIN scoped USING (report_id) GROUP BY report_id"""
 
 
 def outage_report_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days and countries in which failures went unreported or reports look false."""
+    """Find the days and countries in which failures went unreported or reports look false.
+
+    It counts cells: single timestamps of first-level subdivisions.
+    """
     tables = Tables(spark, data_dir)
     return reports.report_agreement(tables.telemetry, tables.outage_reports)
 

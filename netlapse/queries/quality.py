@@ -10,7 +10,10 @@ _DELAY_MICROS = "epoch_us(loaded_at) - epoch_us(datetime)"
 
 
 def observed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the timestamps with their volume and spacing, to spot source gaps and stray times."""
+    """One row per timestamp with its volume and the gap before it.
+
+    A thin timestamp between the hours gives nearly every location a false zero.
+    """
     return quality.observed_timestamps(Tables(spark, data_dir).telemetry)
 
 
@@ -21,7 +24,10 @@ FROM used GROUP BY datetime, ts"""
 
 
 def telemetry_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile repeats, missing cities and missing or impossible rates per day and country."""
+    """A daily scorecard of the source, per country: copies, blanks and rates outside 0 to 1.
+
+    Rows without a time or a country form groups of their own.
+    """
     return quality.daily_quality(Tables(spark, data_dir).telemetry)
 
 
@@ -41,7 +47,10 @@ FROM telemetry GROUP BY ALL"""
 
 
 def city_count_label_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how withheld cities and namesakes shape each country's city count."""
+    """Set each country's city count beside its counts of plain names and of places.
+
+    Withheld cities raise it above the names, and namesakes keep it below the places.
+    """
     return cities.label_effects(Tables(spark, data_dir).telemetry)
 
 
@@ -55,7 +64,10 @@ FROM places GROUP BY ALL"""
 
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cities reported under several spellings, which count as different cities."""
+    """Names that inflate a count by differing only in case, outer spaces or Unicode form.
+
+    One row per subdivision and folded name, with the spelling used most.
+    """
     return cities.spelling_variants(Tables(spark, data_dir).telemetry)
 
 
@@ -68,7 +80,7 @@ GROUP BY ALL HAVING count(*) > 1"""
 
 
 def city_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain changes in a city count: the cities that stayed, appeared, returned or vanished."""
+    """Each country's turnover of cities from one calendar day to the next."""
     return cities.city_churn(Tables(spark, data_dir).telemetry)
 
 
@@ -86,7 +98,10 @@ FROM states GROUP BY ALL"""
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each country's telemetry arrives, and how much misses the lookback."""
+    """Exact percentiles of the time from measuring to loading, per country.
+
+    `beyond_lookback` counts the rows that only a backfill can publish.
+    """
     return timeliness.arrival_delays(Tables(spark, data_dir).telemetry)
 
 
@@ -103,7 +118,10 @@ FROM ranked GROUP BY country"""
 
 
 def lookback_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Help choose the lookback: what would be complete in time with one to seven days."""
+    """What a lookback of one to seven days would catch: rows, and timestamps with all cities.
+
+    One row per country and lookback.
+    """
     return timeliness.lookback_completeness(Tables(spark, data_dir).telemetry)
 
 
@@ -122,7 +140,10 @@ FROM timestamps GROUP BY ALL"""
 
 
 def false_zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find regions that looked silent only because their rows arrived after the others."""
+    """When a run would have published a zero for a region whose rows were merely on their way.
+
+    One row per timestamp and region, with the count that it had in the end.
+    """
     tables = Tables(spark, data_dir)
     return timeliness.false_zero_counts(tables.telemetry, tables.region_map)
 
@@ -135,7 +156,10 @@ GROUP BY ALL HAVING zero_until > zero_from"""
 
 
 def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the reruns needed for rows that arrived after the lookback had passed."""
+    """The backfills to launch: per country, the spans of time that have overly late rows.
+
+    `ready_at` is when the last of those rows was loaded.
+    """
     return timeliness.backfill_windows(Tables(spark, data_dir).telemetry)
 
 

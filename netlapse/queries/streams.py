@@ -12,7 +12,10 @@ from netlapse.streaming.series import LatestPoints, SeriesRefresh
 
 
 def stream_series_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As telemetry arrives, recompute the trailing two days, so that late rows revise them."""
+    """The series job without a schedule: each arrival refreshes the points of the lookback.
+
+    Returns the points of the last lookback.
+    """
     tables = Tables(spark, data_dir)
     job = SeriesRefresh(spark, new_folder(spark, "series-refresh"), tables)
     return job.drain(tables.path("telemetry"))
@@ -24,13 +27,13 @@ SELECT ts, key, value FROM points"""
 
 
 def stream_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep country rates and city counts up to date as telemetry arrives, however late."""
+    """A table equal to `country_metrics` that each arrival updates, whatever its age."""
     job = CountryMetrics(spark, new_folder(spark, "country-metrics"))
     return job.drain(Tables(spark, data_dir).path("telemetry"))
 
 
 def stream_region_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each region's failure rates over sliding six-hour windows."""
+    """Smoothed region rates: means over six hours, with a new window every three."""
     tables = Tables(spark, data_dir)
     job = RegionWindows(spark, new_folder(spark, "region-windows"), tables.region_map)
     return job.drain(tables.path("telemetry"))
@@ -45,7 +48,7 @@ FROM matched, range(2) GROUP BY ALL"""
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each observation on once, although the source delivers some again."""
+    """An append-only table of telemetry without the rows that only repeat an earlier load."""
     job = DropRedeliveries(spark, new_folder(spark, "observations"))
     return job.drain(Tables(spark, data_dir).path("telemetry"))
 
@@ -55,7 +58,7 @@ FROM telemetry WHERE datetime IS NOT NULL AND country IS NOT NULL"""
 
 
 def stream_city_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each city's unbroken stretches of reporting."""
+    """One row per period in which a place reported with no pause of over six hours."""
     job = CitySessions(spark, new_folder(spark, "city-sessions"))
     return job.drain(Tables(spark, data_dir).path("telemetry"))
 
@@ -73,7 +76,10 @@ FROM sessions GROUP BY ALL"""
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a region is silent for over six hours, and close or correct it later."""
+    """One row per silence of a region that has lasted over six hours, `open` or `closed`.
+
+    Late rows shorten, split or withdraw an alert.
+    """
     tables = Tables(spark, data_dir)
     job = SilenceAlerts(spark, new_folder(spark, "silence-alerts"), tables.region_map)
     return job.drain(tables.path("telemetry"))
@@ -88,7 +94,7 @@ QUALIFY epoch(coalesce(resumed_at, (SELECT max(datetime) FROM used))) - epoch(la
 
 
 def stream_latest_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the published messages and keep the newest value of every series."""
+    """The current reading of each series, as a status board would show it."""
     job = LatestPoints(spark, new_folder(spark, "latest-points"))
     return job.drain(Tables(spark, data_dir).path("topic_messages"))
 
