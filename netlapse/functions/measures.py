@@ -23,6 +23,11 @@ def finite(column: str) -> Column:
     return F.when(is_finite(column), F.col(column))
 
 
+def weighted_mean(column: str, weight: Column) -> Column:
+    """An aggregate: the mean of the finite values, each counted `weight` times."""
+    return F.try_divide(F.sum(finite(column) * weight), F.sum(F.when(is_finite(column), weight)))
+
+
 def split_for_sum(value: Column) -> tuple[Column, Column]:
     """A value as a multiple of 2**-20 and the exact rest, which are to be summed apart.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from netlapse.conventions import FAILING_RATE, PLACE, PLACE_BY_CITY
 from netlapse.functions.measures import without_noise
-from netlapse.operators.joins import broadcast_if_small, is_small
+from netlapse.operators.joins import broadcast_if_small
 from netlapse.operators.metrics import region_timeouts
 from netlapse.operators.selection import rated_rows
 from netlapse.sources.scratch import materialize
@@ -37,24 +37,24 @@ def robust_rates(
             (F.count("*") > max_values_per_task).alias("is_wide"),
         )
     )
-    share = F.broadcast if is_small(cells) else lambda estimates: estimates
     weight = rows * (tolerance / F.greatest(F.abs(value - F.col("estimate")), F.lit(tolerance)))
     weighted_values, weights = F.sum(weight * value), F.sum(weight)
     described = [*_CELL, "row_count", "plain_mean"]
     start = cells.withColumn("estimate", F.col("plain_mean"))
 
     cell = Window.partitionBy(*_CELL)
-    narrow = histogram.join(share(start.where(~F.col("is_wide"))), _CELL)
+    narrow = histogram.join(broadcast_if_small(start.where(~F.col("is_wide"))), _CELL)
+    estimate = F.try_divide(weighted_values.over(cell), weights.over(cell))
     for _ in range(iterations):
-        estimate = F.try_divide(weighted_values.over(cell), weights.over(cell))
         narrow = narrow.withColumn("estimate", estimate)
     estimates = narrow.select(*described, "estimate").distinct()
 
     wide = start.where(F.col("is_wide"))
     if not wide.isEmpty():
+        estimate = F.try_divide(weighted_values, weights).alias("estimate")
         for _ in range(iterations):
-            estimate = F.try_divide(weighted_values, weights).alias("estimate")
-            wide = histogram.join(share(wide), _CELL).groupBy(*described).agg(estimate)
+            known = broadcast_if_small(wide, sized_like=cells)
+            wide = histogram.join(known, _CELL).groupBy(*described).agg(estimate)
         estimates = estimates.union(wide)
     return estimates.select(*described, without_noise(F.col("estimate")).alias("robust_mean"))
 
@@ -97,12 +97,11 @@ def mix_adjusted_rates(telemetry: DataFrame, iterations: int = 10) -> DataFrame:
     offset = (above_levels / F.col("place_rows")).alias("offset")
     bias = (F.sum(F.col("rows") * F.col("offset")) / F.sum("rows")).alias("bias")
     by_slot = F.sort_array(F.collect_list(F.struct("slot", "bias")))["bias"].alias("biases")
-    few_cells = is_small(cells)
     biases = cells.select("country", "slot", F.lit(0.0).alias("bias"))
     for _ in range(iterations - 1):
         known = biases.groupBy("country").agg(by_slot)
         biases = (
-            places.join(F.broadcast(known) if few_cells else known, "country")
+            places.join(broadcast_if_small(known, sized_like=cells), "country")
             .select("country", "visits", offset)
             .select("country", "offset", F.inline("visits"))
             .groupBy("country", "slot")

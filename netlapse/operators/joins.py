@@ -15,19 +15,20 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 _BUCKET_BITS = (14, 16, 18, 21, 25, 63)
 
 
-def is_small(table: DataFrame) -> bool:
+def _is_small(table: DataFrame) -> bool:
     """Whether the table comes from files that together are small enough to broadcast."""
     files = table.inputFiles()
     sizes = (SharedPath(table.sparkSession, unquote(file)).size() for file in files)
     return bool(files) and all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
+def broadcast_if_small(side: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Broadcast a side table if its files are small; otherwise leave the choice to Spark.
 
-    Only for tables whose size is in proportion to that of the files they read.
+    The table's size must be in proportion to that of the files it reads, or else to that of the
+    table given as `sized_like`.
     """
-    return F.broadcast(side) if is_small(side) else side
+    return F.broadcast(side) if _is_small(side if sized_like is None else sized_like) else side
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:

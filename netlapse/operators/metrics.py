@@ -20,7 +20,7 @@ from netlapse.operators.presence import (
     merge_masks,
     with_hour_bit,
 )
-from netlapse.operators.regions import in_locations, in_regions, name_locations
+from netlapse.operators.regions import distinct_lines, in_locations, in_regions, name_locations
 from netlapse.operators.selection import adjust_city, usable_rows
 
 SUMS = ("row_count", *(f"{rate}_{part}" for rate in RATES for part in ("coarse", "rest", "count")))
@@ -108,7 +108,8 @@ def region_timeouts(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
 
 def region_city_counts(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     """The city count of every region at each timestamp at which it has rows."""
-    return city_count(in_regions(usable_rows(telemetry), region_map), ["region_id"])
+    matched = in_regions(usable_rows(telemetry), distinct_lines(region_map))
+    return city_count(matched, ["region_id"])
 
 
 def region_metrics(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ def region_metrics(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
 
 
 def _location_city_masks(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
-    located = in_locations(with_hour_bit(adjust_city(usable_rows(telemetry))), region_map)
+    rows = with_hour_bit(adjust_city(usable_rows(telemetry)))
+    located = in_locations(rows, region_map, repeats=False)
     return name_locations(merge_masks(located, ["country", "region_id", "adjusted_city"]))
 
 

@@ -15,7 +15,7 @@ from netlapse.functions.times import DAY, from_epoch, time_bucket, to_epoch
 from netlapse.operators.grid import fill_silent, region_cells, timelines, timestamps_of
 from netlapse.operators.joins import broadcast_if_small
 from netlapse.operators.metrics import location_city_counts, region_timeouts
-from netlapse.operators.regions import in_regions
+from netlapse.operators.regions import distinct_lines, in_regions
 from netlapse.operators.selection import adjust_city, rated_rows, usable_rows
 from netlapse.operators.timeline import with_span_number
 from netlapse.sources.scratch import materialize
@@ -151,7 +151,7 @@ def outage_episodes(
     )
     failing_rows = rated_rows(telemetry).where(F.col("proportion_timeout") >= failing_rate)
     cities = (
-        in_regions(adjust_city(failing_rows), region_map)
+        in_regions(adjust_city(failing_rows), distinct_lines(region_map))
         .join(broadcast_if_small(failures), ["datetime", "region_id"])
         .groupBy(*episode)
         .agg(F.count_distinct(F.struct("adjusted_city")).alias("cities_hit"))

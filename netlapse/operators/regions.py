@@ -18,6 +18,15 @@ def region_lines(region_map: DataFrame) -> DataFrame:
     return drop_null_keys(region_map, ["region_id"])
 
 
+def distinct_lines(region_map: DataFrame) -> DataFrame:
+    """The map with each line once, and its number of repeats as `weight`.
+
+    Raw rows are matched to this one, so that repeats do not multiply the work.
+    """
+    lines = region_lines(region_map).groupBy(*SUBDIVISION, "region_id")
+    return lines.agg(F.count("*").alias("weight"))
+
+
 def join_on_subdivision(rows: DataFrame, by_key: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows to a table derived from the map."""
     return join_null_safe(rows, broadcast_if_small(by_key), SUBDIVISION, how)
@@ -29,16 +38,18 @@ def in_regions(rows: DataFrame, region_map: DataFrame, how: str = "inner") -> Da
     return join_on_subdivision(rows, lines, how)
 
 
-def in_locations(rows: DataFrame, region_map: DataFrame) -> DataFrame:
+def in_locations(rows: DataFrame, region_map: DataFrame, repeats: bool = True) -> DataFrame:
     """Each row once with its `country`, and once per matching line with a `region_id` instead.
 
     Both levels come from one pass, and the map never drops or repeats a row for its country.
+    Without `repeats` a repeated line counts once, which is all that distinct counts need.
     """
     for_country = F.array(F.lit(None).cast("long"))
+    regions = (F.collect_list if repeats else F.collect_set)("region_id")
     by_key = (
         region_lines(region_map)
         .groupBy(*SUBDIVISION)
-        .agg(F.concat(for_country, F.collect_list("region_id")).alias("regions"))
+        .agg(F.concat(for_country, regions).alias("regions"))
     )
     return (
         join_on_subdivision(rows, by_key, "left")

@@ -40,6 +40,7 @@ TELEMETRY = _schema(
 REGION_MAP = _schema(
     map_order=_LONG, country=_TEXT, geo_subdivision1=_TEXT, geo_subdivision2=_TEXT, raw_id=_TEXT
 )
+PARSED_REGION_MAP = _schema(*REGION_MAP[:-1], region_id=_LONG)
 REGION_MAP_CSV = _schema(line_no=_LONG, line_text=_TEXT)
 CONTINENTS = _schema(country=_TEXT, continent=_TEXT)
 ENTITY_RESPONSES = _schema(

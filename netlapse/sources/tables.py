@@ -41,6 +41,7 @@ class Tables:
         return other
 
     def path(self, name: str) -> str:
+        """Where a table lies in the folder."""
         if self._folder is None:
             raise InputError(f"{name} is needed, but neither it nor a data folder was given")
         return f"{self._folder.rstrip('/')}/{name}.parquet"
@@ -56,7 +57,7 @@ class Tables:
         """The current map, with its ids parsed into `region_id`."""
         lines = self._read("region_map")
         if "region_id" in lines.columns:
-            return lines
+            return schemas.require_columns(lines, schemas.PARSED_REGION_MAP, "region_map")
         return coerce_region_id(schemas.require_columns(lines, schemas.REGION_MAP, "region_map"))
 
     @cached_property

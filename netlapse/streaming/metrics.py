@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlapse.conventions import METRICS, RATES
-from netlapse.functions.measures import finite
+from netlapse.functions.measures import weighted_mean
 from netlapse.functions.times import utc_day
 from netlapse.operators.metrics import city_masks, mean_of, measure_sums, totals_of
 from netlapse.operators.presence import count_masks, merge_masks
-from netlapse.operators.regions import in_regions
+from netlapse.operators.regions import distinct_lines, join_on_subdivision
 from netlapse.operators.selection import usable_rows
 from netlapse.sources import schemas
 from netlapse.sources.scratch import materialize
@@ -86,10 +86,11 @@ class RegionWindows(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        means = [weighted_mean(rate, F.col("weight")).alias(rate) for rate in RATES]
         return (
-            in_regions(usable_rows(stream), self._region_map)
+            join_on_subdivision(usable_rows(stream), distinct_lines(self._region_map))
             .groupBy(self._window, "region_id")
-            .agg(F.count("*").alias("row_count"), *(F.avg(finite(r)).alias(r) for r in RATES))
+            .agg(F.sum("weight").alias("row_count"), *means)
             .select(
                 F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"),
