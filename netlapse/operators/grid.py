@@ -15,6 +15,7 @@ from netlapse.operators.joins import spread
 from netlapse.operators.locations import countries_of, region_universe
 from netlapse.operators.metrics import region_metrics, region_rates
 from netlapse.operators.selection import usable_rows
+from netlapse.sources.scratch import materialize
 
 
 def timestamps_of(rows: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def fill_countries(metrics: DataFrame) -> DataFrame:
 
 def region_cells(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     """Each region of the map at each timestamp, even one at which no row matched a region."""
-    observed = timestamps_of(usable_rows(telemetry))
+    observed = materialize(timestamps_of(usable_rows(telemetry)))
     return timelines(region_universe(region_map), observed, ["region_id"])
 
 
