@@ -16,6 +16,7 @@ from netlapse.operators.locations import with_continent
 from netlapse.operators.presence import (
     count_masks,
     expand_masks,
+    has_hour,
     hour_masks,
     merge_masks,
     with_hour_bit,
@@ -146,15 +147,28 @@ def reporting_cities(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
 def city_list(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     """The cities behind each count as one sorted text, with `None` for the null city.
 
-    A whole list has to fit in one value. For larger locations use `reporting_cities`.
+    Names are sorted once a day, in sections by their initial, which spreads a large location over
+    several tasks. The last step only joins the sections' texts, but a whole list still has to fit
+    in one value. For larger locations use `reporting_cities`.
     """
-    names = F.collect_list(F.coalesce("adjusted_city", F.lit("None")))
+    sections = (
+        _location_city_masks(telemetry, region_map)
+        .withColumn("name", F.coalesce("adjusted_city", F.lit("None")))
+        .groupBy("origin", *LOCATION, F.substring("name", 1, 1).alias("initial"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("name", "hours"))).alias("of_day"),
+            F.bit_or("hours").alias("hours"),
+        )
+    )
+    of_hour = F.filter("of_day", lambda city: has_hour(city["hours"]))["name"]
+    texts = F.collect_list(F.struct("initial", F.array_join("names", ", ").alias("text")))
     return (
-        reporting_cities(telemetry, region_map)
+        expand_masks(sections)
+        .withColumn("names", of_hour)
         .groupBy("datetime", *LOCATION)
         .agg(
-            F.count("*").alias("city_count"),
-            F.array_join(F.sort_array(names), ", ").alias("cities"),
+            F.sum(F.size("names")).alias("city_count"),
+            F.array_join(F.sort_array(texts)["text"], ", ").alias("cities"),
         )
     )
 

@@ -35,9 +35,9 @@ def merge_masks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return masks.groupBy("origin", *keys).agg(F.bit_or("hours").alias("hours"))
 
 
-def has_hour(mask: str, hour: Column | str = "hour") -> Column:
-    """Whether a mask has an hour's bit."""
-    return F.bit_get(mask, hour) == 1
+def has_hour(mask: Column | str) -> Column:
+    """Whether a mask has the bit of the row's `hour`."""
+    return F.bit_get(mask, "hour") == 1
 
 
 def expand_masks(masks: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small tables for tests. Times are given in hours from `START`."""
+"""Small, made-up tables for tests. Times are given in hours from `START`."""
 
 import json
 from datetime import datetime, timedelta, timezone

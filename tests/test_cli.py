@@ -45,6 +45,7 @@ def test_publishing(spark, netlapse, data, tmp_path):
 
 
 def test_options_reach_the_source_and_the_producer(netlapse, data):
+    # The broker address is made up for the test and is never contacted.
     command = f"run --end {ts(1)} --topic-prefix a --channel b --kafka broker.example:9092"
     only_telemetry = ("--telemetry", data, "--telemetry-option", "pathGlobFilter=telemetry.*")
     with patch.object(KafkaBroker, "send", autospec=True) as send:

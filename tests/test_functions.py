@@ -62,6 +62,7 @@ def test_whole_numbers(spark):
 
 
 def test_csv_cells(spark):
+    # The lines with open quotes are made up for the test.
     cases = {
         "NA,01, x ": ["NA", "01", " x "],
         ',"",': [None, None, None],

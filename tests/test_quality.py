@@ -1,10 +1,10 @@
-"""Reports on the telemetry and the run log, at the edges of their rules."""
+"""Reports on the telemetry, the run log and the topics, at the edges of their rules."""
 
 from itertools import product
 
-from netlapse.operators import cities, run_log, timeliness
+from netlapse.operators import cities, messages, metrics, run_log, timeliness
 from netlapse.plans.runs import Run
-from tests.builders import at, frame, region_map, request, response, row, ts, values
+from tests.builders import at, frame, message, region_map, request, response, row, ts, values
 
 AN_INSTANT = 1e-7
 
@@ -20,6 +20,33 @@ def test_labels_names_and_places_are_counted_apart(spark):
     ]
 
 
+def test_city_lists_are_in_code_point_order_at_each_hour(spark):
+    names = ["", "Nb", "None", None, "Z", "a", "a b", "\uff41", "\U0001d400"]
+    rows = [*(row(0, name) for name in reversed(names * 2)), row(1, "Na"), row(1, "Nb")]
+    lists = metrics.city_list(frame(spark, rows), region_map(spark))
+    assert values(lists, "datetime", "city_count", "cities") == [
+        (at(0), 9, ", ".join(map(str, names))),
+        (at(1), 2, "Na, Nb"),
+    ]
+
+
+def test_the_usual_spelling_is_the_first_of_the_most_frequent(spark):
+    rows = [row(0, city) for city in (" aville", "Aville", "Aville", "aville", "aville", "Avillé")]
+    variants = cities.spelling_variants(frame(spark, rows))
+    assert values(variants, "spellings", "usual_city", "row_count") == [
+        ([" aville", "Aville", "aville"], "Aville", 5)
+    ]
+
+
+def test_only_a_zero_count_beside_a_rate_is_stale(spark):
+    sent = ["1.city_count 0", "2.city_count 5", "2.proportion_timeout 7", "2.city_count 0"]
+    sent += ["3.proportion_timeout 7", "4.city_count 1"]
+    log = [message(number, f"net_tlm.EU.region.{text} 60") for number, text in enumerate(sent)]
+    lines = region_map(spark, *(("XA", None, None, region) for region in "123"))
+    audit = messages.audit_series(frame(spark, log, "topic_messages"), lines)
+    assert values(audit) == [("series.live", 60, 4, 1, 1, 2)]
+
+
 def test_churn_looks_at_the_calendar_day_before(spark):
     days = {None: [0, 1, 3], "Once": [0], "Later": [1]}
     rows = [row(24 * day, city) for city, active in days.items() for day in active]

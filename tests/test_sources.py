@@ -67,6 +67,7 @@ def assert_export_keeps(spark, folder, rows):
 
 
 def test_export_keeps_awkward_values(spark, tmp_path):
+    # The garbled names are made up for the test.
     cities = [None, "", " ", "NA", "007", "null", "\\N", " a ", "a,b", '"', '""', '"a"', 'a\\"b']
     cities += ["\\", "a\nb", "a\r\nb", "a\rb", "\n", "\t", "#a", '"\0', "\ufeffa", "x" * 50000]
     rates = [None, NAN, INF, -INF, -0.0, 0.1 + 0.2, 5e-324, 1e308]
