@@ -7,6 +7,7 @@ from netlapse.models import anomalies, city_counts, classifier, rates, rhythms,
 from netlapse.queries import shared_sql as sql
 from netlapse.sources.tables import Tables
 
+# Default arguments, which suit the three weeks of the sample tables.
 SCORE_FROM = epoch("2024-03-18")
 FORECAST_FROM = epoch("2024-03-23")
 

@@ -37,7 +37,7 @@ class StoredTable:
 
     Args:
         schema: the columns to report while nothing has been written.
-        by_day_of: the timestamp or epoch-second column by which a new table is divided.
+        by_day_of: the non-null timestamp or epoch-second column by which a new table is divided.
             Updates then rewrite only the days that they touch.
         compact: shuffle each write into as few files as its size allows.
     """
