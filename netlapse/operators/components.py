@@ -1,12 +1,14 @@
 """Connected components by alternating star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A
-chain of n nodes takes about log n steps, and the number of edges never grows.
+chain of n nodes takes about log n steps, and the number of edges never grows. The edges of a node
+with very many neighbours stay spread over all tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netlapse.operators.joins import with_group_values
 from netlapse.sources.scratch import materialize
 
 
@@ -15,10 +17,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges are distinct pairs `(low, high)` with `low < high`.
     """
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if _only_stars(edges):
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    edges = materialize(edges)
+    while not _only_stars(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def neighbours(edges: DataFrame) -> DataFrame:
@@ -32,12 +34,10 @@ def neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    least = F.least("node", F.min("neighbour").over(Window.partitionBy("node")))
     return (
-        neighbours(edges)
-        .withColumn("low", least)
+        with_group_values(neighbours(edges), ["node"], "neighbour", least=F.min("neighbour"))
         .where(F.col("neighbour") > F.col("node"))
-        .select("low", F.col("neighbour").alias("high"))
+        .select(F.least("node", "least").alias("low"), F.col("neighbour").alias("high"))
     )
 
 
@@ -45,7 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.withColumn("least", F.min("low").over(Window.partitionBy("high")))
+        with_group_values(edges, ["high"], "low", least=F.min("low"))
         .select(F.col("least").alias("low"), moved.alias("high"))
         .distinct()
     )

@@ -11,6 +11,8 @@ from netlapse.sources.paths import SharedPath
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+_SALT = "join_salt"
+
 # Buckets of 2**n seconds: about 4 hours, 18 hours, 3 days, 24 days, a year, and all of time.
 _BUCKET_BITS = (14, 16, 18, 21, 25, 63)
 
@@ -31,9 +33,45 @@ def broadcast_if_small(side: DataFrame, sized_like: DataFrame | None = None) ->
     return F.broadcast(side) if _is_small(side if sized_like is None else sized_like) else side
 
 
+def shuffle_partitions(table: DataFrame) -> int:
+    """How many tasks the session gives to a shuffle."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys over all cores. Spark would keep a table that starts small in one task."""
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Partition by keys over all tasks. Spark would keep a table that starts small in one."""
+    return table.repartition(shuffle_partitions(table), *keys)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which any share of `rows` may have the same keys.
+
+    Such rows are spread over all tasks by their `salt_by` column. A row of `lookup` is sent only
+    to the tasks that ask for it, so a rare key costs one copy. `rows` is read twice.
+    """
+    salted = _salted(rows, salt_by)
+    copies = lookup.join(salted.select(*keys, _SALT).distinct(), list(keys))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], salt_by: str, **aggregates: Column
+) -> DataFrame:
+    """Give each row aggregates over all rows with its non-null keys.
+
+    A window would gather each group in one task. Here the aggregates are combined before the
+    shuffle, and a large group stays spread by its `salt_by` column. `rows` is read twice.
+    """
+    salted = _salted(rows, salt_by)
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    groups = salted.groupBy(*keys).agg(*named, F.collect_set(_SALT).alias(_SALT))
+    return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).drop(_SALT)
+
+
+def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(salt_by), shuffle_partitions(rows)))
 
 
 def join_null_safe(

@@ -13,6 +13,10 @@ class SharedPath:
         self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -34,11 +38,15 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Like `create`, with text in UTF-8."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = self._hadoop.Path(self._path.getParent(), f".{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(self._path) or not self._files.rename(draft, self._path):

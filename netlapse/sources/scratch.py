@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakSet
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise InputError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="netlapse-"))
     return context.getCheckpointDir()
@@ -43,19 +43,14 @@ def materialize(table: DataFrame) -> DataFrame:
     Unlike a cache, the files outlive lost executors and show the optimizer the table's true
     size. They are removed at the end of the enclosing `step`, or else of the application.
     """
-    if table in _materialized:
-        return table
-    spark = table.sparkSession
-    folder = new_folder(spark, "intermediate")
-    table.write.parquet(folder)
-    written, in_step = SharedPath(spark, folder), _step_folders.get()
-    if in_step is None:
-        written.remove_on_exit()
-    else:
-        in_step.append(written)
-    table = spark.read.schema(table.schema).parquet(folder)
-    _materialized.add(table)
-    return table
+    return table if table in _materialized else _written(table, _step_folders.get())
+
+
+def materialize_step(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation, and remove the tables that led up to it."""
+    enclosing = _step_folders.get()
+    with step():
+        return _written(compute(), enclosing)
 
 
 @contextmanager
@@ -69,3 +64,29 @@ def step() -> Iterator[None]:
         _step_folders.reset(outer)
         for folder in folders:
             folder.remove()
+
+
+def _written(table: DataFrame, step_folders: list[SharedPath] | None) -> DataFrame:
+    spark = table.sparkSession
+    folder = new_folder(spark, "intermediate")
+    with _shuffle_files_freed(spark):
+        table.write.parquet(folder)
+    if step_folders is None:
+        SharedPath(spark, folder).remove_on_exit()
+    else:
+        step_folders.append(SharedPath(spark, folder))
+    table = spark.read.schema(table.schema).parquet(folder)
+    _materialized.add(table)
+    return table
+
+
+@contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
