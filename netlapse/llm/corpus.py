@@ -58,6 +58,12 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator. Spark would copy plain ones into each filter and lambda."""
+    named = (column.alias(name) for name, column in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
 def map_batches(
     table: DataFrame,
     function: Callable[[pa.RecordBatch], dict[str, object]],

@@ -25,7 +25,7 @@ from netlapse.errors import InputError
 from netlapse.llm.arrays import GOLDEN, Ragged, coverage, find, mix, ranges, run_starts
 from netlapse.llm.blocks import BLOCK_BYTES, Blocks, Facts, short_keys
 from netlapse.llm.compact_windows import Windows, compact_windows, overlaps, sliding_jaccard
-from netlapse.llm.corpus import BLANK, WORD, boxed, let, texts
+from netlapse.llm.corpus import BLANK, WORD, boxed, let, texts, with_computed
 from netlapse.llm.shingles import SHINGLE_WORDS, shingle_hashes
 from netlapse.operators.joins import broadcast_if_small, join_salted
 from netlapse.sources.scratch import materialize, materialize_step
@@ -129,9 +129,13 @@ def drop_repeated_passages(
     if "n_chars" in documents.columns:
         length = F.char_length("remainder").cast(documents.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
-    row = F.when(F.isnull("remainder"), F.col("row")).when(F.col("remainder").rlike(WORD), changed)
-    # A filter would be pushed below the cutting, and do it all again.
-    return _with_passages(boxed(documents), settings).select(F.inline(F.array_compact(F.array(row))))
+    untouched = F.isnull("remainder")
+    return (
+        _with_passages(boxed(documents), settings)
+        .where(untouched | F.col("remainder").rlike(WORD))
+        .select(F.when(untouched, F.col("row")).otherwise(changed).alias("row"))
+        .select("row.*")
+    )
 
 
 @dataclass(frozen=True)
@@ -368,7 +372,7 @@ def _with_passages(rows: DataFrame, settings: PassageSettings) -> DataFrame:
     joined = rows.withColumn("text_crc32", F.crc32("text")).join(
         broadcast_if_small(per_text), ["doc_id", "text_crc32"], "left"
     )
-    return joined.withColumn("remainder", F.when(F.isnotnull("passages"), _remainder()))
+    return with_computed(joined, remainder=F.when(F.isnotnull("passages"), _remainder()))
 
 
 def _remainder() -> Column:

@@ -14,25 +14,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netlapse.llm.corpus import BLANK, WORD, boxed, let, texts
+from netlapse.llm.corpus import BLANK, WORD, boxed, let, texts, with_computed
 from netlapse.operators.joins import broadcast_if_small
 from netlapse.sources.scratch import materialize, materialize_step
 
 REPEAT_WINDOW_WORDS = 8
 SYMBOLS = "[#*$%&|<>]"
 
+# The common words of a language are sought among those with at most this many characters.
+SHORT_WORD_CHARS = 4
+
 # The bulk of any prose: letters that are not capitals, with their accents. Then three more classes:
 # capitals, digits and sentence punctuation. The last two are all other characters, and word gaps.
 _PLAIN = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，।،]""")
+_CLASS_COUNT = len(_MARKED_CLASSES) + 3
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """When a document is rejected.
 
-    Distances are in bits, from 0 to 1. A short text strays from its reference by chance alone, so
-    the square of each limit is raised by its `slack` over the number of words.
+    Distances run from 0 to 1. A short text strays from its reference by chance alone, so the
+    square of each limit is raised by its `slack` over the number of words.
 
     Attributes:
         min_words: the fewest words of a document.
@@ -54,23 +58,24 @@ def language_references(
 ) -> DataFrame:
     """Each language's usual histograms, from all documents with `min_words` different words.
 
-    The documents need not be clean. Character shares are medians over them, and a text that is
-    mostly repetition adds no words. A language needs `min_documents`. The row with a null `lang`
-    holds the characters of all languages together.
+    The documents need not be clean. Character shares are medians over them, and a text in which
+    fewer than a fifth of the words differ does not count. A language needs `min_documents`. The
+    row with a null `lang` holds the characters of all languages together.
 
     Returns:
-        `lang`, `character_shares`, its `common_words` in lower case, and `word_shares`, whose
-        last entry is for all other words.
+        `lang`, `character_shares`, its `common_words`, and `word_shares`, whose last entry is for
+        all other words.
     """
     rows = _with_words(texts(documents, _language(documents)))
     variety = F.size(F.array_distinct("words"))
-    is_prose = let(variety, lambda count: (count >= min_words) & (5 * count >= F.size("words")))
-    prose = rows.where(is_prose)
+    prose = rows.where(variety >= F.greatest(F.lit(min_words), F.col("n_words") / 5))
 
     def compute() -> DataFrame:
-        characters = _usual_characters(prose).where(F.col("documents") >= min_documents)
-        words = _usual_words(prose.where(F.col("lang").isNotNull()), common_words)
-        return characters.drop("documents").join(words, "lang", "left")
+        shares, words = _character_shares().alias("shares"), _short_words().alias("short_words")
+        profiles = materialize(prose.select("lang", "n_words", shares, words))
+        characters = _usual_characters(profiles).where(F.col("documents") >= min_documents)
+        usual_words = _usual_words(profiles.where(F.isnotnull("lang")), common_words)
+        return characters.drop("documents").join(usual_words, "lang", "left")
 
     return materialize_step(compute)
 
@@ -123,14 +128,16 @@ def _language(documents: DataFrame) -> Column:
     return given.cast("string").alias("lang")
 
 
-def _computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator. Spark would copy plain ones into each filter and lambda."""
-    named = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+def _with_words(rows: DataFrame) -> DataFrame:
+    return with_computed(
+        with_computed(rows, words=F.regexp_extract_all("text", F.lit(WORD), 0)),
+        n_words=F.size("words").cast("long"),
+        word_chars=F.char_length(F.array_join("words", "")).cast("long"),
+    )
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    return _computed(rows, words=F.regexp_extract_all("text", F.lit(WORD), 0))
+def _short_words() -> Column:
+    return F.filter("words", lambda word: F.char_length(word) <= SHORT_WORD_CHARS)
 
 
 def _total(values: Column) -> Column:
@@ -138,69 +145,70 @@ def _total(values: Column) -> Column:
 
 
 def _shares(counts: Column) -> Column:
-    def divided(counts: Column) -> Column:
-        return let(_total(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
-
-    return let(counts, divided)
+    def divided(counts: Column, total: Column) -> Column:
+        return F.transform(counts, lambda count: F.try_divide(count, total))
 
+    return let(counts, lambda counts: let(_total(counts), lambda total: divided(counts, total)))
 
-def _word_chars() -> Column:
-    return F.char_length(F.array_join("words", "")).cast("long")
 
-
-def _character_shares(word_chars: Column) -> Column:
-    """The histogram of character classes. Only the few marked characters are read more than once."""
+def _character_shares() -> Column:
+    """The histogram of character classes. Only the few marked characters are read again."""
 
     def counts(marked: Column) -> Column:
-        classes = [F.regexp_count(marked, F.lit(pattern)) for pattern in _MARKED_CLASSES]
-        others = F.regexp_count(marked, F.lit(f"[^{''.join(_MARKED_CLASSES)}]"))
-        return F.array(word_chars - F.char_length(marked), *classes, others, F.size("words"))
+        patterns = *_MARKED_CLASSES, f"[^{''.join(_MARKED_CLASSES)}]"
+        classes = (F.regexp_count(marked, F.lit(pattern)) for pattern in patterns)
+        return F.array(F.col("word_chars") - F.char_length(marked), *classes, "n_words")
 
     return _shares(let(F.regexp_replace("text", f"[a-z{BLANK}{_PLAIN}]+", ""), counts))
 
 
 def _word_shares() -> Column:
-    """The histogram over the reference's common words, and all others as one."""
+    """The histogram over the reference's common words, and all others as one.
+
+    A word is counted by deleting it from a text of the short words, each between spaces of its
+    own. That is several times as fast as searching an array.
+    """
 
-    def counts(places: Column) -> Column:
-        each = F.transform(
-            "common_words", lambda _, index: F.size(places) - F.size(F.array_remove(places, index + 1))
-        )
-        return F.array_append(each, F.size("words") - F.size(places))
+    def spaced(text: Column) -> Column:
+        return F.concat(F.lit(" "), text, F.lit(" "))
 
-    places = F.transform("words", lambda word: F.array_position("common_words", F.lower(word)))
-    return _shares(let(F.array_remove(places, 0), counts))
+    def count(text: Column, word: Column) -> Column:
+        return (F.octet_length(text) - F.octet_length(F.replace(text, word))) / F.octet_length(word)
+
+    counts = let(
+        spaced(F.array_join(_short_words(), "  ")),
+        lambda text: F.transform("common_words", lambda word: count(text, spaced(word))),
+    )
+    return _shares(let(counts, lambda each: F.array_append(each, F.col("n_words") - _total(each))))
 
 
-def _usual_characters(prose: DataFrame) -> DataFrame:
+def _usual_characters(profiles: DataFrame) -> DataFrame:
     """Shares are rounded first, so that a median needs a thousand counters and not every value."""
-    measured = _computed(prose, shares=_character_shares(_word_chars()))
-    medians = [F.median(F.round(F.col("shares")[index], 3)) for index in range(len(_MARKED_CLASSES) + 3)]
+    medians = (F.median(F.round(F.col("shares")[index], 3)) for index in range(_CLASS_COUNT))
     own_and_all = F.array_distinct(F.array("lang", F.lit(None)))
     return (
-        measured.select(F.explode(own_and_all).alias("lang"), "shares")
+        profiles.select(F.explode(own_and_all).alias("lang"), "shares")
         .groupBy("lang")
         .agg(F.count("*").alias("documents"), F.array(*medians).alias("character_shares"))
         .withColumn("character_shares", _shares(F.col("character_shares")))
     )
 
 
-def _usual_words(prose: DataFrame, common_words: int) -> DataFrame:
+def _usual_words(profiles: DataFrame, common_words: int) -> DataFrame:
     """Spark ranks within each task first, so a language's whole vocabulary never meets in one."""
-    counts = materialize(
-        prose.select("lang", F.explode("words").alias("word"))
-        .groupBy("lang", F.lower("word").alias("word"))
-        .count()
-    )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (
-        counts.withColumn("rank", rank)
+        profiles.select("lang", F.explode("short_words").alias("word"))
+        .groupBy("lang", "word")
+        .count()
+        .withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     )
+    totals = profiles.groupBy("lang").agg(F.sum("n_words").alias("total"))
     others = (F.col("total") - _total(F.col("top.count"))).cast("long")
-    return common.join(counts.groupBy("lang").agg(F.sum("count").alias("total")), "lang").select(
+    return common.join(totals, "lang").select(
         "lang",
         F.col("top.word").alias("common_words"),
         _shares(F.array_append("top.count", others)).alias("word_shares"),
@@ -212,72 +220,68 @@ def _repeated_lines() -> Column:
     return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
+def _with_windows(rows: DataFrame) -> DataFrame:
+    """Add `windows`, a 64-bit hash of every eight words, built from pairs and pairs of pairs."""
+    name, width = "words", 1
+    while width < REPEAT_WINDOW_WORDS:
+        count = F.greatest(F.size(name) - width, F.lit(0))
+        halves = F.slice(name, 1, count), F.slice(name, width + 1, count)
+        name, width = f"windows_of_{2 * width}", 2 * width
+        rows = with_computed(rows, **{name: F.zip_with(*halves, lambda a, b: F.xxhash64(a, b))})
+    return rows.withColumnRenamed(name, "windows")
+
+
 def _repeated_words() -> Column:
-    """The words that lie in a window which occurs more than once."""
-    width = REPEAT_WINDOW_WORDS
+    """The words that lie in a window which occurs more than once. Most texts need no sorting."""
 
     def starts_of_repeats(entries: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
             before, after = F.get(entries, index - 1), F.get(entries, index + 1)
-            return (entry.window == before.window) | (entry.window == after.window)
+            return (entry.windows == before.windows) | (entry.windows == after.windows)
 
         return F.sort_array(F.filter(entries, has_twin).start)
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, index: F.get(starts, index + 1) - start)
-        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(width)))
-
-    def count(windows: Column) -> Column:
-        entries = F.transform(
-            windows, lambda window, index: F.struct(window.alias("window"), index.alias("start"))
-        )
-        starts = let(F.sort_array(entries), starts_of_repeats)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(starts, covered))
-
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size("words") - width + 1),
-        lambda start: F.concat_ws(" ", F.slice("words", start, width)),
-    )
-    return F.coalesce(F.when(F.size("words") > width, let(windows, count)), F.lit(0)).cast("long")
+        width = F.lit(REPEAT_WINDOW_WORDS)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, width))
+
+    entries = F.arrays_zip("windows", F.sequence(F.lit(1), F.size("windows")).alias("start"))
+    any_repeat = F.size(F.array_distinct("windows")) < F.size("windows")
+    count = let(let(F.sort_array(entries), starts_of_repeats), covered)
+    return F.when(any_repeat, count).otherwise(0).cast("long")
 
 
 def _judged(rows: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
     references = materialize(references)
-    pooled = references.where(F.isnull("lang")).select("character_shares").first()
-    usual = F.coalesce("character_shares", F.lit(pooled and pooled[0]).cast("array<double>"))
-    rows = _with_words(rows.join(broadcast_if_small(references), "lang", "left"))
-    rows = _computed(
-        rows,
-        n_words=F.size("words").cast("long"),
-        word_chars=_word_chars(),
-        n_repeat_words=_repeated_words(),
-    )
+    (pooled,) = references.where(F.isnull("lang")).agg(F.max("character_shares")).first()
+    rows = _with_windows(_with_words(rows.join(broadcast_if_small(references), "lang", "left")))
+    rows = with_computed(rows, n_repeat_words=_repeated_words())
 
     n_words = F.col("n_words")
     is_short = n_words < rules.min_words
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    base_failed = is_short | is_repetitive
     has_word_test = (n_words >= rules.min_words_for_word_test) & F.isnotnull("common_words")
-    rows = _computed(
-        rows.withColumn("base_failed", is_short | is_repetitive),
-        character_distance=F.when(
-            ~F.col("base_failed"),
-            jensen_shannon_distance(_character_shares(F.col("word_chars")), usual),
-        ),
-        word_distance=F.when(
-            ~F.col("base_failed") & has_word_test,
-            jensen_shannon_distance(_word_shares(), F.col("word_shares")),
-        ),
+    usual = F.coalesce("character_shares", F.lit(pooled).cast("array<double>"))
+    characters = jensen_shannon_distance(_character_shares(), usual)
+    words = jensen_shannon_distance(_word_shares(), F.col("word_shares"))
+    rows = with_computed(
+        rows,
+        base_failed=base_failed,
+        character_distance=F.when(~base_failed, characters),
+        word_distance=F.when(~base_failed & has_word_test, words),
     )
 
-    def exceeds(distance: str, limit: float, slack: float) -> Column:
-        return F.col(distance) > F.sqrt(limit**2 + F.try_divide(F.lit(slack), n_words))
+    def limit(distance: float, slack: float) -> Column:
+        return F.sqrt(distance**2 + F.try_divide(F.lit(slack), n_words))
 
-    odd_characters = exceeds("character_distance", rules.max_character_distance, rules.character_slack)
-    odd_words = exceeds("word_distance", rules.max_word_distance, rules.word_slack)
+    character_limit = limit(rules.max_character_distance, rules.character_slack)
+    word_limit = limit(rules.max_word_distance, rules.word_slack)
     return rows.withColumn(
         "reason",
         F.when(is_short, "short")
         .when(is_repetitive, "repetitive")
-        .when(odd_characters, "characters")
-        .when(odd_words, "words"),
+        .when(F.col("character_distance") > character_limit, "characters")
+        .when(F.col("word_distance") > word_limit, "words"),
     )

@@ -1,9 +1,10 @@
 """Severity of toxic language, by ordinal regression on word counts.
 
 Features are the counts of lower-cased words and of their stems, which lets a few examples stand
-for all inflections. No feature can lower a score, so harmless padding does not hide an insult. The
-model is fitted where the job starts, on a bounded sample, and only its few non-zero weights are
-broadcast. Every text is scored whole, without a shuffle.
+for all inflections. No word can lower a score, so friendly words do not excuse an insult; only the
+text's length does, by what a harmless text of that length gathers by chance. The model is fitted
+where the job starts, on a bounded sample, and only its few non-zero weights are broadcast. Every
+text is scored whole, without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -14,15 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netlapse.llm.arrays import GOLDEN, Ragged, find, small_batches, span_hashes
+from netlapse.llm.arrays import Ragged, find, small_batches, span_hashes
 from netlapse.llm.corpus import balanced_sample, map_batches, valid_texts
 from netlapse.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from netlapse.llm.shingles import distinct_per_row, runs
 from netlapse.operators.joins import broadcast_if_small
 from netlapse.sources.scratch import materialize, step
 
-STEM_BYTES = 5
+STEM_BYTES = (5, 7)
 
+_FEATURES_PER_LENGTH_UNIT = 1000
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
@@ -37,7 +39,7 @@ class Training:
         penalty: the cost of each unit of weight. More of it leaves fewer features.
     """
 
-    max_documents: int = 6000
+    max_documents: int = 4000
     max_text_bytes: int = 2**14
     max_features: int = 4096
     penalty: float = 0.1
@@ -113,17 +115,22 @@ def _features(column: pa.Array) -> Ragged:
     texts = Ragged.of(pc.utf8_lower(separated))
     starts, ends = runs(texts, _IS_WORD_BYTE.take(texts.values))
     words = span_hashes(texts.values, starts.values, ends)
-    stems = span_hashes(texts.values, starts.values, np.minimum(ends, starts.values + STEM_BYTES))
-    return Ragged(np.column_stack([words, stems + GOLDEN]).ravel(), 2 * starts.offsets)
+    stems = [
+        span_hashes(texts.values, starts.values, np.minimum(ends, starts.values + size)) + size
+        for size in STEM_BYTES
+    ]
+    return Ragged(np.column_stack([words, *stems]).ravel(), (1 + len(stems)) * starts.offsets)
 
 
 def _counts(texts: Ragged, features: np.ndarray) -> SparseRows:
-    """How often each text has each of the given features."""
+    """How often each text has each of the given features, and last its length, negated."""
     found, columns = find(features, texts.values)
-    width = max(len(features), 1)
+    width = len(features) + 1
     cells = texts.row_at(np.flatnonzero(found)) * width + columns
     cells, counts = np.unique(cells, return_counts=True)
-    return SparseRows((len(texts), len(features)), *np.divmod(cells, width), counts)
+    cells = np.append(cells, np.arange(len(texts)) * width + len(features))
+    values = np.append(counts, -texts.lengths / _FEATURES_PER_LENGTH_UNIT)
+    return SparseRows((len(texts), width), *np.divmod(cells, width), values)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[Ragged, np.ndarray]:
@@ -158,6 +165,6 @@ def _candidate_features(texts: Ragged, toxic: np.ndarray, training: Training) ->
 def _fit(texts: Ragged, grades: np.ndarray, features: np.ndarray, training: Training) -> ToxicityModel:
     known, ranks = np.unique(grades, return_inverse=True)
     fitted = fit_ordinal(_counts(texts, features), ranks, training.penalty)
-    used = fitted.weights > 0
-    regression = OrdinalModel(fitted.weights[used], fitted.thresholds)
+    used = fitted.weights[:-1] > 0
+    regression = OrdinalModel(fitted.weights[np.append(used, True)], fitted.thresholds)
     return ToxicityModel(features[used], regression, known if len(known) else np.zeros(1, np.int64))
