@@ -3,12 +3,12 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netlapse.conventions import FAILING_RATE, PLACE, PLACE_BY_CITY
 from netlapse.functions.measures import without_noise
-from netlapse.operators.joins import broadcast_if_small
+from netlapse.operators.joins import join_lookup, salt_of, shuffle_partitions
 from netlapse.operators.metrics import region_timeouts
 from netlapse.operators.selection import rated_rows
 from netlapse.sources.scratch import materialize
@@ -16,47 +16,27 @@ from netlapse.sources.scratch import materialize
 _CELL = ["datetime", "country"]
 
 
-def robust_rates(
-    telemetry: DataFrame,
-    iterations: int = 10,
-    tolerance: float = 0.05,
-    max_values_per_task: int = 10_000,
-) -> DataFrame:
+def robust_rates(telemetry: DataFrame, iterations: int = 10, tolerance: float = 0.05) -> DataFrame:
     """Huber's estimate of each country's timeout rate, which a few broken cities cannot move far.
 
     Values further than `tolerance` from the estimate lose weight in proportion to the distance.
-    The iterations run on a histogram of the values. A timestamp and country with few distinct
-    values does them all in one task; any other stays spread out and takes a pass for each.
+    Each iteration is one pass over a histogram of the values, which stays spread out.
     """
     value, rows = F.col("proportion_timeout"), F.col("count")
     histogram = materialize(rated_rows(telemetry).groupBy(*_CELL, value).count())
+    histogram = histogram.withColumn("salt", salt_of(histogram, value))
+    plain_mean = (F.sum(rows * value) / F.sum(rows)).alias("plain_mean")
     cells = materialize(
-        histogram.groupBy(*_CELL).agg(
-            F.sum(rows).alias("row_count"),
-            (F.sum(rows * value) / F.sum(rows)).alias("plain_mean"),
-            (F.count("*") > max_values_per_task).alias("is_wide"),
-        )
+        histogram.groupBy(*_CELL).agg(F.sum(rows).alias("row_count"), plain_mean, _salts())
     )
     weight = rows * (tolerance / F.greatest(F.abs(value - F.col("estimate")), F.lit(tolerance)))
-    weighted_values, weights = F.sum(weight * value), F.sum(weight)
-    described = [*_CELL, "row_count", "plain_mean"]
-    start = cells.withColumn("estimate", F.col("plain_mean"))
-
-    cell = Window.partitionBy(*_CELL)
-    narrow = histogram.join(broadcast_if_small(start.where(~F.col("is_wide"))), _CELL)
-    estimate = F.try_divide(weighted_values.over(cell), weights.over(cell))
+    estimate = F.try_divide(F.sum(weight * value), F.sum(weight)).alias("estimate")
+    estimates = cells.select(*_CELL, F.col("plain_mean").alias("estimate"), "salts")
     for _ in range(iterations):
-        narrow = narrow.withColumn("estimate", estimate)
-    estimates = narrow.select(*described, "estimate").distinct()
-
-    wide = start.where(F.col("is_wide"))
-    if not wide.isEmpty():
-        estimate = F.try_divide(weighted_values, weights).alias("estimate")
-        for _ in range(iterations):
-            known = broadcast_if_small(wide, sized_like=cells)
-            wide = histogram.join(known, _CELL).groupBy(*described).agg(estimate)
-        estimates = estimates.union(wide)
-    return estimates.select(*described, without_noise(F.col("estimate")).alias("robust_mean"))
+        weighed = join_lookup(histogram, estimates, _CELL, sized_like=cells)
+        estimates = weighed.groupBy(*_CELL).agg(estimate, _salts())
+    robust_mean = without_noise(F.col("estimate")).alias("robust_mean")
+    return cells.join(estimates, _CELL).select(*_CELL, "row_count", "plain_mean", robust_mean)
 
 
 def mix_adjusted_rates(telemetry: DataFrame, iterations: int = 10) -> DataFrame:
@@ -65,17 +45,21 @@ def mix_adjusted_rates(telemetry: DataFrame, iterations: int = 10) -> DataFrame:
     A value is modelled as its timestamp's level plus its place's offset, and the two are fitted
     in turn. A level is the plain mean less the `bias`: the mean offset of the places behind it.
     Each place is stored once with the timestamps it reported at, so an iteration scans the
-    places and shuffles only one sum per timestamp and country.
+    places and shuffles only one sum per timestamp and country. A large country's places are
+    spread over all tasks by a salt.
     """
-    rows = rated_rows(telemetry)
+    rows = rated_rows(telemetry).withColumn("salt", salt_of(telemetry, *PLACE))
     slot = F.row_number().over(Window.partitionBy("country").orderBy("datetime")) - 1
+    plain_mean = (F.sum("total") / F.sum("rows")).alias("plain_mean")
     cells = materialize(
-        rows.groupBy(*_CELL)
-        .agg(F.count("*").alias("row_count"), F.avg("proportion_timeout").alias("plain_mean"))
+        rows.groupBy(*_CELL, "salt")
+        .agg(F.count("*").alias("rows"), F.sum("proportion_timeout").alias("total"))
+        .groupBy(*_CELL)
+        .agg(F.sum("rows").alias("row_count"), plain_mean, _salts())
         .withColumn("slot", slot)
     )
     places = materialize(
-        rows.join(broadcast_if_small(cells), _CELL)
+        join_lookup(rows, cells, _CELL, sized_like=cells)
         .groupBy(*PLACE, "slot")
         .agg(
             F.count("*").alias("rows"),
@@ -87,7 +71,7 @@ def mix_adjusted_rates(telemetry: DataFrame, iterations: int = 10) -> DataFrame:
             F.sum("rows").alias("place_rows"),
             F.sum("excess").alias("excess"),
         )
-        .select("country", "visits", "place_rows", "excess")
+        .select("country", salt_of(rows, *PLACE).alias("salt"), "visits", "place_rows", "excess")
     )
     above_levels = F.aggregate(
         "visits",
@@ -97,11 +81,12 @@ def mix_adjusted_rates(telemetry: DataFrame, iterations: int = 10) -> DataFrame:
     offset = (above_levels / F.col("place_rows")).alias("offset")
     bias = (F.sum(F.col("rows") * F.col("offset")) / F.sum("rows")).alias("bias")
     by_slot = F.sort_array(F.collect_list(F.struct("slot", "bias")))["bias"].alias("biases")
+    all_salts = F.sequence(F.lit(0), F.lit(shuffle_partitions(rows) - 1)).alias("salts")
     biases = cells.select("country", "slot", F.lit(0.0).alias("bias"))
     for _ in range(iterations - 1):
-        known = biases.groupBy("country").agg(by_slot)
+        known = biases.groupBy("country").agg(by_slot, all_salts)
         biases = (
-            places.join(broadcast_if_small(known, sized_like=cells), "country")
+            join_lookup(places, known, ["country"], sized_like=cells)
             .select("country", "visits", offset)
             .select("country", "offset", F.inline("visits"))
             .groupBy("country", "slot")
@@ -111,6 +96,10 @@ def mix_adjusted_rates(telemetry: DataFrame, iterations: int = 10) -> DataFrame:
     return cells.join(biases, ["country", "slot"]).select(*_CELL, "row_count", "plain_mean", level)
 
 
+def _salts() -> Column:
+    return F.collect_set("salt").alias("salts")
+
+
 def adaptive_baselines(
     telemetry: DataFrame,
     region_map: DataFrame,

@@ -56,6 +56,19 @@ def join_salted(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sized_like: DataFrame
+) -> DataFrame:
+    """Join rows that have a `salt` to a lookup that lists, as `salts`, those of each of its keys.
+
+    The lookup is broadcast if the table that it is `sized_like` is small. Otherwise its rows are
+    repeated for their salts, so that a key with very many rows stays spread over the tasks.
+    """
+    if _is_small(sized_like):
+        return rows.join(F.broadcast(lookup.drop("salts")), list(keys))
+    return rows.join(lookup.withColumn("salt", F.explode("salts")).drop("salts"), [*keys, "salt"])
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], salt_by: str, **aggregates: Column
 ) -> DataFrame:
@@ -70,8 +83,13 @@ def with_group_values(
     return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).drop(_SALT)
 
 
+def salt_of(rows: DataFrame, *columns: Column | str) -> Column:
+    """One of as many numbers as a shuffle has tasks, by a hash of the columns."""
+    return F.pmod(F.xxhash64(*columns), shuffle_partitions(rows))
+
+
 def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(salt_by), shuffle_partitions(rows)))
+    return rows.withColumn(_SALT, salt_of(rows, salt_by))
 
 
 def join_null_safe(

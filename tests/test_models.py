@@ -84,11 +84,6 @@ def test_a_broken_city_hardly_moves_the_robust_rate(spark):
     assert found == [(1, 0.7, 0.7), (10, 0.1, pytest.approx(0.05 / 9))]
 
 
-def test_robust_rates_are_the_same_when_groups_are_too_large_for_a_task(spark, awkward_dir):
-    found = rates.robust_rates(Tables(spark, awkward_dir).telemetry, max_values_per_task=3)
-    assert_same_rows(found, run_sql(models.ROBUST_RATES_SQL, awkward_dir))
-
-
 def test_a_bad_city_that_comes_and_goes_does_not_move_the_adjusted_rate(spark):
     rows = [row(hour, city, 0.125) for hour in range(4) for city in (None, "", "Aville")]
     rows += [row(hour, "Slow", 0.625) for hour in (1, 3)]

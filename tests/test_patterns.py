@@ -112,3 +112,16 @@ def test_only_tables_with_small_files_are_broadcast(spark, monkeypatch):
     assert joins.broadcast_if_small(of_unknown_size) is of_unknown_size
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     assert joins.broadcast_if_small(side) is side
+
+
+def test_a_hot_key_is_joined_and_aggregated_in_all_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "4")
+    rows = table(spark, key=["hot"] * 4000 + ["rare"], id=range(4001))
+    lookup = table(spark, key=["hot", "unused"], least=[0, 9])
+    joined = joins.join_salted(rows, lookup, ["key"], "id", "left")
+    grouped = joins.with_group_values(rows, ["key"], "id", least=F.min("id"))
+    for found, of_rare in ((joined, None), (grouped, 4000)):
+        assert Counter(values(found, "key", "least")) == {("hot", 0): 4000, ("rare", of_rare): 1}
+        assert max(Counter(values(found, F.spark_partition_id())).values()) < 2200
