@@ -1,13 +1,16 @@
 """The catalogue of monitored countries, from stored JSON responses."""
 
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlapse.errors import NoCatalogueError
 
-# Entities stay JSON text at first, so that one of another shape cannot spoil the rest.
-_BODY = "STRUCT<data: ARRAY<STRING>>"
-_ENTITY = "STRUCT<code: STRING>"
+# Entities may have any shape at first, so that an odd one cannot spoil the rest.
+_BODY = "STRUCT<data: ARRAY<VARIANT>, sentinel: STRING>"
+_SENTINEL = uuid.uuid4().hex
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -24,10 +27,12 @@ def scan_entities(spark: SparkSession, path: str) -> DataFrame:
 
 def entity_codes(body: Column | str) -> Column:
     """The distinct `data[].code` of a document; null unless it is one complete JSON object."""
-    # `from_json` ignores whatever follows the first value. Inside brackets it has to read it.
-    documents = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"ARRAY<{_BODY}>", _STRICT_JSON)
-    entities = F.when(F.size(documents) == 1, F.get(documents, 0)["data"])
-    codes = F.transform(entities, lambda text: F.from_json(text, _ENTITY, _STRICT_JSON)["code"])
+    # `from_json` ignores whatever follows the first value. It reaches the sentinel only if all
+    # that lies before it is one value.
+    wrapped = F.concat(F.lit("["), body, F.lit(f', {{"sentinel": "{_SENTINEL}"}}]'))
+    documents = F.from_json(wrapped, f"ARRAY<{_BODY}>", _STRICT_JSON)
+    entities = F.when(F.get(documents, 1)["sentinel"] == _SENTINEL, F.get(documents, 0)["data"])
+    codes = F.transform(entities, lambda entity: F.try_variant_get(entity, "$.code", "string"))
     return F.array_distinct(F.array_compact(codes))
 
 
@@ -43,15 +48,24 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return with_codes(responses).dropna(subset="codes").select("response_id", "fetched_at", "codes")
 
 
-def current_catalogue(responses: DataFrame) -> tuple[int, list[str]]:
-    """The id and the codes of the newest usable response.
+class Catalogue(NamedTuple):
+    """A usable response's id and codes, and whether a newer response has failed."""
+
+    response_id: int
+    codes: list[str]
+    is_stale: bool
+
+
+def current_catalogue(responses: DataFrame) -> Catalogue:
+    """The newest usable response.
 
     Raises `NoCatalogueError` without one, since a run would otherwise succeed and publish nothing.
     """
-    newest = usable_responses(responses).orderBy(F.desc("response_id")).first()
+    usable = F.when(F.isnotnull("codes"), F.struct("response_id", "codes"))
+    newest, last_id = with_codes(responses).agg(F.max(usable), F.max("response_id")).first()
     if newest is None:
         raise NoCatalogueError("no stored catalogue response is usable")
-    return newest.response_id, sorted(newest.codes)
+    return Catalogue(newest.response_id, sorted(newest.codes), newest.response_id < last_id)
 
 
 def catalogue_entries(responses: DataFrame, current_id: int) -> DataFrame:

@@ -82,7 +82,7 @@ def _written(table: DataFrame, step_folders: list[SharedPath] | None) -> DataFra
 
 @contextmanager
 def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     earlier = spark.conf.get(setting)
     spark.conf.set(setting, "true")

@@ -105,6 +105,9 @@ def test_codes_come_only_from_one_complete_object(spark):
         f"\n{whole}\n": ["NA"],
         '{"data": [1, null, {}, {"code": null}, {"code": "xa "}, {"code": "xa "}]}': ["xa "],
         '{"data": []}': [],
+        r'{"data": ["{\"code\": \"ZZ\"}", [{"code": "ZZ"}]]}': [],
+        f"{whole}] <html>error": None,
+        whole + ', {"sentinel": "guessed"}]': None,
     }
     broken = ["", "null", whole[:-1], f"{whole} x", whole * 2, f"{whole},{whole}", f"[{whole}]"]
     cases |= dict.fromkeys([*broken, whole.replace('"', "'"), '{"data": {"code": "NA"}}'], None)
@@ -114,7 +117,9 @@ def test_codes_come_only_from_one_complete_object(spark):
 def test_the_newest_usable_response_is_the_catalogue(spark):
     failures = [response(number=3), response("XC", number=4, status=500)]
     responses = [response("XB", "XA", number=2), response("XD", number=1), *failures]
-    assert current_catalogue(frame(spark, responses, "entity_responses")) == (2, ["XA", "XB"])
+    for count, is_stale in ((2, False), (4, True)):
+        found = current_catalogue(frame(spark, responses[:count], "entity_responses"))
+        assert found == (2, ["XA", "XB"], is_stale)
     with pytest.raises(NoCatalogueError):
         current_catalogue(frame(spark, failures, "entity_responses"))
 
@@ -150,7 +155,15 @@ def test_a_step_removes_only_its_own_working_space(spark):
     assert set(os.listdir(folder)) == before
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_the_result_of_a_materialized_step_stays(spark):
+    folder = scratch.shared_folder(spark)
+    before = len(os.listdir(folder))
+    result = scratch.materialize_step(lambda: scratch.materialize(spark.range(3)).where("id > 0"))
+    assert (result.count(), len(os.listdir(folder))) == (2, before + 1)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
