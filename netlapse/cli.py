@@ -2,20 +2,21 @@
 
 import argparse
 import inspect
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import SparkSession
 
 from netlapse.conventions import KEY_PREFIX, LOOKBACK_DAYS
 from netlapse.errors import InputError
 from netlapse.functions.times import HOUR, LAST_SECOND, epoch
 from netlapse.operators import series
-from netlapse.plans import loading, runs, series_store
+from netlapse.plans import exports, loading, runs, series_store
 from netlapse.queries.index import all_queries
 from netlapse.session import build_session
-from netlapse.sources.brokers import Broker, FolderBroker, KafkaBroker
+from netlapse.sources.brokers import FolderBroker, KafkaBroker
 from netlapse.sources.catalogue import scan_entities
 from netlapse.sources.continents import continent_table
 from netlapse.sources.region_map import read_map_lines, scan_region_map
@@ -25,7 +26,7 @@ from netlapse.sources.telemetry import scan_telemetry
 from netlapse.streaming.activity import CitySessions, SilenceAlerts
 from netlapse.streaming.deliveries import DropRedeliveries, Ingest, MergeRestated
 from netlapse.streaming.metrics import CountryMetrics, RegionWindows
-from netlapse.streaming.series import LatestPoints, SeriesRefresh
+from netlapse.streaming.series import LatestPoints, SeriesPublisher, SeriesRefresh
 
 LAYOUTS = {
     "series": series.series_records,
@@ -37,6 +38,7 @@ STREAM_JOBS = {
     "merge-restated": MergeRestated,
     "drop-redeliveries": DropRedeliveries,
     "series-refresh": SeriesRefresh,
+    "publish-series": SeriesPublisher,
     "country-metrics": CountryMetrics,
     "region-windows": RegionWindows,
     "city-sessions": CitySessions,
@@ -48,12 +50,13 @@ STREAM_JOBS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(name)s: %(levelname)s: %(message)s")
     try:
         if options.command is _query and options.name is None:
             _list_queries()
         else:
             options.command(spark or build_session(), options)
-    except (InputError, AnalysisException) as error:
+    except (InputError, AnalysisException, StreamingQueryException) as error:
         print(f"netlapse: {error}", file=sys.stderr)
         return 1
     return 0
@@ -63,15 +66,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the series of a window, preview them, or save the window's raw rows."""
     tables, run = _tables(spark, options), _requested_run(options)
     if options.save:
-        runs.export(tables, run, options.save)
+        runs.export(tables, run, options.save, options.replace)
     elif options.dry_run:
         for batch in runs.dry_run(tables, run).orderBy("ts").toLocalIterator():
             print(*(f"{key} {value} {batch.ts}" for key, value in batch.points), sep="\n")
-    elif options.topic_prefix and options.channel and (options.kafka or options.topic_folder):
-        encode = LAYOUTS[options.layout]
-        runs.publish(tables, run, _broker(options), options.topic_prefix, options.channel, encode)
     else:
-        raise InputError("to publish, give --topic-prefix, --channel and --kafka or --topic-folder")
+        feed = _feed(options, required=True)
+        runs.publish(tables, run, feed.broker, feed.topic_prefix, feed.channel, feed.encode)
+
+
+def _save_requested(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Carry out the save requests of the run log, replacing earlier exports of their windows."""
+    summary = exports.export_requested(_tables(spark, options), options.save, options.lookback_days)
+    for export in summary.orderBy("run_id").toLocalIterator():
+        print(export.scope, export.fetch_start, export.fetch_end, export.row_count)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,6 +96,7 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
         range(options.first_end, options.last_end + 1, options.every_hours * HOUR),
         lookback_days=options.lookback_days,
         key_prefix=options.key_prefix,
+        feed=_feed(options),
     )
 
 
@@ -112,17 +121,27 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the current rows of a stored table as plain Parquet, for other tools to read."""
+    StoredTable(spark, options.table).read().write.parquet(options.output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a job that keeps tables current as files arrive."""
     kind, tables = STREAM_JOBS[options.job], _tables(spark, options)
-    needs = []
-    if kind is Ingest:
-        needs = [scan_telemetry(spark, options.source).schema]
-    elif kind is SeriesRefresh:
-        needs = [tables, options.lookback_days, options.key_prefix]
+    feed = _feed(options, required=kind is SeriesPublisher)
+    if kind in (SeriesRefresh, SeriesPublisher):
+        settings = options.lookback_days, options.key_prefix
+        job = kind(spark, options.folder, tables, *settings, feed=feed)
+    elif feed:
+        raise InputError(f"{options.job} has no points to publish")
+    elif kind is Ingest:
+        job = kind(spark, options.folder, scan_telemetry(spark, options.source).schema)
     elif kind in (RegionWindows, SilenceAlerts):
-        needs = [tables.region_map]
-    kind(spark, options.folder, *needs).start(options.source, options.interval).awaitTermination()
+        job = kind(spark, options.folder, tables.region_map)
+    else:
+        job = kind(spark, options.folder)
+    job.start(options.source, options.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -130,10 +149,23 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = all_queries().get(options.name)
     if query is None or options.data is None:
         raise InputError("give --data and one of the names that `netlapse query` lists")
+    result = query(spark, options.data, **_query_arguments(query, dict(options.argument)))
     if options.output:
-        query(spark, options.data).write.parquet(options.output)
+        result.write.parquet(options.output)
     else:
-        query(spark, options.data).show(truncate=60)
+        result.show(truncate=60)
+
+
+def _query_arguments(query: Callable, given: dict[str, str]) -> dict[str, object]:
+    readers = {str: str, int: moment, range: schedule}
+    further = list(inspect.signature(query).parameters.values())[2:]
+    accepted = {each.name: read for each in further if (read := readers.get(each.annotation))}
+    if given.keys() - accepted.keys():
+        raise InputError(f"the arguments of {query.__name__} are: {', '.join(accepted) or 'none'}")
+    try:
+        return {name: accepted[name](text) for name, text in given.items()}
+    except ValueError as error:
+        raise InputError(f"an argument cannot be read: {error}") from error
 
 
 def _list_queries() -> None:
@@ -157,10 +189,18 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return Tables(spark, options.data, **given)
 
 
-def _broker(options: argparse.Namespace) -> Broker:
+def _feed(options: argparse.Namespace, required: bool = False) -> series_store.Feed | None:
+    parts = options.topic_prefix, options.channel, options.kafka or options.topic_folder
+    if not required and not any(parts):
+        return None
+    if not all(parts):
+        raise InputError("to publish, give --topic-prefix, --channel and --kafka or --topic-folder")
     if options.kafka:
-        return KafkaBroker(options.kafka, dict(options.kafka_option))
-    return FolderBroker(options.topic_folder)
+        broker = KafkaBroker(options.kafka, dict(options.kafka_option))
+    else:
+        broker = FolderBroker(options.topic_folder)
+    layout = options.layout or ("series" if options.command is _run else "framed")
+    return series_store.Feed(broker, options.topic_prefix, options.channel, LAYOUTS[layout])
 
 
 def _requested_run(options: argparse.Namespace) -> runs.Run:
@@ -174,6 +214,12 @@ def moment(text: str) -> int:
     return int(text) if text.removeprefix("-").isdigit() else epoch(text)
 
 
+def schedule(text: str) -> range:
+    """The times `FIRST,LAST,HOURS`: from the first through the last, so many hours apart."""
+    first, last, hours = text.split(",")
+    return range(moment(first), moment(last) + 1, positive(hours) * HOUR)
+
+
 def positive(text: str) -> int:
     """A whole number above zero."""
     if int(text) <= 0:
@@ -208,6 +254,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("--end", type=moment, help="default: now")
     add("--country", help="one country code in place of all catalogued countries")
 
+    topic = argparse.ArgumentParser(add_help=False)
+    add = topic.add_argument_group("publishing").add_argument
+    add("--topic-prefix", help="the topic is PREFIX.CHANNEL")
+    add("--channel")
+    add("--kafka", metavar="SERVERS", help="publish to these bootstrap servers")
+    add("--kafka-option", **settings, help="a further producer setting")
+    add("--topic-folder", help="publish to a folder that stands in for the broker")
+    add("--layout", choices=LAYOUTS, help="default: series for a single run, otherwise framed")
+
     parser = argparse.ArgumentParser(prog="netlapse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -216,20 +271,18 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser.add_argument
 
-    add = command("run", _run, inputs, window)
-    add("--topic-prefix", help="the topic is PREFIX.CHANNEL")
-    add("--channel")
-    add("--kafka", metavar="SERVERS", help="publish to these bootstrap servers")
-    add("--kafka-option", **settings, help="a further producer setting")
-    add("--topic-folder", help="publish to a folder that stands in for the broker")
-    add("--layout", choices=LAYOUTS, default="series", help="how points are put into records")
+    add = command("run", _run, inputs, window, topic)
     add("--dry-run", action="store_true", help="print the points and publish nothing")
     add("--save", metavar="FOLDER", help="save the raw rows as CSV and publish nothing")
+    add("--replace", action="store_true", help="let --save supersede an export of the same window")
+
+    add = command("save-requested", _save_requested, inputs)
+    add("--save", metavar="FOLDER", required=True, help="where the exports go")
 
     add = command("backfill", _backfill, inputs, window)
     add("--series", required=True, help="path of the stored series table")
 
-    add = command("catch-up", _catch_up, inputs)
+    add = command("catch-up", _catch_up, inputs, topic)
     add("--series", required=True, help="path of the stored series table")
     add("--first-end", type=moment, required=True, help="when the first run ends")
     add("--last-end", type=moment, default=LAST_SECOND, help="default: all runs that are due")
@@ -242,7 +295,11 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("unused", _unused)
     add("table", help="path of a stored table")
 
-    add = command("stream", _stream, inputs)
+    add = command("copy", _copy)
+    add("table", help="path of a stored table")
+    add("output", help="a new folder for the Parquet files")
+
+    add = command("stream", _stream, inputs, topic)
     add("job", choices=STREAM_JOBS)
     add("--source", required=True, help="folder in which Parquet files arrive")
     add("--folder", required=True, help="where the job keeps its checkpoint and tables")
@@ -251,5 +308,6 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("query", _query)
     add("name", nargs="?")
     add("--data", help="folder with a NAME.parquet for each table")
+    add("--argument", **settings, help="a text, a time, or for a schedule FIRST,LAST,HOURS")
     add("--output", help="write the result there as Parquet; default: show its first rows")
     return parser

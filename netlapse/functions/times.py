@@ -56,10 +56,9 @@ def utc_hour(timestamp: Column | str) -> Column:
     return (F.pmod(to_epoch(timestamp), DAY) / HOUR).cast("int")
 
 
-def day_of_epoch(seconds: Column | str) -> Column:
-    """The UTC date of non-null epoch seconds; values beyond the calendar get its nearest day."""
-    on_calendar = F.least(F.greatest(seconds, F.lit(FIRST_SECOND)), F.lit(LAST_SECOND))
-    return utc_day(from_epoch(on_calendar))
+def on_calendar(seconds: Column | str) -> Column:
+    """The timestamp of non-null epoch seconds; values beyond the calendar get its nearest time."""
+    return from_epoch(F.least(F.greatest(seconds, F.lit(FIRST_SECOND)), F.lit(LAST_SECOND)))
 
 
 def week_of(day: Column | str) -> Column:

@@ -23,6 +23,11 @@ def series_key(
     return F.concat_ws(".", F.lit(prefix), continent, level, location, metric)
 
 
+def without_metric(key: Column | str) -> Column:
+    """The part of a series key that all metrics of a location share."""
+    return F.regexp_replace(key, r"\.[^.]*\z", "")
+
+
 def message_text() -> Column:
     """A point as one line of text."""
     return F.concat_ws(" ", "key", "value", "ts")

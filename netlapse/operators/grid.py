@@ -26,8 +26,9 @@ def timestamps_of(rows: DataFrame) -> DataFrame:
 def timelines(locations: DataFrame, times: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each location a row for each of the times, which have a `day` or a `datetime`.
 
-    Locations are spread over the cluster, extended to the observed days and joined to the times
-    of each day. The only list that is gathered is that of the days, which the calendar bounds.
+    This is the product of the two, whose size depends on the map and the calendar alone. Locations
+    are spread over the cluster, extended to the observed days and joined to the times of each day.
+    The only list that is gathered is that of the days.
     """
     dated = times if "day" in times.columns else times.withColumn("day", utc_day("datetime"))
     days = dated.agg(F.collect_set("day")).scalar()
@@ -64,9 +65,14 @@ def fill_regions(telemetry: DataFrame, region_map: DataFrame) -> DataFrame:
     return fill_silent(region_metrics(telemetry, region_map), cells, ["region_id"])
 
 
-def metric_grid(metrics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Location metrics for all the locations, which carry a continent, at every timestamp."""
-    cells = timelines(locations, timestamps_of(metrics), LOCATION)
+def metric_grid(
+    metrics: DataFrame, locations: DataFrame, times: DataFrame | None = None
+) -> DataFrame:
+    """Location metrics for all the locations, which carry a continent, at every timestamp.
+
+    `times` can be a table with the same timestamps that is cheaper to read than the metrics.
+    """
+    cells = timelines(locations, timestamps_of(metrics if times is None else times), LOCATION)
     filled = fill_silent(metrics, cells, LOCATION)
     return filled.select("datetime", *LOCATION, "continent", *METRICS)
 

@@ -53,16 +53,24 @@ def as_countries(table: DataFrame) -> DataFrame:
 
 
 def reporting_countries(metrics: DataFrame) -> DataFrame:
-    """The `country` of each country-level row of a table keyed by `level` and `location`."""
-    return metrics.where(F.col("level") == "country").select(F.col("location").alias("country"))
+    """The country-level rows of a table keyed by `level` and `location`, with their `country`."""
+    return metrics.where(F.col("level") == "country").withColumn("country", F.col("location"))
+
+
+def as_regions(table: DataFrame) -> DataFrame:
+    """Turn the `region_id` of a table into `level` and `location`."""
+    located = {"level": F.lit("region"), "location": F.col("region_id").cast("string")}
+    return table.withColumns(located).drop("region_id")
 
 
 def union_levels(countries: DataFrame, regions: DataFrame) -> DataFrame:
     """Stack a table keyed by `country` on one keyed by `region_id`, as `level` and `location`."""
-    regions = regions.withColumns(
-        {"level": F.lit("region"), "location": F.col("region_id").cast("string")}
-    )
-    return as_countries(countries).unionByName(regions.drop("region_id"), allowMissingColumns=True)
+    return as_countries(countries).unionByName(as_regions(regions), allowMissingColumns=True)
+
+
+def regions_beyond(region_map: DataFrame, country: str) -> DataFrame:
+    """`(level, location)` of the regions that get rows from any other country."""
+    return as_regions(region_universe(region_map.where(F.col("country") != country)))
 
 
 def location_universe(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from netlapse.conventions import DAY_PARTITION, LOOKBACK_DAYS
 from netlapse.functions.cities import city_label
 from netlapse.functions.measures import is_finite
-from netlapse.functions.times import DAY, from_epoch, to_epoch, utc_day
+from netlapse.functions.times import DAY, on_calendar, to_epoch, utc_day
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,7 +35,7 @@ def adjust_city(rows: DataFrame) -> DataFrame:
 
 def filter_time_range(rows: DataFrame, start: int, end: int) -> DataFrame:
     """Keep rows dated from start through end, skipping other days' partitions if there are any."""
-    first, last = from_epoch(start), from_epoch(end)
+    first, last = on_calendar(F.lit(start)), on_calendar(F.lit(end))
     if DAY_PARTITION in rows.columns:
         in_days = F.col(DAY_PARTITION).between(utc_day(first), utc_day(last))
         rows = rows.where(in_days).drop(DAY_PARTITION)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from netlapse.conventions import KEY_PREFIX, LEVELS, LOCATION, METRICS, RATE_SCALE, RATES
 from netlapse.functions.measures import fixed_point
 from netlapse.functions.times import from_epoch, to_epoch
-from netlapse.functions.wire import message_text, series_key
+from netlapse.functions.wire import message_fields, message_text, series_key
 from netlapse.operators.joins import broadcast_if_small, spread
 from netlapse.operators.timeline import running
 from netlapse.sources.scratch import materialize
@@ -14,6 +14,9 @@ from netlapse.sources.scratch import materialize
 # Half of the largest message that a Kafka broker accepts by default.
 FRAME_BYTES = 2**19
 
+# Framed records are sent in this many ordered streams. Changing it moves series between them.
+SHARDS = 8
+
 
 def unpivot_metrics(grid: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
     """One row per `metric` that has an integer `value`: up to three for a location and time."""
@@ -53,6 +56,7 @@ def order_points(points: DataFrame) -> DataFrame:
 
     Each timestamp is numbered in one task, starting from the number of points before it.
     """
+    points = materialize(points)
     sizes = materialize(points.groupBy("ts").count())
     time = from_epoch(F.col("ts"))
     offsets = running(sizes, time, F.col("count"), F.sum, "offset", inclusive=False)
@@ -83,23 +87,51 @@ def ordered_records(points: DataFrame) -> DataFrame:
     return in_order.select(*_record(F.col("ts"), message_text()), "position")
 
 
-def framed_records(points: DataFrame, frame_bytes: int = FRAME_BYTES) -> DataFrame:
-    """One record per timestamp, which holds its points as lines in publishing order.
+def framed_records(
+    points: DataFrame, frame_bytes: int = FRAME_BYTES, shards: int = SHARDS
+) -> DataFrame:
+    """Each timestamp as a few records, which hold its points as lines in publishing order.
 
-    A batch of more than `frame_bytes` goes on in further records, numbered by `frame`. Lines
-    are not split, so a record can be longer by one line.
+    A location always belongs to the same `shard`, which is the record key, and a shard's records
+    leave one task in time order. So no series goes back in time. The headers `ts`, `frame` and
+    `frame_count` tell a consumer when it has all of a timestamp. A record holds up to `frame_bytes`
+    and one more line.
     """
-    so_far = Window.partitionBy("ts").orderBy(*_publishing_order())
+    place = F.conv(F.substring(F.md5(F.concat_ws(".", *LOCATION)), 1, 6), 16, 10).cast("int")
+    so_far = Window.partitionBy("ts", "shard").orderBy(*_publishing_order())
     so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
     lines = F.sort_array(F.collect_list(F.struct("offset", "line")))["line"]
-    return (
+    of_timestamp = Window.partitionBy("ts")
+    frames = (
         spread(points, "ts")
-        .withColumn("line", F.concat(message_text(), F.lit("\n")))
+        .withColumns({"shard": place % shards, "line": F.concat(message_text(), F.lit("\n"))})
         .withColumn("offset", F.coalesce(F.sum(F.octet_length("line")).over(so_far), F.lit(0)))
-        .groupBy("ts", (F.col("offset") / frame_bytes).cast("int").alias("frame"))
+        .groupBy("ts", "shard", F.floor(F.col("offset") / frame_bytes).alias("part"))
         .agg(F.array_join(lines, "").alias("text"), F.count("*").alias("point_count"))
-        .sortWithinPartitions("ts", "frame")
-        .select(*_record(F.col("ts"), F.col("text")), "ts", "frame", "point_count")
+        .withColumn("frame", F.row_number().over(of_timestamp.orderBy("shard", "part")) - 1)
+        .withColumn("frame_count", F.count("*").over(of_timestamp))
+    )
+    described = ("ts", "frame", "frame_count")
+    texts = F.array(*described).cast("array<string>").cast("array<binary>")
+    headers = F.map_entries(F.map_from_arrays(F.lit(list(described)), texts))
+    record = *_record(F.col("shard"), F.col("text")), headers.alias("headers")
+    return in_frame_order(frames.select(*record, "shard", *described, "point_count"))
+
+
+def in_frame_order(records: DataFrame) -> DataFrame:
+    """Framed records in the order in which they must be sent."""
+    return spread(records, "shard").sortWithinPartitions("ts", "frame")
+
+
+def last_sent_points(records: DataFrame) -> DataFrame:
+    """The value that each point has after records of any layout, which have a `send_no`."""
+    line = F.explode(F.regexp_extract_all(F.col("value").cast("string"), F.lit(r"[^\n]+"), 0))
+    key = F.regexp_replace("line", r" \S+ \S+\z", "")
+    return (
+        records.select("send_no", line.alias("line"))
+        .withColumns(message_fields(F.col("line")) | {"key": key})
+        .groupBy("ts", "key")
+        .agg(F.max_by("value", "send_no").alias("value"))
     )
 
 

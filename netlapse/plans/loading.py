@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlapse.functions.times import utc_day
+from netlapse.operators.joins import broadcast_if_small
 from netlapse.operators.messages import compact_messages, invalid_messages
 from netlapse.operators.quality import current_rows, merge_current_rows
 from netlapse.operators.sketches import daily_city_sketches
 from netlapse.sources import schemas
 from netlapse.sources.catalogue import catalogue_entries, current_catalogue
 from netlapse.sources.region_map import parse_map_lines, well_formed_map
+from netlapse.sources.scratch import materialize
 from netlapse.sources.stored import Mark, StoredTable
 
 
@@ -48,12 +50,18 @@ def ingest_summary(stored: DataFrame, quarantined: DataFrame) -> DataFrame:
 def merge_load(current: StoredTable, load: DataFrame, mark: Mark) -> None:
     """Upsert a load into a table that has one current row per time and place.
 
-    Only the days that the load touches are rewritten. `mark` names the load, and one that was
-    merged before is skipped.
+    Only the table's periods that the load touches are rewritten, and within them only the rows of
+    its own timestamps and countries are regrouped. `mark` names the load, and one that was merged
+    before is skipped.
     """
-    current.merge(
-        current_rows(load), lambda stored, new: merge_current_rows(stored.unionByName(new)), mark
-    )
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        keys = ["datetime", "country"]
+        cells = broadcast_if_small(materialize(new.select(keys).distinct()))
+        touched, others = (stored.join(cells, keys, how) for how in ("left_semi", "left_anti"))
+        return merge_current_rows(touched.unionByName(new)).unionByName(others)
+
+    current.merge(current_rows(load), combine, mark)
 
 
 def load_region_map(
@@ -68,7 +76,7 @@ def load_region_map(
 
 def load_catalogue(responses: DataFrame, allow_list: StoredTable) -> DataFrame:
     """Store the codes of the newest usable response. Returns the entries of all responses."""
-    entries = catalogue_entries(responses, current_catalogue(responses)[0])
+    entries = catalogue_entries(responses, current_catalogue(responses).response_id)
     allow_list.replace(entries.where(F.col("status") == "current").select("code"))
     return entries
 

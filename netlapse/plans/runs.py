@@ -1,18 +1,19 @@
 """One run of the series job, which publishes, stores, previews or exports a window."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from netlapse.conventions import KEY_PREFIX, LOOKBACK_DAYS, POINT
+from netlapse.conventions import KEY_PREFIX, LOCATION, LOOKBACK_DAYS, POINT
 from netlapse.errors import UnknownCountryError
-from netlapse.functions.times import FIRST_SECOND, LAST_SECOND
-from netlapse.functions.wire import topic_name
-from netlapse.operators import selection
+from netlapse.findings import Finding
+from netlapse.functions.times import FIRST_SECOND, LAST_SECOND, from_epoch
+from netlapse.functions.wire import topic_name, without_metric
+from netlapse.operators import locations, selection
 from netlapse.operators.grid import metric_grid
-from netlapse.operators.locations import location_universe, reporting_countries, with_continent
 from netlapse.operators.metrics import location_metrics
 from netlapse.operators.series import batch_by_timestamp, series_records, to_points
 from netlapse.sources.brokers import Broker
@@ -61,23 +62,47 @@ def select_telemetry(tables: Tables, run: Run) -> DataFrame:
     if not run.country:
         return selection.filter_allowed(rows, tables.catalogue)
     if selection.filter_country(tables.region_map, run.country).isEmpty():
+        Finding.UNKNOWN_COUNTRY.report(run.country)
         raise UnknownCountryError(f"no line of the region map has country {run.country!r}")
     return selection.filter_country(rows, run.country)
 
 
 def outage_series(tables: Tables, run: Run, staged: bool = True) -> DataFrame:
-    """The points of a run, with the columns that order them.
+    """The points of a run, with the columns that order them. Any `Finding` about it is logged.
 
+    Of the rows before the start, only the countries are read: they get zeros if they fall silent.
     The metrics are small beside the telemetry, so they are staged in the shared folder and all
     later steps read them from there. Without `staged` nothing is written, at the price of
     scanning the time and country columns again.
     """
-    metrics = location_metrics(select_telemetry(tables, run), tables.region_map)
+    fetched = select_telemetry(tables, run)
+    is_due = F.lit(True)
+    if run.start is not None and run.start > run.fetch_start:
+        is_due = F.col("datetime") >= from_epoch(run.start)
+    due = fetched.where(is_due)
+    metrics = location_metrics(due, tables.region_map)
     if staged:
         metrics = materialize(metrics)
-    locations = location_universe(reporting_countries(metrics), tables.region_map, run.country)
-    grid = metric_grid(metrics, with_continent(locations, tables.continents))
-    return selection.trim_to_start(to_points(grid, run.key_prefix), run.start)
+        due = locations.reporting_countries(metrics)
+    seen = due.select("country").union(fetched.where(~is_due).select("country"))
+    (countries,) = seen.agg(F.collect_set("country")).first()
+    if not countries:
+        Finding.EMPTY_WINDOW.report(f"no telemetry from {run.fetch_start} through {run.end}")
+    grid = metric_grid(metrics, published_locations(tables, countries, run.country), due)
+    return to_points(grid, run.key_prefix)
+
+
+def published_locations(
+    tables: Tables, reporting: Collection[str], country: str | None = None
+) -> DataFrame:
+    """The mapped and the reporting locations with their continents. A missing one is logged."""
+    codes = F.explode(F.lit(sorted(reporting)).cast("array<string>")).alias("country")
+    universe = locations.location_universe(
+        tables.spark.range(0, 1, 1, 1).select(codes), tables.region_map, country
+    )
+    for level, location, _ in locations.unmapped_locations(universe, tables.continents).collect():
+        Finding(f"{level}_no_continent").report(location)
+    return locations.with_continent(universe, tables.continents)
 
 
 def publish(
@@ -97,13 +122,31 @@ def dry_run(tables: Tables, run: Run) -> DataFrame:
     return batch_by_timestamp(outage_series(tables, run, staged=False))
 
 
-def export(tables: Tables, run: Run, folder: str) -> DataFrame:
-    """Save a run's raw rows as CSV under the folder, and return them as saved."""
+def export(tables: Tables, run: Run, folder: str, replace: bool = False) -> DataFrame:
+    """Save a run's raw rows as CSV under the folder, and return them as saved.
+
+    An earlier export of the same scope and window is refused unless `replace` is set.
+    """
     rows = selection.adjust_city(select_telemetry(tables, run))
-    path = export_raw(rows, folder, run.country, run.fetch_start, run.end)
+    path = export_raw(rows, folder, run.country, run.fetch_start, run.end, replace)
     return read_export(tables.spark, path, rows.schema)
 
 
 def backfill(tables: Tables, run: Run, series: StoredTable) -> None:
-    """Store a run's points in place of all earlier points of the same timestamps."""
-    series.upsert(outage_series(tables, run).select(*POINT), ["ts"])
+    """Store a run's points in place of all earlier points of the same timestamps.
+
+    A single-country run replaces only the points of its own locations. It leaves out the regions
+    that reach into another country, since it has just a part of their rows.
+    """
+    points = outage_series(tables, run)
+    if not run.country:
+        series.upsert(points.select(*POINT), ["ts"])
+        return
+
+    def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+        covered = new.select("ts", without_metric("key").alias("location"))
+        located = stored.withColumn("location", without_metric("key"))
+        return new.union(located.join(covered, covered.columns, "left_anti").select(*POINT))
+
+    shared = locations.regions_beyond(tables.region_map, run.country)
+    series.merge(points.join(shared, list(LOCATION), "left_anti").select(*POINT), prefer_new)

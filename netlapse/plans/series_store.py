@@ -2,31 +2,58 @@
 
 import time
 from bisect import bisect_right
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlapse.conventions import KEY_PREFIX, LOCATION, LOOKBACK_DAYS, POINT
 from netlapse.functions.times import DAY, MICROS, from_epoch, to_epoch
+from netlapse.functions.wire import topic_name
 from netlapse.operators.grid import fill_silent, timelines, timestamps_of
-from netlapse.operators.locations import (
-    as_countries,
-    location_universe,
-    outside_map,
-    with_continent,
-)
+from netlapse.operators.locations import as_countries, location_universe, with_continent
 from netlapse.operators.messages import compact_messages
 from netlapse.operators.metrics import location_metrics
-from netlapse.operators.series import to_points
+from netlapse.operators.selection import filter_allowed
+from netlapse.operators.series import framed_records, to_points
 from netlapse.plans.runs import Run, select_telemetry
 from netlapse.sources import schemas
-from netlapse.sources.scratch import materialize
+from netlapse.sources.brokers import Broker
+from netlapse.sources.scratch import materialize, step
 from netlapse.sources.stored import Mark, StoredTable
 from netlapse.sources.tables import Tables
 
 _SCHEDULE = "schedule"
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A topic that is kept in step with a series table, in records laid out by `encode`."""
+
+    broker: Broker
+    topic_prefix: str
+    channel: str
+    encode: Callable[[DataFrame], DataFrame] = framed_records
+
+    @property
+    def topic(self) -> str:
+        return topic_name(self.topic_prefix, self.channel)
+
+
+def announced(points: DataFrame, series: StoredTable, feed: Feed | None) -> DataFrame:
+    """Send the points that the table lacks or has with another value, and return all for storing.
+
+    Since sending comes first, a stop can repeat a point but never lose one. A topic cannot take a
+    point back, so one that later leaves the table keeps its last value there.
+    """
+    if feed:
+        points = materialize(points)
+        changes = points.join(series.read(series.periods_of(points)), list(POINT), "left_anti")
+        feed.broker.send(feed.encode(changes), feed.topic)
+    return points.select(*POINT)
+
+
 def series_table(spark: SparkSession, path: str) -> StoredTable:
     """The `(ts, key, value)` table at a path, divided by day."""
     return StoredTable(spark, path, schemas.POINTS, by_day_of="ts", compact=True)
@@ -64,11 +91,12 @@ def catch_up(
     runs_per_commit: int = 31,
     lookback_days: int = LOOKBACK_DAYS,
     key_prefix: str = KEY_PREFIX,
+    feed: Feed | None = None,
 ) -> None:
     """Do the scheduled runs, given by their end times, that are due and not yet recorded.
 
     A group of runs is saved together with the record that it finished, so a stopped job
-    continues with the next group.
+    continues with the next group. Its new and revised points also go to the `feed`, if any.
     """
     run_ends = run_ends[: bisect_right(run_ends, time.time())]
     finished = series.last_step(_SCHEDULE)
@@ -76,8 +104,9 @@ def catch_up(
         run_ends = run_ends[bisect_right(run_ends, finished) :]
     for first in range(0, len(run_ends), runs_per_commit):
         ends = run_ends[first : first + runs_per_commit]
-        points = points_left_by(tables, ends, lookback_days, key_prefix)
-        series.upsert(points, ["ts"], Mark(_SCHEDULE, ends[-1]))
+        with step():
+            points = points_left_by(tables, ends, lookback_days, key_prefix)
+            series.upsert(announced(points, series, feed), ["ts"], Mark(_SCHEDULE, ends[-1]))
 
 
 def points_left_by(
@@ -107,7 +136,7 @@ def points_left_by(
     # A country outside the map is zero-filled only by the runs that saw one of its rows.
     visible_from = F.greatest(ts, F.ceil(F.unix_micros(F.min("loaded_at")) / MICROS))
     unmapped = (
-        outside_map(rows, tables.region_map)
+        filter_allowed(rows, tables.unmapped_countries)
         .groupBy("datetime", "country", "run_end")
         .agg(visible_from.alias("visible_from"))
         .withColumn("run_end", F.explode(F.sequence(run_end, "visible_from", F.lit(-period))))
@@ -118,7 +147,7 @@ def points_left_by(
     )
     cells = timelines(mapped, timestamps, LOCATION).unionByName(as_countries(unmapped))
     grid = fill_silent(metrics, with_continent(cells, tables.continents), LOCATION)
-    return to_points(grid, key_prefix).select(*POINT)
+    return to_points(grid, key_prefix)
 
 
 def _last_end_by(seconds: Column, run_ends: range) -> Column:

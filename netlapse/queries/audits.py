@@ -7,11 +7,6 @@ from netlapse.queries import shared_sql as sql
 from netlapse.queries.publishing import CHANNEL, TOPIC_PREFIX
 from netlapse.sources.tables import Tables
 
-_REQUESTS = """requests AS (
-    SELECT *, coalesce(endtime, CAST(floor(epoch(launched_at)) AS BIGINT)) AS fetch_end,
-        least(starttime, fetch_end - 172800) AS fetch_start
-    FROM run_requests)"""
-
 _KEY_PARTS = f"""{sql.MESSAGES}, parts AS (
     SELECT *, string_split(key, '.') AS part, part[2] AS continent, part[3] AS level,
         part[4] AS location, part[5] AS metric
@@ -27,7 +22,7 @@ def resolve_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.resolve_requests(tables.run_requests, tables.region_map)
 
 
-RESOLVED_REQUESTS_SQL = f"""WITH {sql.MAP}, {_REQUESTS}
+RESOLVED_REQUESTS_SQL = f"""WITH {sql.MAP}, {sql.REQUESTS}
 SELECT run_id,
     CASE WHEN country_code <> '' AND country IS NULL THEN 'rejected'
         WHEN savedata <> '' THEN 'export' WHEN debug <> '' THEN 'dry_run'
@@ -49,21 +44,51 @@ def run_fetch_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-FETCH_VOLUMES_SQL = f"""WITH {sql.USED}, {sql.MAP}, {sql.CATALOGUE}, {_REQUESTS}, scopes AS (
-    SELECT *, country_code AS code FROM requests
-    WHERE country_code <> '' AND country_code IN (FROM mapped)
-    UNION ALL
-    SELECT requests.*, code FROM requests JOIN listed ON fetched_at <= launched_at
-    WHERE coalesce(country_code, '') = ''
-    QUALIFY response_id = max(response_id) OVER (PARTITION BY run_id)
-), fetched AS (
-    SELECT run_id, datetime, country FROM scopes JOIN used
-        ON country = code AND ts BETWEEN fetch_start AND fetch_end AND loaded_at <= launched_at)
+FETCH_VOLUMES_SQL = f"""WITH {sql.FETCHED}
 SELECT run_id, count(datetime) AS row_count, count(DISTINCT datetime) AS timestamp_count,
     count(DISTINCT country) AS country_count
 FROM run_requests LEFT JOIN fetched USING (run_id) GROUP BY run_id"""
 
 
+def run_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the runs that only looked fine: what each would have logged as wrong at its launch.
+
+    One row per run and finding, and for a missing continent per location.
+    """
+    tables = Tables(spark, data_dir)
+    return run_log.diagnose_runs(
+        tables.run_requests,
+        tables.telemetry,
+        tables.region_map,
+        tables.continents,
+        tables.entity_responses,
+    )
+
+
+RUN_FINDINGS_SQL = f"""WITH {sql.FETCHED}, accepted AS (
+    SELECT *, nullif(country_code, '') AS code FROM requests
+    WHERE code IS NULL OR code IN (FROM mapped)
+), seen AS (SELECT DISTINCT run_id, country FROM fetched
+), computing AS (
+    SELECT *, run_id IN (SELECT run_id FROM seen) AS has_rows
+    FROM accepted WHERE coalesce(savedata, '') = ''
+), published AS (
+    SELECT run_id, 'country' AS level, country AS location, country
+    FROM computing, mapped WHERE has_rows AND country = coalesce(code, country)
+    UNION SELECT run_id, 'country', country, country FROM computing JOIN seen USING (run_id)
+    UNION SELECT run_id, 'region', CAST(region_id AS VARCHAR), r.country
+    FROM computing, regions r JOIN id_lines l USING (region_id)
+    WHERE has_rows AND (code IS NULL OR l.country = code))
+SELECT run_id, level || '_no_continent' AS finding, location
+FROM published ANTI JOIN continents USING (country)
+UNION ALL SELECT run_id, 'unknown_country', NULL FROM requests ANTI JOIN accepted USING (run_id)
+UNION ALL SELECT run_id, 'empty_window', NULL FROM computing WHERE NOT has_rows
+UNION ALL SELECT run_id, 'catalogue_failed', NULL FROM (
+    SELECT run_id, max(response_id) AS response_id
+    FROM accepted LEFT JOIN entity_responses ON fetched_at <= launched_at
+    WHERE code IS NULL GROUP BY run_id) ANTI JOIN listed USING (response_id)"""
+
+
 def publication_gaps(
     spark: SparkSession, data_dir: str, topic_prefix: str = TOPIC_PREFIX, channel: str = CHANNEL
 ) -> DataFrame:
@@ -75,7 +100,7 @@ def publication_gaps(
     return run_log.publication_gaps(tables.telemetry, tables.run_requests, topic_prefix, channel)
 
 
-PUBLICATION_GAPS_SQL = f"""WITH {sql.USED}, {_REQUESTS}, covered AS (
+PUBLICATION_GAPS_SQL = f"""WITH {sql.USED}, {sql.REQUESTS}, covered AS (
     SELECT datetime, count(DISTINCT run_id) AS runs, max(launched_at) AS last_run_at
     FROM used JOIN requests
         ON ts BETWEEN coalesce(starttime, fetch_start) AND fetch_end AND loaded_at <= launched_at

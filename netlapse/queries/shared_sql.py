@@ -62,6 +62,22 @@ CATALOGUE = """listed AS (
 ), catalogue AS (
     SELECT code FROM listed WHERE response_id = (SELECT max(response_id) FROM listed))"""
 
+REQUESTS = """requests AS (
+    SELECT *, coalesce(endtime, CAST(floor(epoch(launched_at)) AS BIGINT)) AS fetch_end,
+        least(starttime, fetch_end - 172800) AS fetch_start
+    FROM run_requests)"""
+
+FETCHED = f"""{USED}, {MAP}, {CATALOGUE}, {REQUESTS}, scopes AS (
+    SELECT *, country_code AS code FROM requests
+    WHERE country_code <> '' AND country_code IN (FROM mapped)
+    UNION ALL
+    SELECT requests.*, code FROM requests JOIN listed ON fetched_at <= launched_at
+    WHERE coalesce(country_code, '') = ''
+    QUALIFY response_id = max(response_id) OVER (PARTITION BY run_id)
+), fetched AS (
+    SELECT run_id, datetime, country, label, loaded_at FROM scopes JOIN used
+        ON country = code AND ts BETWEEN fetch_start AND fetch_end AND loaded_at <= launched_at)"""
+
 MESSAGES = r"""messages AS (
     SELECT message_id, sent_at, topic, split_part(payload, ' ', 1) AS key,
         TRY_CAST(split_part(payload, ' ', 2) AS BIGINT) AS value,

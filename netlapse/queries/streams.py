@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netlapse.operators.series import last_sent_points
+from netlapse.plans.series_store import Feed
 from netlapse.queries import shared_sql as sql
+from netlapse.queries.publishing import CHANNEL, TOPIC_PREFIX
+from netlapse.sources.brokers import FolderBroker
 from netlapse.sources.scratch import new_folder
 from netlapse.sources.tables import Tables
 from netlapse.streaming.activity import CitySessions, SilenceAlerts
 from netlapse.streaming.deliveries import DropRedeliveries
 from netlapse.streaming.metrics import CountryMetrics, RegionWindows
-from netlapse.streaming.series import LatestPoints, SeriesRefresh
+from netlapse.streaming.series import LatestPoints, SeriesPublisher, SeriesRefresh
 
 
 def stream_series_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +30,25 @@ WITH {sql.points_of(f"{sql.CATALOGUED_ROWS} QUALIFY ts >= max(ts) OVER () - 1728
 SELECT ts, key, value FROM points"""
 
 
+def stream_publish_series(
+    spark: SparkSession, data_dir: str, topic_prefix: str = TOPIC_PREFIX, channel: str = CHANNEL
+) -> DataFrame:
+    """Keep a topic current: each arrival sends the points that it adds or revises.
+
+    Returns the last value of each point, as read back from a folder that stands in for the broker.
+    """
+    tables, broker = Tables(spark, data_dir), FolderBroker(new_folder(spark, "topics"))
+    feed = Feed(broker, topic_prefix, channel)
+    job = SeriesPublisher(spark, new_folder(spark, "series-publisher"), tables, feed=feed)
+    job.drain(tables.path("telemetry"))
+    return last_sent_points(broker.read(spark, feed.topic))
+
+
+_TIMELY = "epoch_us(loaded_at) - epoch_us(datetime) BETWEEN 0 AND 172800000000"
+TIMELY_POINTS_SQL = f"""WITH {sql.points_of(f"{sql.CATALOGUED_ROWS} AND {_TIMELY}")}
+SELECT ts, key, value FROM points"""
+
+
 def stream_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table equal to `country_metrics` that each arrival updates, whatever its age."""
     job = CountryMetrics(spark, new_folder(spark, "country-metrics"))

@@ -1,8 +1,8 @@
 """Where published records go.
 
-A record has a binary `key` and `value`. Each task sends its records in order, and a broker keeps
-the order of those with the same key. Delivery is at least once, so consumers keep the latest
-value of each point.
+A record has a binary `key` and `value`, and may have `headers`. Each task sends its records in
+order, and a broker keeps the order of those with the same key. Delivery is at least once, so
+consumers keep the latest value of each point.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,8 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netlapse.sources.paths import SharedPath
+
 
 class Broker(Protocol):
     def send(self, records: DataFrame, topic: str) -> None:
@@ -39,18 +41,22 @@ class KafkaBroker:
         return {"topic": topic, **{f"kafka.{name}": value for name, value in settings.items()}}
 
     def send(self, records: DataFrame, topic: str) -> None:
-        writer = records.select("key", "value").write
-        writer.save(format="kafka", mode="append", **self.options(topic))
+        sent = records.select("key", "value", *({"headers"} & set(records.columns)))
+        sent.write.save(format="kafka", mode="append", **self.options(topic))
 
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """A folder in place of a broker: one subfolder of Parquet records per topic."""
+    """A folder in place of a broker: one subfolder of Parquet records per topic.
+
+    Each send gets the next `send_no`, which stands in for the order of a broker's log.
+    """
 
     folder: str
 
     def send(self, records: DataFrame, topic: str) -> None:
-        records.write.mode("append").parquet(self.path(topic))
+        number = len(SharedPath(records.sparkSession, self.path(topic)).children())
+        records.write.mode("append").parquet(f"{self.path(topic)}/send_no={number}")
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All records that were sent to a topic."""

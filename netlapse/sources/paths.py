@@ -17,6 +17,9 @@ class SharedPath:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -26,7 +29,7 @@ class SharedPath:
 
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
@@ -49,9 +52,15 @@ class SharedPath:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(self._path) or not self._files.rename(draft, self._path):
+        if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Give this path another name on the same file system. That must not exist yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target._path.toString())
+
     def remove(self) -> None:
         """Remove this path. Only for working space that this application made itself."""
         self._files.delete(self._path, True)

@@ -1,6 +1,7 @@
 """Declared schemas of the input tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -30,6 +31,7 @@ REQUIRED_TELEMETRY = _schema(
     proportion_timeout=_DOUBLE,
     proportion_unreachable=_DOUBLE,
 )
+LOADED_TELEMETRY = _schema(*REQUIRED_TELEMETRY, loaded_at=_TIME)
 TELEMETRY = _schema(
     *REQUIRED_TELEMETRY,
     proportion_aborted=_DOUBLE,
@@ -75,3 +77,9 @@ def require_columns(table: DataFrame, required: StructType, name: str) -> DataFr
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
     return table
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(blanks).limit(0)

@@ -2,7 +2,8 @@
 
 Spark's own overwrite deletes a partition before it moves the new one in, so a stop between the
 two loses data. Here each write goes to a new folder, and then one small version file names the
-folders that make up the table. Nothing is changed in place and nothing is deleted.
+folders that make up the table. Nothing is changed in place and nothing is deleted. The folders
+are hidden from Spark's readers, so a plain read fails rather than return superseded rows too.
 """
 
 import json
@@ -16,11 +17,13 @@ from pyspark.sql.types import LongType, StructType
 
 from netlapse.conventions import DAY_PARTITION
 from netlapse.errors import InputError
-from netlapse.functions.times import day_of_epoch, utc_day
+from netlapse.functions.times import on_calendar, utc_day, utc_hour
 from netlapse.sources.paths import SharedPath
+from netlapse.sources.schemas import no_rows
 from netlapse.sources.scratch import materialize
 
 _WRITE_PREFIX = "write_id=w"
+_HOUR_PARTITION = "utc_hour"
 
 
 class Mark(NamedTuple):
@@ -31,14 +34,16 @@ class Mark(NamedTuple):
 
 
 class StoredTable:
-    """A table with one writer at a time, optionally divided by UTC day.
+    """A table with one writer at a time, optionally divided into periods: UTC days or hours.
 
-    An instance sees the table as it was when opened, and its own writes.
+    A day is named like `2024-03-09` and an hour like `2024-03-09T07`. An instance sees the table
+    as it was when opened, and its own writes.
 
     Args:
         schema: the columns to report while nothing has been written.
         by_day_of: the non-null timestamp or epoch-second column by which a new table is divided.
-            Updates then rewrite only the days that they touch.
+            Updates then rewrite only the periods that they touch.
+        hourly: divide each day into hours.
         compact: shuffle each write into as few files as its size allows.
     """
 
@@ -48,11 +53,13 @@ class StoredTable:
         path: str,
         schema: StructType | str | None = None,
         by_day_of: str | None = None,
+        hourly: bool = False,
         compact: bool = False,
     ):
         self.spark, self.path = spark, path.rstrip("/")
+        self._data = f"{self.path}/_data"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._by_day_of, self._compact = by_day_of, compact
+        self._by_day_of, self._hourly, self._compact = by_day_of, hourly, compact
         self._version, self._folders, self._steps = 0, [], {}
         names = SharedPath(spark, f"{self.path}/_versions").children()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -60,12 +67,13 @@ class StoredTable:
             self._load(max(versions))
 
     def days(self, since: str = "") -> list[str]:
-        """The ISO dates that have rows, ascending, optionally from one on."""
+        """The days that have rows, ascending, optionally from one on."""
         return sorted({day for day in map(_day_of, self._folders) if day >= since})
 
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The ISO dates under which some rows would be stored."""
-        return [day for (day,) in rows.select(self._day(rows).cast("string")).distinct().collect()]
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods under which some rows would be stored."""
+        period = F.concat_ws("T", *self._partitions(rows).values())
+        return [name for (name,) in rows.select(period).distinct().collect()]
 
     def last_step(self, writer: str) -> int | None:
         """The last step that a writer finished, if any."""
@@ -75,39 +83,39 @@ class StoredTable:
         """Whether the marked step is already part of the table."""
         return mark is not None and self._steps.get(mark.writer, mark.step - 1) >= mark.step
 
-    def read(self, days: Collection[str] | None = None, with_day: bool = False) -> DataFrame:
-        """The rows of all days or the given ones. Later writes do not change the result.
+    def read(self, periods: Collection[str] | None = None, with_day: bool = False) -> DataFrame:
+        """The rows of all periods or the given ones. Later writes do not change the result.
 
         `with_day` adds the partition column, on which time filters skip whole days.
         """
         if self._schema is None:
             raise InputError(f"no table at {self.path}")
-        paths = [f"{self.path}/{folder}" for folder in self._folders_of(days)]
+        paths = [f"{self._data}/{folder}" for folder in self._folders_of(periods)]
         if not paths:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self.spark.range(0).select(blanks).limit(0)
-        rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*paths)
+            return no_rows(self.spark, self._schema)
+        rows = self.spark.read.schema(self._schema).option("basePath", self._data).parquet(*paths)
         return rows.select(*self._schema.names, *([DAY_PARTITION] if with_day else []))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add rows."""
-        self.replace(rows, days=(), mark=mark)
+        self.replace(rows, periods=(), mark=mark)
 
     def replace(
-        self, rows: DataFrame, days: Collection[str] | None = None, mark: Mark | None = None
+        self, rows: DataFrame, periods: Collection[str] | None = None, mark: Mark | None = None
     ) -> None:
-        """Put rows in place of the whole table, or of the given days.
+        """Put rows in place of the whole table, or of the given periods.
 
         Columns that only the new or only the remaining rows have are null in the others.
         """
         if self.has(mark):
             return
-        kept = set(self._folders) - set(self._folders_of(days))
+        kept = set(self._folders) - set(self._folders_of(periods))
         if kept:
-            rows = self.read(days=()).unionByName(rows, allowMissingColumns=True)
+            rows = self.read(periods=()).unionByName(rows, allowMissingColumns=True)
         version = {
             "schema": rows.schema.toNullable().jsonValue(),
             "by_day_of": self._by_day_of,
+            "hourly": self._hourly,
             "folders": sorted(kept.union(self._write(rows))),
             "steps": {**self._steps, mark.writer: mark.step} if mark else self._steps,
         }
@@ -120,19 +128,19 @@ class StoredTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         mark: Mark | None = None,
     ) -> None:
-        """Rewrite the days that rows touch as `combine(stored, rows)`.
+        """Rewrite the periods that rows touch as `combine(stored, rows)`.
 
         An empty table takes the rows as they are.
         """
         if self.has(mark):
             return
-        days = None
+        periods = None
         if self._folders:
             rows = materialize(rows)
             if self._by_day_of:
-                days = self.days_of(rows)
-            rows = combine(self.read(days), rows)
-        self.replace(rows, days, mark)
+                periods = self.periods_of(rows)
+            rows = combine(self.read(periods), rows)
+        self.replace(rows, periods, mark)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
         """Store rows in place of all those with the same, non-null keys."""
@@ -145,40 +153,58 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which can go once no job is using the table."""
-        names = SharedPath(self.spark, self.path).children()
+        names = SharedPath(self.spark, self._data).children()
         writes = [name for name in names if name.startswith(_WRITE_PREFIX)]
-        found = {folder for write in writes for folder in self._days_in(write) or [write]}
-        return [f"{self.path}/{folder}" for folder in sorted(found - set(self._folders))]
+        found = {folder for write in writes for folder in self._periods_in(write) or [write]}
+        return [f"{self._data}/{folder}" for folder in sorted(found - set(self._folders))]
 
-    def _day(self, rows: DataFrame) -> Column:
+    def _partitions(self, rows: DataFrame) -> dict[str, Column]:
+        if not self._by_day_of:
+            return {}
         is_epoch = rows.schema[self._by_day_of].dataType == LongType()
-        return day_of_epoch(self._by_day_of) if is_epoch else utc_day(self._by_day_of)
+        time = on_calendar(self._by_day_of) if is_epoch else F.col(self._by_day_of)
+        hours = {_HOUR_PARTITION: F.lpad(utc_hour(time), 2, "0")} if self._hourly else {}
+        return {DAY_PARTITION: utc_day(time), **hours}
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        partition = [DAY_PARTITION] if self._by_day_of else []
-        if partition:
-            rows = rows.withColumn(DAY_PARTITION, self._day(rows))
+        write, partitions = f"{_WRITE_PREFIX}{uuid.uuid4().hex}", self._partitions(rows)
+        if partitions:
+            rows = rows.withColumns(partitions)
         if self._compact:
-            rows = rows.hint("rebalance", *partition)
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=partition)
-        return self._days_in(write) if partition else [write]
-
-    def _days_in(self, write: str) -> list[str]:
-        names = SharedPath(self.spark, f"{self.path}/{write}").children()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{DAY_PARTITION}=")]
-
-    def _folders_of(self, days: Collection[str] | None) -> list[str]:
-        return [folder for folder in self._folders if days is None or _day_of(folder) in days]
+            rows = rows.hint("rebalance", *partitions)
+        rows.write.parquet(f"{self._data}/{write}", partitionBy=list(partitions))
+        return self._periods_in(write)
+
+    def _periods_in(self, write: str) -> list[str]:
+        folders = [write]
+        for partition in [DAY_PARTITION, _HOUR_PARTITION][: bool(self._by_day_of) + self._hourly]:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in SharedPath(self.spark, f"{self._data}/{folder}").children()
+                if name.startswith(f"{partition}=")
+            ]
+        return folders
+
+    def _folders_of(self, periods: Collection[str] | None) -> list[str]:
+        if periods is None:
+            return self._folders
+        wanted = set(periods)
+        return [name for name in self._folders if wanted & {_day_of(name), _period_of(name)}]
 
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_versions/{number:010d}.json")
 
     def _load(self, number: int) -> None:
         version = json.loads(self._version_file(number).read_text())
-        self._schema, self._by_day_of = StructType.fromJson(version["schema"]), version["by_day_of"]
+        self._schema = StructType.fromJson(version["schema"])
+        self._by_day_of, self._hourly = version["by_day_of"], version["hourly"]
         self._version, self._folders, self._steps = number, version["folders"], version["steps"]
 
 
+def _period_of(folder: str) -> str:
+    return folder.partition(f"{DAY_PARTITION}=")[2].replace(f"/{_HOUR_PARTITION}=", "T")
+
+
 def _day_of(folder: str) -> str:
-    return folder.partition(f"{DAY_PARTITION}=")[2]
+    return _period_of(folder).partition("T")[0]

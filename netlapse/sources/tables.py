@@ -5,9 +5,12 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netlapse.errors import InputError
+from netlapse.errors import InputError, NoCatalogueError
+from netlapse.findings import Finding
+from netlapse.operators.selection import filter_allowed
 from netlapse.sources import schemas
 from netlapse.sources.catalogue import current_catalogue
 from netlapse.sources.region_map import coerce_region_id, parse_map_lines, well_formed_map
@@ -80,7 +83,20 @@ class Tables:
     @cached_property
     def catalogue(self) -> list[str]:
         """The codes of the countries that are monitored now."""
-        return current_catalogue(self.entity_responses)[1]
+        try:
+            current = current_catalogue(self.entity_responses)
+        except NoCatalogueError as error:
+            Finding.CATALOGUE_FAILED.report(str(error))
+            raise
+        if current.is_stale:
+            Finding.CATALOGUE_FAILED.report(f"using the older response {current.response_id}")
+        return current.codes
+
+    @cached_property
+    def unmapped_countries(self) -> list[str]:
+        """The monitored countries that are on no line of the map."""
+        mapped = filter_allowed(self.region_map, self.catalogue).agg(F.collect_set("country"))
+        return sorted(set(self.catalogue) - set(mapped.first()[0]))
 
     @cached_property
     def run_requests(self) -> DataFrame:

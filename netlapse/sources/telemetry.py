@@ -6,7 +6,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from netlapse.errors import InputError
 from netlapse.sources import schemas
+from netlapse.sources.paths import SharedPath
 
 _CSV_DIALECT = {
     "header": True,
@@ -53,22 +55,44 @@ def _in_utc(field: StructField) -> StructField:
     return StructField(field.name, TimestampType()) if zoneless else field
 
 
-def export_raw(rows: DataFrame, folder: str, country: str | None, start: int, end: int) -> str:
+def export_name(country: str | None, start: int, end: int) -> str:
+    """The name of the subfolder that holds the export of a scope and window."""
+    return f"telemetry_{quote(country or 'all', safe='')}_{start}_{end}"
+
+
+def export_raw(
+    rows: DataFrame, folder: str, country: str | None, start: int, end: int, replace: bool = False
+) -> str:
     """Write rows as CSV to a subfolder named by scope and window, and return its path.
 
-    Null is written as an empty cell and '' as `""`. An earlier export is never overwritten.
+    Null is written as an empty cell and '' as `""`. The subfolder gets its name only when it is
+    complete, so a stopped export can be retried. A finished one is refused unless `replace` is
+    set. Whatever is replaced is kept under `_superseded`, which Spark's readers skip.
     """
-    path = f"{folder.rstrip('/')}/telemetry_{quote(country or 'all', safe='')}_{start}_{end}"
-    rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(
-        path,
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    spark, folder, attempt = rows.sparkSession, folder.rstrip("/"), uuid.uuid4().hex
+    name = export_name(country, start, end)
+    path, draft = f"{folder}/{name}", f"{folder}/_draft_{attempt}"
+    target = SharedPath(spark, path)
+    if not replace and any(child.startswith("part-") for child in target.children()):
+        raise InputError(f"{path} has been exported already")
+    try:
+        rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(
+            draft,
+            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+        if target.exists():
+            target.move_to(SharedPath(spark, f"{folder}/_superseded/{name}_{attempt}"))
+        SharedPath(spark, draft).move_to(target)
+    finally:
+        SharedPath(spark, draft).remove()
     return path
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str | list[str], schema: StructType, **options: str
+) -> DataFrame:
     """Read back exactly the rows that `export_raw` was given."""
     # Empty cells are null in any case. The marker is one that no cell holds, because by
     # default `""` would be null too.

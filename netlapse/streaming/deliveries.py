@@ -9,7 +9,7 @@ from netlapse.plans.loading import ingest, ingest_summary, merge_load
 from netlapse.sources import schemas
 from netlapse.sources.scratch import materialize
 from netlapse.sources.stored import Mark
-from netlapse.streaming.job import StreamJob
+from netlapse.streaming.job import BY_HOUR, StreamJob
 
 _OBSERVATION = StructType([field for field in schemas.TELEMETRY if field.name != "loaded_at"])
 
@@ -34,14 +34,14 @@ class Ingest(StreamJob):
 
 
 class MergeRestated(StreamJob):
-    """Keep one current row per time and place as loads arrive."""
+    """Keep one current row per time and place as loads arrive, in a table divided by hour."""
 
-    source_schema = StructType([*schemas.REQUIRED_TELEMETRY, schemas.TELEMETRY["loaded_at"]])
+    source_schema = required_schema = schemas.LOADED_TELEMETRY
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = StructType([*self.source_schema]).add("deliveries", "long")
-        self.current = self._table("current", schema, by_day_of="datetime")
+        self.current = self._table("current", schema, **BY_HOUR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream)
@@ -56,15 +56,15 @@ class MergeRestated(StreamJob):
 class DropRedeliveries(StreamJob):
     """Pass on each observation once. Rows that differ only in `loaded_at` are the same one.
 
-    The output table is also the memory: a batch is compared with the stored rows of its own
-    timestamps and countries.
+    The output table is also the memory. It is divided by hour, and a batch is compared with the
+    stored rows of its own timestamps and countries.
     """
 
     source_schema = _OBSERVATION
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.observations = self._table("observations", _OBSERVATION, by_day_of="datetime")
+        self.observations = self._table("observations", _OBSERVATION, **BY_HOUR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream)
@@ -73,7 +73,7 @@ class DropRedeliveries(StreamJob):
         new = batch.distinct()
         if self.observations.days():
             cells = materialize(batch.select("datetime", "country").distinct())
-            passed = self.observations.read(self.observations.days_of(cells))
+            passed = self.observations.read(self.observations.periods_of(cells))
             passed = passed.join(broadcast_if_small(cells), cells.columns, "left_semi")
             new = join_null_safe(new, passed, _OBSERVATION.names, "left_anti")
         self.observations.append(new, mark)

@@ -2,15 +2,18 @@
 
 No job uses a watermark, because a row counts however late it comes. State that grows only with
 time and the map lives in Spark's state store. State that grows with the number of cities lives
-in stored tables, of which a trigger reads only the days that it touches.
+in stored tables, of which a trigger reads only the days or hours that it touches.
 """
 
+import json
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from netlapse.errors import InputError
 from netlapse.sources import schemas, scratch
 from netlapse.sources.paths import SharedPath
 from netlapse.sources.stored import Mark, StoredTable
@@ -18,29 +21,63 @@ from netlapse.sources.stored import Mark, StoredTable
 # A backlog is worked off in triggers of this size, so that a stop loses little work.
 TRIGGER_BYTES = 2**40
 
+# The layout of tables that hold as many rows as the telemetry.
+BY_HOUR = {"by_day_of": "datetime", "hourly": True, "compact": True}
+
+# For each type, a value that no real row holds, as an SQL literal.
+_ABSENT = {
+    "string": "'absent column 6f1d0c52a9e84b37'",
+    "double": "-1.6180339887E300D",
+    "bigint": "-9161803398874989484L",
+    "timestamp": "TIMESTAMP '1618-03-03 09:08:07.498948Z'",
+}
+
 
 def arriving_files(
-    spark: SparkSession, path: str, schema: StructType, trigger_bytes: int = TRIGGER_BYTES
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    required: StructType,
+    trigger_bytes: int = TRIGGER_BYTES,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or the one file at the path, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", trigger_bytes)
+    """The Parquet files that arrive in a folder, or the one file at the path, as a stream.
+
+    Spark reads a column that a file lacks as null, which would look like an outage. Here a required
+    column has a default value instead, and reading that value fails the stream. So every file is
+    checked by the task that reads it.
+    """
+    absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in required}
+
+    def with_default(field: StructField) -> StructField:
+        default = {"EXISTS_DEFAULT": absent[field.name]} if field.name in absent else {}
+        return StructField(field.name, field.dataType, metadata=default)
+
+    def checked(name: str) -> Column:
+        fault = F.concat("_metadata.file_path", F.lit(f" lacks the required column {name}"))
+        value = F.when(F.col(name) == F.expr(absent[name]), F.raise_error(fault))
+        return value.otherwise(F.col(name))
+
+    reader = spark.readStream.schema(StructType([*map(with_default, schema)]))
+    reader = reader.option("maxBytesPerTrigger", trigger_bytes)
     # By default a file is ignored if it is dated a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if SharedPath(spark, path).is_file():
         # A file source needs a folder or a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.parquet(path).withColumns({name: checked(name) for name in absent})
 
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in one folder.
 
     Starting it on the same folder resumes it. Spark replays an unfinished batch, and each table
-    skips a batch that it already holds, so no row is lost or counted twice.
+    skips a batch that it already holds, so no row is lost or counted twice. Another checkpoint
+    would number its batches anew, so the job refuses to continue the tables with one.
     """
 
     source_schema = schemas.TELEMETRY
+    required_schema = schemas.REQUIRED_TELEMETRY
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -63,8 +100,9 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Look for new files at an interval, or without one process those there are and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        declared = self.source_schema, self.required_schema
         return (
-            self.prepare(arriving_files(self.spark, source, self.source_schema, trigger_bytes))
+            self.prepare(arriving_files(self.spark, source, *declared, trigger_bytes))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
@@ -78,8 +116,21 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
+        self._claim_tables()
         with scratch.step():
             self.apply(batch, Mark("stream", number))
 
+    def _claim_tables(self) -> None:
+        """Note which checkpoint the tables belong to, or check that it is still that one."""
+        metadata = SharedPath(self.spark, f"{self.folder}/checkpoint/metadata").read_text()
+        query_id, owner = json.loads(metadata)["id"], SharedPath(self.spark, f"{self.folder}/owner")
+        if not owner.exists():
+            owner.create(query_id.encode())
+        elif owner.read_text() != query_id:
+            raise InputError(
+                f"the tables in {self.folder} were written with another checkpoint; "
+                "restore it, or start again in a new folder"
+            )
+
     def _table(self, name: str, schema: StructType | str, **layout: str | bool) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, **layout)

@@ -52,7 +52,7 @@ class CountryMetrics(StreamJob):
             mark,
         )
         sums = materialize(measure_sums(batch, keys))
-        days = self.metrics.days_of(sums)
+        days = self.metrics.periods_of(sums)
         earlier = self.metrics.read(days).drop(*METRICS)
         counts = count_masks(self.cities.read(days), keys, "city_count")
         totals = totals_of(sums.unionByName(earlier, allowMissingColumns=True), counts, keys)

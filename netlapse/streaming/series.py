@@ -1,18 +1,27 @@
 """Streaming jobs that produce and consume the series."""
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from netlapse.conventions import KEY_PREFIX, LOOKBACK_DAYS, POINT
-from netlapse.functions.times import from_epoch, iso_day
+from netlapse.conventions import KEY_PREFIX, LOCATION, LOOKBACK_DAYS
+from netlapse.findings import log
+from netlapse.functions.times import DAY, MICROS, from_epoch, iso_day, micros_between
 from netlapse.operators import selection
+from netlapse.operators.grid import fill_silent, timelines, timestamps_of
+from netlapse.operators.locations import countries_of
 from netlapse.operators.messages import parse_messages
-from netlapse.plans.runs import Run, outage_series
-from netlapse.plans.series_store import series_table
+from netlapse.operators.metrics import location_metrics
+from netlapse.operators.series import to_points
+from netlapse.plans.runs import Run, outage_series, published_locations
+from netlapse.plans.series_store import Feed, announced, series_table
 from netlapse.sources import schemas
+from netlapse.sources.scratch import materialize
 from netlapse.sources.stored import Mark
 from netlapse.sources.tables import Tables
-from netlapse.streaming.job import StreamJob
+from netlapse.streaming.job import BY_HOUR, StreamJob
 
 
 class SeriesRefresh(StreamJob):
@@ -20,8 +29,9 @@ class SeriesRefresh(StreamJob):
 
     A batch alone would show zeros for every location that came in another one, so the rows of
     the lookback are kept and the points are computed from all of them. Rows that are older on
-    arrival need a backfill. The side tables are reopened for each trigger, which picks up
-    changes to the map and the catalogue.
+    arrival go to the table `missed`, for a backfill. A row dated in the future makes all others
+    that old, so it is logged as an error. The side tables are reopened for each trigger, which
+    picks up changes to the map and the catalogue. New and revised points also go to the `feed`.
     """
 
     source_schema = schemas.REQUIRED_TELEMETRY
@@ -33,11 +43,13 @@ class SeriesRefresh(StreamJob):
         side_tables: Tables,
         lookback_days: int = LOOKBACK_DAYS,
         key_prefix: str = KEY_PREFIX,
+        feed: Feed | None = None,
     ):
         super().__init__(spark, folder)
-        self._side_tables = side_tables
+        self._side_tables, self._feed = side_tables, feed
         self._lookback_days, self._key_prefix = lookback_days, key_prefix
         self.rows = self._table("rows", self.source_schema, by_day_of="datetime")
+        self.missed = self._table("missed", self.source_schema)
         self.points = series_table(spark, f"{self.folder}/points")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -45,16 +57,22 @@ class SeriesRefresh(StreamJob):
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         tables = self._side_tables.reopened()
-        arrived = selection.time_span(selection.filter_allowed(batch, tables.catalogue))
+        catalogued = selection.filter_allowed(batch, tables.catalogue)
+        arrived = selection.time_span(catalogued)
         run = self._latest_run(*(arrived or ()))
         if run is None:
             self.rows.append(batch, mark)
             return
+        if run.end > time.time():
+            log.error("the window ends in the future, on %s", iso_day(run.end))
+        is_recent = F.col("datetime") >= from_epoch(run.fetch_start)
+        if arrived and arrived[0] < run.fetch_start:
+            self.missed.append(catalogued.where(~is_recent), mark)
         first_day = iso_day(run.fetch_start)
         expired = [day for day in self.rows.days() if day < first_day]
-        recent = batch.where(F.col("datetime") >= from_epoch(run.fetch_start))
-        self.rows.replace(recent, expired, mark)
-        fresh = outage_series(tables.with_telemetry(self.rows.read()), run).select(*POINT)
+        self.rows.replace(batch.where(is_recent), expired, mark)
+        points = outage_series(tables.with_telemetry(self.rows.read()), run)
+        fresh = announced(points, self.points, self._feed)
         days = self.points.days(since=first_day)
         older = self.points.read(days).where(F.col("ts") < run.fetch_start)
         self.points.replace(older.union(fresh), days, mark)
@@ -77,10 +95,80 @@ class SeriesRefresh(StreamJob):
         return Run(end=max(times), lookback_days=self._lookback_days, key_prefix=self._key_prefix)
 
 
+class SeriesPublisher(StreamJob):
+    """Send new and revised points to a topic as telemetry arrives.
+
+    A row counts if it was loaded within the lookback after its own time. That depends on the row
+    alone, so neither the order of arrival nor a wrongly dated row can change what else counts.
+    Other rows go to the table `set_aside`, with a `reason`. A trigger recomputes only the hours
+    that it touches, from all their rows so far, and sends what has changed.
+    """
+
+    source_schema = required_schema = schemas.LOADED_TELEMETRY
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        side_tables: Tables,
+        lookback_days: int = LOOKBACK_DAYS,
+        key_prefix: str = KEY_PREFIX,
+        *,
+        feed: Feed,
+    ):
+        super().__init__(spark, folder)
+        self._side_tables, self._feed = side_tables, feed
+        self._lookback_days, self._key_prefix = lookback_days, key_prefix
+        with_reason = StructType([*self.source_schema]).add("reason", "string")
+        self.set_aside = self._table("set_aside", with_reason)
+        self.rows = self._table("rows", schemas.REQUIRED_TELEMETRY, **BY_HOUR)
+        self.countries = self._table("countries", "country STRING")
+        self.points = series_table(spark, f"{self.folder}/points")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("reason", self._reason_to_set_aside())
+
+    def apply(self, batch: DataFrame, mark: Mark) -> None:
+        tables = self._side_tables.reopened()
+        kept = selection.filter_allowed(batch.where(F.isnull("reason")), tables.catalogue)
+        self.set_aside.append(batch.where(F.isnotnull("reason")), mark)
+        self.rows.append(kept.drop("loaded_at", "reason"), mark)
+
+        touched = materialize(kept.select("datetime", "country").distinct())
+        known = {code for (code,) in self.countries.read().collect()}
+        new = {code for (code,) in countries_of(touched).collect()} - known
+        locations = published_locations(tables, known | new)
+        rows = self.rows.read(self.rows.periods_of(touched))
+        metrics = materialize(location_metrics(rows, tables.region_map))
+        cells = timelines(locations, timestamps_of(metrics), LOCATION)
+        if known and new and (newcomers := new & set(tables.unmapped_countries)):
+            # A country that the map lacks has no zeros yet for the times before its first row.
+            sent = self.points.read().select(from_epoch(F.col("ts")).alias("datetime")).distinct()
+            silent = selection.filter_allowed(locations, newcomers)
+            cells = cells.union(timelines(silent, sent.subtract(timestamps_of(metrics)), LOCATION))
+
+        points = to_points(fill_silent(metrics, cells, LOCATION), self._key_prefix)
+        self.points.upsert(announced(points, self.points, self._feed), ["ts", "key"], mark)
+        if new:
+            self.countries.append(selection.filter_allowed(countries_of(touched), new), mark)
+
+    def result(self) -> DataFrame:
+        """The last value sent for each point."""
+        return self.points.read()
+
+    def _reason_to_set_aside(self) -> Column:
+        delay = micros_between("datetime", "loaded_at")
+        return (
+            F.when(delay.isNull(), "undated")
+            .when(delay < 0, "future_dated")
+            .when(delay > self._lookback_days * DAY * MICROS, "too_late")
+        )
+
+
 class LatestPoints(StreamJob):
     """The newest point of every series on every topic. The state is one row per series."""
 
-    source_schema = schemas.TOPIC_MESSAGES
+    source_schema = required_schema = schemas.TOPIC_MESSAGES
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -21,6 +21,7 @@ SQL_OF = {
     publishing.dry_run_batches: publishing.TIMESTAMP_BATCHES_SQL,
     publishing.export_raw_telemetry: publishing.CATALOGUED_TELEMETRY_SQL,
     publishing.export_country_telemetry: publishing.COUNTRY_TELEMETRY_SQL,
+    publishing.export_requested_runs: publishing.REQUESTED_EXPORTS_SQL,
     publishing.backfill_outage_series: publishing.ALL_POINTS_SQL,
     publishing.scheduled_series_refresh: publishing.NIGHTLY_POINTS_SQL,
     publishing.upsert_series_store: publishing.MERGED_POINTS_SQL,
@@ -31,6 +32,7 @@ SQL_OF = {
     loading.compact_topic_messages: loading.COMPACTED_POINTS_SQL,
     audits.resolve_run_requests: audits.RESOLVED_REQUESTS_SQL,
     audits.run_fetch_volumes: audits.FETCH_VOLUMES_SQL,
+    audits.run_diagnostics: audits.RUN_FINDINGS_SQL,
     audits.publication_gaps: audits.PUBLICATION_GAPS_SQL,
     audits.decode_series_grid: audits.DECODED_GRID_SQL,
     audits.audit_published_series: audits.SERIES_AUDIT_SQL,
@@ -74,6 +76,7 @@ SQL_OF = {
     outages.reported_outage_impact: outages.REPORTED_IMPACT_SQL,
     outages.outage_report_agreement: outages.REPORT_AGREEMENT_SQL,
     streams.stream_series_refresh: streams.TRAILING_POINTS_SQL,
+    streams.stream_publish_series: streams.TIMELY_POINTS_SQL,
     streams.stream_country_metrics: metrics.COUNTRY_METRICS_SQL,
     streams.stream_region_windows: streams.REGION_WINDOWS_SQL,
     streams.stream_drop_redeliveries: streams.DISTINCT_OBSERVATIONS_SQL,

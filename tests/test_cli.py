@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from netlapse.cli import main
-from netlapse.operators.series import decode_series_records
+from netlapse.operators.series import decode_series_records, last_sent_points
 from netlapse.plans.series_store import series_table
 from netlapse.queries.index import all_queries
 from netlapse.sources.brokers import FolderBroker, KafkaBroker
@@ -92,6 +92,9 @@ def test_storing(spark, netlapse, data, tmp_path, command):
         ("run --dry-run --telemetry nowhere", "nowhere"),
         ("run --dry-run --telemetry nowhere --telemetry-format stored", "nowhere"),
         ("query nothing", "names"),
+        ("query publish_outage_series --argument start=0", "are: end"),
+        ("query publish_outage_series --argument end=soon", "soon"),
+        ("stream publish-series --source any --folder any", "--channel"),
     ],
 )
 def test_bad_requests_fail_with_a_message(netlapse, data, capsys, command, complaint):
@@ -106,7 +109,7 @@ def test_loading_again_leaves_the_first_load_unused(
     spark, netlapse, awkward_dir, tmp_path, capsys, what, column
 ):
     assert netlapse(f"load {what}", "--data", awkward_dir, "--folder", tmp_path) == 0
-    (first_load,) = (tmp_path / "table").glob("write*")
+    (first_load,) = (tmp_path / "table/_data").glob("write*")
     assert netlapse(f"load {what}", "--data", awkward_dir, "--folder", tmp_path) == 0
     assert values(StoredTable(spark, str(tmp_path / "table")).read(), column)
     assert netlapse("unused", tmp_path / "table") == 0
@@ -124,3 +127,27 @@ def test_queries_are_listed_and_run_by_name(spark, netlapse, data, tmp_path, cap
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == [*all_queries()]
     assert netlapse("query region_dimension", "--data", data, "--output", tmp_path / "out") == 0
     assert values(spark.read.parquet(str(tmp_path / "out"))) == [(7, "DE", "EU", 1, 1)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "publish_outage_series --argument end=2024-03-10",
+        "scheduled_series_refresh --argument run_ends=2024-03-09,2024-03-10,6",
+    ],
+)
+def test_a_query_takes_its_arguments(spark, netlapse, data, tmp_path, query):
+    assert netlapse(f"query {query}", "--data", data, "--output", tmp_path / "out") == 0
+    assert values(spark.read.parquet(str(tmp_path / "out"))) == sorted(POINTS)
+
+
+@pytest.mark.parametrize("job", ["series-refresh", "publish-series", None])
+def test_continual_jobs_publish_what_they_store(spark, netlapse, data, tmp_path, job):
+    command = "catch-up --first-end 2024-03-10 --last-end 2024-03-10 --series", tmp_path / "points"
+    if job:
+        command = f"stream {job} --source", deliver(tmp_path / "in", ROWS), "--folder", tmp_path
+    topic = "--topic-prefix", "a", "--channel", "b", "--topic-folder", tmp_path
+    assert netlapse(*command, *topic, "--data", data) == 0
+    assert netlapse("copy", tmp_path / "points", tmp_path / "plain") == 0
+    sent = last_sent_points(FolderBroker(str(tmp_path)).read(spark, "a.b"))
+    assert values(sent) == values(spark.read.parquet(str(tmp_path / "plain"))) == sorted(POINTS)

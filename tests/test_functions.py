@@ -122,4 +122,4 @@ def test_epoch_seconds_convert_both_ways(spark):
 
 def test_any_epoch_second_has_a_day(spark):
     cases = {ts(1): date(2024, 3, 9), 10**17: date.max, -(10**17): date.min}
-    assert evaluate(spark, times.day_of_epoch, cases) == cases
+    assert evaluate(spark, lambda ts: times.utc_day(times.on_calendar(ts)), cases) == cases

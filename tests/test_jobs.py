@@ -6,12 +6,14 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from netlapse.conventions import RATES
+from netlapse.conventions import POINT, RATES
 from netlapse.errors import NoCatalogueError, SchemaError
 from netlapse.functions.times import DAY
+from netlapse.operators.series import last_sent_points, series_records
 from netlapse.plans import loading, runs, series_store
 from netlapse.plans.runs import Run
-from netlapse.plans.series_store import series_table
+from netlapse.plans.series_store import Feed, series_table
+from netlapse.sources.brokers import FolderBroker
 from netlapse.sources.stored import Mark, StoredTable
 from netlapse.sources.tables import Tables
 from tests.builders import (
@@ -66,7 +68,7 @@ def test_catching_up_equals_doing_each_run_in_turn(spark, tmp_path, days_apart):
         loaded = [each for each in LATE_ROWS if each["loaded_at"].timestamp() <= end]
         runs.backfill(tables_of(spark, loaded), Run(end=end), in_turn)
     at_once = series_store.points_left_by(tables_of(spark, LATE_ROWS), ends)
-    assert values(at_once) == values(in_turn.read())
+    assert values(at_once, *POINT) == values(in_turn.read())
 
 
 def test_catching_up_continues_after_a_stop(spark, tmp_path):
@@ -77,7 +79,26 @@ def test_catching_up_continues_after_a_stop(spark, tmp_path):
     assert series.last_step("schedule") == ts(72)
     series_store.catch_up(tables, series, ends)
     series_store.catch_up(Tables(spark), series, ends)
-    assert values(series.read()) == values(series_store.points_left_by(tables, ends))
+    assert values(series.read()) == values(series_store.points_left_by(tables, ends), *POINT)
+
+
+def test_catching_up_sends_what_is_new_or_revised_despite_a_stop(spark, tmp_path):
+    feed = Feed(FolderBroker(str(tmp_path / "topics")), "series", "live", series_records)
+
+    def catch_up():
+        series, ends = series_table(spark, str(tmp_path / "series")), range(ts(24), ts(73), DAY)
+        series_store.catch_up(tables_of(spark, LATE_ROWS), series, ends, 1, feed=feed)
+        return series.read()
+
+    with stopped_at_commit(2):
+        catch_up()
+    stored_points, records = catch_up(), feed.broker.read(spark, feed.topic)
+    no_longer_stored = (ts(24), "net_tlm.??.country.XB.city_count", 0)
+    assert values(last_sent_points(records)) == sorted([*values(stored_points), no_longer_stored])
+    sent = [text.split() for _, text in values(records, "send_no", "value")]
+    counts = [(int(time), int(count)) for key, count, time in sent if b"XA.city_count" in key]
+    assert [count for time, count in counts if time == ts(1)] == [1, 2, 2]
+    assert [count for time, count in counts if time == ts(24)] == [1]
 
 
 def test_a_run_that_is_not_due_is_not_recorded_as_finished(spark, tmp_path):

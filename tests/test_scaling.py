@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether the series job works on large inputs."""
 
 import re
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from netlapse.operators import joins, metrics, selection
 from netlapse.plans.loading import telemetry_table
 from netlapse.queries import models, outages, publishing
+from netlapse.sources.tables import Tables
 from tests.builders import at, frame, row, ts, values
 from tests.comparison import assert_same_rows, run_sql
 from tests.plans import plan_of, telemetry_scans
@@ -26,6 +28,25 @@ def test_a_run_reads_its_windows_cities_and_rates_once(spark, awkward_dir, writt
         assert all(pushed in scan.partition("PushedFilters")[2] for scan in scans)
 
 
+def test_a_dry_run_reads_cities_and_rates_once(spark, awkward_dir):
+    scans = telemetry_scans(plan_of(publishing.dry_run_batches(spark, awkward_dir)))
+    assert [sum(name in scan for scan in scans) for name in ("city:", "timeout:")] == [1, 1]
+
+
+def test_a_short_run_reads_no_cities_before_its_start(spark, awkward_dir, written_plans):
+    publishing.publish_recent_series(spark, awkward_dir, start=ts(42), end=ts(48))
+    (scan,) = (scan for scan in telemetry_scans(*written_plans) if "city:" in scan)
+    local_start = at(42).astimezone(ZoneInfo(spark.conf.get("spark.sql.session.timeZone")))
+    assert f">= {local_start:%Y-%m-%d %H:%M}" in scan
+
+
+def test_a_schedule_looks_for_unmapped_countries_in_the_scan(spark, awkward_dir, written_plans):
+    publishing.scheduled_series_refresh(spark, awkward_dir)
+    unmapped = ",".join(Tables(spark, awkward_dir).unmapped_countries)
+    (scan,) = (scan for scan in telemetry_scans(*written_plans) if "subdivision" not in scan)
+    assert f"In(country, [{unmapped}])" in scan.partition("PushedFilters")[2]
+
+
 def test_telemetry_is_reduced_before_every_shuffle(spark, awkward_dir, written_plans):
     publishing.publish_outage_series(spark, awkward_dir)
     steps = written_plans[0].splitlines()
@@ -57,12 +78,21 @@ def test_the_worst_cities_are_preselected_in_each_task(spark, awkward_dir):
     assert re.search("WindowGroupLimit .* 10, Partial", plan)
 
 
-@pytest.mark.parametrize("query", [publishing.publish_outage_series, models.robust_country_rates])
+@pytest.mark.parametrize(
+    ("query", "salted_joins"),
+    [
+        (publishing.publish_outage_series, 0),
+        (models.robust_country_rates, 10),
+        (models.city_mix_adjusted_rates, 10),
+    ],
+)
 def test_side_tables_that_are_too_large_are_joined_by_shuffle(
-    spark, awkward_dir, configure, monkeypatch, written_plans, query
+    spark, awkward_dir, configure, monkeypatch, written_plans, query, salted_joins
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = query(spark, awkward_dir)
+    plans = "".join([*written_plans, plan_of(result)])
     assert_same_rows(result, run_sql(SQL_OF[query], awkward_dir))
-    assert "Broadcast" not in "".join([*written_plans, plan_of(result)])
+    assert "Broadcast" not in plans
+    assert len(re.findall(r"SortMergeJoin \[[^\]]*salt", plans)) == salted_joins

@@ -3,6 +3,7 @@
 import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from netlapse.errors import InputError
@@ -44,6 +45,13 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, table):
     assert table.read(["2024-03-10"]).inputFiles() == untouched
 
 
+def test_a_plain_read_fails_rather_than_return_superseded_rows(spark, table):
+    table.upsert(points(spark, *FIRST), ["ts"])
+    for recursive in (False, True):
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(table.path, recursiveFileLookup=recursive)
+
+
 def test_an_upsert_by_time_replaces_all_of_its_points(spark, table):
     table.upsert(points(spark, (ts(0), "a", 9)), ["ts"])
     assert values(table.read()) == [(ts(0), "a", 9), *FIRST[2:]]

@@ -1,18 +1,38 @@
 """Streaming jobs end with the batch result, however their input is cut or interrupted."""
 
 import os
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from netlapse.operators.series import last_sent_points
+from netlapse.plans.series_store import Feed
 from netlapse.queries import loading, metrics, streams
+from netlapse.sources.brokers import FolderBroker
 from netlapse.sources.scratch import shared_folder
+from netlapse.sources.stored import StoredTable
 from netlapse.sources.tables import Tables
 from netlapse.streaming.activity import CitySessions, SilenceAlerts
 from netlapse.streaming.deliveries import DropRedeliveries, Ingest, MergeRestated
 from netlapse.streaming.metrics import CountryMetrics, RegionWindows
-from netlapse.streaming.series import LatestPoints, SeriesRefresh
+from netlapse.streaming.series import LatestPoints, SeriesPublisher, SeriesRefresh
 from tests import awkward
-from tests.builders import at, deliver, region_map, response, row, ts, values, write_tables
+from tests.builders import (
+    as_arrow,
+    at,
+    continents,
+    deliver,
+    map_lines,
+    message,
+    region_map,
+    response,
+    row,
+    ts,
+    values,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import stopped_at_commit
 
@@ -21,6 +41,7 @@ EXPECTED = {
     MergeRestated: loading.CURRENT_ROWS_SQL,
     DropRedeliveries: streams.DISTINCT_OBSERVATIONS_SQL,
     SeriesRefresh: streams.TRAILING_POINTS_SQL,
+    SeriesPublisher: streams.TIMELY_POINTS_SQL,
     CountryMetrics: metrics.COUNTRY_METRICS_SQL,
     RegionWindows: streams.REGION_WINDOWS_SQL,
     CitySessions: streams.CITY_SESSIONS_SQL,
@@ -30,8 +51,24 @@ EXPECTED = {
 UNMATCHED = ("XC", "01", None)
 
 
+@pytest.fixture
+def feed(tmp_path):
+    return Feed(FolderBroker(str(tmp_path / "topics")), "series", "live")
+
+
+@pytest.fixture
+def side_tables(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "side tables",
+        entity_responses=[response("XA", "XC")],
+        region_map=map_lines(("XA", "01", None, "1")),
+        continents=continents(XA="EU", XC="AS"),
+    )
+    return Tables(spark, folder)
+
+
 @pytest.mark.parametrize("kind", EXPECTED)
-def test_late_rows_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, kind):
+def test_late_rows_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, feed, kind):
     tables = Tables(spark, awkward_dir)
     name = "topic_messages" if kind is LatestPoints else "telemetry"
     rows, source = awkward.tables()[name], tmp_path / "arriving"
@@ -39,7 +76,9 @@ def test_late_rows_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_p
     def restarted():
         if kind in (RegionWindows, SilenceAlerts):
             return kind(spark, str(tmp_path / "job"), tables.region_map)
-        return kind(spark, str(tmp_path / "job"), *([tables] if kind is SeriesRefresh else []))
+        if kind in (SeriesRefresh, SeriesPublisher):
+            return kind(spark, str(tmp_path / "job"), tables, feed=feed)
+        return kind(spark, str(tmp_path / "job"))
 
     def is_early(each):
         return (each.get("loaded_at") or each["sent_at"]) < at(350 if name == "telemetry" else 1)
@@ -72,6 +111,92 @@ def test_a_refresh_revises_the_lookback_and_leaves_older_points(spark, tmp_path)
     assert city_counts_after(location="AF.country.NA") == [(ts(0), 0), (ts(12), 0), (ts(60), 1)]
 
 
+@pytest.mark.parametrize(("kind", "commit"), [(SeriesRefresh, 2), (SeriesPublisher, 3)])
+def test_the_topic_ends_with_the_stored_values(spark, tmp_path, side_tables, feed, kind, commit):
+    def drain(*rows):
+        job = kind(spark, str(tmp_path / "job"), side_tables, feed=feed)
+        return job.drain(deliver(tmp_path / "arriving", rows))
+
+    drain(row(0), row(5))
+    with stopped_at_commit(commit):
+        drain(row(0, "Late", 0.5, loaded=30), row(7, key=UNMATCHED))
+    stored, records = drain(), feed.broker.read(spark, feed.topic)
+    assert values(last_sent_points(records)) == values(stored)
+    for attempt in (1, 2):
+        changes = last_sent_points(records.where(f"send_no = {attempt} AND ts < {ts(7)}"))
+        assert values(changes.where("key LIKE '%city_count'")) == [
+            (ts(0), "net_tlm.AS.country.XC.city_count", 0),
+            (ts(0), "net_tlm.EU.country.XA.city_count", 2),
+            (ts(0), "net_tlm.EU.region.1.city_count", 2),
+            (ts(5), "net_tlm.AS.country.XC.city_count", 0),
+        ]
+
+
+def test_the_publisher_sets_aside_what_it_cannot_use(spark, tmp_path, side_tables, feed):
+    job = SeriesPublisher(spark, str(tmp_path / "job"), side_tables, feed=feed)
+    rows = [row(0, loaded=0), row(1, loaded=49), row(2, loaded=50.01), row(9, loaded=8), row(None)]
+    points = job.drain(deliver(tmp_path / "arriving", rows))
+    assert set(values(points, "ts")) == {(ts(0),), (ts(1),)}
+    assert values(job.set_aside.read(), "datetime", "reason") == [
+        (None, "undated"),
+        (at(2), "too_late"),
+        (at(9), "future_dated"),
+    ]
+
+
+def test_rows_behind_a_future_date_are_kept_and_reported(spark, tmp_path, side_tables, caplog):
+    job, in_2099 = SeriesRefresh(spark, str(tmp_path / "job"), side_tables), 75 * 8766
+    job.drain(deliver(tmp_path / "arriving", [row(0), row(in_2099, loaded=1)]))
+    points = job.drain(deliver(tmp_path / "arriving", [row(1)]))
+    assert set(values(points, "ts")) == {(ts(in_2099),)}
+    assert values(job.missed.read(), "datetime") == [(at(0),), (at(1),)]
+    errors = [record.message for record in caplog.records if record.levelname == "ERROR"]
+    assert errors == ["the window ends in the future, on 2099-03-09"] * 2
+
+
+@pytest.mark.parametrize(
+    ("kind", "column"),
+    [
+        (CountryMetrics, "city"),
+        (DropRedeliveries, "datetime"),
+        (MergeRestated, "proportion_timeout"),
+        (Ingest, "country"),
+        (LatestPoints, "message_id"),
+    ],
+)
+def test_one_file_without_a_required_column_fails_the_job(spark, tmp_path, kind, column):
+    rows = ([message(1, "k 1 5")], "topic_messages") if kind is LatestPoints else ([row(0)],)
+    source, job = deliver(tmp_path / "arriving", *rows), kind(spark, str(tmp_path / "job"))
+    pq.write_table(as_arrow(*rows).rename_columns({column: "other"}), f"{source}/odd.parquet")
+    with pytest.raises(StreamingQueryException, match=f"odd.parquet lacks .* column {column}"):
+        job.drain(source)
+    assert job.result().isEmpty()
+
+
+def test_tables_are_not_continued_with_another_checkpoint(spark, tmp_path):
+    job = DropRedeliveries(spark, str(tmp_path / "job"))
+    job.drain(deliver(tmp_path / "arriving", [row(0)]))
+    (tmp_path / "job/checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job.drain(deliver(tmp_path / "arriving", [row(1)]))
+
+
+@pytest.mark.parametrize("kind", [MergeRestated, DropRedeliveries])
+def test_a_load_neither_rereads_nor_rewrites_other_hours(spark, tmp_path, kind):
+    job, read, reread = kind(spark, str(tmp_path / "job")), StoredTable.read, set()
+    before = set(job.drain(deliver(tmp_path / "arriving", map(row, range(4)))).inputFiles())
+
+    def noting_files(*arguments, **options):
+        reread.update(read(*arguments, **options).inputFiles())
+        return read(*arguments, **options)
+
+    with patch.object(StoredTable, "read", noting_files):
+        job.start(deliver(tmp_path / "arriving", [row(2), row(2, "New")])).awaitTermination()
+    changed = before ^ set(job.result().inputFiles())
+    assert reread and changed and all("utc_hour=02" in file for file in reread | changed)
+    assert job.result().count() == 5
+
+
 def test_an_alert_opens_closes_splits_and_is_withdrawn(spark, tmp_path):
     job = SilenceAlerts(spark, str(tmp_path / "job"), region_map(spark, ("XA", "01", None, "1")))
 
