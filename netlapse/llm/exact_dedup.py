@@ -21,7 +21,9 @@ FAN_IN = 4
 _ROW = ("doc_id", "row_hash")
 
 
-def exact_duplicates(documents: DataFrame, fan_in: int = FAN_IN, digest_bits: int = 64) -> DataFrame:
+def exact_duplicates(
+    documents: DataFrame, fan_in: int = FAN_IN, digest_bits: int = 64
+) -> DataFrame:
     """For each row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     A first merge of short digests finds the rows that may have a copy. A second merge carries
@@ -60,20 +62,22 @@ def merge_runs(
     digest thus climbs a binomial tree, but each tree has its root on another node. No task holds
     more than a few runs' worth, and a key with very many rows shrinks at each level.
     """
-    place = 1
-    nodes = fan_in
-    while nodes < runs:
-        nodes *= fan_in
-    while place < nodes:
-        own, wanted = (F.pmod(name, place * fan_in) - F.pmod(name, place) for name in ("run", "digest"))
+    places = [1]
+    while (nodes := places[-1] * fan_in) < runs:
+        places.append(nodes)
+
+    def digit(number: str, place: int) -> Column:
+        return F.pmod(number, place * fan_in) - F.pmod(number, place)
+
+    for place in places:
+        partner = F.col("run") - digit("run", place) + digit("digest", place)
         entries = (
-            entries.withColumn("run", (F.col("run") - own + wanted).cast("int"))
+            entries.withColumn("run", partner.cast("int"))
             .repartitionById(nodes, "run")
             .sortWithinPartitions(*keys, "run")
             .groupBy(*keys, "run")
             .agg(*(fold(name).alias(name) for name, fold in folds.items()))
         )
-        place *= fan_in
     return entries.drop("run")
 
 
@@ -87,9 +91,8 @@ def _normalised() -> Column:
 
 def _rank() -> Column:
     """The least of these marks the row that stays."""
-    return F.struct(
-        (-F.col("code_points")).alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id"
-    )
+    shortness, nameless = -F.col("code_points"), F.isnull("doc_id")
+    return F.struct(shortness.alias("shortness"), nameless.alias("nameless"), *_ROW)
 
 
 def _verdicts(documents: DataFrame, fan_in: int, digest_bits: int) -> DataFrame:
