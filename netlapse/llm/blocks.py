@@ -114,7 +114,7 @@ class Blocks:
 
 
 def _one_text_per_id(rows: pa.Table) -> pa.Table:
-    rows = rows.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "descending")])
+    rows = rows.drop("block").sort_by([("doc_id", "ascending"), ("text", "descending")])
     return rows.filter(run_starts(rows["doc_id"].to_numpy()))
 
 

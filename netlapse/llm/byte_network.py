@@ -92,7 +92,7 @@ class ByteNetwork:
         return sliding_window_view(windows.T, _WIDEST, axis=0)
 
     def _responses(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The embedded inputs of the filters, and their responses by position, window and filter."""
+        """The filters' embedded inputs, and their responses by position, window and filter."""
         symbols = self._under_filters(windows)
         patches = self.embedding.take(symbols, axis=0).reshape(-1, len(self.filters))
         return patches, (patches @ self.filters).reshape(*symbols.shape[:2], -1)

@@ -67,7 +67,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `lang_pred` and its probability `score`, the mean over all windows by length.
 
     A text that is null or has no letter is `und` with a score of 0, as is every text if nothing
-    was learned. A tie goes to the language that sorts first. Each row gives one row, whatever its id.
+    was learned. A tie goes to the language that sorts first. Each row gives one row, whatever its
+    id, so repeated rows repeat and no rows give none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -83,7 +84,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             "score": np.where(known, probabilities.max(axis=1).clip(0, 1), 0.0),
         }
 
-    return map_batches(valid_texts(documents), identify, "doc_id long, lang_pred string, score double")
+    schema = "doc_id long, lang_pred string, score double"
+    return map_batches(valid_texts(documents), identify, schema)
 
 
 def _mean_probabilities(texts: Ragged, network: ByteNetwork) -> np.ndarray:

@@ -53,7 +53,8 @@ def fit_ordinal(
     by_feature = features.transposed()
     optimiser = Adam([weights, spacing], rate=0.2, steps=steps)
     for _ in range(steps):
-        by_score, by_threshold = loss_gradients(features.times(weights), _thresholds(spacing), grades)
+        scores = features.times(weights)
+        by_score, by_threshold = loss_gradients(scores, _thresholds(spacing), grades)
         by_spacing = np.cumsum(by_threshold[::-1])[::-1]
         by_spacing[1:] *= np.exp(spacing[1:])
         optimiser.step([by_feature.times(by_score) + penalty, by_spacing])

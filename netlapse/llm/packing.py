@@ -90,7 +90,8 @@ def _tokenised(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFr
         partition, total = TaskContext.get().partitionId(), 0
         for batch in small_batches(batches, "text"):
             ids = vocabulary.value.encode(batch["text"])
-            ids = Ragged.with_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+            with_ends = np.insert(ids.values, ids.offsets[1:], end_id)
+            ids = Ragged.with_lengths(with_ends, ids.lengths + 1)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

@@ -103,7 +103,7 @@ def repeated_passages(
 def cut_repeated_passages(
     documents: DataFrame, settings: PassageSettings = PassageSettings()
 ) -> DataFrame:
-    """For each row: `doc_id`, `has_repeats`, `n_removed_words`, `passages` and the remaining `text`.
+    """Per row: `doc_id`, `has_repeats`, `n_removed_words`, `passages` and the remaining `text`.
 
     A passage goes with the white space that follows it. Nothing else changes, except that a null
     text becomes empty.
@@ -121,7 +121,7 @@ def cut_repeated_passages(
 def drop_repeated_passages(
     documents: DataFrame, settings: PassageSettings = PassageSettings()
 ) -> DataFrame:
-    """The documents with their repeated passages cut out, and `n_chars`, if any, brought up to date.
+    """The documents with their repeated passages cut out, and any `n_chars` brought up to date.
 
     A document that loses all its words is dropped. One without a passage stays exactly as it is.
     """
@@ -222,7 +222,8 @@ def _with_source_tokens(blocks: Blocks, aligned: DataFrame, settings: PassageSet
     """Cut stretches at the pages of their sources, and attach the source's `tokens` to each."""
     source_first, page_first = F.col("source_first"), F.col("page") * _PAGE
     source_last = source_first + F.col("last") - F.col("first")
-    since, until = F.greatest(source_first, page_first), F.least(source_last, page_first + _PAGE - 1)
+    since = F.greatest(source_first, page_first)
+    until = F.least(source_last, page_first + _PAGE - 1)
     parts = aligned.withColumn(
         "page", F.explode(F.sequence(F.floor(source_first / _PAGE), F.floor(source_last / _PAGE)))
     )
@@ -274,7 +275,8 @@ class _Examination:
         position = ranges(self.first[self.kind == _ALIGNED], theirs.lengths)
         ours = self.shingles.values[position].astype(np.uint32)
         is_start = position <= np.repeat(self.last[self.kind == _ALIGNED], theirs.lengths)
-        similar = is_start & (sliding_jaccard(ours, theirs.values, width) >= self.settings.threshold)
+        similarity = sliding_jaccard(ours, theirs.values, width)
+        similar = is_start & (similarity >= self.settings.threshold)
 
         differences = np.flatnonzero(ours != theirs.values)
         differing = coverage(np.maximum(differences - width + 1, 0), differences + 1, len(ours))

@@ -34,7 +34,7 @@ def count_tokens(
         sample_documents: the most texts that are read to learn which pre-tokens are frequent.
     """
     rows = valid_texts(documents)
-    frequent = frequent_pre_tokens(rows, TokenizerFile(tokenizer_file), table_entries, sample_documents)
+    frequent = _frequent_pre_tokens(rows, tokenizer_file, table_entries, sample_documents)
     tiers = documents.sparkSession.sparkContext.broadcast((frequent, TokenizerFile(tokenizer_file)))
 
     def count_batch(batch: pa.RecordBatch) -> dict:
@@ -65,7 +65,8 @@ class LengthTable:
         while len(waiting):
             at_free_slot = waiting[self._counts[slots[waiting]] == 0]
             placed = at_free_slot[np.unique(slots[at_free_slot], return_index=True)[1]]
-            self._hashes[slots[placed]], self._counts[slots[placed]] = hashes[placed], counts[placed]
+            self._hashes[slots[placed]] = hashes[placed]
+            self._counts[slots[placed]] = counts[placed]
             waiting = np.setdiff1d(waiting, placed, assume_unique=True)
             slots[waiting] = (slots[waiting] + 1) % size
 
@@ -86,10 +87,11 @@ class LengthTable:
         return hashes, (hashes & np.uint64(len(self._counts) - 1)).view(np.int64)
 
 
-def frequent_pre_tokens(
-    rows: DataFrame, vocabulary: Vocabulary, entries: int, sample_documents: int
+def _frequent_pre_tokens(
+    rows: DataFrame, tokenizer_file: str, entries: int, sample_documents: int
 ) -> LengthTable:
     """The table of the pre-tokens that are most frequent in a bounded sample of texts."""
+    vocabulary = TokenizerFile(tokenizer_file)
     drawn = uniform("doc_id") * rows.count() < sample_documents
     sample = rows.where(drawn & (F.octet_length("text") <= MAX_SAMPLED_TEXT_BYTES))
     batches = sample.orderBy("doc_id").limit(sample_documents).toArrow().to_batches()

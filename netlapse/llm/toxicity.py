@@ -133,7 +133,9 @@ def _counts(texts: Ragged, features: np.ndarray) -> SparseRows:
     return SparseRows((len(texts), width), *np.divmod(cells, width), values)
 
 
-def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[Ragged, np.ndarray]:
+def _sample(
+    documents: DataFrame, labels: DataFrame, training: Training
+) -> tuple[Ragged, np.ndarray]:
     """The features and grades of the drawn documents. Only ids are shuffled to draw them."""
     rows = valid_texts(documents).where(F.octet_length("text") <= training.max_text_bytes)
     grades = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
@@ -162,7 +164,9 @@ def _candidate_features(texts: Ragged, toxic: np.ndarray, training: Training) ->
     return np.sort(features[best[surprise[best] >= 2]])
 
 
-def _fit(texts: Ragged, grades: np.ndarray, features: np.ndarray, training: Training) -> ToxicityModel:
+def _fit(
+    texts: Ragged, grades: np.ndarray, features: np.ndarray, training: Training
+) -> ToxicityModel:
     known, ranks = np.unique(grades, return_inverse=True)
     fitted = fit_ordinal(_counts(texts, features), ranks, training.penalty)
     used = fitted.weights[:-1] > 0

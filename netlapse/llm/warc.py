@@ -24,7 +24,7 @@ from netlapse.llm import warc_format
 from netlapse.llm.arrays import small_batches
 from netlapse.llm.corpus import supply_library
 from netlapse.llm.warc_format import DamagedArchiveError, Record
-from netlapse.operators.joins import broadcast_if_small, with_group_values
+from netlapse.operators.joins import broadcast_if_small, shuffle_partitions, with_group_values
 from netlapse.sources.paths import SharedPath
 from netlapse.sources.scratch import materialize, step
 
@@ -105,10 +105,11 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
         raise InputError("a split must hold at least one byte")
     supply_library(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
-    starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))
-    splits = files.where(F.col("length") > 0).select("path", "length", F.explode(starts).alias("start"))
-    total_bytes = files.agg(F.sum("length")).first()[0] or 0
-    tasks = max(total_bytes // max(split_bytes, SPLIT_BYTES) + 1, spark.sparkContext.defaultParallelism)
+    files = files.where(F.col("length") > 0).select("path", "length")
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    splits = files.withColumn("start", F.explode(starts))
+    full_splits = (files.agg(F.sum("length")).first()[0] or 0) // split_bytes
+    tasks = max(full_splits + 1, shuffle_partitions(files))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +163,12 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _page_record(
-    date: str, level: int, page_id: int | None, url: str | None, payload: bytes, original: int | None
+    date: str,
+    level: int,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    original: int | None,
 ) -> bytes:
     fields = {
         "WARC-Type": "response" if original is None else "revisit",

@@ -23,7 +23,7 @@ class DamagedArchiveError(InputError):
 
 
 class Record(NamedTuple):
-    """A record that occupies the bytes from `offset` up to `end`. Header names are in lower case."""
+    """A record that takes the bytes from `offset` up to `end`. Header names are in lower case."""
 
     offset: int
     end: int
