@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from netlapse.errors import InputError
 from netlapse.llm.arrays import Ragged, find, mix, ranges, running_totals
 from netlapse.llm.blocks import BLOCK_BYTES, Blocks, Facts, short_keys
-from netlapse.llm.corpus import without_ids
+from netlapse.llm.corpus import with_computed, without_ids
 from netlapse.llm.shingles import SHINGLE_WORDS, shingle_sets
 from netlapse.operators.components import connected_components
 from netlapse.operators.joins import join_salted, with_group_values
@@ -209,20 +209,24 @@ def _classes(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, D
 
 
 def _postings(classes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """One row per prefix shingle, with the `reach`: the largest set that a match there can link.
+    """One row for each shingle that can be the first that a linked pair has in common.
 
-    If it is among a pair's first `matches` common shingles, their overlap is at most that many
-    plus the shingles that follow it.
+    The overlap is then at most the shingles from there on. That gives the `reach`: the size of the
+    largest set that can still be linked.
     """
     numerator, denominator = settings.ratio
-    overlap = F.col("n_shared") - F.greatest(F.col("position") - F.col("matches") + 1, F.lit(0))
+    overlap = F.col("n_shared") - F.col("position")
     reach = F.floor(overlap * (numerator + denominator) / numerator) - F.col("size")
-    postings = classes.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    return postings.withColumn("reach", reach).drop("shared", "prefix")
+    return (
+        classes.select("*", F.posexplode("prefix").alias("position", "shingle"))
+        .where(overlap * denominator >= F.col("size") * numerator)
+        .withColumn("reach", reach)
+        .drop("shared", "prefix")
+    )
 
 
 def _side(*extra: str) -> Column:
-    return F.struct("id", "size", "reach", "matches", *extra)
+    return F.struct("id", "size", "reach", *extra)
 
 
 def _with_pivots(postings: DataFrame) -> DataFrame:
@@ -274,25 +278,43 @@ def _across_groups(postings: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _verified(matches: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The links among the pairs that have as many prefix matches as they require."""
+    """The links among pairs with a first match.
+
+    The lengthened prefixes only add matches to those pairs and never bring in new ones. Whole sets
+    are fetched just for the pairs that have as many matches as both documents can guarantee.
+    """
+    numerator, denominator = settings.ratio
     one, other = F.col("one"), F.col("other")
-    candidates = materialize(
+    matched = materialize(
         matches.where((one.id != other.id) & (one.size <= other.reach) & (other.size <= one.reach))
-        .groupBy(F.least(one.id, other.id).alias("low"), F.greatest(one.id, other.id).alias("high"))
-        .agg((F.count("*") >= F.min(F.least(one.matches, other.matches))).alias("enough"))
-        .where("enough")
+        .select(F.least(one.id, other.id).alias("low"), F.greatest(one.id, other.id).alias("high"))
+        .distinct()
+    )
+
+    least_overlap = F.ceil((one.size + other.size) * numerator / (numerator + denominator))
+    required = F.least(one.matches, other.matches)
+    prefixes = (
+        F.slice(side.prefix, 1, F.greatest(side.n_shared - least_overlap + required, F.lit(0)))
+        for side in (one, other)
+    )
+    candidates = materialize(
+        _with_sides(matched, classes, "size", "n_shared", "matches", "prefix")
+        .where(F.size(F.array_intersect(*prefixes)) >= required)
         .select("low", "high")
     )
-    pairs = candidates
-    for end, far_end in (("low", "high"), ("high", "low")):
-        sets = classes.select("id", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared")
-        pairs = join_salted(pairs, sets, [end], far_end)
-    overlap = F.size(F.array_intersect("low_shared", "high_shared")).cast("long")
-    union = F.col("low_size") + F.col("high_size") - F.col("overlap")
-    measured = pairs.withColumn("overlap", overlap).select("low", "high", "overlap", union.alias("union"))
-    numerator, denominator = settings.ratio
-    return (
-        materialize(measured)
-        .where(F.col("overlap") * denominator >= F.col("union") * numerator)
-        .select("low", "high", (F.col("overlap") / F.col("union")).alias("similarity"))
+
+    overlap = F.size(F.array_intersect(one.shared, other.shared))
+    return materialize(
+        with_computed(_with_sides(candidates, classes, "size", "shared"), overlap=overlap)
+        .where(F.col("overlap") >= least_overlap)
+        .withColumn("similarity", F.col("overlap") / (one.size + other.size - F.col("overlap")))
+        .select("low", "high", "similarity")
     )
+
+
+def _with_sides(pairs: DataFrame, classes: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of the classes `low` and `high`, as the structs `one` and `other`."""
+    for side, end, far_end in (("one", "low", "high"), ("other", "high", "low")):
+        lookup = classes.select(F.col("id").alias(end), F.struct(*columns).alias(side))
+        pairs = join_salted(pairs, lookup, [end], far_end)
+    return pairs
