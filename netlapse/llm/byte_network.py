@@ -65,22 +65,22 @@ class ByteNetwork:
             optimiser.step(self.gradients(shortened, labels[batch]))
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the mean cross-entropy by each of the `parameters`."""
+        """The gradient of the mean cross-entropy by each of the `parameters`.
+
+        It flows back only through the position at which each filter peaked.
+        """
         patches, responses = self._responses(windows)
-        peak_at = responses.argmax(axis=0)[None]
-        features, by_logit = self._read(np.take_along_axis(responses, peak_at, axis=0)[0])
-        by_logit[np.arange(len(labels)), labels] -= 1
+        window = np.arange(len(labels))
+        at_peaks = responses.argmax(axis=0), window[:, None]
+        features, by_logit = self._read(responses.max(axis=0))
+        by_logit[window, labels] -= 1
         by_logit /= len(labels)
         by_peak = by_logit @ self.output.T * (features > 0)
-        by_response = np.zeros_like(responses)
-        np.put_along_axis(by_response, peak_at, by_peak[None], axis=0)
-        by_response = by_response.reshape(len(patches), -1)
-        by_symbol = (by_response @ self.filters.T).reshape(-1, _EMBEDDING_SIZE)
-        symbols = self._under_filters(windows).ravel()
-        by_embedding = [np.bincount(symbols, column, PADDING + 1) for column in by_symbol.T]
+        by_symbol = (by_peak[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING_SIZE)
+        symbols = self._under_filters(windows)[at_peaks].ravel()
         return [
-            np.column_stack(by_embedding),
-            patches.T @ by_response * self._in_use,
+            np.column_stack([np.bincount(symbols, column, PADDING + 1) for column in by_symbol.T]),
+            np.einsum("wfi,wf->if", patches[at_peaks], by_peak) * self._in_use,
             by_peak.sum(axis=0),
             features.T @ by_logit,
             by_logit.sum(axis=0),
@@ -92,10 +92,13 @@ class ByteNetwork:
         return sliding_window_view(windows.T, _WIDEST, axis=0)
 
     def _responses(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The filters' embedded inputs, and their responses by position, window and filter."""
+        """The filters' embedded inputs and their responses, by position and window.
+
+        One small product per position keeps numpy on one core, which is all that a task has.
+        """
         symbols = self._under_filters(windows)
-        patches = self.embedding.take(symbols, axis=0).reshape(-1, len(self.filters))
-        return patches, (patches @ self.filters).reshape(*symbols.shape[:2], -1)
+        patches = self.embedding.take(symbols, axis=0).reshape(*symbols.shape[:2], -1)
+        return patches, patches @ self.filters
 
     def _read(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pooled features, and the class probabilities that follow from them."""

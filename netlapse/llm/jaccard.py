@@ -96,7 +96,8 @@ def similarity_components(
         groups = connected_components(seeds.select("low", "high")).toDF("id", "group")
         grouped = classes.drop("shared").join(groups, "id", "left")
         grouped = materialize(grouped.withColumn("group", F.coalesce("group", "id")))
-        bridges = _verified(_across_groups(_postings(grouped, settings), settings), classes, settings)
+        remaining = _across_groups(_postings(grouped, settings), settings)
+        bridges = _verified(remaining, classes, settings)
         edges = bridges.select("low", "high").union(groups.select("group", "id"))
         components = connected_components(edges).toDF("class_id", "component")
         return join_salted(members, components, ["class_id"], "doc_id", "left").select(
@@ -106,7 +107,9 @@ def similarity_components(
     return materialize_step(compute)
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """The document with the smallest id of each component, and any rows without an id."""
     components = similarity_components(documents, settings)
     return without_ids(documents, components.where(F.col("doc_id") != F.col("component_id")))

@@ -24,6 +24,10 @@ from netlapse.sources.scratch import materialize, step
 
 STEM_BYTES = (5, 7)
 
+# A term is offending if one use raises the log-odds of toxicity by this much. Counting weaker ones
+# as uses would teach the second fit that everyday words are insults.
+_OFFENDING_WEIGHT = 1.0
+
 _FEATURES_PER_LENGTH_UNIT = 1000
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -77,7 +81,8 @@ def train_on_flags(
     flags = labels.select("doc_id", F.col("toxic").cast("boolean").alias("grade"))
     texts, grades = _sample(documents, flags, training)
     toxic = grades > 0
-    terms = _fit(texts, grades, _candidate_features(texts, toxic, training), training).features
+    first = _fit(texts, grades, _candidate_features(texts, toxic, training), training)
+    terms = first.features[first.regression.weights[:-1] >= _OFFENDING_WEIGHT]
     if toxic.any():
         uses = texts.sums(find(terms, texts.values)[0])[toxic]
         grades[toxic] += np.searchsorted(np.quantile(uses, np.arange(1, levels) / levels), uses)
