@@ -5,6 +5,7 @@ of tables. All but the last return the columns of their input. Between stages th
 written to the shared working folder, so a lost executor never repeats more than one stage.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netlapse.llm import exact_dedup, jaccard, packing, passages, quality
 from netlapse.llm.queries import END_ID, TOKENIZER, read_table
 from netlapse.llm.vocabularies import tokenizer_file
+from netlapse.session import build_session
 from netlapse.sources.scratch import materialize_step
 
 
@@ -55,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_step(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean and pack a corpus.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data)
+    packing.assemble(pieces, pad_id=END_ID).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netlapse.errors import InputError
 from netlapse.llm.arrays import Ragged
 from netlapse.llm.corpus import map_batches, valid_texts
 from netlapse.llm.vocabularies import ID_TYPE, RankFile
@@ -23,24 +24,24 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
 
     def encode_batch(batch: pa.RecordBatch) -> dict:
         ids = vocabulary.value.encode(batch["text"])
-        in_batch = vocabulary.value.tokens(ids.values).offsets
-        in_text = in_batch[:-1] - np.repeat(in_batch[ids.offsets[:-1]], ids.lengths)
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": ids.lengths,
             "ids": ids.to_binary(),
-            "offsets": Ragged(in_text.astype(ID_TYPE), ids.offsets).to_binary(),
+            "offsets": _offsets(ids, vocabulary.value.tokens(ids.values)),
         }
 
     schema = "doc_id long, n_tokens long, ids binary, offsets binary"
     return map_batches(valid_texts(documents), encode_batch, schema)
 
 
-def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
+def decode(encoded: DataFrame, rank_file: str, check_offsets: bool = False) -> DataFrame:
     """Add the bytes that `ids` stand for as `decoded`, in place of any column of that name.
 
     Null ids become empty. A run of ids cut from a document can begin or end inside a character,
-    which is why the result is binary. An id that the vocabulary lacks fails the job.
+    which is why the result is binary. An id that the vocabulary lacks fails the job. With
+    `check_offsets`, so does a token that does not land on the `offsets` that `encode` kept, which
+    exposes ids from another vocabulary.
     """
     vocabulary = encoded.sparkSession.sparkContext.broadcast(RankFile(rank_file))
     rows = encoded.drop("decoded").withColumn("ids", F.coalesce("ids", F.lit(b"")))
@@ -48,8 +49,15 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decode_batch(batch: pa.RecordBatch) -> dict:
         ids = Ragged.of(batch["ids"], ID_TYPE)
         tokens = vocabulary.value.tokens(ids.values)
+        if check_offsets and not _offsets(ids, tokens).equals(batch["offsets"].cast(pa.binary())):
+            raise InputError(f"the ids and their offsets do not fit {rank_file}")
         decoded = Ragged(tokens.values, tokens.offsets[ids.offsets])
         return dict(zip(batch.column_names, batch.columns), decoded=decoded.to_binary())
 
     schema = rows.withColumn("decoded", F.col("ids")).schema
     return map_batches(rows, decode_batch, schema, sized_by="ids")
+
+
+def _offsets(ids: Ragged, tokens: Ragged) -> pa.Array:
+    text_starts = np.repeat(tokens.offsets[ids.offsets[:-1]], ids.lengths)
+    return Ragged((tokens.offsets[:-1] - text_starts).astype(ID_TYPE), ids.offsets).to_binary()

@@ -125,7 +125,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode its ids again, with digests of both results."""
     ranks = tokenizer_file(MULTILINGUAL_RANKS)
     encoded = bpe.encode(read_table(spark, data_dir), ranks)
-    return bpe.decode(encoded.drop("offsets"), ranks).select(
+    return bpe.decode(encoded, ranks, check_offsets=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

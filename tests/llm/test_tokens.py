@@ -13,6 +13,7 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from netlapse.errors import InputError
@@ -101,6 +102,12 @@ def test_odd_rows_are_encoded_with_offsets_and_decoded_again(odd, rank_path, enc
     assert Counter(values(bpe.decode(bpe.encode(odd, rank_path), rank_path))) == expected
 
 
+def test_the_offsets_expose_ids_from_another_vocabulary(spark, rank_path):
+    encoded = bpe.encode(documents(spark, [prose(1, 30)]), tokenizer_file("byte_bpe_50k.tiktoken"))
+    with pytest.raises(PythonException, match="do not fit"):
+        bpe.decode(encoded, rank_path, check_offsets=True).collect()
+
+
 def test_null_ids_decode_to_nothing_and_invalid_bytes_are_replaced(spark, rank_path):
     # The invalid UTF-8 is made up for the test.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61ff' AS STRING) AS text")
