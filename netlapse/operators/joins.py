@@ -17,20 +17,21 @@ _SALT = "join_salt"
 _BUCKET_BITS = (14, 16, 18, 21, 25, 63)
 
 
-def _is_small(table: DataFrame) -> bool:
+def _is_small(table: DataFrame, allowance: int = 1) -> bool:
     """Whether the table comes from files that together are small enough to broadcast."""
     files = table.inputFiles()
     sizes = (SharedPath(table.sparkSession, unquote(file)).size() for file in files)
-    return bool(files) and all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
+    limit = allowance * MAX_BROADCAST_BYTES
+    return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 
-def broadcast_if_small(side: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def broadcast_if_small(side: DataFrame, allowance: int = 1) -> DataFrame:
     """Broadcast a side table if its files are small; otherwise leave the choice to Spark.
 
-    The table's size must be in proportion to that of the files it reads, or else to that of the
-    table given as `sized_like`.
+    The table's size must be in proportion to that of the files it reads. `allowance` multiplies
+    the limit, for a join whose shuffle would be very costly.
     """
-    return F.broadcast(side) if _is_small(side if sized_like is None else sized_like) else side
+    return F.broadcast(side) if _is_small(side, allowance) else side
 
 
 def shuffle_partitions(table: DataFrame) -> int:

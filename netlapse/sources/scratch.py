@@ -10,8 +10,12 @@ from weakref import WeakSet
 from pyspark.sql import DataFrame, SparkSession
 
 from netlapse.errors import InputError
+from netlapse.session import configured
 from netlapse.sources.paths import SharedPath
 
+# Spark then frees a query's shuffle files when it ends, not at a later garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _step_folders: ContextVar[list[SharedPath] | None] = ContextVar("step_folders", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
 
@@ -69,7 +73,7 @@ def step() -> Iterator[None]:
 def _written(table: DataFrame, step_folders: list[SharedPath] | None) -> DataFrame:
     spark = table.sparkSession
     folder = new_folder(spark, "intermediate")
-    with _shuffle_files_freed(spark):
+    with configured(spark, _FREE_SHUFFLE_FILES):
         table.write.parquet(folder)
     if step_folders is None:
         SharedPath(spark, folder).remove_on_exit()
@@ -78,15 +82,3 @@ def _written(table: DataFrame, step_folders: list[SharedPath] | None) -> DataFra
     table = spark.read.schema(table.schema).parquet(folder)
     _materialized.add(table)
     return table
-
-
-@contextmanager
-def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, earlier)
