@@ -6,6 +6,7 @@ its copy, and the cache in it, from one task to the next. Ids are packed as litt
 """
 
 import base64
+import codecs
 import heapq
 import json
 import os
@@ -39,15 +40,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class PieceCache(dict[bytes, bytes]):
-    """The packed ids of recent pre-tokens. It starts anew when it has grown to `max_bytes`."""
+    """The packed ids of pre-tokens, up to about `max_bytes`.
+
+    When it is full, the newer half goes. Frequent pre-tokens turn up early, so those stay.
+    """
 
     def __init__(self, encode: Callable[[bytes], list[int]], max_bytes: int = CACHE_BYTES):
         self._encode, self._max_bytes, self._bytes = encode, max_bytes, 0
 
     def __missing__(self, piece: bytes) -> bytes:
         if self._bytes > self._max_bytes:
-            self.clear()
-            self._bytes = 0
+            while self._bytes > self._max_bytes // 2:
+                self._bytes -= sum(map(len, self.popitem()), _ENTRY_BYTES)
         ids = self._encode(piece)
         self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
         self._bytes += len(piece) + len(packed) + _ENTRY_BYTES
@@ -146,7 +150,7 @@ class TokenizerFile(Vocabulary):
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.special_strings:
             return [self.special_strings[piece]]
-        spelled = piece.decode("latin-1").translate(_BYTE_SPELLINGS)
+        spelled, _ = codecs.charmap_decode(piece, "strict", _BYTE_SPELLINGS)
         return [token.id for token in self._model.tokenize(spelled)]
 
     @cached_property
@@ -168,4 +172,6 @@ class TokenizerFile(Vocabulary):
 
 # Byte-level vocabularies spell the space and each unprintable byte with a character from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_SPELLINGS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
+_BYTE_SPELLINGS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)

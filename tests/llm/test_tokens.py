@@ -80,10 +80,10 @@ def test_characters_from_all_of_unicode_fall_into_the_librarys_classes(ranks, en
     assert ranks.encode(pa.array([text])).values.tolist() == encoding.encode_ordinary(text)
 
 
-def test_a_full_cache_starts_anew():
+def test_a_cache_stays_bounded_and_keeps_what_came_first():
     cache = PieceCache(list, max_bytes=1000)
     assert [cache[bytes([byte])] for byte in range(99)] == [packed([byte]) for byte in range(99)]
-    assert len(cache) < 10
+    assert len(cache) < 10 and b"\0" in cache
 
 
 def test_other_tokenizers_and_unknown_ids_are_refused(ranks):
