@@ -92,6 +92,15 @@ def test_a_passage_is_found_although_no_fifty_of_its_words_are_unchanged(spark):
     assert sum(end - start for _, start, end, _ in found) > 650
 
 
+def test_the_shortest_near_repeats_are_nearly_always_found(spark):
+    sources = [prose(number, 50) for number in range(400)]
+    replaced = [edited(text, 5 + number % 40) for number, text in enumerate(sources[:200])]
+    lengthened = [" ".join([*w[:25], "more", *w[25:]]) for w in map(words_of, sources[200:])]
+    found = found_in(spark, [*sources, *replaced, *lengthened], PassageSettings())
+    assert all(doc_id == source_id + 400 for doc_id, _, _, source_id in found)
+    assert len(found) >= 0.95 * 400
+
+
 def test_earlier_pieces_of_a_passage_do_not_hide_its_repeat(spark):
     words = words_of(PASSAGE)
     pieces = [
