@@ -1,5 +1,7 @@
 """Whole batches of variable-length rows as flat numpy arrays, to and from Arrow."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -151,3 +153,10 @@ def small_batches(
             end = max(int(fitting), start + 1)
             yield batch.slice(start, end - start)
             start = end
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on, and would keep all it ever used."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlapse.llm.arrays import Ragged, run_starts
+from netlapse.llm.arrays import Ragged, release_memory, run_starts
 from netlapse.llm.corpus import supply_library, texts
 from netlapse.operators.joins import spread
 
@@ -82,7 +82,7 @@ class Blocks:
         """Run the three steps."""
 
         def ask(block: tuple, rows: pa.Table) -> pa.Table:
-            keys, values = census.summarise(_one_text_per_id(rows))
+            keys, values = census.summarise(_as_block(rows))
             return _parcels(np.full(len(keys), block[0].as_py()), keys, values)
 
         def answer(parcels: pa.Table) -> pa.Table:
@@ -107,13 +107,14 @@ class Blocks:
         """Apply a function to each block together with the rows that name it in `block`."""
 
         def apply(block: pa.Table, visitors: pa.Table) -> pa.Table:
-            return function(_one_text_per_id(block), visitors)
+            return function(_as_block(block), visitors)
 
         visitors = spread(rows, "block").groupBy("block")
         return self._texts.groupBy("block").cogroup(visitors).applyInArrow(apply, schema)
 
 
-def _one_text_per_id(rows: pa.Table) -> pa.Table:
+def _as_block(rows: pa.Table) -> pa.Table:
+    release_memory()
     rows = rows.drop("block").sort_by([("doc_id", "ascending"), ("text", "descending")])
     return rows.filter(run_starts(rows["doc_id"].to_numpy()))
 

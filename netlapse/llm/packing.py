@@ -19,10 +19,14 @@ from netlapse.llm.arrays import Ragged, small_batches
 from netlapse.llm.corpus import supply_library, valid_texts
 from netlapse.llm.vocabularies import ID_TYPE, TokenizerFile
 from netlapse.operators.joins import broadcast_if_small
+from netlapse.session import configured
 from netlapse.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 1024
 
+# Both the executor and its worker hold a few copies of a batch, which by default may be 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def pack(
     documents: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int = SEQUENCE_LENGTH
@@ -38,7 +42,8 @@ def pack(
     """
     if sequence_length < 1:
         raise InputError("a sequence must hold at least one token")
-    tokenised = materialize(_tokenised(documents, tokenizer_file, end_id))
+    with configured(documents.sparkSession, _SMALL_BATCHES):
+        tokenised = materialize(_tokenised(documents, tokenizer_file, end_id))
     first = F.col("partition_start") + F.col("start_in_partition")
     end = first + F.col("doc_tokens")
     sequences = (F.call_function("div", at, F.lit(sequence_length)) for at in (first, end - 1))
@@ -47,7 +52,7 @@ def pack(
     start, length = since - first, F.least(end, sequence_start + sequence_length) - since
     in_bytes = (ID_TYPE.itemsize * start + 1).cast("int"), (ID_TYPE.itemsize * length).cast("int")
     return (
-        tokenised.join(broadcast_if_small(_partition_starts(tokenised)), "partition")
+        tokenised.join(broadcast_if_small(_partition_starts(tokenised), allowance=8), "partition")
         .withColumn("sequence_id", F.explode(F.sequence(*sequences)))
         .select(
             "doc_id",

@@ -11,9 +11,10 @@ import heapq
 import json
 import os
 import struct
+import weakref
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +22,11 @@ import pyarrow as pa
 from tokenizers import Tokenizer, models
 
 from netlapse.errors import InputError
-from netlapse.llm.arrays import Ragged
+from netlapse.llm.arrays import Ragged, release_memory
 from netlapse.llm.pretokens import PreTokens
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 2**26
+CACHE_BYTES = 40 * 2**20
 
 # What Python spends on a dictionary entry and two bytes objects, beyond their contents.
 _ENTRY_BYTES = 128
@@ -82,7 +83,8 @@ class Vocabulary(ABC):
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self.encode_piece)
+        # Without a cycle, the cache is freed as soon as the worker drops the broadcast.
+        return PieceCache(partial(type(self).encode_piece, weakref.proxy(self)))
 
 
 class RankFile(Vocabulary):
@@ -155,7 +157,9 @@ class TokenizerFile(Vocabulary):
 
     @cached_property
     def _model(self) -> models.Model:
-        return Tokenizer.from_str(self._definition).model
+        model = Tokenizer.from_str(self._definition).model
+        release_memory()
+        return model
 
     @staticmethod
     def _is_plain_byte_level(parts: dict) -> bool:
