@@ -60,7 +60,8 @@ def merge_runs(
     In exchange `r`, the `fan_in` nodes whose numbers differ only in digit `r` trade entries by that
     digit of `digest`. Each node sorts what it receives into one run and folds equal keys. Every
     digest thus climbs a binomial tree, but each tree has its root on another node. No task holds
-    more than a few runs' worth, and a key with very many rows shrinks at each level.
+    more than a few runs' worth, and a key with very many rows shrinks at each level. Where the
+    values are mere counts, Spark folds them by hashing and saves the sort.
     """
     places = [1]
     while (nodes := places[-1] * fan_in) < runs:

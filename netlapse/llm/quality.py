@@ -58,9 +58,9 @@ def language_references(
 ) -> DataFrame:
     """Each language's usual histograms, from all documents with `min_words` different words.
 
-    The documents need not be clean. Character shares are medians over them, and a text in which
-    fewer than a fifth of the words differ does not count. A language needs `min_documents`. The
-    row with a null `lang` holds the characters of all languages together.
+    The documents need not be clean. Copies of a text count once, character shares are medians, and
+    a text in which fewer than a fifth of the words differ does not count. A language needs
+    `min_documents`. The row with a null `lang` holds the characters of all languages together.
 
     Returns:
         `lang`, `character_shares`, its `common_words`, and `word_shares`, whose last entry is for
@@ -71,8 +71,14 @@ def language_references(
     prose = rows.where(variety >= F.greatest(F.lit(min_words), F.col("n_words") / 5))
 
     def compute() -> DataFrame:
-        shares, words = _character_shares().alias("shares"), _short_words().alias("short_words")
-        profiles = materialize(prose.select("lang", "n_words", shares, words))
+        profiles = prose.select(
+            "lang",
+            "n_words",
+            F.xxhash64("text").alias("digest"),
+            _character_shares().alias("shares"),
+            F.array_join(_short_words(), " ").alias("short_words"),
+        )
+        profiles = materialize(profiles.dropDuplicates(["digest", "lang"]))
         characters = _usual_characters(profiles).where(F.col("documents") >= min_documents)
         usual_words = _usual_words(profiles.where(F.isnotnull("lang")), common_words)
         return characters.drop("documents").join(usual_words, "lang", "left")
@@ -198,7 +204,8 @@ def _usual_words(profiles: DataFrame, common_words: int) -> DataFrame:
     """Spark ranks within each task first, so a language's whole vocabulary never meets in one."""
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (
-        profiles.select("lang", F.explode("short_words").alias("word"))
+        profiles.where(F.col("short_words") != "")
+        .select("lang", F.explode(F.split("short_words", " ")).alias("word"))
         .groupBy("lang", "word")
         .count()
         .withColumn("rank", rank)

@@ -37,9 +37,9 @@ def judged(table):
 
 @pytest.fixture(scope="module")
 def references(spark):
-    """From a corpus of which a third is one piece of spam."""
+    """From a corpus in which most English documents are copies of one piece of spam."""
     rows = [(n, prose(n, 200, lang), lang) for lang in ("en", "de") for n in range(20)]
-    rows += [(n, prose("spam", 200).replace(" ", "$$$ "), "en") for n in range(10)]
+    rows += [(n, prose("spam", 200).replace(" ", "$$$ "), "en") for n in range(30)]
     return quality.language_references(documents(spark, [*rows, (0, prose(0, 99, "el"), "el")]))
 
 
