@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlapse.llm.arrays import Ragged, release_memory, run_starts
-from netlapse.llm.corpus import supply_library, texts
+from netlapse.llm.corpus import prepare_workers, texts
 from netlapse.operators.joins import spread
 
 BLOCK_BYTES = 2**22
@@ -68,7 +68,7 @@ class Blocks:
     """
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
-        supply_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         identified = texts(documents).where(F.col("doc_id").isNotNull())
         total_bytes = identified.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
         self.count = math.ceil(total_bytes / block_bytes)

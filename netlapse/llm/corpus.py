@@ -21,6 +21,7 @@ from netlapse.sources.scratch import materialize, new_folder
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -71,7 +72,7 @@ def map_batches(
     sized_by: str = "text",
 ) -> DataFrame:
     """Turn small Arrow batches of a table into named columns, without a shuffle."""
-    supply_library(table.sparkSession)
+    prepare_workers(table.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(function(batch)) for batch in small_batches(batches, sized_by))
@@ -79,10 +80,20 @@ def map_batches(
     return table.mapInArrow(apply, schema)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, since tasks import their numpy code from it."""
-    if spark.sparkContext in _supplied:
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the session ready for tasks that run this library's numpy code on texts.
+
+    An executor and its worker each hold a few copies of an Arrow batch, which by default may have
+    64 MB. Unless the session has its own limit, it gets a lower one.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "2m")
+    if spark.sparkContext not in _supplied:
+        _supply_library(spark)
+        _supplied.add(spark.sparkContext)
+
+
+def _supply_library(spark: SparkSession) -> None:
     content, package = io.BytesIO(), __name__.partition(".")[0]
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(files(package), package):
@@ -91,7 +102,6 @@ def supply_library(spark: SparkSession) -> None:
     SharedPath(spark, path).create(content.getvalue())
     SharedPath(spark, path).remove_on_exit()
     spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
 
 
 def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:

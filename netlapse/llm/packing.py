@@ -16,17 +16,13 @@ from pyspark.sql import functions as F
 
 from netlapse.errors import InputError
 from netlapse.llm.arrays import Ragged, small_batches
-from netlapse.llm.corpus import supply_library, valid_texts
+from netlapse.llm.corpus import prepare_workers, valid_texts
 from netlapse.llm.vocabularies import ID_TYPE, TokenizerFile
 from netlapse.operators.joins import broadcast_if_small
-from netlapse.session import configured
 from netlapse.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 1024
 
-# Both the executor and its worker hold a few copies of a batch, which by default may be 64 MB.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
-
 
 def pack(
     documents: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int = SEQUENCE_LENGTH
@@ -42,8 +38,7 @@ def pack(
     """
     if sequence_length < 1:
         raise InputError("a sequence must hold at least one token")
-    with configured(documents.sparkSession, _SMALL_BATCHES):
-        tokenised = materialize(_tokenised(documents, tokenizer_file, end_id))
+    tokenised = materialize(_tokenised(documents, tokenizer_file, end_id))
     first = F.col("partition_start") + F.col("start_in_partition")
     end = first + F.col("doc_tokens")
     sequences = (F.call_function("div", at, F.lit(sequence_length)) for at in (first, end - 1))
@@ -88,7 +83,7 @@ def assemble(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LEN
 
 
 def _tokenised(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    supply_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     vocabulary = documents.sparkSession.sparkContext.broadcast(TokenizerFile(tokenizer_file))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

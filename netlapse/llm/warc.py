@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from netlapse.errors import InputError
 from netlapse.llm import warc_format
 from netlapse.llm.arrays import small_batches
-from netlapse.llm.corpus import supply_library
+from netlapse.llm.corpus import prepare_workers
 from netlapse.llm.warc_format import DamagedArchiveError, Record
 from netlapse.operators.joins import broadcast_if_small, shuffle_partitions, with_group_values
 from netlapse.sources.paths import SharedPath
@@ -71,7 +71,7 @@ def write_warc(
     spark = pages.sparkSession
     if SharedPath(spark, folder).children():
         raise InputError(f"{folder} is not empty")
-    supply_library(spark)
+    prepare_workers(spark)
     address = SharedPath(spark, folder).address()
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
@@ -103,7 +103,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     """
     if split_bytes < 1:
         raise InputError("a split must hold at least one byte")
-    supply_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     files = files.where(F.col("length") > 0).select("path", "length")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
