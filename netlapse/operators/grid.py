@@ -41,6 +41,13 @@ def timelines(locations: DataFrame, times: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
+def location_cells(locations: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """The product of timestamps and the published locations, a list that the map keeps short."""
+    everywhere = locations.agg(F.collect_list(F.struct(*locations.columns))).scalar()
+    with_list = spread(timestamps, "datetime").withColumn("locations", everywhere)
+    return with_list.select("datetime", F.inline("locations"))
+
+
 def fill_silent(metrics: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The metrics of the given cells. A silent one has no rates and a city count of 0."""
     return cells.join(metrics, ["datetime", *keys], "left").fillna({"city_count": 0})
@@ -72,7 +79,7 @@ def metric_grid(
 
     `times` can be a table with the same timestamps that is cheaper to read than the metrics.
     """
-    cells = timelines(locations, timestamps_of(metrics if times is None else times), LOCATION)
+    cells = location_cells(locations, timestamps_of(metrics if times is None else times))
     filled = fill_silent(metrics, cells, LOCATION)
     return filled.select("datetime", *LOCATION, "continent", *METRICS)
 

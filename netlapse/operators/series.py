@@ -7,7 +7,7 @@ from netlapse.conventions import KEY_PREFIX, LEVELS, LOCATION, METRICS, RATE_SCA
 from netlapse.functions.measures import fixed_point
 from netlapse.functions.times import from_epoch, to_epoch
 from netlapse.functions.wire import message_fields, message_text, series_key
-from netlapse.operators.joins import broadcast_if_small, spread
+from netlapse.operators.joins import spread
 from netlapse.operators.timeline import running
 from netlapse.sources.scratch import materialize
 
@@ -57,12 +57,12 @@ def order_points(points: DataFrame) -> DataFrame:
     Each timestamp is numbered in one task, starting from the number of points before it.
     """
     points = materialize(points)
-    sizes = materialize(points.groupBy("ts").count())
-    time = from_epoch(F.col("ts"))
+    sizes, time = points.groupBy("ts").count(), from_epoch(F.col("ts"))
     offsets = running(sizes, time, F.col("count"), F.sum, "offset", inclusive=False)
     in_batch = F.row_number().over(Window.partitionBy("ts").orderBy(*_publishing_order()))
     return (
-        spread(points.join(broadcast_if_small(offsets.drop("count")), "ts"), "ts")
+        spread(points, "ts")
+        .join(offsets.drop("count"), "ts")
         .withColumn("position", in_batch + F.coalesce("offset", F.lit(0)))
         .drop("offset")
     )

@@ -4,10 +4,11 @@ import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netlapse.conventions import KEY_PREFIX, LOCATION, LOOKBACK_DAYS, POINT
+from netlapse.conventions import KEY_PREFIX, LOCATION, LOOKBACK_DAYS, POINT, UNKNOWN_CONTINENT
 from netlapse.errors import UnknownCountryError
 from netlapse.findings import Finding
 from netlapse.functions.times import FIRST_SECOND, LAST_SECOND, from_epoch
@@ -95,14 +96,17 @@ def outage_series(tables: Tables, run: Run, staged: bool = True) -> DataFrame:
 def published_locations(
     tables: Tables, reporting: Collection[str], country: str | None = None
 ) -> DataFrame:
-    """The mapped and the reporting locations with their continents. A missing one is logged."""
-    codes = F.explode(F.lit(sorted(reporting)).cast("array<string>")).alias("country")
-    universe = locations.location_universe(
-        tables.spark.range(0, 1, 1, 1).select(codes), tables.region_map, country
-    )
-    for level, location, _ in locations.unmapped_locations(universe, tables.continents).collect():
-        Finding(f"{level}_no_continent").report(location)
-    return locations.with_continent(universe, tables.continents)
+    """The mapped and the reporting locations with their continents. A missing one is logged.
+
+    The list is no longer than the map and the catalogue, so it is worked out once and kept.
+    """
+    codes = tables.spark.createDataFrame(pa.table({"country": pa.array(reporting, pa.string())}))
+    universe = locations.location_universe(codes, tables.region_map, country)
+    listed = locations.with_continent(universe, tables.continents).toArrow()
+    for each in listed.to_pylist():
+        if each["continent"] == UNKNOWN_CONTINENT:
+            Finding(f"{each['level']}_no_continent").report(each["location"])
+    return tables.spark.createDataFrame(listed)
 
 
 def publish(

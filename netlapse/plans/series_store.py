@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from netlapse.conventions import KEY_PREFIX, LOCATION, LOOKBACK_DAYS, POINT
 from netlapse.functions.times import DAY, MICROS, from_epoch, to_epoch
 from netlapse.functions.wire import topic_name
-from netlapse.operators.grid import fill_silent, timelines, timestamps_of
-from netlapse.operators.locations import as_countries, location_universe, with_continent
+from netlapse.operators.grid import fill_silent, location_cells, timestamps_of
+from netlapse.operators.locations import as_countries, with_continent
 from netlapse.operators.messages import compact_messages
 from netlapse.operators.metrics import location_metrics
 from netlapse.operators.selection import filter_allowed
 from netlapse.operators.series import framed_records, to_points
-from netlapse.plans.runs import Run, select_telemetry
+from netlapse.plans.runs import Run, published_locations, select_telemetry
 from netlapse.sources import schemas
 from netlapse.sources.brokers import Broker
 from netlapse.sources.scratch import materialize, step
@@ -131,7 +131,7 @@ def points_left_by(
     )
     metrics = materialize(location_metrics(rows, tables.region_map))
     timestamps = timestamps_of(metrics)
-    mapped = location_universe(tables.region_map, tables.region_map)
+    mapped = location_cells(published_locations(tables, reporting=[]), timestamps)
 
     # A country outside the map is zero-filled only by the runs that saw one of its rows.
     visible_from = F.greatest(ts, F.ceil(F.unix_micros(F.min("loaded_at")) / MICROS))
@@ -145,9 +145,8 @@ def points_left_by(
         .join(timestamps.withColumn("run_end", last_run_end), "run_end")
         .drop("run_end")
     )
-    cells = timelines(mapped, timestamps, LOCATION).unionByName(as_countries(unmapped))
-    grid = fill_silent(metrics, with_continent(cells, tables.continents), LOCATION)
-    return to_points(grid, key_prefix)
+    cells = mapped.unionByName(with_continent(as_countries(unmapped), tables.continents))
+    return to_points(fill_silent(metrics, cells, LOCATION), key_prefix)
 
 
 def _last_end_by(seconds: Column, run_ends: range) -> Column:

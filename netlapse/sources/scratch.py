@@ -15,6 +15,7 @@ from netlapse.sources.paths import SharedPath
 
 # Spark then frees a query's shuffle files when it ends, not at a later garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _step_folders: ContextVar[list[SharedPath] | None] = ContextVar("step_folders", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
@@ -74,7 +75,7 @@ def _written(table: DataFrame, step_folders: list[SharedPath] | None) -> DataFra
     spark = table.sparkSession
     folder = new_folder(spark, "intermediate")
     with configured(spark, _FREE_SHUFFLE_FILES):
-        table.write.parquet(folder)
+        table.write.options(**_NO_SUCCESS_FILE).parquet(folder)
     if step_folders is None:
         SharedPath(spark, folder).remove_on_exit()
     else:

@@ -10,7 +10,7 @@ from netlapse.conventions import KEY_PREFIX, LOCATION, LOOKBACK_DAYS
 from netlapse.findings import log
 from netlapse.functions.times import DAY, MICROS, from_epoch, iso_day, micros_between
 from netlapse.operators import selection
-from netlapse.operators.grid import fill_silent, timelines, timestamps_of
+from netlapse.operators.grid import fill_silent, location_cells, timestamps_of
 from netlapse.operators.locations import countries_of
 from netlapse.operators.messages import parse_messages
 from netlapse.operators.metrics import location_metrics
@@ -140,12 +140,12 @@ class SeriesPublisher(StreamJob):
         locations = published_locations(tables, known | new)
         rows = self.rows.read(self.rows.periods_of(touched))
         metrics = materialize(location_metrics(rows, tables.region_map))
-        cells = timelines(locations, timestamps_of(metrics), LOCATION)
+        cells = location_cells(locations, timestamps_of(metrics))
         if known and new and (newcomers := new & set(tables.unmapped_countries)):
             # A country that the map lacks has no zeros yet for the times before its first row.
             sent = self.points.read().select(from_epoch(F.col("ts")).alias("datetime")).distinct()
             silent = selection.filter_allowed(locations, newcomers)
-            cells = cells.union(timelines(silent, sent.subtract(timestamps_of(metrics)), LOCATION))
+            cells = cells.union(location_cells(silent, sent.subtract(timestamps_of(metrics))))
 
         points = to_points(fill_silent(metrics, cells, LOCATION), self._key_prefix)
         self.points.upsert(announced(points, self.points, self._feed), ["ts", "key"], mark)
