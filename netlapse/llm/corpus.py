@@ -25,19 +25,15 @@ _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def whole_text() -> Column:
-    """The `text` column, with null as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-
-
 def texts(documents: DataFrame, *others: Column | str) -> DataFrame:
     """`doc_id` as a long, `text` with null as empty, and any other columns asked for."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(), *others)
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text, *others)
 
 
-def valid_texts(documents: DataFrame, *others: Column | str) -> DataFrame:
+def valid_texts(documents: DataFrame) -> DataFrame:
     """`texts` for code that decodes them: bytes that are not UTF-8 become U+FFFD."""
-    return texts(documents, *others).withColumn("text", F.make_valid_utf8("text"))
+    return texts(documents).withColumn("text", F.make_valid_utf8("text"))
 
 
 def boxed(documents: DataFrame, *others: Column | str) -> DataFrame:

@@ -151,7 +151,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     # SHA-1 has known collisions, so it does not decide which payloads are equal.
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
-        F.col("url").cast("string").alias("url"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )

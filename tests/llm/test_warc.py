@@ -117,6 +117,13 @@ def test_odd_pages(spark, tmp_path, without_broadcasts, min_revisit_bytes, empty
     assert values(records.where("record_id = '<urn:page:9>'"), "payload") == [(long.encode(),)]
 
 
+def test_bytes_that_are_not_utf_8_do_not_stop_the_writer(spark, tmp_path):
+    page = spark.sql("SELECT 1 AS page_id, CAST(X'61ff' AS STRING) AS url, url AS html")
+    warc.write_warc(page, str(tmp_path))
+    found = values(warc.read_warc(spark, str(tmp_path)), "target_uri", "payload")
+    assert found == [("a%EF%BF%BD", b"a\xff")]
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_warc(pages(spark, []), str(tmp_path))
     assert values(warc.archived_pages(warc.read_warc(spark, str(tmp_path)))) == []
