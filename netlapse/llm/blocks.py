@@ -8,11 +8,13 @@ shuffle several times the corpus. Instead, documents are dealt into blocks of a
 3. Each block meets its answers and finishes its documents.
 
 A bucket gets one entry per block and key, however many documents share the key. Blocks and
-buckets grow in number with the corpus, not in size.
+buckets grow in number with the corpus, not in size. They are connected as a butterfly network of
+bounded degree, so the arrays stay long, and a key that all blocks hold is combined on its way.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -20,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlapse.llm.arrays import Ragged, release_memory, run_starts
+from netlapse.llm.arrays import Ragged, find, release_memory, run_starts
 from netlapse.llm.corpus import prepare_workers, texts
 from netlapse.operators.joins import spread
 
 BLOCK_BYTES = 2**22
 
+# One hop connects up to 2**HOP_BITS blocks, which is 256 GB of text. Two hops reach 16 PB.
+HOP_BITS = 16
+
 _PARCEL = "block long, bucket long, fingerprints binary, facts binary"
 
 
@@ -46,7 +51,7 @@ class Census(Protocol):
         """The block's own facts, each key once."""
 
     def combine(self, facts: Ragged) -> np.ndarray:
-        """One fact for each row of facts that blocks have about the same key."""
+        """One fact for each row of facts about the same key, in whatever order and grouping."""
 
     def finish(self, block: pa.Table, combined: Facts) -> pa.Table:
         """The block's result, given the facts for those of its keys that other blocks hold too."""
@@ -80,26 +85,16 @@ class Blocks:
 
     def take_census(self, census: Census) -> DataFrame:
         """Run the three steps."""
+        route = _Route(census, self.bucket_bits, HOP_BITS)
 
         def ask(block: tuple, rows: pa.Table) -> pa.Table:
-            keys, values = census.summarise(_as_block(rows))
-            return _parcels(np.full(len(keys), block[0].as_py()), keys, values)
-
-        def answer(parcels: pa.Table) -> pa.Table:
-            blocks, (keys, values) = _opened(parcels, census.fact_type)
-            holders = np.diff(np.flatnonzero(run_starts(keys)), append=len(keys))
-            shared, holders = np.repeat(holders > 1, holders), holders[holders > 1]
-            combined = census.combine(Ragged.with_lengths(values[shared], holders))
-            blocks, keys, values = blocks[shared], keys[shared], np.repeat(combined, holders)
-            order = np.argsort(blocks, kind="stable")
-            return _parcels(blocks[order], keys[order], values[order])
+            return route.ask(block[0].as_py(), census.summarise(_as_block(rows)))
 
         def finish(block: pa.Table, parcels: pa.Table) -> pa.Table:
-            return census.finish(block, _opened(parcels, census.fact_type)[1])
+            return census.finish(block, route.read(parcels))
 
         questions = self._texts.groupBy("block").applyInArrow(ask, _PARCEL)
-        answers = spread(questions, "bucket").groupBy("bucket").applyInArrow(answer, _PARCEL)
-        return self.visit(answers, finish, census.schema)
+        return self.visit(route.answers(questions), finish, census.schema)
 
     def visit(
         self, rows: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -119,26 +114,98 @@ def _as_block(rows: pa.Table) -> pa.Table:
     return rows.filter(run_starts(rows["doc_id"].to_numpy()))
 
 
-def _parcels(blocks: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
-    """One row for each run of entries with the same block and bucket."""
-    buckets = (keys >> 32).astype(np.int64)
-    starts = np.flatnonzero(run_starts(blocks) | run_starts(buckets))
-    offsets = np.append(starts, len(keys))
-    return pa.table(
-        {
-            "block": blocks[starts],
-            "bucket": buckets[starts],
-            "fingerprints": Ragged(keys.astype(np.uint32), offsets).to_binary(),
-            "facts": Ragged(values, offsets).to_binary(),
-        }
-    )
-
-
-def _opened(parcels: pa.Table, fact_type: np.dtype) -> tuple[np.ndarray, Facts]:
-    """The entries of parcels by ascending key, and the block of each."""
-    fingerprints = Ragged.of(parcels["fingerprints"], np.uint32)
-    buckets = parcels["bucket"].to_numpy().astype(np.uint64)
-    keys = np.repeat(buckets << 32, fingerprints.lengths) | fingerprints.values
-    order = np.argsort(keys)
-    blocks = np.repeat(parcels["block"].to_numpy(), fingerprints.lengths)
-    return blocks[order], Facts(keys[order], Ragged.of(parcels["facts"], fact_type).values[order])
+@dataclass(frozen=True)
+class _Route:
+    """The way of keys from blocks to buckets, and of the answers back.
+
+    A hop replaces up to `hop_bits` of the sender's number by those of the key, from the top, until
+    all of the lowest `bits` are settled. A node in between is a bucket to the hop before it and a
+    block to the next one, and holds about as many keys as either.
+    """
+
+    census: Census
+    bits: int
+    hop_bits: int
+
+    def ask(self, block: int, facts: Facts) -> pa.Table:
+        """A block's facts as parcels for the first hop."""
+        return self._parcels(np.full(len(facts.keys), block), *facts)
+
+    def read(self, parcels: pa.Table) -> Facts:
+        """The facts in parcels of the first hop."""
+        return self._opened(parcels)[1]
+
+    def answers(self, questions: DataFrame) -> DataFrame:
+        """Parcels that give each block the overall facts of the keys that it shares with others."""
+        onward = _Route(self.census, self._bits_left, self.hop_bits)
+
+        def answer(parcels: pa.Table) -> pa.Table:
+            nothing = Facts(np.empty(0, np.uint64), np.empty(0, self.census.fact_type))
+            return self._answered(parcels, nothing)
+
+        def pass_on(bucket: tuple, parcels: pa.Table) -> pa.Table:
+            keys, values = self.read(parcels)
+            starts = np.flatnonzero(run_starts(keys))
+            combined = self.census.combine(Ragged(values, np.append(starts, len(keys))))
+            return onward.ask(bucket[0].as_py(), Facts(keys[starts], combined))
+
+        def pass_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+            return self._answered(parcels, onward.read(replies))
+
+        buckets = spread(questions, "bucket").groupBy("bucket")
+        if not onward.bits:
+            return buckets.applyInArrow(answer, _PARCEL)
+        replies = spread(onward.answers(buckets.applyInArrow(pass_on, _PARCEL)), "block")
+        return buckets.cogroup(replies.groupBy("block")).applyInArrow(pass_back, _PARCEL)
+
+    @property
+    def _bits_left(self) -> int:
+        """What the first hop leaves to the others, if all settle about equally many."""
+        hops = max(math.ceil(self.bits / self.hop_bits), 1)
+        return self.bits - math.ceil(self.bits / hops)
+
+    def _answered(self, parcels: pa.Table, overall: Facts) -> pa.Table:
+        """A bucket's replies, given the `overall` facts of keys that blocks beyond it hold too."""
+        blocks, (keys, values) = self._opened(parcels)
+        starts = np.flatnonzero(run_starts(keys))
+        holders = np.diff(starts, append=len(keys))
+        held_beyond, places = find(overall.keys, keys[starts])
+        is_shared = held_beyond | (holders > 1)
+        shared, holders = np.repeat(is_shared, holders), holders[is_shared]
+        combined = self.census.combine(Ragged.with_lengths(values[shared], holders))
+        combined[held_beyond[is_shared]] = overall.values[places]
+        blocks, keys, values = blocks[shared], keys[shared], np.repeat(combined, holders)
+        order = np.argsort(blocks, kind="stable")
+        return self._parcels(blocks[order], keys[order], values[order])
+
+    def _parcels(self, blocks: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+        """One row for each run of entries with the same block and bucket."""
+        buckets = self._settled((keys >> 32).astype(np.int64)) | blocks & 2**self._bits_left - 1
+        starts = np.flatnonzero(run_starts(blocks) | run_starts(buckets))
+        offsets = np.append(starts, len(keys))
+        return pa.table(
+            {
+                "block": blocks[starts],
+                "bucket": buckets[starts],
+                "fingerprints": Ragged(keys.astype(self._fingerprint_type), offsets).to_binary(),
+                "facts": Ragged(values, offsets).to_binary(),
+            }
+        )
+
+    def _opened(self, parcels: pa.Table) -> tuple[np.ndarray, Facts]:
+        """The entries of parcels by ascending key, and the block of each."""
+        fingerprints = Ragged.of(parcels["fingerprints"], self._fingerprint_type)
+        buckets = self._settled(parcels["bucket"].to_numpy()).astype(np.uint64)
+        keys = np.repeat(buckets << 32, fingerprints.lengths) | fingerprints.values
+        order = np.argsort(keys)
+        blocks = np.repeat(parcels["block"].to_numpy(), fingerprints.lengths)
+        values = Ragged.of(parcels["facts"], self.census.fact_type).values
+        return blocks[order], Facts(keys[order], values[order])
+
+    def _settled(self, buckets: np.ndarray) -> np.ndarray:
+        return buckets >> self._bits_left << self._bits_left
+
+    @property
+    def _fingerprint_type(self) -> np.dtype:
+        """Wide enough for the part of a key that its bucket does not tell."""
+        return np.min_scalar_type(2 ** (32 + self._bits_left) - 1)
