@@ -11,9 +11,13 @@ from netlapse.errors import InputError
 GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_START_OF_HEADER = b"WARC/"
 _END_OF_HEADER = b"\r\n\r\n"
 _READ_BYTES = 2**13
 
+# A block is followed by two line ends, but some writers add more.
+_MAX_PADDING_BYTES = 2**16
+
 # Deflate copies at most this many bytes of a payload verbatim before it inserts bytes of its own.
 _LONGEST_VERBATIM_RUN = 2**16 - 1
 
@@ -97,22 +101,37 @@ def _follow_chain(archive: BinaryIO, size: int, start: int) -> None:
 
 
 def _record_at(archive: BinaryIO, offset: int) -> Record:
-    """Decode one member. Its checksum, version line and stated length must all be right."""
+    """Decode one member. Its checksum, version line and stated length must all be right.
+
+    The header is judged first, and decoding stops soon after the length that it states. So neither
+    foreign data nor an archive that was compressed as a whole can fill the memory.
+    """
     archive.seek(offset)
-    inflater, parts = zlib.decompressobj(_GZIP_WINDOW), []
-    try:
-        while not inflater.eof and (chunk := archive.read(_READ_BYTES)):
-            parts.append(inflater.decompress(chunk))
-    except zlib.error as error:
-        raise DamagedArchiveError(f"no gzip member at byte {offset}: {error}") from error
-    head, _, rest = b"".join(parts).partition(_END_OF_HEADER)
-    if not inflater.eof or not head.startswith(b"WARC/"):
-        raise DamagedArchiveError(f"no whole WARC record at byte {offset}")
-    headers = _parsed(head)
-    length = headers.get("content-length", "")
-    if not length.isdecimal() or len(rest) < int(length) or rest[int(length) :].strip(b"\r\n"):
+    inflater = zlib.decompressobj(_GZIP_WINDOW)
+
+    def inflate(wanted: int) -> bytes:
+        parts = []
+        try:
+            while wanted > 0 and not inflater.eof and (chunk := archive.read(_READ_BYTES)):
+                parts.append(inflater.decompress(chunk))
+                wanted -= len(parts[-1])
+        except zlib.error as error:
+            raise DamagedArchiveError(f"no gzip member at byte {offset}: {error}") from error
+        return b"".join(parts)
+
+    start = inflate(len(_START_OF_HEADER))
+    is_warc = start.startswith(_START_OF_HEADER)
+    while is_warc and _END_OF_HEADER not in start and (more := inflate(len(start))):
+        start += more
+    head, head_ends, rest = start.partition(_END_OF_HEADER)
+    headers = _parsed(head) if is_warc and head_ends else {}
+    if not headers.get("content-length", "").isdecimal():
+        raise DamagedArchiveError(f"no WARC header with a length at byte {offset}")
+    length = int(headers["content-length"])
+    rest += inflate(length + _MAX_PADDING_BYTES - len(rest))
+    if not inflater.eof or len(rest) < length or rest[length:].strip(b"\r\n"):
         raise DamagedArchiveError(f"the member at byte {offset} is not one record of its length")
-    return Record(offset, archive.tell() - len(inflater.unused_data), headers, rest[: int(length)])
+    return Record(offset, archive.tell() - len(inflater.unused_data), headers, rest[:length])
 
 
 def _parsed(head: bytes) -> dict[str, str]:

@@ -80,6 +80,28 @@ def test_an_archive_compressed_as_a_whole_is_refused():
         blocks_in(gzip.compress(gzip.decompress(archive_of([b"a", b"b"]))), 99)
 
 
+@pytest.mark.parametrize("is_archive", [True, False])
+def test_a_huge_member_that_is_not_one_record_is_refused_without_reading_it(is_archive):
+    start = gzip.decompress(archive_of([b"a"])) if is_archive else b""
+    member = gzip.compress(start + random.Random(3).randbytes(20 * 2**20), compresslevel=0)
+    archive = io.BytesIO(member)
+    with pytest.raises(DamagedArchiveError):
+        next(records_starting_in(archive, len(member), 0, len(member)))
+    assert archive.tell() < 2**17
+
+
+def test_a_record_longer_than_many_ranges_is_read_whole():
+    blocks = [b"before", random.Random(4).randbytes(5 * 2**20), bytes(5 * 2**20), b"after"]
+    assert blocks_in(archive_of(blocks, level=1), 2**20) == blocks
+
+
+def test_a_header_may_be_of_any_length():
+    address = f"data:,{random.Random(5).randbytes(2**20).hex()}"
+    member = compressed_record({"WARC-Target-URI": address}, b"a", level=1)
+    (record,) = records_starting_in(io.BytesIO(member), len(member), 0, len(member))
+    assert (record.headers["warc-target-uri"], record.block) == (address, b"a")
+
+
 def test_other_tools_can_read_what_is_written(spark, tmp_path):
     table = pages(spark, [(7, "http://a.example/é\r\nX: y", "<p>")])
     warc.write_warc(table, str(tmp_path), captured_at=datetime(2024, 3, 9, tzinfo=UTC))
