@@ -12,6 +12,7 @@ from netlapse.sources.paths import SharedPath
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 _SALT = "join_salt"
+_MAX_DIMENSION_COPIES = 1024
 
 # Buckets of 2**n seconds: about 4 hours, 18 hours, 3 days, 24 days, a year, and all of time.
 _BUCKET_BITS = (14, 16, 18, 21, 25, 63)
@@ -102,6 +103,24 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str
+) -> DataFrame:
+    """`join_null_safe` with a table that does not grow with the rows, which may be a stream.
+
+    A dimension that is too large to broadcast is repeated instead, so that rows with the same keys
+    can be spread over the tasks by their `salt_by` columns, if any.
+    """
+    if _is_small(dimension):
+        return join_null_safe(rows, F.broadcast(dimension), keys, how)
+    if not salt_by:
+        return join_null_safe(rows, dimension, keys, how)
+    salts = min(shuffle_partitions(rows), _MAX_DIMENSION_COPIES)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_by), salts))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return join_null_safe(salted, copies, [*keys, _SALT], how).drop(_SALT)
+
+
 def join_covering(
     rows: DataFrame, intervals: DataFrame, seconds: Column, on: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netlapse.conventions import PLACE, RATES, SUBDIVISION
-from netlapse.operators.joins import broadcast_if_small, join_null_safe
+from netlapse.operators.joins import join_dimension
 from netlapse.operators.selection import adjust_city, drop_null_keys, usable_rows
 
 
@@ -28,8 +28,9 @@ def distinct_lines(region_map: DataFrame) -> DataFrame:
 
 
 def join_on_subdivision(rows: DataFrame, by_key: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows to a table derived from the map."""
-    return join_null_safe(rows, broadcast_if_small(by_key), SUBDIVISION, how)
+    """Join rows to a table derived from the map, without gathering a subdivision in one task."""
+    finer_keys = [name for name in ("datetime", "city") if name in rows.columns]
+    return join_dimension(rows, by_key, SUBDIVISION, finer_keys, how)
 
 
 def in_regions(rows: DataFrame, region_map: DataFrame, how: str = "inner") -> DataFrame:

@@ -6,11 +6,11 @@ from zoneinfo import ZoneInfo
 import pytest
 from pyspark.sql import functions as F
 
-from netlapse.operators import joins, metrics, selection
+from netlapse.operators import joins, metrics, regions, selection
 from netlapse.plans.loading import telemetry_table
 from netlapse.queries import models, outages, publishing
 from netlapse.sources.tables import Tables
-from tests.builders import at, frame, row, ts, values
+from tests.builders import at, frame, region_map, row, ts, values
 from tests.comparison import assert_same_rows, run_sql
 from tests.plans import plan_of, telemetry_scans
 from tests.sql_equivalents import SQL_OF
@@ -73,6 +73,17 @@ def test_one_huge_subdivision_is_counted_by_all_tasks(spark, configure):
     assert [count for _, count in values(per_task)] == pytest.approx([1000] * 4, rel=0.1)
 
 
+def test_one_huge_subdivision_meets_a_large_map_in_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "16")
+    rows = frame(spark, [row(number % 50, f"Town {number // 50}") for number in range(4000)])
+    matched = regions.in_regions(rows, region_map(spark, ("XA", "01", None, "1")))
+    per_task = [count for _, count in values(matched.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 4000
+    assert max(per_task) < 4000 / 3
+
+
 def test_the_worst_cities_are_preselected_in_each_task(spark, awkward_dir):
     plan = plan_of(outages.worst_cities_daily(spark, awkward_dir))
     assert re.search("WindowGroupLimit .* 10, Partial", plan)
@@ -81,7 +92,7 @@ def test_the_worst_cities_are_preselected_in_each_task(spark, awkward_dir):
 @pytest.mark.parametrize(
     ("query", "salted_joins"),
     [
-        (publishing.publish_outage_series, 0),
+        (publishing.publish_outage_series, 2),
         (models.robust_country_rates, 10),
         (models.city_mix_adjusted_rates, 10),
     ],
