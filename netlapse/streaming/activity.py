@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from netlapse.conventions import PLACE, PLACE_BY_CITY, SUBDIVISION
 from netlapse.functions.measures import finite
 from netlapse.functions.times import HOUR, MICROS, iso_day, micros_between
+from netlapse.operators.joins import broadcast_if_small
 from netlapse.operators.regions import in_regions
 from netlapse.operators.selection import time_span, usable_rows
 from netlapse.operators.timeline import merge_stretches, short_stretches
+from netlapse.sources.scratch import materialize
 from netlapse.sources.stored import Mark
 from netlapse.streaming.job import StreamJob
 
@@ -22,7 +24,8 @@ MAX_GAP_SECONDS = 6 * HOUR
 class CitySessions(StreamJob):
     """Each place's sessions: its stretches of reporting without a gap over `max_gap` seconds.
 
-    Sessions are filed under their last day, so those that ended before a batch are not read.
+    Sessions are filed under their last day, so those that ended before a batch are not read. A day
+    is rewritten only if the batch extends one of its sessions.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = MAX_GAP_SECONDS):
@@ -39,7 +42,6 @@ class CitySessions(StreamJob):
         return usable_rows(stream).select("datetime", *PLACE, "proportion_timeout")
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        days = self._days_in_reach(batch)
         arrived = short_stretches(
             batch,
             PLACE,
@@ -47,6 +49,10 @@ class CitySessions(StreamJob):
             F.count("*").alias("row_count"),
             F.max(finite("proportion_timeout")).alias("max_timeout"),
         )
+        days = []
+        if self.sessions.days():
+            arrived = materialize(arrived)
+            days = self._days_touched(arrived)
         stored = self.sessions.read(days)
         merged = merge_stretches(
             stored.unionByName(arrived),
@@ -60,10 +66,21 @@ class CitySessions(StreamJob):
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _days_in_reach(self, batch: DataFrame) -> list[str]:
-        """The days of the stored sessions that end late enough for a row of the batch to join."""
-        span = time_span(batch) if self.sessions.days() else None
-        return self.sessions.days(since=iso_day(span[0] - self._max_gap)) if span else []
+    def _days_touched(self, arrived: DataFrame) -> list[str]:
+        """The days of the stored sessions that are close enough to a new stretch to join it."""
+        span = time_span(arrived.select(F.col("first_seen").alias("datetime")))
+        if not span:
+            return []
+        in_reach = self.sessions.read(self.sessions.days(since=iso_day(span[0] - self._max_gap)))
+        place = F.struct(*PLACE_BY_CITY)
+        new = arrived.select(F.struct(place.alias("place"), "first_seen", "last_seen").alias("new"))
+        joins_it = [
+            place == F.col("new.place"),
+            micros_between("last_seen", "new.first_seen") <= self._max_gap * MICROS,
+            micros_between("new.last_seen", "first_seen") <= self._max_gap * MICROS,
+        ]
+        touched = in_reach.join(broadcast_if_small(new), joins_it, "left_semi")
+        return self.sessions.periods_of(touched)
 
 
 class SilenceAlerts(StreamJob):

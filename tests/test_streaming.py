@@ -224,6 +224,18 @@ def test_a_late_row_joins_sessions_across_days(spark, tmp_path):
     assert job.sessions.read(["2024-03-07"]).inputFiles() == long_over
 
 
+def test_a_very_late_row_rewrites_only_the_day_of_its_session(spark, tmp_path):
+    job = CitySessions(spark, str(tmp_path / "job"))
+    daily = [row(24 * day, city) for day in range(5) for city in (None, "")]
+    before = set(job.drain(deliver(tmp_path / "arriving", daily)).inputFiles())
+    sessions = job.drain(deliver(tmp_path / "arriving", [row(18, None)]))
+    changed = before ^ set(sessions.inputFiles())
+    assert changed and all("2024-03-10" in file for file in changed)
+    assert sessions.count() == len(daily)
+    extended = values(sessions.where("row_count = 2"), "city", "first_seen", "last_seen")
+    assert extended == [(None, at(18), at(24))]
+
+
 def test_a_running_job_takes_each_file_however_old_and_leaves_no_working_space(spark, tmp_path):
     job, source = DropRedeliveries(spark, str(tmp_path / "job")), tmp_path / "arriving"
     before = set(os.listdir(shared_folder(spark)))
