@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "1m",
         "spark.log.level": "ERROR",
     }
-    session = build_session("local[4]", settings)
+    # Four threads, and as on a cluster a failed task gets another attempt.
+    session = build_session("local[4,2]", settings)
     yield session
     session.stop()
 
