@@ -199,10 +199,14 @@ def _write_file(folder: str, name: str, chunks: Iterator[bytes]) -> None:
     files, folder = _located(folder)
     files.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    with files.open_output_stream(draft) as stream:
-        for chunk in itertools.chain([first], chunks):
-            stream.write(chunk)
-    files.move(draft, f"{folder}/{name}")
+    try:
+        with files.open_output_stream(draft) as stream:
+            for chunk in itertools.chain([first], chunks):
+                stream.write(chunk)
+        files.move(draft, f"{folder}/{name}")
+    finally:
+        if files.get_file_info(draft).is_file:
+            files.delete_file(draft)
 
 
 def _read_split(path: str, length: int, start: int, split_bytes: int) -> Iterator[pa.RecordBatch]:
