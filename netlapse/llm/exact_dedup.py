@@ -5,7 +5,9 @@ so null, empty and blank texts form one group. Of equal texts, the row with the
 stays, then the one with the smallest id; a null id comes last. No documents give no rows.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ def exact_duplicates(
     documents are equal. Rows that repeat an id and a text all count, and get the same result.
 
     Args:
-        fan_in: how many runs are merged into one at each level.
+        fan_in: how many runs are merged into one at the first level; see `subtree_sizes`.
         digest_bits: the length of the digests. Fewer bits only mean more texts to compare.
     """
     verdicts = _verdicts(documents, fan_in, digest_bits)
@@ -48,6 +50,19 @@ def drop_exact_duplicates(documents: DataFrame, fan_in: int = FAN_IN) -> DataFra
     return alone.union(chosen.dropDuplicates(list(_ROW))).select("row.*")
 
 
+def subtree_sizes(runs: int, fan_in: int) -> list[int]:
+    """How many runs a node stands for at the start, and after each exchange.
+
+    The first merge is narrow, because a run may still consist of one key. After it a run has each
+    key once, so every level can be `fan_in` times as wide as the last. That keeps the tree, whose
+    every level is a shuffle, shallow: by default a million runs take four.
+    """
+    sizes = [1, fan_in]
+    while sizes[-1] < runs:
+        sizes.append(sizes[-1] * min(fan_in ** len(sizes), math.ceil(runs / sizes[-1])))
+    return sizes
+
+
 def merge_runs(
     entries: DataFrame,
     keys: Sequence[str],
@@ -57,24 +72,22 @@ def merge_runs(
 ) -> DataFrame:
     """Merge numbered runs until each key is left once, folding its values at every level.
 
-    In exchange `r`, the `fan_in` nodes whose numbers differ only in digit `r` trade entries by that
-    digit of `digest`. Each node sorts what it receives into one run and folds equal keys. Every
-    digest thus climbs a binomial tree, but each tree has its root on another node. No task holds
-    more than a few runs' worth, and a key with very many rows shrinks at each level. Where the
-    values are mere counts, Spark folds them by hashing and saves the sort.
+    In exchange `r`, the nodes whose numbers differ only in digit `r` trade entries by that digit of
+    `digest`. Each node sorts what it receives into one run and folds equal keys. Every digest thus
+    climbs a binomial tree, but each tree has its root on another node. No task holds more than a
+    few runs' worth, and a key with very many rows shrinks at each level. Where the values are mere
+    counts, Spark folds them by hashing and saves the sort.
     """
-    places = [1]
-    while (nodes := places[-1] * fan_in) < runs:
-        places.append(nodes)
 
-    def digit(number: str, place: int) -> Column:
-        return F.pmod(number, place * fan_in) - F.pmod(number, place)
+    def digit(number: str, place: int, next_place: int) -> Column:
+        return F.pmod(number, next_place) - F.pmod(number, place)
 
-    for place in places:
-        partner = F.col("run") - digit("run", place) + digit("digest", place)
+    sizes = subtree_sizes(runs, fan_in)
+    for level in pairwise(sizes):
+        partner = F.col("run") - digit("run", *level) + digit("digest", *level)
         entries = (
             entries.withColumn("run", partner.cast("int"))
-            .repartitionById(nodes, "run")
+            .repartitionById(sizes[-1], "run")
             .sortWithinPartitions(*keys, "run")
             .groupBy(*keys, "run")
             .agg(*(fold(name).alias(name) for name, fold in folds.items()))

@@ -23,7 +23,7 @@ def expected_for(texts):
 
 
 @pytest.mark.parametrize(
-    ("partitions", "fan_in", "digest_bits"), [(1, 4, 64), (7, 2, 64), (5, 3, 2)]
+    ("partitions", "fan_in", "digest_bits"), [(1, 4, 64), (7, 2, 64), (19, 2, 64), (5, 3, 2)]
 )
 def test_any_tree_gives_the_groups_even_if_digests_collide(spark, partitions, fan_in, digest_bits):
     chance = random.Random(partitions)
@@ -33,6 +33,14 @@ def test_any_tree_gives_the_groups_even_if_digests_collide(spark, partitions, fa
     assert values(found) == [*expected_for([*texts, None])]
 
 
+@pytest.mark.parametrize(
+    ("runs", "sizes"),
+    [(1, [1, 4]), (17, [1, 4, 20]), (211, [1, 4, 64, 256]), (10**6, [1, 4, 64, 4096, 1_003_520])],
+)
+def test_the_tree_stays_shallow_and_has_few_more_nodes_than_runs(runs, sizes):
+    assert exact_dedup.subtree_sizes(runs, fan_in=4) == sizes
+
+
 def test_a_key_with_a_third_of_the_rows_is_folded_on_its_way_up(spark):
     digest = F.when(F.col("id") % 3 == 0, 7).otherwise(F.abs(F.xxhash64("id"))).alias("digest")
     entries = spark.range(0, 9000, 1, 9).select(
