@@ -79,11 +79,11 @@ def overlaps(
 
 def sliding_jaccard(one: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
     """At each start, the exact similarity of the sets of the next `width` 32-bit tokens."""
-    union = _distinct_ahead([one, other], width)
-    return (_distinct_ahead([one], width) + _distinct_ahead([other], width) - union) / union
+    union = distinct_ahead([one, other], width)
+    return (distinct_ahead([one], width) + distinct_ahead([other], width) - union) / union
 
 
-def _distinct_ahead(sequences: list[np.ndarray], width: int) -> np.ndarray:
+def distinct_ahead(sequences: list[np.ndarray], width: int) -> np.ndarray:
     """At each start, the distinct tokens in the next `width` positions of aligned sequences.
 
     A token counts for the starts that see it but not its previous occurrence.

@@ -4,13 +4,14 @@ Tokens are word shingles, with A to Z in lower case, and "earlier" means a small
 occurrence of a passage stays, as does text that repeats only within its own document.
 
 1. Each document's subsequences are grouped into compact windows under several hash functions.
-2. Each window is paired with the earliest one that has its signature, never with all of them.
+2. Each window is paired with the earliest one that has its signature, which settles most.
 3. An interval join keeps the stretches where enough hash functions point to the same place.
 4. Those are verified against that place by the exact Jaccard similarity of their shingle sets.
 
-Pieces of a passage in still earlier documents can draw its windows away from its first whole
-occurrence. Unverified stretches that share all their signatures are therefore also compared by
-digest. No exact repeat is missed, and a near repeat is found with high probability.
+Pieces and variants of a passage in still earlier documents can draw its windows away from its true
+source. Unverified stretches that share all their signatures are therefore also compared by digest,
+and those with `min_hashes` signatures from earlier documents are searched among all other holders.
+No exact repeat is missed, nor is a similar stretch that has `min_hashes` signatures of its source.
 """
 
 import zlib
@@ -24,22 +25,30 @@ from pyspark.sql import functions as F
 from netlapse.errors import InputError
 from netlapse.llm.arrays import GOLDEN, Ragged, coverage, find, mix, ranges, run_starts
 from netlapse.llm.blocks import BLOCK_BYTES, Blocks, Facts, short_keys
-from netlapse.llm.compact_windows import Windows, compact_windows, overlaps, sliding_jaccard
+from netlapse.llm.compact_windows import (
+    Windows,
+    compact_windows,
+    distinct_ahead,
+    overlaps,
+    sliding_jaccard,
+)
 from netlapse.llm.corpus import BLANK, WORD, boxed, let, texts, with_computed
+from netlapse.llm.near_repeats import PAGE, near_repeats
 from netlapse.llm.shingles import SHINGLE_WORDS, shingle_hashes
 from netlapse.operators.joins import broadcast_if_small, join_salted
 from netlapse.sources.scratch import materialize, materialize_step
 
 # Source text is fetched in pages of this many starts, so a long source never travels whole.
-_PAGE = 256
+_PAGE = PAGE
 
 # What a stretch of starts is: a likely copy of one source; or one whose signatures all occur in
-# other documents; or one whose signatures all occur in earlier documents.
-_ALIGNED, _SHARED, _PRECEDED = range(3)
+# other documents; or one whose signatures all occur in earlier documents; or one of which either
+# holds for at least `min_hashes` signatures.
+_ALIGNED, _SHARED, _PRECEDED, _PARTLY_SHARED, _PARTLY_PRECEDED = range(5)
 
 _FINDINGS = (
     "doc_id long, text_crc32 long, start long, end long, source_id long, digest long, "
-    "preceded boolean"
+    "preceded boolean, tokens array<long>, fewest long"
 )
 
 
@@ -94,7 +103,10 @@ def repeated_passages(
         stretches = materialize(blocks.take_census(_WindowCensus(settings, blocks.bucket_bits)))
         findings = materialize(_findings(blocks, stretches, settings))
         verified = findings.where(F.col("source_id").isNotNull())
-        passages = _merged(verified.unionByName(_exact_repeats(findings)))
+        known = materialize(_merged(verified.unionByName(_exact_repeats(findings))))
+        runs = findings.where(F.col("fewest").isNotNull())
+        further = near_repeats(runs.where("preceded"), runs.where("NOT preceded"), known, settings)
+        passages = _merged(known.unionByName(further))
         return passages.where(F.col("end") - F.col("start") >= settings.min_words)
 
     return materialize_step(compute)
@@ -180,8 +192,13 @@ class _WindowCensus:
             return pa.table({"doc_id": block["doc_id"].take(row), "kind": kinds} | bounds | source)
 
         found = [stretches(_ALIGNED, first, last, source_id=source_id, source_first=first + shift)]
-        for kind, chosen in ((_SHARED, shared), (_PRECEDED, preceded)):
-            bounds = overlaps(windows.first[chosen], windows.last[chosen], self.settings.hash_count)
+        for kind, chosen, depth in (
+            (_SHARED, shared, self.settings.hash_count),
+            (_PRECEDED, preceded, self.settings.hash_count),
+            (_PARTLY_SHARED, shared, self.settings.min_hashes),
+            (_PARTLY_PRECEDED, preceded, self.settings.min_hashes),
+        ):
+            bounds = overlaps(windows.first[chosen], windows.last[chosen], depth)
             found.append(stretches(kind, *bounds))
         return pa.concat_tables(found, promote_options="default")
 
@@ -207,7 +224,7 @@ class _WindowCensus:
 
 
 def _findings(blocks: Blocks, stretches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Verified passages, which have a `source_id`, and open starts, which have a `digest`."""
+    """Verified passages with a `source_id`, open starts with a `digest`, and runs of `tokens`."""
     aligned = _with_source_tokens(blocks, stretches.where(F.col("kind") == _ALIGNED), settings)
     others = stretches.where(F.col("kind") != _ALIGNED).drop("source_first")
     rows = aligned.unionByName(others, allowMissingColumns=True)
@@ -280,12 +297,14 @@ class _Examination:
 
         differences = np.flatnonzero(ours != theirs.values)
         differing = coverage(np.maximum(differences - width + 1, 0), differences + 1, len(ours))
-        shared, preceded = (
+        shared, preceded, partly_shared, partly_preceded = (
             coverage(self.first[self.kind == kind], self.last[self.kind == kind] + 1, size) > 0
-            for kind in (_SHARED, _PRECEDED)
+            for kind in (_SHARED, _PRECEDED, _PARTLY_SHARED, _PARTLY_PRECEDED)
         )
         # A start that equals its source is settled, and cannot be a first occurrence either.
-        shared[position[is_start & (differing == 0)]] = False
+        copied = position[is_start & (differing == 0)]
+        shared[copied] = partly_shared[copied] = False
+        partly_preceded[position[similar]] = False
         starts = np.flatnonzero(shared)
         open_starts = self._rows(
             starts, starts + width - 1, digest=self._digests(starts), preceded=preceded[starts]
@@ -294,7 +313,26 @@ class _Examination:
         first, last = self._trimmed(similar, ours, theirs)
         source_id = self.aligned["source_id"].take(theirs.row_at(first))
         verified = self._rows(position[first], position[last], source_id=source_id)
-        return pa.concat_tables([verified, open_starts], promote_options="default")
+        runs = self._runs(partly_shared, preceded=False), self._runs(partly_preceded, preceded=True)
+        return pa.concat_tables([verified, open_starts, *runs], promote_options="default")
+
+    def _runs(self, chosen: np.ndarray, preceded: bool) -> pa.Table:
+        """The tokens of consecutive starts: those that seek a source, or those that can be one."""
+        width, starts = self.settings.width, np.flatnonzero(chosen)
+        in_text = starts - self.shingles.offsets[self.shingles.row_at(starts)]
+        begins = np.flatnonzero(run_starts(starts - np.arange(len(starts))) | (in_text % PAGE == 0))
+        first, counts = starts[begins], np.diff(begins, append=len(starts))
+        lengths = counts + width - 1
+        values = self.shingles.values[ranges(first, lengths)]
+        tokens = Ragged.with_lengths(values.view(np.int64), lengths)
+        sizes = distinct_ahead([values.astype(np.uint32)], width)
+        return self._rows(
+            first,
+            first + lengths - 1,
+            preceded=np.full(len(first), preceded),
+            tokens=tokens.to_lists(),
+            fewest=np.minimum.reduceat(sizes[ranges(tokens.offsets[:-1], counts)], begins),
+        )
 
     def _trimmed(
         self, similar: np.ndarray, ours: np.ndarray, theirs: Ragged

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -110,6 +111,59 @@ def test_earlier_pieces_of_a_passage_do_not_hide_its_repeat(spark):
     assert found_in(spark, [*pieces, PASSAGE, PASSAGE]) == [(15, 0, 60, 14)]
 
 
+def signed_sets(text, settings):
+    """The shingles and the signatures of the stretch at each start."""
+    tokens = settings.shingles(pa.table({"text": [text]}))
+    windows = [*zip(*compact_windows(tokens, settings.width, settings.hash_count))]
+    return [
+        (
+            set(tokens.values[at : at + settings.width].tolist()),
+            {signature for signature, first, _, last in windows if first <= at <= last},
+        )
+        for at in range(len(tokens.values) - settings.width + 1)
+    ]
+
+
+def test_earlier_variants_and_pieces_hide_no_near_repeat(spark, without_broadcasts):
+    settings = PassageSettings(block_bytes=50_000)
+    sources = [prose(number, 50) for number in range(200)]
+    variants = [edited(text, 10, 38) for text in sources[:100]]
+    pieces = [
+        " ".join([prose(f"{number} {at}", 25), *words_of(text)[at : at + 26]])
+        for number, text in enumerate(sources[100:])
+        for at in (0, 12, 24)
+    ]
+    copies = [edited(text, 18 + number % 14) for number, text in enumerate(sources)]
+    texts = [*variants, *pieces, *sources, *copies]
+
+    earlier, expected = [], []
+    for doc_id, text in enumerate(texts):
+        stretches = signed_sets(text, settings)
+        expected += [
+            (doc_id, at, at + 50, source_id)
+            for at, (own, signatures) in enumerate(stretches)
+            for source_id, other, others in earlier
+            if len(signatures & others) >= 3 and len(own & other) >= 0.75 * len(own | other)
+        ]
+        earlier += [(doc_id, *stretch) for stretch in stretches]
+    found = set(found_in(spark, texts, settings))
+    assert len(expected) >= 0.95 * len(copies)
+    assert len(found & set(expected)) == len(expected)
+    assert found <= {(doc_id, 0, 50, doc_id - 200) for doc_id in range(600, 800)}
+
+
+def test_a_source_is_found_behind_many_variants_and_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr("netlapse.llm.near_repeats._TILE_PROBES", 2)
+    monkeypatch.setattr("netlapse.llm.near_repeats._TILE_HOLDERS", 8)
+    template = prose("template", 50)
+    variants = [edited(template, 5 + number % 6, 38 + number // 6) for number in range(36)]
+    copies = [
+        f"{prose(at, 229 + at)} before{at} {edited(template, at)} after{at}" for at in range(18, 31)
+    ]
+    found = found_in(spark, [*variants, template, *copies], PassageSettings(block_bytes=20_000))
+    assert found == [(19 + at, 230 + at, 280 + at, 36) for at in range(18, 31)]
+
+
 def test_no_exact_repeat_is_missed_and_every_cut_is_justified(spark, without_broadcasts):
     chance, settings = random.Random(3), PassageSettings(12, shingle_words=2, block_bytes=3000)
     texts = [prose("stock", 300), "ha " * 40, "ha ho " * 30]
