@@ -21,9 +21,6 @@ from netlapse.sources.scratch import materialize, materialize_step
 REPEAT_WINDOW_WORDS = 8
 SYMBOLS = "[#*$%&|<>]"
 
-# The common words of a language are sought among those with at most this many characters.
-SHORT_WORD_CHARS = 4
-
 # The bulk of any prose: letters that are not capitals, with their accents. Then three more classes:
 # capitals, digits and sentence punctuation. The last two are all other characters, and word gaps.
 _PLAIN = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
@@ -63,24 +60,21 @@ def language_references(
     `min_documents`. The row with a null `lang` holds the characters of all languages together.
 
     Returns:
-        `lang`, `character_shares`, its `common_words`, and `word_shares`, whose last entry is for
-        all other words.
+        `lang`, `character_shares`, its `common_words` in lower case, and `word_shares`, whose last
+        entry is for all other words.
     """
-    rows = _with_words(texts(documents, _language(documents)))
+    rows = texts(documents, _language(documents)).withColumn("digest", F.xxhash64("text", "lang"))
     variety = F.size(F.array_distinct("words"))
-    prose = rows.where(variety >= F.greatest(F.lit(min_words), F.col("n_words") / 5))
+    is_prose = variety >= F.greatest(F.lit(min_words), F.col("n_words") / 5)
 
     def compute() -> DataFrame:
-        profiles = prose.select(
-            "lang",
-            "n_words",
-            F.xxhash64("text").alias("digest"),
-            _character_shares().alias("shares"),
-            F.array_join(_short_words(), " ").alias("short_words"),
-        )
-        profiles = materialize(profiles.dropDuplicates(["digest", "lang"]))
-        characters = _usual_characters(profiles).where(F.col("documents") >= min_documents)
-        usual_words = _usual_words(profiles.where(F.isnotnull("lang")), common_words)
+        shares = F.when(is_prose, _character_shares()).alias("shares")
+        profiles = _with_words(rows).select("lang", "n_words", "digest", shares)
+        profiles = materialize(profiles.groupBy(profiles.columns).agg(F.count("*").alias("copies")))
+        prose = profiles.where(F.isnotnull("shares"))
+        characters = _usual_characters(prose).where(F.col("documents") >= min_documents)
+        distinct = _distinct_prose(rows.where(F.isnotnull("lang")), profiles)
+        usual_words = _usual_words(distinct, prose, common_words)
         return characters.drop("documents").join(usual_words, "lang", "left")
 
     return materialize_step(compute)
@@ -142,8 +136,14 @@ def _with_words(rows: DataFrame) -> DataFrame:
     )
 
 
-def _short_words() -> Column:
-    return F.filter("words", lambda word: F.char_length(word) <= SHORT_WORD_CHARS)
+def _distinct_prose(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each text of prose once. Only the exceptions are listed, which keeps the join small."""
+    is_prose = F.isnotnull("shares")
+    exceptions = profiles.where(~is_prose | (F.col("copies") > 1))
+    exceptions = materialize(exceptions.select("digest", is_prose.alias("is_prose")))
+    single = rows.join(broadcast_if_small(exceptions), "digest", "left_anti")
+    copied = rows.join(broadcast_if_small(exceptions.where("is_prose")), "digest", "left_semi")
+    return single.select("lang", "text").union(copied.select("lang", "text").distinct())
 
 
 def _total(values: Column) -> Column:
@@ -171,8 +171,9 @@ def _character_shares() -> Column:
 def _word_shares() -> Column:
     """The histogram over the reference's common words, and all others as one.
 
-    A word is counted by deleting it from a text of the short words, each between spaces of its
-    own. That is several times as fast as searching an array.
+    A word is counted by deleting it from a text of the words, each between spaces of its own. That
+    is several times as fast as searching an array. Words longer than the longest common one cannot
+    match, and are left out of that text.
     """
 
     def spaced(text: Column) -> Column:
@@ -181,8 +182,12 @@ def _word_shares() -> Column:
     def count(text: Column, word: Column) -> Column:
         return (F.octet_length(text) - F.octet_length(F.replace(text, word))) / F.octet_length(word)
 
+    candidates = let(
+        F.array_max(F.transform("common_words", lambda word: F.char_length(word))),
+        lambda longest: F.filter("words", lambda word: F.char_length(word) <= longest),
+    )
     counts = let(
-        spaced(F.array_join(_short_words(), "  ")),
+        spaced(F.lower(F.array_join(candidates, "  "))),
         lambda text: F.transform("common_words", lambda word: count(text, spaced(word))),
     )
     return _shares(let(counts, lambda each: F.array_append(each, F.col("n_words") - _total(each))))
@@ -200,12 +205,12 @@ def _usual_characters(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _usual_words(profiles: DataFrame, common_words: int) -> DataFrame:
+def _usual_words(prose: DataFrame, profiles: DataFrame, common_words: int) -> DataFrame:
     """Spark ranks within each task first, so a language's whole vocabulary never meets in one."""
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (
-        profiles.where(F.col("short_words") != "")
-        .select("lang", F.explode(F.split("short_words", " ")).alias("word"))
+        prose.select("lang", F.explode(F.split(F.lower("text"), BLANK)).alias("word"))
+        .where(F.col("word") != "")
         .groupBy("lang", "word")
         .count()
         .withColumn("rank", rank)

@@ -69,6 +69,26 @@ def test_references_describe_the_prose_and_not_the_spam(references):
     assert by_language["en"].character_shares[4] == 0
 
 
+def test_common_words_are_counted_at_any_length_and_case(spark):
+    def with_long_word(seed):
+        words = words_of(prose(seed, 200))
+        words[::2] = ["Überhaupt", "überhaupt"] * 50
+        return " \n".join(words)
+
+    texts = [with_long_word(number) for number in range(12)]
+    rows = [(0, text, "en") for text in [*texts, texts[0], texts[0], "again " * 5000]]
+    references = quality.language_references(documents(spark, rows))
+    counts = Counter(word.lower() for text in texts for word in words_of(text))
+    top = sorted(counts, key=lambda word: (-counts[word], word))[:24]
+    found = references.where("lang = 'en'").first()
+    assert found.common_words == top
+    assert found.word_shares[:-1] == pytest.approx([counts[word] / counts.total() for word in top])
+
+    table = documents(spark, [(0, with_long_word("judged"), "en"), (1, prose("judged", 200), "en")])
+    verdicts = quality.judge_quality(table, references)
+    assert values(verdicts, "doc_id", "reason") == [(0, None), (1, "words")]
+
+
 def test_each_kind_of_junk_is_rejected_for_its_reason(spark, references):
     text = prose("judged", 300)
     cases = [
