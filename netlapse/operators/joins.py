@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,10 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 _SALT = "join_salt"
 _MAX_DIMENSION_COPIES = 1024
 
+# This many telemetry rows take about 100 MB in a task's hash table.
+_ROWS_PER_RANGE = 500_000
+_RANGE_SALTS = 2**16
+
 # Buckets of 2**n seconds: about 4 hours, 18 hours, 3 days, 24 days, a year, and all of time.
 _BUCKET_BITS = (14, 16, 18, 21, 25, 63)
 
@@ -45,6 +50,31 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(shuffle_partitions(table), *keys)
 
 
+def distinct_in_ranges(
+    rows: DataFrame, ordered_by: str, known: DataFrame | None = None
+) -> DataFrame:
+    """The distinct rows that are not `known`, each task holding a range of one column.
+
+    One shuffle thus serves both the comparison and a write that is divided by that column. The
+    ranges grow in number rather than in size, and a frequent value is spread over several. Only
+    equal rows always meet in one task. The input is read three times: counted, sampled and sent.
+    """
+    columns, flagged = rows.columns, rows.withColumn("is_known", F.lit(False))
+    if known is not None:
+        flagged = flagged.unionByName(known.withColumn("is_known", F.lit(True)))
+    salted = flagged.withColumn(_SALT, F.pmod(F.hash(*columns), _RANGE_SALTS))
+    needed = ceil(flagged.count() / _ROWS_PER_RANGE)
+    # Without a number of tasks, Spark may join small ranges.
+    tasks = [needed] if needed > shuffle_partitions(rows) else []
+    return (
+        salted.repartitionByRange(*tasks, ordered_by, _SALT)
+        .groupBy(*columns, _SALT)
+        .agg(F.max("is_known").alias("is_known"))
+        .where(~F.col("is_known"))
+        .select(*columns)
+    )
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from netlapse.operators.joins import broadcast_if_small, join_null_safe
+from netlapse.operators.joins import broadcast_if_small, distinct_in_ranges
 from netlapse.operators.selection import usable_rows
 from netlapse.plans.loading import ingest, ingest_summary, merge_load
 from netlapse.sources import schemas
@@ -64,19 +64,20 @@ class DropRedeliveries(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.observations = self._table("observations", _OBSERVATION, **BY_HOUR)
+        # New rows come in ranges of time, so they make few files without another shuffle.
+        layout = BY_HOUR | {"compact": False}
+        self.observations = self._table("observations", _OBSERVATION, **layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream)
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        new = batch.distinct()
+        passed = None
         if self.observations.days():
             cells = materialize(batch.select("datetime", "country").distinct())
             passed = self.observations.read(self.observations.periods_of(cells))
             passed = passed.join(broadcast_if_small(cells), cells.columns, "left_semi")
-            new = join_null_safe(new, passed, _OBSERVATION.names, "left_anti")
-        self.observations.append(new, mark)
+        self.observations.append(distinct_in_ranges(batch, "datetime", passed), mark)
 
     def result(self) -> DataFrame:
         return self.observations.read()

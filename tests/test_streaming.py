@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from netlapse.operators.series import last_sent_points
 from netlapse.plans.series_store import Feed
@@ -197,6 +198,32 @@ def test_a_load_neither_rereads_nor_rewrites_other_hours(spark, tmp_path, kind):
     assert job.result().count() == 5
 
 
+def test_observations_are_shuffled_once_per_load(spark, tmp_path, written_plans):
+    job = DropRedeliveries(spark, str(tmp_path / "job"))
+    for rows in ([row(0), row(0, loaded=5), row(1)], [row(1, loaded=9), row(2)]):
+        result = job.drain(deliver(tmp_path / "arriving", rows))
+        assert written_plans[-1].count(" Exchange ") == 1
+    assert values(result, "datetime") == [(at(0),), (at(1),), (at(2),)]
+
+
+def test_a_crowded_hour_is_shared_by_as_many_tasks_as_it_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("netlapse.operators.joins._ROWS_PER_RANGE", 1000)
+    rows = [row(0, None, number / 4000) for number in range(4000)]
+    job = DropRedeliveries(spark, str(tmp_path / "job"))
+    result = job.drain(deliver(tmp_path / "arriving", rows * 2))
+    per_file = [count for _, count in values(result.groupBy(F.input_file_name()).count())]
+    assert (len(per_file), sum(per_file)) == (8, 4000)
+    assert max(per_file) < 1000
+
+
+def test_redelivered_nulls_nans_and_signed_zeros_are_recognised(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("netlapse.operators.joins._ROWS_PER_RANGE", 1)
+    job = DropRedeliveries(spark, str(tmp_path / "job"))
+    for zero in (0.0, -0.0):
+        rows = [row(0, city, rate) for city in (None, "") for rate in (None, float("nan"), zero)]
+        assert job.drain(deliver(tmp_path / "arriving", rows)).count() == 6
+
+
 def test_an_alert_opens_closes_splits_and_is_withdrawn(spark, tmp_path):
     job = SilenceAlerts(spark, str(tmp_path / "job"), region_map(spark, ("XA", "01", None, "1")))
 
