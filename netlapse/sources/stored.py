@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructType
 from netlapse.conventions import DAY_PARTITION
 from netlapse.errors import InputError
 from netlapse.functions.times import on_calendar, utc_day, utc_hour
+from netlapse.session import configured
 from netlapse.sources.paths import SharedPath
 from netlapse.sources.schemas import no_rows
 from netlapse.sources.scratch import materialize
@@ -25,6 +26,10 @@ from netlapse.sources.scratch import materialize
 _WRITE_PREFIX = "write_id=w"
 _HOUR_PARTITION = "utc_hour"
 
+# By default a task sorts all its rows by period before it writes any, and a full input split then
+# spills several times its size. With a file open per period, it sorts only beyond 32 periods.
+_FILE_PER_PERIOD = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class Mark(NamedTuple):
     """How far a writer has come. It is saved with the rows, so a step is applied only once."""
@@ -172,7 +177,9 @@ class StoredTable:
             rows = rows.withColumns(partitions)
         if self._compact:
             rows = rows.hint("rebalance", *partitions)
-        rows.write.parquet(f"{self._data}/{write}", partitionBy=list(partitions))
+        # Rebalanced tasks are small enough to sort in memory.
+        with configured(rows.sparkSession, {} if self._compact else _FILE_PER_PERIOD):
+            rows.write.parquet(f"{self._data}/{write}", partitionBy=list(partitions))
         return self._periods_in(write)
 
     def _periods_in(self, write: str) -> list[str]:

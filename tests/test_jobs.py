@@ -4,6 +4,7 @@ import random
 import time
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from netlapse.conventions import POINT, RATES
@@ -146,6 +147,29 @@ def test_ingest_stores_by_day_and_quarantines_the_rest_once(spark, tmp_path):
     assert values(quarantine.read(), "outcome") == [("no_country",)] * 2 + [("no_datetime",)]
 
 
+def test_ingest_neither_sorts_nor_shuffles_a_delivery(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, partitionBy):
+        # The sort that Spark adds to a divided write shows only in the plan of an insert.
+        if partitionBy:
+            writer._df.limit(0).write.saveAsTable("by_day", partitionBy=partitionBy)
+            explained = spark.sql("EXPLAIN INSERT INTO by_day TABLE {rows}", rows=writer._df)
+            plans.append(explained.first()[0])
+            spark.sql("DROP TABLE by_day")
+        write(writer, path, partitionBy=partitionBy)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    settings = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    delivery = frame(spark, [row(24 * day) for day in range(40)] * 3).coalesce(1)
+    table = loading.telemetry_table(spark, str(tmp_path / "telemetry"))
+    loading.ingest(delivery, table, *stored(spark, tmp_path, "quarantine"), Mark("history"))
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan and "Exchange" not in plan
+    assert (len(table.days()), values(table.read())) == (40, values(delivery))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == settings
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_merged_loads_depend_on_neither_their_cut_nor_their_order(spark, tmp_path, seed):
     rows = [row(0, "Restated", 0.75, loaded=1), row(0, "Restated", 0.25, loaded=2)] * 2
