@@ -14,11 +14,12 @@ from typing import TYPE_CHECKING
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from netlapse.llm.arrays import Ragged, coverage, ranges, release_memory, running_totals
-from netlapse.operators.joins import broadcast_if_small, join_salted, shuffle_partitions, spread
+from netlapse.operators.joins import broadcast_if_small, join_counted, shuffle_partitions, spread
 from netlapse.sources.scratch import materialize
 
 if TYPE_CHECKING:
@@ -91,11 +92,12 @@ def _with_holders(runs: DataFrame, held: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id"),
         F.min("fewest").alias("fewest"),
     )
-    facts = materialize(facts.where(F.col("count") > 1))
     tokens = runs.select("doc_id", "start", F.posexplode("tokens").alias("place", "token"))
     earlier = (
-        join_salted(tokens, facts, ["token"], "doc_id")
+        join_counted(tokens, facts.where(F.col("count") > 1), ["token"], "doc_id")
         .where(F.col("first_id") < F.col("doc_id"))
+        # A run's tokens lie in different tasks, so lists built before the shuffle save little.
+        .repartition("doc_id", "start")
         .groupBy("doc_id", "start")
         .agg(F.collect_list(F.struct("place", "count", "fewest")).alias("earlier"))
     )
@@ -222,7 +224,7 @@ def _matches(probes: pa.Table, holders: pa.Table, settings: "PassageSettings") -
         np.searchsorted(holders["tile"].to_numpy(), probes["tile"].to_numpy(), side)
         for side in ("left", "right")
     )
-    fewest = holders["fewest"].to_numpy()
+    fewest, is_first = holders["fewest"].to_numpy(), _first_occurrences(ours)
 
     def in_chunks(rows: np.ndarray) -> list[np.ndarray]:
         size = max(_CELLS // len(span) ** 2, 1)
@@ -234,12 +236,17 @@ def _matches(probes: pa.Table, holders: pa.Table, settings: "PassageSettings") -
         places = begin + span
         return contexts.values[np.minimum(places, stop - 1)], places[:, width - 1 :] < stop
 
+    def per_start(chosen: np.ndarray) -> np.ndarray:
+        totals = chosen.cumsum(axis=1)
+        return totals[:, width - 1 :] - totals[:, :width] + chosen[:, :width]
+
     def within_reach(rows: np.ndarray) -> np.ndarray:
         """Those that could be similar if all tokens of the other context were in one stretch."""
         own, other = ours[rows].astype(np.int16), contexts_in_turn(rows)[0].astype(np.int16)
         present = (own[:, None, :] == other[:, :, None]).any(axis=1)
-        totals = present.cumsum(axis=1)
-        common = totals[:, width - 1 :] - totals[:, :width] + present[:, :width]
+        # The second bound is for repetitive text, whose few tokens fill many places.
+        lacking = per_start(is_first[rows] & ~present)
+        common = np.minimum(per_start(present), sizes[rows] - lacking)
         union = np.maximum(sizes[rows], 1) + np.maximum(fewest[turn[rows], None] - common, 0)
         return rows[(is_open[rows] & (common / union >= settings.threshold)).any(axis=1)]
 
@@ -258,6 +265,14 @@ def _matches(probes: pa.Table, holders: pa.Table, settings: "PassageSettings") -
     return pa.table(dict(zip(_MATCH_COLUMNS, np.unique(np.concatenate(found, axis=1), axis=1))))
 
 
+def _first_occurrences(contexts: np.ndarray) -> np.ndarray:
+    """By context and place, whether no earlier place has the same token."""
+    order = np.argsort(contexts, axis=1, kind="stable")
+    ordered, is_first = np.take_along_axis(contexts, order, axis=1), np.ones(contexts.shape, bool)
+    np.put_along_axis(is_first, order[:, 1:], ordered[:, 1:] != ordered[:, :-1], axis=1)
+    return is_first
+
+
 def _similar(
     ours: np.ndarray,
     is_open: np.ndarray,
@@ -270,26 +285,52 @@ def _similar(
     Returns the pair and start of each similar one, and its first and last common token.
     """
     width = settings.width
-    our_sets, their_sets = _sets(ours, width), _sets(theirs, width).transpose(0, 2, 1)
-    in_theirs = (ours[:, :, None] == theirs[:, None, :]).astype(np.float32) @ their_sets
-    common = our_sets @ in_theirs * is_whole[:, None, :]
-    union = our_sets.sum(axis=2, keepdims=True) + their_sets.sum(axis=1, keepdims=True) - common
+    our_labels, their_labels, counts_from = _labelled(ours, theirs, width)
     pair, start = np.nonzero(is_open)
-    similarity = np.divide(common[pair, start], union[pair, start], dtype=np.float64)
+    stretches = sliding_window_view(our_labels, width, axis=1)[pair, start]
+    in_ours = _sets(stretches)
+    is_shared = np.take_along_axis(in_ours, their_labels[pair], axis=1)
+    common = _distinct_per_start(counts_from[pair], is_shared, width)
+    their_sizes = _distinct_per_start(counts_from, np.ones(theirs.shape, bool), width)
+    union = in_ours.sum(axis=1, keepdims=True) + their_sizes[pair] - common
+    similarity = common * is_whole[pair] / union
     is_similar = similarity.max(axis=1) >= settings.threshold
     pair, start, best = pair[is_similar], start[is_similar], similarity[is_similar].argmax(axis=1)
-    is_common = in_theirs[pair[:, None], start[:, None] + np.arange(width), best[:, None]] > 0
+    in_theirs = _sets(sliding_window_view(their_labels, width, axis=1)[pair, best])
+    is_common = np.take_along_axis(in_theirs, stretches[is_similar], axis=1)
     first, last = is_common.argmax(axis=1), width - 1 - is_common[:, ::-1].argmax(axis=1)
     return pair, start, start + first, start + last
 
 
-def _sets(contexts: np.ndarray, width: int) -> np.ndarray:
-    """By context, start and place: 1 where a token occurs first in the stretch at that start."""
-    order = np.argsort(contexts, axis=1, kind="stable")
-    ordered = np.take_along_axis(contexts, order, axis=1)
-    row, twin = np.nonzero(ordered[:, 1:] == ordered[:, :-1])
-    place, start = np.arange(contexts.shape[1]), np.arange(width)[:, None]
-    sets = np.empty((len(contexts), width, len(place)), np.float32)
-    sets[:] = (start <= place) & (place < start + width)
-    sets[row, :, order[row, twin + 1]] *= start.T > order[row, twin][:, None]
+def _labelled(ours: np.ndarray, theirs: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Both contexts with the distinct tokens of each pair numbered from 0.
+
+    Also returns, for each of their places, the first start whose stretch holds that place but no
+    earlier one with the same token.
+    """
+    span, both = ours.shape[1], np.hstack([ours, theirs])
+    order = np.argsort(both, axis=1, kind="stable")
+    ordered = np.take_along_axis(both, order, axis=1)
+    differs = ordered[:, 1:] != ordered[:, :-1]
+    labels = np.zeros(both.shape, np.int64)
+    np.put_along_axis(labels, order[:, 1:], differs.cumsum(axis=1), axis=1)
+    counts_from = np.tile(np.maximum(np.arange(span) - width + 1, 0), (len(both), 1))
+    row, twin = np.nonzero(~differs & (order[:, :-1] >= span))
+    previous, place = order[row, twin] - span, order[row, twin + 1] - span
+    counts_from[row, place] = np.maximum(previous + 1, place - width + 1)
+    return labels[:, :span], labels[:, span:], counts_from
+
+
+def _sets(stretches: np.ndarray) -> np.ndarray:
+    """By stretch and label, whether it has that token. Two contexts span under four stretches."""
+    sets = np.zeros((len(stretches), 4 * stretches.shape[1]), bool)
+    np.put_along_axis(sets, stretches, True, axis=1)
     return sets
+
+
+def _distinct_per_start(counts_from: np.ndarray, chosen: np.ndarray, width: int) -> np.ndarray:
+    """By context and start, the distinct tokens at the chosen places of the stretch."""
+    cells = counts_from + np.arange(len(chosen))[:, None] * chosen.shape[1]
+    changes = np.bincount(cells[chosen], minlength=chosen.size).reshape(chosen.shape)[:, :width]
+    changes[:, 1:] -= chosen[:, : width - 1]
+    return changes.cumsum(axis=1)

@@ -35,7 +35,7 @@ from netlapse.llm.compact_windows import (
 from netlapse.llm.corpus import BLANK, WORD, boxed, let, texts, with_computed
 from netlapse.llm.near_repeats import PAGE, near_repeats
 from netlapse.llm.shingles import SHINGLE_WORDS, shingle_hashes
-from netlapse.operators.joins import broadcast_if_small, join_salted
+from netlapse.operators.joins import broadcast_if_small, join_counted, join_salted
 from netlapse.sources.scratch import materialize, materialize_step
 
 # Source text is fetched in pages of this many starts, so a long source never travels whole.
@@ -379,9 +379,13 @@ class _Examination:
 def _exact_repeats(findings: DataFrame) -> DataFrame:
     """The open starts whose digest occurs in an earlier document."""
     starts = findings.where(F.col("digest").isNotNull()).drop("source_id")
-    earliest = starts.groupBy("digest").agg(F.min("doc_id").alias("source_id"))
-    repeats = join_salted(starts.where("preceded"), earliest, ["digest"], "doc_id")
-    return repeats.where(F.col("source_id") < F.col("doc_id"))
+    earliest = (
+        starts.groupBy("digest")
+        .agg(F.min("doc_id").alias("source_id"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
+    )
+    repeats = join_counted(starts.where("preceded"), earliest, ["digest"], "doc_id")
+    return repeats.where(F.col("source_id") < F.col("doc_id")).drop("count")
 
 
 def _merged(passages: DataFrame) -> DataFrame:

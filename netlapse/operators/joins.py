@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlapse.sources.paths import SharedPath
+from netlapse.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 _SALT = "join_salt"
+_FREQUENT_KEY_ROWS = 1024
 _MAX_DIMENSION_COPIES = 1024
 
 # This many telemetry rows take about 100 MB in a task's hash table.
@@ -88,6 +90,25 @@ def join_salted(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str
+) -> DataFrame:
+    """An inner `join_salted` with one lookup row per key, whose `count` estimates its `rows`.
+
+    Only frequent keys then need a salt, so `rows` is read and shuffled once, as long as the list
+    of those keys is small enough to broadcast.
+    """
+    lookup, is_frequent = materialize(lookup), F.col("count") > _FREQUENT_KEY_ROWS
+    frequent = materialize(lookup.where(is_frequent).select(*keys, is_frequent.alias(_SALT)))
+    if not _is_small(frequent):
+        return join_salted(rows, lookup, keys, salt_by)
+    salt = F.when(F.col(_SALT), salt_of(rows, salt_by)).otherwise(0).cast("int")
+    salted = rows.join(F.broadcast(frequent), list(keys), "left").withColumn(_SALT, salt)
+    last_salt = F.when(is_frequent, shuffle_partitions(rows) - 1).otherwise(0)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copies, [*keys, _SALT]).drop(_SALT)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sized_like: DataFrame
 ) -> DataFrame:

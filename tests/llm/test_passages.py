@@ -1,7 +1,9 @@
 """Repeated passages: compact windows, their join, and the cut, against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from netlapse.llm import passages, queries
+from netlapse.llm import near_repeats, passages, queries
 from netlapse.llm.arrays import Ragged, mix
 from netlapse.llm.compact_windows import compact_windows, overlaps, sliding_jaccard
 from netlapse.llm.passages import PassageSettings
@@ -72,6 +74,54 @@ def test_sliding_similarity_is_that_of_the_sets(pairs, width):
     assert sliding_jaccard(one, other, width).tolist() == [len(a & b) / len(a | b) for a, b in sets]
 
 
+@given(st.integers(1, 7), st.integers(1, 12), st.sampled_from([0.3, 0.75, 1]), st.integers(0, 999))
+def test_contexts_are_compared_like_the_sets_of_their_stretches(width, distinct, threshold, seed):
+    chance = np.random.default_rng(seed)
+    ours, theirs = chance.integers(distinct, size=(2, 5, 2 * width - 1)) << 40
+    is_open, is_whole = chance.random((2, 5, width)) < 0.7
+    expected = []
+    for pair, start in zip(*np.nonzero(is_open)):
+        own = ours[pair, start : start + width]
+        others = [set(theirs[pair, at : at + width]) for at in np.flatnonzero(is_whole[pair])]
+        scores = [len(set(own) & other) / len(set(own) | other) for other in others]
+        if max(scores, default=0) >= threshold:
+            common = start + np.flatnonzero(np.isin(own, list(others[np.argmax(scores)])))
+            expected.append((pair, start, common[0], common[-1]))
+    settings = PassageSettings(min_words=width, shingle_words=1, threshold=threshold)
+    assert list(zip(*near_repeats._similar(ours, is_open, theirs, is_whole, settings))) == expected
+
+
+def test_one_open_stretch_needs_less_room_than_a_matrix_of_both_contexts():
+    settings, pairs = PassageSettings(), 50
+    contexts = np.tile(np.arange(2 * settings.width - 1), (pairs, 1))
+    is_whole, is_open = np.ones((pairs, settings.width), bool), contexts[:, : settings.width] == 7
+    tracemalloc.start()
+    try:
+        found = near_repeats._similar(contexts, is_open, contexts, is_whole, settings)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert list(zip(*found)) == [(pair, 7, 7, 6 + settings.width) for pair in range(pairs)]
+    assert peak < pairs * contexts.shape[1] ** 2 * np.float32().nbytes
+
+
+def test_repetitive_near_misses_are_ruled_out_before_the_exact_comparison(monkeypatch):
+    settings, compare = PassageSettings(), Mock(wraps=near_repeats._similar)
+    monkeypatch.setattr(near_repeats, "_similar", compare)
+    loop, own = [1, 2] * 20, list(range(10, 16))
+    probe = {"doc_id": 99, "text_crc32": 0, "start": 0, "tile": 0}
+    probe["tokens"] = np.array(loop + own + [0] * 45, np.int64).tobytes()
+    probe["open"] = np.array([8] + [0] * 45, np.uint16).tobytes()
+    endings = [*np.arange(100, 220).reshape(20, 6).tolist(), own]
+    holders = [
+        {"doc_id": number, "tile": 0, "fewest": 8, "tokens": loop + ending}
+        for number, ending in enumerate(endings)
+    ]
+    found = near_repeats._matches(*map(pa.Table.from_pylist, ([probe], holders)), settings)
+    assert [tuple(match.values()) for match in found.to_pylist()] == [(99, 0, 0, 50, 20)]
+    assert compare.call_count == 1
+
+
 def test_later_occurrences_are_found_to_the_word(spark):
     words = words_of(PASSAGE)
     texts = [

@@ -84,6 +84,20 @@ def test_one_huge_subdivision_meets_a_large_map_in_several_tasks(spark, configur
     assert max(per_task) < 4000 / 3
 
 
+@pytest.mark.parametrize(("limit", "reads"), [(2**20, 1), (0, 2)])
+def test_a_counted_join_spreads_frequent_keys(spark, configure, monkeypatch, limit, reads):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "8")
+    rows = spark.range(4003).withColumn("key", F.greatest(F.col("id") - 3999, F.lit(0)))
+    lookup = spark.createDataFrame([(0, 4000), (1, 1), (3, 1), (4, 1)], "key long, count long")
+    joined = joins.join_counted(rows, lookup, ["key"], "id")
+    assert values(joined) == values(rows.join(lookup, "key"))
+    assert max(count for _, count in values(joined.groupBy(F.spark_partition_id()).count())) < 2000
+    assert plan_of(joined).count(" Range (") == reads
+
+
 def test_the_worst_cities_are_preselected_in_each_task(spark, awkward_dir):
     plan = plan_of(outages.worst_cities_daily(spark, awkward_dir))
     assert re.search("WindowGroupLimit .* 10, Partial", plan)
