@@ -1,13 +1,15 @@
 """Join and partitioning patterns that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 from urllib.parse import unquote
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netlapse.functions.times import HOUR, time_bucket
 from netlapse.sources.paths import SharedPath
 from netlapse.sources.scratch import materialize
 
@@ -19,7 +21,12 @@ _MAX_DIMENSION_COPIES = 1024
 
 # This many telemetry rows take about 100 MB in a task's hash table.
 _ROWS_PER_RANGE = 500_000
+# Smaller ranges are not worth a task and a file of their own.
+_LEAST_ROWS_PER_RANGE = 20_000
+_RANGE = "time_range"
 _RANGE_SALTS = 2**16
+# Hours this far apart are counted as one, so the counts stay few for any span of time.
+_HOUR_SLOTS = 1024
 
 # Buckets of 2**n seconds: about 4 hours, 18 hours, 3 days, 24 days, a year, and all of time.
 _BUCKET_BITS = (14, 16, 18, 21, 25, 63)
@@ -55,28 +62,52 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
 def distinct_in_ranges(
     rows: DataFrame, ordered_by: str, known: DataFrame | None = None
 ) -> DataFrame:
-    """The distinct rows that are not `known`, each task holding a range of one column.
+    """The distinct rows that are not `known`, each task holding a few hours of a time column.
 
     One shuffle thus serves both the comparison and a write that is divided by that column. The
-    ranges grow in number rather than in size, and a frequent value is spread over several. Only
-    equal rows always meet in one task. The input is read three times: counted, sampled and sent.
+    ranges grow in number rather than in size, and a crowded hour is spread over several. Only
+    equal rows always meet in one task. The input is read twice: counted by hour, and sent.
     """
     columns, flagged = rows.columns, rows.withColumn("is_known", F.lit(False))
     if known is not None:
         flagged = flagged.unionByName(known.withColumn("is_known", F.lit(True)))
-    salted = flagged.withColumn(_SALT, F.pmod(F.hash(*columns), _RANGE_SALTS))
-    needed = ceil(flagged.count() / _ROWS_PER_RANGE)
-    # Without a number of tasks, Spark may join small ranges.
-    tasks = [needed] if needed > shuffle_partitions(rows) else []
+    slot = _hour_slot(ordered_by)
+    slot_rows = dict(flagged.groupBy(slot).count().collect())
+    tasks = _range_count(rows, sum(slot_rows.values()), _ROWS_PER_RANGE)
     return (
-        salted.repartitionByRange(*tasks, ordered_by, _SALT)
-        .groupBy(*columns, _SALT)
+        _in_ranges(flagged, columns, slot, slot_rows, tasks)
+        .groupBy(*columns, _RANGE)
         .agg(F.max("is_known").alias("is_known"))
         .where(~F.col("is_known"))
         .select(*columns)
     )
 
 
+def _hour_slot(time: str) -> Column:
+    """The number under which a row's hour is counted. Rows without a time share the first."""
+    return F.coalesce(F.pmod(time_bucket(time, HOUR), _HOUR_SLOTS), F.lit(0))
+
+
+def _range_count(rows: DataFrame, total: int, rows_per_range: int) -> int:
+    """As many ranges as the rows need, and up to the session's tasks while they are worth it."""
+    worthwhile = min(ceil(total / _LEAST_ROWS_PER_RANGE), shuffle_partitions(rows))
+    return max(ceil(total / rows_per_range), worthwhile, 1)
+
+
+def _in_ranges(
+    rows: DataFrame, keys: Sequence[str], slot: Column, slot_rows: Mapping[int, int], tasks: int
+) -> DataFrame:
+    """Line rows up by slot, then by the hash of their keys, and give each task an equal stretch.
+
+    A grouping that includes the added range column needs no further shuffle.
+    """
+    sizes = np.array([slot_rows.get(number, 0) for number in range(_HOUR_SLOTS)])
+    start, size = F.lit(sizes.cumsum() - sizes)[slot], F.lit(sizes)[slot]
+    position = start + size * (F.pmod(F.hash(*keys), _RANGE_SALTS) / _RANGE_SALTS)
+    number = (position * tasks / max(sum(slot_rows.values()), 1)).cast("int")
+    return rows.withColumn(_RANGE, number).repartitionById(tasks, _RANGE)
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -206,6 +206,23 @@ def test_observations_are_shuffled_once_per_load(spark, tmp_path, written_plans)
     assert values(result, "datetime") == [(at(0),), (at(1),), (at(2),)]
 
 
+def test_a_load_of_observations_is_read_only_to_count_and_to_send_it(spark, tmp_path):
+    job = DropRedeliveries(spark, str(tmp_path / "job"))
+    query = job.start(deliver(tmp_path / "arriving", map(row, range(5))))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * 5
+
+
+def test_unusable_loads_and_far_apart_times_lose_no_observation(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("netlapse.operators.joins._ROWS_PER_RANGE", 2)
+    job = DropRedeliveries(spark, str(tmp_path / "job"))
+    unusable = [row(None), row(0, key=(None, None, None))]
+    assert job.drain(deliver(tmp_path / "arriving", unusable)).isEmpty()
+    hours = [-500_000, 0, 0.5, 1024, 500_000]
+    result = job.drain(deliver(tmp_path / "arriving", [*map(row, hours * 2), *unusable]))
+    assert values(result, "datetime") == [(at(hour),) for hour in hours]
+
+
 def test_a_crowded_hour_is_shared_by_as_many_tasks_as_it_needs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("netlapse.operators.joins._ROWS_PER_RANGE", 1000)
     rows = [row(0, None, number / 4000) for number in range(4000)]
