merge_restated_telemetry: merge and store a load with one shuffle

Symptom: Merging 64 MB of telemetry wrote and read 385 MB of shuffle data.
Evidence: The rows were shuffled by time and place (176 MB), which folded away under 5% of them, and then again by hour for the write (209 MB).
Fix: Deal the rows once into ranges of time that serve both the merge and the write; a count beforehand sizes the ranges, spreads crowded hours and finds very frequent keys, which are still folded before they are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1364 -> 1143 s, shuffle 5.02 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.60 GB, longest task 67 -> 22 s, peak JVM execution memory of a task 705 -> 75 MB; at 6 GB of input CPU 4931 -> 4950 s, shuffle 29.95 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 9.31 GB, longest task 61 -> 23 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 1052 -> 1091 s, shuffle 4.26 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.46 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 705 -> 75 MB.

@@ -1,6 +1,6 @@
 """Join and partitioning patterns that several operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 from urllib.parse import unquote
@@ -23,10 +23,14 @@ _MAX_DIMENSION_COPIES = 1024
 _ROWS_PER_RANGE = 500_000
 # Smaller ranges are not worth a task and a file of their own.
 _LEAST_ROWS_PER_RANGE = 20_000
+# A writer holds an open file, with its buffers, for each hour of its range.
+_MEAN_HOURS_PER_RANGE = 8
 _RANGE = "time_range"
 _RANGE_SALTS = 2**16
 # Hours this far apart are counted as one, so the counts stay few for any span of time.
 _HOUR_SLOTS = 1024
+# Keys are counted in this many buckets. A frequent key makes its bucket stand out.
+_KEY_BUCKETS = 1024
 
 # Buckets of 2**n seconds: about 4 hours, 18 hours, 3 days, 24 days, a year, and all of time.
 _BUCKET_BITS = (14, 16, 18, 21, 25, 63)
@@ -73,7 +77,7 @@ def distinct_in_ranges(
         flagged = flagged.unionByName(known.withColumn("is_known", F.lit(True)))
     slot = _hour_slot(ordered_by)
     slot_rows = dict(flagged.groupBy(slot).count().collect())
-    tasks = _range_count(rows, sum(slot_rows.values()), _ROWS_PER_RANGE)
+    tasks = _range_count(rows, sum(slot_rows.values()))
     return (
         _in_ranges(flagged, columns, slot, slot_rows, tasks)
         .groupBy(*columns, _RANGE)
@@ -83,15 +87,45 @@ def distinct_in_ranges(
     )
 
 
+def reduce_in_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
+) -> DataFrame:
+    """`reduce(rows, keys)` after a single shuffle, each task holding a few hours of the key `time`.
+
+    `reduce` must group by all the keys that it is given. The rows are counted first, so that tasks
+    grow in number rather than in size. A key with more rows than a task's share is read apart and
+    left to Spark's usual plan, which folds its rows before it shuffles them.
+    """
+    slot, bucket = _hour_slot(time), F.pmod(F.xxhash64(*keys), _KEY_BUCKETS)
+    labels = rows.select(slot.alias("slot"), bucket.alias("bucket"))
+    counts = labels.groupingSets([["slot"], ["bucket"]], "slot", "bucket").count().collect()
+    slot_rows = {each.slot: each["count"] for each in counts if each.bucket is None}
+    bucket_rows = {each.bucket: each["count"] for each in counts if each.slot is None}
+    total = sum(slot_rows.values())
+    tasks = _range_count(rows, total)
+    share, usual = total / tasks, total / _KEY_BUCKETS
+    crowded_slots = [number for number, count in slot_rows.items() if count > share]
+    crowded_buckets = [number for number, count in bucket_rows.items() if count > usual + share]
+    # With an empty list this is plainly false, and Spark drops that branch with its scan.
+    is_frequent = slot.isin(crowded_slots) & bucket.isin(crowded_buckets)
+    tasks = max(tasks, ceil(len(slot_rows) / _MEAN_HOURS_PER_RANGE))
+    ordinary = _in_ranges(rows.where(~is_frequent), keys, slot, slot_rows, tasks)
+    reduced = reduce(ordinary, [*keys, _RANGE]).drop(_RANGE)
+    return reduced.unionByName(reduce(rows.where(is_frequent), keys))
+
+
 def _hour_slot(time: str) -> Column:
     """The number under which a row's hour is counted. Rows without a time share the first."""
     return F.coalesce(F.pmod(time_bucket(time, HOUR), _HOUR_SLOTS), F.lit(0))
 
 
-def _range_count(rows: DataFrame, total: int, rows_per_range: int) -> int:
+def _range_count(rows: DataFrame, total: int) -> int:
     """As many ranges as the rows need, and up to the session's tasks while they are worth it."""
     worthwhile = min(ceil(total / _LEAST_ROWS_PER_RANGE), shuffle_partitions(rows))
-    return max(ceil(total / rows_per_range), worthwhile, 1)
+    return max(ceil(total / _ROWS_PER_RANGE), worthwhile, 1)
 
 
 def _in_ranges(

@@ -1,11 +1,14 @@
 """The state of the raw telemetry: repeats, missing values, gaps and stray times."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlapse.conventions import PLACE, PLACE_BY_CITY, RATES
 from netlapse.functions.cities import is_withheld
 from netlapse.functions.times import to_epoch, utc_day
+from netlapse.operators.joins import reduce_in_ranges
 from netlapse.operators.metrics import country_totals
 from netlapse.operators.selection import usable_rows
 from netlapse.operators.timeline import running
@@ -71,15 +74,18 @@ def current_rows(telemetry: DataFrame) -> DataFrame:
 def merge_current_rows(rows: DataFrame) -> DataFrame:
     """Reduce rows with `deliveries` to one per time and place, whatever their order.
 
-    Within one load the greater rates win, with null lowest and NaN highest.
+    Within one load the greater rates win, with null lowest and NaN highest. Each task returns only
+    a few hours, so the rows can be stored by hour without another shuffle.
     """
-    return (
-        rows.groupBy(*PLACE_BY_CITY, "datetime")
-        .agg(
+
+    def last_loaded(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return part.groupBy(*keys).agg(
             F.max(F.struct("loaded_at", *RATES)).alias("last"),
             F.sum("deliveries").alias("deliveries"),
         )
-        .select(
-            "datetime", *PLACE, *(f"last.{name}" for name in (*RATES, "loaded_at")), "deliveries"
-        )
+
+    # Time sorts first, so that a writer finishes one hour before it starts the next.
+    keys = ["datetime", *PLACE_BY_CITY]
+    return reduce_in_ranges(rows, keys, "datetime", last_loaded).select(
+        "datetime", *PLACE, *(f"last.{name}" for name in (*RATES, "loaded_at")), "deliveries"
     )

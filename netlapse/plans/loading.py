@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlapse.functions.times import utc_day
+from netlapse.functions.times import HOUR, time_bucket, utc_day
 from netlapse.operators.joins import broadcast_if_small
 from netlapse.operators.messages import compact_messages, invalid_messages
 from netlapse.operators.quality import current_rows, merge_current_rows
@@ -59,9 +59,12 @@ def merge_load(current: StoredTable, load: DataFrame, mark: Mark) -> None:
         keys = ["datetime", "country"]
         cells = broadcast_if_small(materialize(new.select(keys).distinct()))
         touched, others = (stored.join(cells, keys, how) for how in ("left_semi", "left_anti"))
-        return merge_current_rows(touched.unionByName(new)).unionByName(others)
+        # The untouched rows of an hour are gathered, or its files would multiply with the loads.
+        others = others.withColumn("hour", time_bucket("datetime", HOUR)).hint("rebalance", "hour")
+        return merge_current_rows(touched.unionByName(new)).unionByName(others.drop("hour"))
 
-    current.merge(current_rows(load), combine, mark)
+    if not current.has(mark):
+        current.merge(current_rows(load), combine, mark)
 
 
 def load_region_map(

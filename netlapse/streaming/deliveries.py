@@ -13,6 +13,9 @@ from netlapse.streaming.job import BY_HOUR, StreamJob
 
 _OBSERVATION = StructType([field for field in schemas.TELEMETRY if field.name != "loaded_at"])
 
+# Rows that come in ranges of time make few files without another shuffle.
+_BY_HOUR_FROM_RANGES = BY_HOUR | {"compact": False}
+
 
 class Ingest(StreamJob):
     """Store each arriving file once, by day, and quarantine the rows that no run can select."""
@@ -41,7 +44,7 @@ class MergeRestated(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = StructType([*self.source_schema]).add("deliveries", "long")
-        self.current = self._table("current", schema, **BY_HOUR)
+        self.current = self._table("current", schema, **_BY_HOUR_FROM_RANGES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream)
@@ -64,9 +67,7 @@ class DropRedeliveries(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        # New rows come in ranges of time, so they make few files without another shuffle.
-        layout = BY_HOUR | {"compact": False}
-        self.observations = self._table("observations", _OBSERVATION, **layout)
+        self.observations = self._table("observations", _OBSERVATION, **_BY_HOUR_FROM_RANGES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream)

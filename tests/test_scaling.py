@@ -6,7 +6,7 @@ from zoneinfo import ZoneInfo
 import pytest
 from pyspark.sql import functions as F
 
-from netlapse.operators import joins, metrics, regions, selection
+from netlapse.operators import joins, metrics, quality, regions, selection
 from netlapse.plans.loading import telemetry_table
 from netlapse.queries import models, outages, publishing
 from netlapse.sources.tables import Tables
@@ -98,6 +98,35 @@ def test_a_counted_join_spreads_frequent_keys(spark, configure, monkeypatch, lim
     assert plan_of(joined).count(" Range (") == reads
 
 
+def test_a_crowded_hour_is_merged_by_as_many_tasks_as_it_needs(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_RANGE", 1000)
+    rows = frame(spark, [row(0, f"Town {number}") for number in range(5000)])
+    per_task = quality.current_rows(rows).groupBy(F.spark_partition_id()).count()
+    assert [count for _, count in values(per_task)] == pytest.approx([1000] * 5, rel=0.1)
+
+
+def test_a_long_backlog_leaves_each_merging_task_few_hours(spark):
+    merged = quality.current_rows(frame(spark, map(row, range(40))))
+    per_task = merged.groupBy(F.spark_partition_id()).count()
+    assert [count for _, count in values(per_task)] == [8] * 5
+
+
+def test_a_frequent_key_is_folded_where_its_rows_lie(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_RANGE", 1000)
+    city = F.when(F.col("id") % 5 > 0, F.col("id")).alias("city")
+    rows = spark.range(0, 10_000, 1, 4).select(F.lit(at(0)).alias("datetime"), city)
+    per_task = []
+
+    def count_rows(part, keys):
+        per_task.extend(count for _, count in values(part.groupBy(F.spark_partition_id()).count()))
+        return part.groupBy(*keys).count()
+
+    counted = joins.reduce_in_ranges(rows, rows.columns, "datetime", count_rows)
+    assert values(counted) == values(rows.groupBy(rows.columns).count())
+    assert sum(per_task) == 10_000
+    assert max(per_task) <= 1000
+
+
 def test_the_worst_cities_are_preselected_in_each_task(spark, awkward_dir):
     plan = plan_of(outages.worst_cities_daily(spark, awkward_dir))
     assert re.search("WindowGroupLimit .* 10, Partial", plan)

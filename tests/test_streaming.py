@@ -241,6 +241,39 @@ def test_redelivered_nulls_nans_and_signed_zeros_are_recognised(spark, tmp_path,
         assert job.drain(deliver(tmp_path / "arriving", rows)).count() == 6
 
 
+def test_restated_rows_are_merged_and_stored_by_one_shuffle(spark, tmp_path, written_plans):
+    job = MergeRestated(spark, str(tmp_path / "job"))
+    rows = [row(0), row(0, timeout=0.5, loaded=5), row(1)]
+    result = job.drain(deliver(tmp_path / "arriving", rows))
+    (plan,) = written_plans
+    assert (plan.count(" Exchange "), plan.count(" Scan ")) == (1, 1)
+    merged = values(result, "datetime", "proportion_timeout", "deliveries")
+    assert merged == [(at(0), 0.5, 2), (at(1), 0.0, 1)]
+
+
+def test_merging_keeps_null_and_empty_places_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("netlapse.operators.joins._ROWS_PER_RANGE", 4)
+    job = MergeRestated(spark, str(tmp_path / "job"))
+    unusable = [row(None), row(0, key=(None, None, None))]
+    assert job.drain(deliver(tmp_path / "arriving", unusable)).isEmpty()
+    rows = [row(0, None, rate) for rate in (None, float("nan"), 0.5)] * 3
+    rows += [row(0, "", None), row(0, "", None), row(1024, None, 0.25), *unusable]
+    for loads in (1, 2):
+        result = job.drain(deliver(tmp_path / "arriving", rows))
+        merged = values(result, "deliveries", "city", "proportion_timeout")
+        expected = [(loads, None, 0.25), (2 * loads, "", None), (9 * loads, None, float("nan"))]
+        assert repr(merged) == repr(expected)
+
+
+def test_the_files_of_a_merged_hour_do_not_multiply_with_the_loads(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    job = MergeRestated(spark, str(tmp_path / "job"))
+    for country in ("XA", "XB", "XC", "XD"):
+        result = job.drain(deliver(tmp_path / "arriving", [row(0, key=(country, "01", None))]))
+    assert result.count() == 4
+    assert len(result.inputFiles()) <= 2
+
+
 def test_an_alert_opens_closes_splits_and_is_withdrawn(spark, tmp_path):
     job = SilenceAlerts(spark, str(tmp_path / "job"), region_map(spark, ("XA", "01", None, "1")))
 
