telemetry_quality_daily: find repeats with one sort in bounded tasks

Symptom: Tasks held whole input splits and shuffle partitions in hash tables, which spill once the telemetry is large.
Evidence: Grouping 6,072,210 rows by all columns left 6,048,497, yet the three stages held 151, 201 and 118 MB per task.
Fix: Count the keys, shuffle once into ranges that grow in number with the input, and mark exact and key repeats in one sort; only very frequent keys are still grouped, before their shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 869 -> 548 s, shuffle 5.30 -> 3.05 GB, spill 2.32 -> 0.00 GB, read 0.64 -> 0.92 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 839 -> 109 MB; at 6 GB of input CPU 3864 -> 2213 s, shuffle 31.55 -> 18.31 GB, spill 13.90 -> 0.00 GB, read 3.86 -> 5.50 GB, longest task 67 -> 23 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 780 -> 525 s, shuffle 5.02 -> 2.95 GB, spill 2.20 -> 0.00 GB, read 0.64 -> 0.90 GB, longest task 55 -> 11 s, peak JVM execution memory of a task 839 -> 109 MB.

@@ -92,12 +92,14 @@ def reduce_in_ranges(
     keys: Sequence[str],
     time: str,
     reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
+    reduce_frequent: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """`reduce(rows, keys)` after a single shuffle, each task holding a few hours of the key `time`.
 
     `reduce` must group by all the keys that it is given. The rows are counted first, so that tasks
     grow in number rather than in size. A key with more rows than a task's share is read apart and
-    left to Spark's usual plan, which folds its rows before it shuffles them.
+    left to Spark's usual plan, which folds its rows before it shuffles them. Where `reduce` is a
+    window, which cannot be folded, `reduce_frequent` gives an aggregate for such keys.
     """
     slot, bucket = _hour_slot(time), F.pmod(F.xxhash64(*keys), _KEY_BUCKETS)
     labels = rows.select(slot.alias("slot"), bucket.alias("bucket"))
@@ -114,7 +116,7 @@ def reduce_in_ranges(
     tasks = max(tasks, ceil(len(slot_rows) / _MEAN_HOURS_PER_RANGE))
     ordinary = _in_ranges(rows.where(~is_frequent), keys, slot, slot_rows, tasks)
     reduced = reduce(ordinary, [*keys, _RANGE]).drop(_RANGE)
-    return reduced.unionByName(reduce(rows.where(is_frequent), keys))
+    return reduced.unionByName((reduce_frequent or reduce)(rows.where(is_frequent), keys))
 
 
 def _hour_slot(time: str) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netlapse.conventions import PLACE, PLACE_BY_CITY, RATES
@@ -35,7 +35,11 @@ def observed_timestamps(telemetry: DataFrame) -> DataFrame:
 
 
 def daily_quality(telemetry: DataFrame) -> DataFrame:
-    """Repeats and missing or impossible values per day and country, over all rows."""
+    """Repeats and missing or impossible values per day and country, over all rows.
+
+    Nearly all rows are distinct, so grouping them would fill hash tables and fold little. Repeats
+    are found by one sort instead, in tasks of bounded size. Only very frequent keys are grouped.
+    """
     timeout, unreachable = (F.nanvl(rate, F.lit(None).cast("double")) for rate in RATES)
     faults = {
         "null_cities": F.col("city").isNull(),
@@ -45,24 +49,38 @@ def daily_quality(telemetry: DataFrame) -> DataFrame:
         "out_of_range": ~timeout.between(0, 1) | ~unreachable.between(0, 1),
     }
 
+    def count_per_row(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(*part.drop(*keys).columns)
+        number = F.row_number().over(in_order)
+        # Equal rows tie, and all have the rank of the first.
+        repeats = {"exact_repeats": number > F.rank().over(in_order), "key_repeats": number > 1}
+        flags = {"row_count": F.lit(True), **repeats, **faults}
+        return part.select(
+            *keys, *(F.when(flag, 1).otherwise(0).alias(name) for name, flag in flags.items())
+        )
+
     def rows_with(fault: Column) -> Column:
         return F.sum(F.when(fault, F.col("copies")).otherwise(0))
 
-    per_key = (
-        telemetry.groupBy(*telemetry.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("datetime", *PLACE)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("variants"),
-            *(rows_with(fault).alias(name) for name, fault in faults.items()),
+    def count_per_key(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return (
+            part.groupBy(*part.columns)
+            .agg(F.count("*").alias("copies"))
+            .groupBy(*keys)
+            .agg(
+                F.sum("copies").alias("row_count"),
+                (F.sum("copies") - F.count("*")).alias("exact_repeats"),
+                (F.sum("copies") - 1).alias("key_repeats"),
+                *(rows_with(fault).alias(name) for name, fault in faults.items()),
+            )
         )
-    )
-    return per_key.groupBy(utc_day("datetime").alias("day"), "country").agg(
-        F.sum("row_count").alias("row_count"),
-        (F.sum("row_count") - F.sum("variants")).alias("exact_repeats"),
-        (F.sum("row_count") - F.count("*")).alias("key_repeats"),
-        *(F.sum(name).alias(name) for name in faults),
+
+    # A further column that holds maps can be grouped, but not sorted.
+    count = count_per_key if "map<" in telemetry.schema.simpleString() else count_per_row
+    keys = [*PLACE_BY_CITY, "datetime"]
+    counts = reduce_in_ranges(telemetry, keys, "datetime", count, count_per_key)
+    return counts.groupBy(utc_day("datetime").alias("day"), "country").agg(
+        *(F.sum(name).alias(name) for name in counts.drop(*keys).columns)
     )
 
 

@@ -2,13 +2,35 @@
 
 from itertools import product
 
-from netlapse.operators import cities, messages, metrics, run_log, timeliness
+import pytest
+from pyspark.sql import functions as F
+
+from netlapse.operators import cities, messages, metrics, quality, run_log, timeliness
 from netlapse.plans.runs import Run
 from tests.builders import at, frame, message, region_map, request, response, row, ts, values
 
 AN_INSTANT = 1e-7
 
 
+@pytest.mark.parametrize("rows_per_range", [3, 1000])
+@pytest.mark.parametrize("further", ["array(city)", "map('name', city)"])
+def test_repeats_are_counted_among_nulls_and_nans(spark, monkeypatch, rows_per_range, further):
+    monkeypatch.setattr("netlapse.operators.joins._ROWS_PER_RANGE", rows_per_range)
+    rows = [row(0, None, rate) for rate in (None, float("nan"), 0.0, -0.0, float("inf"))] * 2
+    rows += [row(0, "", 0.0), row(0, "", -0.0, loaded=2), row(0, "", -0.0), row(1024, "unknown")]
+    rows += [row(None, key=(None, None, None))] * 4
+    telemetry = frame(spark, rows).withColumn("further", F.expr(further))
+    assert values(quality.daily_quality(telemetry)) == [
+        (None, None, 4, 3, 3, 0, 0, 0, 0, 0),
+        (at(0).date(), "XA", 13, 7, 11, 10, 0, 4, 0, 2),
+        (at(1024).date(), "XA", 1, 0, 0, 0, 1, 0, 0, 0),
+    ]
+
+
+def test_no_telemetry_has_an_empty_profile(spark):
+    assert quality.daily_quality(frame(spark, [])).isEmpty()
+
+
 def test_labels_names_and_places_are_counted_apart(spark):
     places = [("01", "Twin"), ("02", "Twin"), ("03", "Twin"), ("01", "unknown (01)")]
     places += [("01", "unknown"), ("02", "unknown"), (None, "unknown"), ("", "unknown")]

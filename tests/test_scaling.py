@@ -127,6 +127,16 @@ def test_a_frequent_key_is_folded_where_its_rows_lie(spark, monkeypatch):
     assert max(per_task) <= 1000
 
 
+@pytest.mark.parametrize("tasks", [3, 6])
+def test_a_profile_holds_rows_only_in_tasks_that_grow_in_number(spark, monkeypatch, tasks):
+    monkeypatch.setattr(joins, "_ROWS_PER_RANGE", 100)
+    rows = frame(spark, [row(0, f"Town {number}") for number in range(100 * tasks)])
+    _, in_ranges, reading = plan_of(quality.daily_quality(rows)).split(" Exchange ")
+    assert (in_ranges.count(" Sort "), in_ranges.count("Aggregate")) == (1, 1)
+    assert "Aggregate" not in reading
+    assert f", {tasks}), REPARTITION_BY_NUM" in reading
+
+
 def test_the_worst_cities_are_preselected_in_each_task(spark, awkward_dir):
     plan = plan_of(outages.worst_cities_daily(spark, awkward_dir))
     assert re.search("WindowGroupLimit .* 10, Partial", plan)
